@@ -41,6 +41,11 @@ def minutes(count: Column | int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 
 
+def seconds(count: Column | int) -> Column:
+    """An interval to add to a time."""
+    return F.make_dt_interval(secs=F.lit(count))
+
+
 def parse_time(text: ColumnLike, *formats: str) -> Column:
     """Read ``text`` in the first of the numeric formats that fits it.
 
@@ -84,17 +89,13 @@ def month_of(time: ColumnLike) -> Column:
 
 def floor_time(time: ColumnLike, unit: str) -> Column:
     """The start of the minute, hour, day, week (Monday) or month that holds ``time``."""
-    time = column(time)
-    day = date_of(time)
+    if unit in ("minute", "hour"):
+        width = minutes(1) if unit == "minute" else hours(1)
+        return slot_start(time_slot(time, width), width)
     if unit in ("week", "month"):
-        return F.trunc(day, unit).cast("timestamp_ntz")
-    midnight = day.cast("timestamp_ntz")
+        return F.trunc(date_of(time), unit).cast("timestamp_ntz")
     if unit == "day":
-        return midnight
-    if unit == "hour":
-        return midnight + hours(F.hour(time))
-    if unit == "minute":
-        return midnight + F.make_dt_interval(hours=F.hour(time), mins=F.minute(time))
+        return date_of(time).cast("timestamp_ntz")
     raise ValueError(f"unknown time unit {unit!r}")
 
 
@@ -113,6 +114,11 @@ def time_slot(time: ColumnLike, width: Column) -> Column:
     return whole_units(time_literal(datetime.min), time, width)
 
 
+def slot_start(slot: ColumnLike, width: Column) -> Column:
+    """The time at which a ``time_slot`` begins."""
+    return time_literal(datetime.min) + width * column(slot)
+
+
 def to_utc(time: ColumnLike, zone: str = LOCAL_ZONE) -> Column:
     """The UTC reading of a local time.
 

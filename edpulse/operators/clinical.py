@@ -96,11 +96,13 @@ def return_visits(stays: DataFrame, within_hours: int = 72) -> DataFrame:
     )
     backwards = Window.partitionBy("ipp", "slot").orderBy(F.desc("at"), "is_entry", F.desc("ist"))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    nearest = F.expr("last(CASE WHEN is_entry THEN struct(at, ist) END, true)").over(later)
     # The nearest entry can be the stay's own if its exit was mistyped, so the nearest of another stay is
     # tracked too: it is what `nearest` was when the sweep last met a new stay id.
+    beyond = F.expr("last(CASE WHEN is_entry AND nearest.ist != ist THEN nearest END, true)").over(later)
     swept = (
-        points.withColumn("nearest", F.expr("last(CASE WHEN is_entry THEN struct(at, ist) END, true)").over(later))
-        .withColumn("beyond", F.expr("last(CASE WHEN is_entry AND nearest.ist != ist THEN nearest END, true)").over(later))
+        points.withColumn("nearest", nearest)
+        .withColumn("beyond", beyond)
         .where("NOT is_entry")
         .withColumn("candidate", F.expr("if(nearest.ist != ist, nearest, beyond)"))
     )

@@ -111,11 +111,12 @@ def approximate_quantiles(
     stays: DataFrame, delays: Sequence[str] = ("d_entree_ioa", "d_entree_med", "d_entree_sortie")
 ) -> DataFrame:
     """Median, 90th and 99th percentile of delays per site and for the network, from mergeable sketches."""
-    sketch = f"percentile_approx(double(minutes), array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS quantiles"
+    sketch = f"percentile_approx(double(minutes), array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS found"
+    scope = "if(grouping(site_uf) = 1, 'network', 'site') AS scope"
     return (
         stays.unpivot("site_uf", list(delays), "delay", "minutes")
         .where("minutes IS NOT NULL")
         .groupingSets([["site_uf", "delay"], ["delay"]], "site_uf", "delay")
-        .agg(F.expr("if(grouping(site_uf) = 1, 'network', 'site') AS scope"), F.expr("count(*) AS n"), F.expr(sketch))
-        .selectExpr("scope", "site_uf", "delay", "n", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+        .agg(F.expr(scope), F.count("*").alias("n"), F.expr(sketch))
+        .selectExpr("scope", "site_uf", "delay", "n", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edpulse.functions.columns import join_back
 from edpulse.functions.text import pad_patient_number, patient_part, strip
 from edpulse.sources.scratch import checkpoint
 
@@ -20,7 +21,8 @@ def patient_identities(registry: DataFrame) -> DataFrame:
     numbers = links.selectExpr("explode(array(a, b)) AS ipp").where("ipp IS NOT NULL").distinct()
     members = connected_components(links).toDF("ipp", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
-    clusters = members.join(sizes, "cluster_id").unionByName(sizes.withColumn("ipp", F.col("cluster_id")))
+    roots = sizes.withColumn("ipp", F.col("cluster_id"))
+    clusters = join_back(members, sizes, ["cluster_id"]).unionByName(roots)
     return numbers.join(clusters, "ipp", "left").selectExpr(
         "ipp", "coalesce(cluster_id, ipp) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
@@ -48,12 +50,12 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's children over to its smallest parent."""
     above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").selectExpr("node", "coalesce(smallest, parent) AS parent")
+    return join_back(edges, above, ["parent"]).selectExpr("node", "coalesce(smallest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its other parents, to its smallest parent."""
-    joined = edges.join(_smallest_parents(edges), "node")
+    joined = join_back(edges, _smallest_parents(edges), ["node"])
     return joined.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 

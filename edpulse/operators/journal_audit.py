@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edpulse.functions.columns import join_back
 from edpulse.functions.text import pad_patient_number, strip
 from edpulse.functions.times import date_of, month_of, parse_time, wall_minutes
 from edpulse.operators.ordering import with_earlier_maximum
@@ -34,7 +35,7 @@ def diagnose_lines(journal: DataFrame, settings: JournalSettings = JournalSettin
     )
     return (
         parsed.select("norec", "libelle", own_fault.alias("fault"))
-        .join(shared, "norec", "left")
+        .transform(join_back, shared, ["norec"])
         .selectExpr("norec", "libelle", "coalesce(fault, CASE WHEN is_shared THEN 'norec_conflict' END) AS reason")
     )
 
@@ -58,8 +59,9 @@ def lateness_by_month(lines: DataFrame) -> DataFrame:
 def code_catalog(lines: DataFrame) -> DataFrame:
     """Each action and code with its lines, visits, users, lifetime and commonest payload, all exact."""
     keys = ["action", "action_code"]
+    counted = "stack(3, 'visit', ippdate, 'user', user_id, 'text', action_detail) AS (kind, value)"
     tallies = (
-        lines.selectExpr(*keys, "dt", "stack(3, 'visit', ippdate, 'user', user_id, 'text', action_detail) AS (kind, value)")
+        lines.selectExpr(*keys, "dt", counted)
         .groupBy(*keys, "kind", "value")
         .agg(F.count("*").alias("n"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
     )
@@ -81,12 +83,9 @@ def heavy_keys(
     Counts are exact: map-side combining shrinks exactly the heavy values, so a sketch would save little.
     """
     counts = lines.unpivot([], list(fields), "field", "value").groupBy("field", "value").count()
-    totals = counts.groupBy("field").agg(F.sum("count").alias("total"))
-    return (
-        counts.join(totals, "field")
-        .where(F.expr("nvl2(value, count / total, 0)") >= min_share)
-        .selectExpr("field", "value", "count AS n_lines")
-    )
+    n_all = counts.agg(F.sum("count") / len(fields)).scalar()
+    is_heavy = F.expr("nvl2(value, count, 0)") / n_all >= min_share
+    return counts.where(is_heavy).selectExpr("field", "value", "count AS n_lines")
 
 
 def daily_patient_sketches(lines: DataFrame) -> DataFrame:

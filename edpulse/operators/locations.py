@@ -22,7 +22,7 @@ from edpulse.functions.times import (
 )
 from edpulse.operators.crowding import TREATMENT_CATEGORIES, against_capacity, treatment_boxes
 from edpulse.operators.ordering import with_neighbours
-from edpulse.operators.presence import HOUR_KEY, MAX_STAY_HOURS, hourly_ticks
+from edpulse.operators.presence import HOUR_KEY, MAX_STAY_HOURS, hourly_ticks, with_local_hour
 from edpulse.operators.stays import STAY_KEY
 from edpulse.settings import ReportScope
 
@@ -91,8 +91,12 @@ def box_occupancy(intervals: DataFrame, scope: ReportScope = ReportScope(), zone
     """
     start, end = to_utc("dt_start", zone), to_utc("dt_end", zone)
     last_tick = F.when(end >= start, whole_units(start, end, hours(1)))
-    ticks = hourly_ticks(scope.restrict(intervals, "dt_start"), start, last_tick, zone)
-    return ticks.groupBy(*HOUR_KEY).agg(F.count_distinct("box").alias("occupied_boxes"))
+    return (
+        hourly_ticks(scope.restrict(intervals, "dt_start"), "dt_start", last_tick, zone)
+        .transform(with_local_hour, zone)
+        .groupBy(*HOUR_KEY)
+        .agg(F.count_distinct("box").alias("occupied_boxes"))
+    )
 
 
 def occupancy_rate(occupancy: DataFrame, capacity: DataFrame) -> DataFrame:

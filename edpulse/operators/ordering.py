@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from edpulse.sources.scratch import checkpoint
 
-_BLOCK_BITS = 22
+# Keys per block, and blocks per larger block, as powers of two. 24 of a key's 64 bits remain above them.
+_BLOCK_BITS = (16, 24)
 _ROW_IN_PARTITION_BITS = 33
 
 
@@ -66,26 +67,27 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -
 def with_earlier_maximum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Add the greatest ``value`` among all rows with a strictly smaller integer ``key``, or null.
 
-    Keys are grouped into blocks by their high bits, and blocks into larger blocks in turn, so that no
-    window spans more than about four million keys however those are distributed.
+    Keys are grouped into blocks by their high bits, and blocks into larger blocks in turn, so that every
+    window has a fixed bound on its keys however those are distributed.
     """
-    return _earlier_maximum(checkpoint(rows), key, value, name, key_bits=64)
+    return _earlier_maximum(checkpoint(rows), key, value, name, _BLOCK_BITS)
 
 
-def _earlier_maximum(rows: DataFrame, key: str, value: str, name: str, key_bits: int) -> DataFrame:
-    if key_bits <= _BLOCK_BITS:
+def _earlier_maximum(rows: DataFrame, key: str, value: str, name: str, levels: Sequence[int]) -> DataFrame:
+    if not levels:
         earlier = Window.orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
         return rows.withColumn(name, F.max(value).over(earlier))
 
-    block, carried = f"_block{key_bits}", f"_carried{key_bits}"
-    rows = rows.withColumn(block, F.shiftright(key, _BLOCK_BITS))
+    bits, *higher = levels
+    block, carried = f"_block{len(levels)}", f"_carried{len(levels)}"
+    rows = rows.withColumn(block, F.shiftright(key, bits))
     blocks = rows.groupBy(block).agg(F.max(value).alias(value))
-    blocks = _earlier_maximum(blocks, block, value, carried, key_bits - _BLOCK_BITS).drop(value)
+    blocks = _earlier_maximum(blocks, block, value, carried, higher).drop(value)
 
-    offset = F.col(key).bitwiseAND((1 << _BLOCK_BITS) - 1)
+    offset = F.col(key).bitwiseAND((1 << bits) - 1)
     earlier = Window.partitionBy(block).orderBy(offset).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        rows.join(blocks, block)
+        rows.join(blocks, block, "left")
         .withColumn(name, F.greatest(F.max(value).over(earlier), carried))
         .drop(block, carried)
     )

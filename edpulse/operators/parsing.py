@@ -135,19 +135,14 @@ def coded_lines(journal: DataFrame, codes: Sequence[str], fields: Sequence[str]
 
     This suits the jobs that take minima, maxima or distinct values, which repeats cannot change.
     """
-    return dated_lines(mentioning(journal, codes), fields).where(F.col("action_code").isin(*codes))
+    return dated_lines(may_have_codes(journal, codes), fields).where(F.col("action_code").isin(*codes))
 
 
-def mentioning(journal: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Skip, without parsing them, the raw rows that cannot have any of the codes."""
-    if not all(re.fullmatch(r"[A-Z0-9_]+", code) for code in codes):
-        return journal
-    upper = F.col("_upper")
-    return (
-        journal.withColumn("_upper", F.expr("explode(array(upper(libelle)))"))
-        .where(any_of(F.contains(upper, F.lit(code)) for code in codes))
-        .drop("_upper")
-    )
+def may_have_codes(journal: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Skip, without parsing them, the raw rows that are tidy result lines with some other code."""
+    wanted = "|".join(map(re.escape, codes))
+    other_code = rf"\A[!-~]+ ENR_RESULTAT [0-9][!-~]* (?!{wanted})[A-Z][A-Z0-9_ ]*:"
+    return journal.where(~F.col("libelle").rlike(other_code))
 
 
 def logged_in(journal: DataFrame, months: Months) -> DataFrame:

@@ -11,7 +11,10 @@ from edpulse.functions.times import (
     floor_time,
     from_utc,
     hours,
+    seconds,
+    slot_start,
     time_literal,
+    time_slot,
     to_utc,
     whole_units,
 )
@@ -30,24 +33,28 @@ def date_and_hour(time: Column) -> dict[str, Column]:
     return {"date": date_of(time), "hour_int": F.hour(time)}
 
 
-def hourly_ticks(rows: DataFrame, start_utc: Column, last_tick: Column, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Repeat each row at its start and at each of the ``last_tick`` elapsed hours that follow.
+def hourly_ticks(rows: DataFrame, start: str, last_tick: Column, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Repeat each row at its ``start`` and at each of the ``last_tick`` elapsed hours that follow.
 
-    Ticks are not aligned to the clock. Each gets its local ``date`` and ``hour_int``; a row whose
-    ``last_tick`` is null stays once, with both null. Ticks are made in runs, since a mistyped year would
-    otherwise call for one huge array.
+    ``tick`` is a number that stands for the clock hour in which the tick falls. It is cheap to group by,
+    and ``with_local_hour`` then reads it. A row whose ``last_tick`` is null stays once, with a null tick.
+    Ticks are made in runs, since a mistyped year would otherwise call for one huge array.
     """
+    first = time_slot(to_utc(floor_time(start, "hour"), zone), seconds(1))
     run_end = f"least(_run + {_TICKS_PER_ARRAY - 1}, _last)"
     return (
-        rows.withColumns({"_start": start_utc, "_last": last_tick})
-        .withColumn("_run", F.expr(f"explode_outer(sequence(0, _last, {_TICKS_PER_ARRAY}))"))
-        .withColumn("_tick", F.expr(f"explode_outer(sequence(_run, {run_end}))"))
-        .withColumn("_at", from_utc(F.col("_start") + hours(F.col("_tick")), zone))
-        .withColumns(date_and_hour(F.col("_at")))
-        .drop("_start", "_last", "_run", "_tick", "_at")
+        rows.withColumns({"_first": first, "_last": last_tick})
+        .selectExpr("*", f"explode_outer(sequence(0, _last, {_TICKS_PER_ARRAY})) AS _run")
+        .selectExpr("*", f"explode_outer(sequence(_run, {run_end})) AS _step")
+        .selectExpr(*rows.columns, "_first + _step * 3600 AS tick")
     )
 
 
+def with_local_hour(ticks: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Add the local ``date`` and ``hour_int`` of each tick. Two ticks share the repeated autumn hour."""
+    return ticks.withColumns(date_and_hour(from_utc(slot_start("tick", seconds(1)), zone)))
+
+
 def hourly_presence(
     stays: DataFrame,
     open_until: datetime | None,
@@ -63,14 +70,16 @@ def hourly_presence(
     """
     exit_time = F.col("dt_dhsortiesau")
     end = exit_time if open_until is None else F.coalesce(exit_time, time_literal(open_until))
-    start = to_utc("dt_daterdv", zone)
-    length = whole_units(start, to_utc(end, zone), hours(1))
+    length = whole_units(to_utc("dt_daterdv", zone), to_utc(end, zone), hours(1))
     last_tick = F.least(F.greatest(length, F.lit(0)), F.lit(max_hours))
     timed = scope.restrict(stays).where(F.isnotnull("dt_daterdv") & end.isNotNull())
     return (
-        hourly_ticks(timed, start, last_tick, zone)
-        .groupBy(*HOUR_KEY)
+        hourly_ticks(timed, "dt_daterdv", last_tick, zone)
+        .groupBy("site_uf", "tick")
         .agg(F.count("*").alias("n_patients"), F.count(exit_time).alias("n_closed"))
+        .transform(with_local_hour, zone)
+        .groupBy(*HOUR_KEY)
+        .agg(F.sum("n_patients").alias("n_patients"), F.sum("n_closed").alias("n_closed"))
     )
 
 

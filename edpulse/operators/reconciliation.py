@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edpulse.functions.columns import join_back
 from edpulse.functions.times import minutes, month_of, time_slot, wall_minutes
 from edpulse.operators.matching import MATCH_KEY, registry_entries, visit_entries, with_corrected_key
 from edpulse.sources.scratch import checkpoint
@@ -49,7 +50,7 @@ def near_misses(lines: DataFrame, registry: DataFrame, tolerance_minutes: int =
         .groupBy(*MATCH_KEY)
         .agg(F.min("ist").alias("ist"))
     )
-    lost = visit_entries(lines).where("dt_entree IS NOT NULL").join(stays, MATCH_KEY, "anti")
+    lost = join_back(visit_entries(lines).where("dt_entree IS NOT NULL"), stays, MATCH_KEY, "anti")
     candidates = stays.select("ipp", slot.alias("slot"), F.col("dt_entree").alias("registered"), "ist")
     off = wall_minutes("dt_entree", "registered")
     proposal = F.when(F.abs(off) <= tolerance_minutes, F.struct(F.abs(off), off.alias("minutes_off"), "ist"))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edpulse.functions.columns import join_back
 from edpulse.functions.times import date_of, month_of
 from edpulse.operators import facts as stay_facts
 from edpulse.operators.delays import classify_exit
@@ -59,7 +60,7 @@ def place_visits(visits: DataFrame, entries: DataFrame, *, by: Sequence[str] = (
     shared_key = ["ippdate_corr", *by]
     units = matched.groupBy(*shared_key).agg(F.min("_unit").alias("unit"))
     units = units.selectExpr(*shared_key, *(f"unit.{name}" for name in UNIT_COLUMNS))
-    return matched.drop("_unit").join(units, shared_key, "left")
+    return join_back(matched.drop("_unit"), units, shared_key)
 
 
 def merge_visits(placed: DataFrame, facts: Facts, *, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,8 @@ from edpulse.functions.times import date_of
 from edpulse.operators.ordering import with_neighbours
 from edpulse.settings import RECORDED
 
-VERSION_KEY = ["site_uf", "dt_daterdv", "ist"]
+# The entry time leads because it alone tells most keys apart, which makes sorting by key cheap.
+VERSION_KEY = ["dt_daterdv", "ist", "site_uf"]
 
 
 def current_stays(versions: DataFrame, newest_by: str = "ingested_at") -> DataFrame:

@@ -5,7 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from edpulse.functions.months import recent_months
+from edpulse.functions.columns import union_all
+from edpulse.functions.months import recent_months, shift_month
+from edpulse.operators.parsing import EVENT_FIELDS, dated_lines, logged_in
 from edpulse.plans import bronze, silver
 from edpulse.plans.gold import GoldPublisher
 from edpulse.plans.runs import Run, run_together
@@ -27,6 +29,10 @@ def refresh_recent(
         "registry": partial(bronze.land_registry, lake, registry, months),
     }
     reports = run_together(lake.spark, landing)
-    reports["stays"] = silver.build_stays(lake, months, run)
+    # The last month looks ahead to one that is not refreshed, where a wrong clock may have stamped lines.
+    ahead = dated_lines(logged_in(journal, shift_month(months[-1], 1)), EVENT_FIELDS)
+    lines = union_all(part.select("norec", *EVENT_FIELDS) for part in (lake.journal.read(months), ahead))
+    landed_registry, care_units = lake.registry.read(months), lake.care_units.read()
+    reports["stays"] = silver.publish_stays(lake, lines, landed_registry, care_units, months, run)
     gold = GoldPublisher(lake, partial(silver.stays_entered_in, lake), run)
     return reports | run_together(lake.spark, gold.jobs(lake.boxes.read(), as_of, months))

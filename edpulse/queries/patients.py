@@ -51,6 +51,6 @@ def top_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
 
 def acts_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of medical acts that are often ordered in the same visit."""
-    candidates = parsing.mentioning(Inputs(spark, folder).journal, ["ACTES"])
+    candidates = Inputs(spark, folder).journal.where("contains(upper(libelle), 'ACTES')")
     lines = parsing.dated_lines(candidates, ["ippdate", "action_code"])
     return clinical.acts_ordered_together(parsing.split_act_codes(lines))

@@ -3,7 +3,8 @@ SELECT site_uf, month, count(*) AS n_stays, count(*) FILTER (is_hospit) AS n_adm
        n_admitted / nullif(expected, 0) AS ratio
 FROM (
     SELECT *, avg(is_hospit::INT) OVER (
-        PARTITION BY niv_tri, CASE WHEN age < 18 THEN 'child' WHEN age < 75 THEN 'adult' WHEN age >= 75 THEN 'elderly' END
+        PARTITION BY niv_tri,
+                     CASE WHEN age < 18 THEN 'child' WHEN age < 75 THEN 'adult' WHEN age >= 75 THEN 'elderly' END
     ) AS rate
     FROM stay_attributes
     WHERE dt_dhsortiesau IS NOT NULL AND is_hospit IS NOT NULL

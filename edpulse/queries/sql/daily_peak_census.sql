@@ -7,9 +7,11 @@ WITH stay_days AS (
 ), census AS (
     SELECT i.site_uf, instant, count(*) AS present
     FROM instants i JOIN stay_days s
-      ON s.site_uf IS NOT DISTINCT FROM i.site_uf AND s.midnight = i.midnight AND dt_daterdv <= instant AND instant < gone
+      ON s.site_uf IS NOT DISTINCT FROM i.site_uf AND s.midnight = i.midnight
+     AND dt_daterdv <= instant AND instant < gone
     GROUP BY ALL
 )
-SELECT site_uf, instant::DATE AS date, max(present) AS peak_patients, first(instant ORDER BY present DESC, instant) AS peak_at
+SELECT site_uf, instant::DATE AS date, max(present) AS peak_patients,
+       first(instant ORDER BY present DESC, instant) AS peak_at
 FROM census
 GROUP BY ALL

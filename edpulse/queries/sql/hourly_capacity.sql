@@ -7,7 +7,8 @@ WITH ranges AS (
     WHERE category IN ('BOX_CS', 'SAUV')
 ), open_boxes AS (
     SELECT DISTINCT site_uf, box,
-           unnest(CASE WHEN hours[1] <= hours[2] THEN generate_series(hours[1], hours[2]) ELSE [NULL] END)::INT AS hour_int
+           unnest(CASE WHEN hours[1] <= hours[2] THEN generate_series(hours[1], hours[2])
+                       ELSE [NULL] END)::INT AS hour_int
     FROM ranges
 )
 SELECT site_uf, hour_int, count(*) AS capacity FROM open_boxes GROUP BY ALL

@@ -11,6 +11,7 @@ WITH spans AS (
     )) AS tick
     FROM spans
 )
-SELECT site_uf, wall::DATE AS date, hour(wall)::INT AS hour_int, count(*) AS n_patients, count(dt_dhsortiesau) AS n_closed
+SELECT site_uf, wall::DATE AS date, hour(wall)::INT AS hour_int,
+       count(*) AS n_patients, count(dt_dhsortiesau) AS n_closed
 FROM (SELECT *, timezone('Europe/Paris', make_timestamptz(tick)) AS wall FROM ticks)
 GROUP BY ALL

@@ -10,7 +10,8 @@ WITH RECURSIVE edges AS MATERIALIZED (
     FROM edges
     GROUP BY ALL
     UNION ALL
-    SELECT reached + 1, e.site_uf, from_category, sum(n)::BIGINT, sum(n * (minutes + coalesce(expected_minutes, 0))) / sum(n)
+    SELECT reached + 1, e.site_uf, from_category, sum(n)::BIGINT,
+           sum(n * (minutes + coalesce(expected_minutes, 0))) / sum(n)
     FROM (SELECT *, (SELECT max(horizon) FROM outlook) AS reached FROM edges) e
     LEFT JOIN outlook o ON o.site_uf IS NOT DISTINCT FROM e.site_uf AND o.category = to_category
     WHERE reached < 30

@@ -14,7 +14,8 @@ WITH decoded AS (
     FROM headed
 ), keyed AS (
     SELECT *, CASE WHEN regexp_matches(rest, '^[0-9]') AND verb <> 'LOGIN' THEN split_part(rest, ' ', 1) END AS ippdate,
-           CASE WHEN body IS NULL THEN NULL WHEN contains(verb, 'INFOS_CACHE') THEN right(verb, 11) ELSE verb END AS action
+           CASE WHEN body IS NULL THEN NULL
+                WHEN contains(verb, 'INFOS_CACHE') THEN right(verb, 11) ELSE verb END AS action
     FROM acted
 ), texted AS (
     SELECT *, CASE WHEN contains(verb, 'INFOS_CACHE') THEN left(body, length(body) - 11)

@@ -9,7 +9,9 @@ WITH days AS (
     FROM measured_stays
     GROUP BY ALL
 ), loads AS (
-    SELECT site_uf, date, sum(n_patients)::BIGINT AS patient_hours, max(edor) AS peak_edor FROM gold_crowding GROUP BY ALL
+    SELECT site_uf, date, sum(n_patients)::BIGINT AS patient_hours, max(edor) AS peak_edor
+    FROM gold_crowding
+    GROUP BY ALL
 )
 SELECT d.*, patient_hours, peak_edor
 FROM days d LEFT JOIN loads l ON l.date = d.date AND l.site_uf IS NOT DISTINCT FROM d.site_uf

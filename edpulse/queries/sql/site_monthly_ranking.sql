@@ -9,5 +9,6 @@ WITH seen AS (
 SELECT site_uf, strftime(first_day, '%Y-%m') AS month, n_stays, pct AS pct_med_lt60,
        (SELECT avg(in_time) FROM seen WHERE seen.first_day = s.first_day) AS network_pct,
        (SELECT 1 + count(*) FROM sites o WHERE o.first_day = s.first_day AND o.pct > s.pct)::INT AS site_rank,
-       (SELECT pct FROM sites o WHERE o.site_uf = s.site_uf AND o.first_day + INTERVAL 1 MONTH = s.first_day) AS previous_pct
+       (SELECT pct FROM sites o
+        WHERE o.site_uf = s.site_uf AND o.first_day + INTERVAL 1 MONTH = s.first_day) AS previous_pct
 FROM sites s

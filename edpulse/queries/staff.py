@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edpulse.functions.times import floor_time
 from edpulse.operators import facts, parsing, staffing, stays
 from edpulse.operators.matching import registry_entries
 from edpulse.operators.presence import hourly_presence
@@ -11,7 +12,9 @@ from edpulse.settings import CODES
 
 def _staff_per_hour(inputs: Inputs, placed: DataFrame) -> DataFrame:
     lines = parsing.dated_lines(inputs.journal, ["user_id", "ippdate"])
-    return staffing.hourly_staff(stays.stay_events(lines, placed), inputs.export("user_roles"))
+    # One line per account, visit and hour says as much as all of them, and shrinks the catch-all visit.
+    contacts = lines.select("ippdate", "user_id", floor_time("dt", "hour").alias("dt")).distinct()
+    return staffing.hourly_staff(stays.stay_events(contacts, placed), inputs.export("user_roles"))
 
 
 def hourly_staff(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +31,7 @@ def hourly_staff_actions(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     entries = registry_entries(inputs.registry)
     placed = inputs.placed_visits({}, entries.groupBy(*entries.columns).count())
-    candidates = parsing.mentioning(inputs.export("journal"), CODES.direct_care)
+    candidates = parsing.may_have_codes(inputs.export("journal"), CODES.direct_care)
     lines = parsing.journal_lines(candidates, ["user_id", "ippdate", "action_code"])
     events = stays.stay_events(lines, placed, "count")
     return staffing.hourly_actions(events, inputs.export("user_roles"), action_codes=CODES.direct_care, weight="count")

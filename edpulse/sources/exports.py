@@ -29,7 +29,13 @@ def read_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an export that has far fewer splits than there are cores, ahead of costly work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+def spread(export: DataFrame) -> DataFrame:
+    """Deal out an export that has far fewer splits than there are cores, ahead of costly work per row.
+
+    Rows go in runs by their place in the file, which is repeatable and cannot be skewed by their content.
+    """
+    cores = export.sparkSession.sparkContext.defaultParallelism
+    if 2 * export.rdd.getNumPartitions() > cores:
+        return export
+    runs = export.selectExpr("*", "_metadata.row_index div 1024 AS _run")
+    return runs.repartition(cores, "_run").drop("_run")

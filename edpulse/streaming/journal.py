@@ -26,7 +26,7 @@ def land_delivery(lake: Lake, delivery: DataFrame) -> Report:
     stored = lake.journal.read(months).where(F.col("norec").between(lowest, highest))
     copy = F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy("norec"))
     lines = storable_lines(delivery).withColumn("copy", copy).where("copy = 1")
-    return lake.journal.append(lines.join(stored, LINE_KEY, "anti"))
+    return lake.journal.append(lines.join(stored.hint("merge"), LINE_KEY, "anti"))
 
 
 def follow_journal(lake: Lake, journal: DataFrame, *, until_done: bool = False) -> StreamingQuery:
