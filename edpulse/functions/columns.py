@@ -24,6 +24,11 @@ def share(flag: ColumnLike) -> Column:
     return F.avg(column(flag).cast("int"))
 
 
+def without_pushdown(names: Sequence[str]) -> Column:
+    """Select columns unchanged through a one-row generator, below which Spark moves no filter on them."""
+    return F.expr(f"inline(array(struct({', '.join(names)})))")
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail early, and by name, if ``rows`` lacks any of the columns."""
     missing = [name for name in names if name not in rows.columns]

@@ -1,5 +1,6 @@
 """Forecasting arrivals, and grouping sites by when their patients come."""
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
@@ -13,6 +14,8 @@ from edpulse.models.results import Scored
 from edpulse.sources.scratch import checkpoint
 from edpulse.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 DAY_HOURS = 24
 WEEK_HOURS = 7 * DAY_HOURS
 
@@ -116,6 +119,7 @@ def cluster_profiles(hourly_entries: DataFrame, k: int = 3) -> ProfileClusters:
         if len(centres) == attainable:
             break
 
+    log.info("arrival profile centres: %s", centres)
     centre = F.lit([centres.get(cluster, [0.0] * DAY_HOURS) for cluster in range(k)])[F.col("cluster")]
     distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, d) -> sum + d))"
     rows = assigned.withColumn("centre", centre).selectExpr(

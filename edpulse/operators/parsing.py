@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import any_of, require_columns
+from edpulse.functions.columns import any_of, require_columns, without_pushdown
 from edpulse.functions.months import Months, month_keys
 from edpulse.functions.text import decode
 
@@ -29,6 +29,12 @@ PARSED_FIELDS = (
 LINE_FIELDS = tuple(name for name in PARSED_FIELDS if name != "detail")
 EVENT_FIELDS = ("dt", "ippdate", "action_code", "action_detail")
 
+
+def _second_piece(text: str, separator: str) -> str:
+    first_two = f"substring_index({text}, '{separator}', 2)"
+    return f"CASE WHEN contains({text}, '{separator}') THEN substring_index({first_two}, '{separator}', -1) END"
+
+
 # The grammar of a line. Each step names a few pieces in terms of earlier ones; a missing piece is null.
 _GRAMMAR = (
     {
@@ -45,7 +51,7 @@ _GRAMMAR = (
     },
     {
         "user_id": "substr(substring_index(_header, '@', 1), 13)",
-        "post_id": "get(split(_header, '@', 3), 1)",
+        "post_id": _second_piece("_header", "@"),
         # A login is followed by a session count, which looks like a visit key.
         "ippdate": "CASE WHEN left(_third, 1) BETWEEN '0' AND '9' AND _verb != 'LOGIN' THEN _third END",
         # A cache report is a file path with the 11 characters of its action glued to the end.
@@ -53,7 +59,7 @@ _GRAMMAR = (
     },
     {
         "ipp": "substring_index(ippdate, '-', 1)",
-        "visit_id": "get(split(ippdate, '-', 3), 1)",
+        "visit_id": _second_piece("ippdate", "-"),
         "action": "if(_is_cache, right(_verb, 11), _verb)",
         "_text": """CASE WHEN _is_cache
                          THEN substr(_decoded, length(_header) + 2, length(_decoded) - length(_header) - 12)
@@ -62,7 +68,7 @@ _GRAMMAR = (
     },
     {"detail": "substring_index(_text, '::', 1)"},
     {
-        "etat": "coalesce(trim(LEADING ':' FROM substr(_text, length(detail) + 1)), '')",
+        "etat": "if(_text != detail, trim(LEADING ':' FROM substr(_text, length(detail) + 1)), '')",
         # The four actions listed carry free text, which has no code.
         "_cut": """CASE WHEN action IN ('LOGIN', 'MediQual', 'INFOS_CACHE', 'ENR_CONSIGNE') THEN 0
                         WHEN contains(detail, ':') THEN instr(detail, ':')
@@ -109,9 +115,8 @@ def parse_lines(
     for step in steps:
         parsed = parsed.withColumns({name: F.expr(rule) for name, rule in step.items()})
     kept = [name for name in journal.columns if keep_raw or name != "libelle"]
-    # Emitting the fields through a generator stops Spark from copying the grammar into later filters,
-    # which would parse every line several times over.
-    return parsed.select(*kept, F.expr(f"inline(array(struct({', '.join(fields)})))"))
+    # Otherwise the grammar would be copied into every later filter, and each line parsed several times.
+    return parsed.select(*kept, without_pushdown(fields))
 
 
 def dated_lines(journal: DataFrame, fields: Sequence[str] = LINE_FIELDS) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from edpulse.functions.columns import join_back
 from edpulse.functions.times import minutes, month_of, time_slot, wall_minutes
 from edpulse.operators.matching import MATCH_KEY, registry_entries, visit_entries, with_corrected_key
+from edpulse.settings import CODES, EventCodes
 from edpulse.sources.scratch import checkpoint
 
 
-def monthly_agreement(lines: DataFrame, registry: DataFrame) -> DataFrame:
+def monthly_agreement(lines: DataFrame, registry: DataFrame, codes: EventCodes = CODES) -> DataFrame:
     """Per month of entry: the visits and how they matched, and the registry's stays that nothing matched."""
     entries = registry_entries(registry).distinct()
-    matches = with_corrected_key(visit_entries(lines).join(entries, MATCH_KEY, "left"))
+    matches = with_corrected_key(visit_entries(lines, codes).join(entries, MATCH_KEY, "left"))
     month = month_of("dt_entree").alias("month")
     matches = checkpoint(matches.select(month, "ippdate", "ist", "is_different"))
 
@@ -37,7 +38,9 @@ def monthly_agreement(lines: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def near_misses(lines: DataFrame, registry: DataFrame, tolerance_minutes: int = 60) -> DataFrame:
+def near_misses(
+    lines: DataFrame, registry: DataFrame, tolerance_minutes: int = 60, codes: EventCodes = CODES
+) -> DataFrame:
     """For each visit without a stay, the patient's nearest registry stay within the tolerance, if any.
 
     The registry is reduced to one stay per patient and minute and is joined on neighbouring slots of time,
@@ -50,7 +53,7 @@ def near_misses(lines: DataFrame, registry: DataFrame, tolerance_minutes: int =
         .groupBy(*MATCH_KEY)
         .agg(F.min("ist").alias("ist"))
     )
-    lost = join_back(visit_entries(lines).where("dt_entree IS NOT NULL"), stays, MATCH_KEY, "anti")
+    lost = join_back(visit_entries(lines, codes).where("dt_entree IS NOT NULL"), stays, MATCH_KEY, "anti")
     candidates = stays.select("ipp", slot.alias("slot"), F.col("dt_entree").alias("registered"), "ist")
     off = wall_minutes("dt_entree", "registered")
     proposal = F.when(F.abs(off) <= tolerance_minutes, F.struct(F.abs(off), off.alias("minutes_off"), "ist"))

@@ -16,7 +16,7 @@ from edpulse.operators import facts as stay_facts
 from edpulse.operators.delays import classify_exit
 from edpulse.operators.facts import Fact, Facts
 from edpulse.operators.matching import MATCH_KEY, registry_entries, visit_match_key, with_corrected_key
-from edpulse.operators.units import UNIT_COLUMNS, unit_directory, unit_rank
+from edpulse.operators.units import UNIT_COLUMNS, best_listings, unit_rank
 from edpulse.settings import CODES, EventCodes, JournalSettings
 from edpulse.sources.scratch import checkpoint
 
@@ -42,7 +42,7 @@ def summarize_visits(
     return (
         lines.where(code.isin(stay_facts.codes_of(facts)) & F.col("ippdate").isNotNull())
         .withColumn("uf_code", F.when(code == codes.unit, F.col("action_detail")))
-        .join(unit_directory(care_units), "uf_code", "left")
+        .join(best_listings(care_units, PREFERRED_UNIT_TYPE), "uf_code", "left")
         .groupBy("ippdate", *by)
         .agg(*stay_facts.gather(facts))
     )

@@ -26,20 +26,16 @@ def visit_units(
         .agg(F.min("norec").alias("first_norec"))
     )
     corrected = matches.where("ist IS NOT NULL").select("ippdate", "ippdate_corr").distinct()
+    listings = care_units.selectExpr("uf AS uf_code", "site_uf", "type_uf").distinct()
     return (
         named.join(corrected, "ippdate")
         .groupBy("ippdate_corr", "uf_code")
         .agg(F.min("first_norec").alias("first_norec"))
-        .join(unit_directory(care_units), "uf_code", "left")
+        .join(listings, "uf_code", "left")
         .select("ippdate_corr", *UNIT_COLUMNS, "first_norec")
     )
 
 
-def unit_directory(care_units: DataFrame) -> DataFrame:
-    """The distinct ways in which each unit code is listed."""
-    return care_units.selectExpr("uf AS uf_code", "site_uf", "type_uf").distinct()
-
-
 def unit_rank(strategy: str, record: str) -> Column:
     """A struct that orders a visit's units: preferred type, then ``record``, then the unit, nulls last."""
     if strategy not in STRATEGIES:
@@ -50,6 +46,13 @@ def unit_rank(strategy: str, record: str) -> Column:
     )
 
 
+def best_listings(care_units: DataFrame, unit_type: str) -> DataFrame:
+    """One row per unit code: of the ways in which it is listed, the one that preferring ``unit_type`` picks."""
+    best = F.min(unit_rank(unit_type, "0")).alias("unit")
+    ranked = care_units.withColumnRenamed("uf", "uf_code").groupBy("uf_code").agg(best)
+    return ranked.select("uf_code", "unit.site_uf", "unit.type_uf")
+
+
 def pick_units(units: DataFrame, strategies: Sequence[str] = STRATEGIES) -> DataFrame:
     """One of the ``visit_units`` per visit and strategy.
 

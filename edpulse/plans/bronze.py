@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edpulse.functions.months import Months, month_keys
-from edpulse.functions.times import LOCAL_ZONE, TYPED_FORMAT, from_utc, month_of, parse_time, time_literal
+from edpulse.functions.times import LOCAL_ZONE, TYPED_FORMAT, from_utc, local_now, month_of, parse_time, time_literal
 from edpulse.operators.journal_audit import diagnose_lines
 from edpulse.operators.parsing import LINE_FIELDS, distinct_rows, logged_in, parse_lines
 from edpulse.operators.profiling import count_repeats
@@ -29,7 +29,7 @@ def land_journal(
 ) -> Report:
     """Store the distinct raw rows of one batch, a range of batches, or all. Other batches are untouched.
 
-    The report's ``batches`` gives the rows and the repeated record numbers of each batch written.
+    The rows and the repeated record numbers of each batch written are added to the lake's ``batch_log``.
     """
     rows = schemas.conform(journal, schemas.JOURNAL)
     if isinstance(batches, int):
@@ -40,12 +40,11 @@ def land_journal(
     report = lake.journal_batches.replace(distinct_rows(rows).withColumn("batch", batch), batches)
 
     written = lake.journal_batches.read(None if batches is None else report["partitions"])
-    report["batches"] = {
-        row["batch"]: {"rows": row["n_rows"], "repeated_norec": row["n_rows"] - row["n_norec"]}
-        for row in summarize_batches(written).collect()
-    }
-    log.info("journal batches: %s", report["batches"])
-    return report
+    entries = summarize_batches(written).withColumns(
+        {"n_repeated": F.expr("n_rows - n_norec"), "landed_at": time_literal(local_now())}
+    )
+    logged = lake.batch_log.append(entries, repeated=F.zeroifnull(F.sum("n_repeated")))
+    return report | {"repeated_keys": logged["repeated"]}
 
 
 def summarize_batches(landed: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def delay_stats_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.delay_statistics(with_delays(Inputs(spark, folder).warehouse_stays()), DAY_WEEK_MONTH)
 
 
+def completeness_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The shares of finished stays without a diagnosis or severity class, per site by day, week and month."""
+    return indicators.completeness(Inputs(spark, folder).warehouse_stays(), DAY_WEEK_MONTH)
+
+
 def filtered_site_report(spark: SparkSession, folder: str, scope: ReportScope = SPRING_REPORT) -> DataFrame:
     """Arrivals and completeness for chosen sites and dates, in key order."""
     return indicators.site_report(Inputs(spark, folder).warehouse_stays(), scope)

@@ -1,10 +1,15 @@
 """Tying the journal's visits to the registry's stays and to care units."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from edpulse.operators import cleaning, identity, matching, reconciliation, stays, units
+from edpulse.operators import cleaning, facts, identity, matching, reconciliation, stays, units
 from edpulse.queries.inputs import Inputs
 from edpulse.settings import CODES
+from edpulse.sources.scratch import checkpoint
+
+log = logging.getLogger(__name__)
 
 REGISTRY_RULES = {
     "ipp": ["strip", "zfill9"],
@@ -22,7 +27,9 @@ def normalize_registry_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The visits for which the journal gives more than one entry time."""
-    return matching.check_entries(Inputs(spark, folder).coded(CODES.entry)).conflicts
+    check = matching.check_entries(Inputs(spark, folder).coded(CODES.entry))
+    log.info("every visit has a single entry time: %s", check.passed)
+    return check.conflicts
 
 
 def match_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +63,16 @@ def stay_events(spark: SparkSession, folder: str) -> DataFrame:
     return stays.stay_events(lines, placed).select(*lines.columns, "ist", "ippdate_corr", *units.UNIT_COLUMNS)
 
 
+def stays_at_every_site(spark: SparkSession, folder: str) -> DataFrame:
+    """The stay table when no unit is preferred: a stay has a row at every site that one of its units is in."""
+    inputs = Inputs(spark, folder)
+    matches = checkpoint(inputs.matches().distinct())
+    lines = matching.attach_stay_ids(inputs.coded(*facts.codes_of(facts.stay_record())), matches).lines
+    passed = units.visit_units(inputs.coded(CODES.unit), matches, inputs.care_units)
+    one_per_site = passed.dropDuplicates(["ippdate_corr", "site_uf"])
+    return stays.stays_from_events(units.attach_units(lines, one_per_site, strategy=None))
+
+
 def registry_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Month by month, how many visits find a stay and how many stays find no visit."""
     inputs = Inputs(spark, folder)

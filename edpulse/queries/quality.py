@@ -47,10 +47,18 @@ def null_rate_top(spark: SparkSession, folder: str) -> DataFrame:
     return _by_table((name, profiling.null_rates(rows)) for name, rows in _as_stored(spark, folder).items())
 
 
-def table_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Every column of every export, with its type and number of distinct values."""
-    tables = _as_stored(spark, folder)
-    return _by_table((name, profiling.profile_table(rows).columns) for name, rows in tables.items())
+def table_summary(
+    spark: SparkSession, folder: str, examples_folder: str | None = None, n_examples: int = 5
+) -> DataFrame:
+    """Every column of every export, with its type and number of distinct values.
+
+    Example rows are patient data, so they are never logged; they are written to ``examples_folder`` if given.
+    """
+    profiles = {name: profiling.profile_table(rows, n_examples) for name, rows in _as_stored(spark, folder).items()}
+    if examples_folder is not None:
+        for name, profile in profiles.items():
+            profile.examples.write.parquet(f"{examples_folder}/{name}.parquet")
+    return _by_table((name, profile.columns) for name, profile in profiles.items())
 
 
 def milestone_order_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, IntegralType
 
-from edpulse.functions.columns import require_columns
+from edpulse.functions.columns import require_columns, without_pushdown
 from edpulse.sources import schemas
 
 
@@ -38,4 +38,4 @@ def spread(export: DataFrame) -> DataFrame:
     if 2 * export.rdd.getNumPartitions() > cores:
         return export
     runs = export.selectExpr("*", "_metadata.row_index div 1024 AS _run")
-    return runs.repartition(cores, "_run").drop("_run")
+    return runs.repartition(cores, "_run").select(without_pushdown(export.columns))

@@ -18,6 +18,7 @@ class Lake:
             return Table(spark, f"{root}/{name}", schema, partition_by, sort_by)
 
         self.journal_batches = table("bronze/journal_batches", schemas.JOURNAL_BATCHES, "batch")
+        self.batch_log = WholeTable(spark, f"{root}/bronze/batch_log")
         self.journal = table("bronze/journal", schemas.JOURNAL_LINES, "month")
         self.quarantine = table("bronze/quarantine", schemas.QUARANTINE, "reason")
         self.registry = table("bronze/registry", schemas.MONTHLY_REGISTRY, "month")

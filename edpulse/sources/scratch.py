@@ -1,6 +1,8 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,20 +10,22 @@ from edpulse.sources.files import OwnFolder
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under the shared ``spark.checkpoint.dir``.
-
-    Only a local session may do without the setting; it gets a temporary folder.
-    """
+    """This application's folder under the shared ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_root(spark))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _default_root(spark))
     return context.getCheckpointDir()
 
 
-def _local_root(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    folder = OwnFolder(spark, f"file://{tempfile.gettempdir()}", "edpulse")
+def _default_root(spark: SparkSession) -> str:
+    """A temporary folder on a single machine; on a cluster the warehouse, provided that it is not local."""
+    if spark.sparkContext.master.startswith("local"):
+        parent = Path(tempfile.gettempdir()).as_uri()
+    else:
+        parent = spark.conf.get("spark.sql.warehouse.dir")
+        if urlsplit(parent).scheme in ("", "file"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    folder = OwnFolder(spark, parent, "edpulse")
     folder.remove_at_exit()
     return folder.path
 

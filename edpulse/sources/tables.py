@@ -1,7 +1,8 @@
 """Parquet tables that are written one partition at a time."""
 
 import logging
-from collections.abc import Callable, Collection, Container, Iterable, Sequence
+import reprlib
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,13 +17,17 @@ log = logging.getLogger(__name__)
 
 Report = dict[str, Any]
 
+# Up to this many partitions are looked for one by one, so that small writes never list a huge table.
+_MAX_PROBES = 24
+
 
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema and one partition column.
 
     Every write returns a report: ``rows`` written, the ``partitions`` they went to, and the rows
-    ``left_out`` because their partition value is null. A table takes one writer at a time.
+    ``left_out`` because their partition value is null. Rows are shuffled by partition to keep files few,
+    unless they are said to be ``clustered``, with few partitions in any task. One writer at a time.
     """
 
     spark: SparkSession
@@ -31,14 +36,17 @@ class Table:
     partition_by: str
     sort_by: tuple[str, ...] = ()
 
-    def partitions(self) -> list:
-        """The partition values that have a folder."""
+    def partitions(self, among: Collection | None = None) -> list:
+        """The partition values that have a folder, out of all or ``among`` those given."""
+        if among is not None and len(among) <= _MAX_PROBES:
+            return sorted(value for value in set(among) if files.exists(self.spark, self._folder(value)))
         prefix = f"{self.partition_by}="
         convert = int if isinstance(self.schema[self.partition_by].dataType, IntegralType) else str
         names = files.list_names(self.spark, self.path)
-        return sorted(convert(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        stored = (convert(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return sorted(value for value in stored if among is None or value in among)
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. What was never written reads as empty.
 
         Only the folders of the wanted partitions are listed.
@@ -46,27 +54,25 @@ class Table:
         if partitions is None:
             folders = [self.path] if files.exists(self.spark, self.path) else []
         else:
-            folders = [self._folder(value) for value in sorted(set(partitions) & set(self.partitions()))]
+            folders = [self._folder(value) for value in self.partitions(partitions)]
         reader = self.spark.read.schema(self.schema)
         if folders:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> Report:
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> Report:
         """Add rows to the table."""
-        return self._write(self._balanced(rows), self.path, "append")
+        return self._write(self._arranged(rows, clustered), self.path, "append")
 
     def replace(
-        self, rows: DataFrame, partitions: Container | None = None, *, clustered: bool = False, **metrics: Column
+        self, rows: DataFrame, partitions: Collection | None = None, *, clustered: bool = False, **metrics: Column
     ) -> Report:
         """Make ``rows`` the content of ``partitions``, or of the whole table.
 
         ``rows`` must lie in those partitions. One that gets no rows is emptied, and the files of all
-        others are left alone. If the rows are ``clustered``, with few partitions in each task, they are
-        written without a shuffle. ``metrics`` are further aggregates to report; they cost no extra pass.
+        others are left alone. ``metrics`` are further aggregates to report; they cost no extra pass.
         """
-        rows = conform(rows, self.schema) if clustered else self._balanced(rows)
-        return self._overwrite(rows, partitions, **metrics)
+        return self._overwrite(self._arranged(rows, clustered), partitions, **metrics)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> Report:
         """Let ``changes`` supersede the stored rows that have their partition and non-null ``keys``.
@@ -87,8 +93,8 @@ class Table:
         therefore saved beside the table first, and the next rewrite finishes a swap that was cut short.
         """
         self.recover()
-        rows = self._balanced(change(self.read(partitions)))
-        if set(partitions).isdisjoint(self.partitions()):
+        rows = self._arranged(change(self.read(partitions)))
+        if not self.partitions(partitions):
             return self._overwrite(rows, partitions)
         staging = files.OwnFolder(self.spark, f"{self.path}/_staging", "rewrite")
         self._write(rows, staging.path, "append")
@@ -118,12 +124,13 @@ class Table:
     def _folder(self, value: Any) -> str:
         return f"{self.path}/{self.partition_by}={value}"
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        rows = conform(rows, self.schema)
         # Unlike repartition, a rebalance spreads a large partition over as many tasks as its size needs.
-        return conform(rows, self.schema).hint("rebalance", self.partition_by)
+        return rows if clustered else rows.hint("rebalance", self.partition_by)
 
-    def _overwrite(self, rows: DataFrame, partitions: Container | None, **metrics: Column) -> Report:
-        stored = [value for value in self.partitions() if partitions is None or value in partitions]
+    def _overwrite(self, rows: DataFrame, partitions: Collection | None, **metrics: Column) -> Report:
+        stored = self.partitions(partitions)
         report = self._write(rows, self.path, "overwrite", **metrics)
         for value in set(stored) - set(report["partitions"]):
             self.read([]).drop(self.partition_by).write.parquet(self._folder(value), mode="overwrite")
@@ -131,27 +138,24 @@ class Table:
 
     def _write(self, rows: DataFrame, path: str, mode: str, **metrics: Column) -> Report:
         value = F.col(self.partition_by)
-        metrics |= {
+        counts = {
             "rows": F.count(value),
             "left_out": F.count_if(value.isNull()),
             "partitions": F.sort_array(F.collect_set(value)),
         }
-        observation = Observation()
+        rows, observation = _observed(rows, counts | metrics)
         (
-            rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-            .where(value.isNotNull())
+            rows.where(value.isNotNull())
             .sortWithinPartitions(value, *self.sort_by)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(path, mode=mode, partitionBy=self.partition_by)
         )
-        report = dict(observation.get)
-        log.info("wrote %s: %s", path, report)
-        return report
+        return _reported(path, observation)
 
 
 @dataclass(frozen=True)
 class WholeTable:
-    """A small Parquet table without partitions, which keeps whatever columns it is given."""
+    """A Parquet table without partitions, which keeps whatever columns it is given."""
 
     spark: SparkSession
     path: str
@@ -160,10 +164,26 @@ class WholeTable:
         """All rows."""
         return self.spark.read.parquet(self.path)
 
+    def append(self, rows: DataFrame, **metrics: Column) -> Report:
+        """Add rows to the table, reporting their number and any further aggregates in ``metrics``."""
+        return self._write(rows, "append", metrics)
+
     def replace(self, rows: DataFrame) -> Report:
         """Make ``rows`` the content of the table."""
-        observation = Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.parquet(self.path, mode="overwrite")
-        report = dict(observation.get)
-        log.info("wrote %s: %s", self.path, report)
-        return report
+        return self._write(rows, "overwrite", {})
+
+    def _write(self, rows: DataFrame, mode: str, metrics: Mapping[str, Column]) -> Report:
+        rows, observation = _observed(rows, {"rows": F.count("*"), **metrics})
+        rows.write.parquet(self.path, mode=mode)
+        return _reported(self.path, observation)
+
+
+def _observed(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
+
+
+def _reported(path: str, observation: Observation) -> Report:
+    report = dict(observation.get)
+    log.info("wrote %s: %s", path, ", ".join(f"{name}={reprlib.repr(value)}" for name, value in report.items()))
+    return report

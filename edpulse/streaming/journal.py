@@ -14,6 +14,9 @@ from edpulse.streaming.deliveries import follow
 
 LINE_KEY = ["norec", "dt", "line_hash"]
 
+# A delivery that spans no more months than this is written without first being shuffled by month.
+FEW_MONTHS = 6
+
 
 def land_delivery(lake: Lake, delivery: DataFrame) -> Report:
     """Add to the monthly journal those raw rows of a delivery that it does not hold yet.
@@ -26,7 +29,8 @@ def land_delivery(lake: Lake, delivery: DataFrame) -> Report:
     stored = lake.journal.read(months).where(F.col("norec").between(lowest, highest))
     copy = F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy("norec"))
     lines = storable_lines(delivery).withColumn("copy", copy).where("copy = 1")
-    return lake.journal.append(lines.join(stored.hint("merge"), LINE_KEY, "anti"))
+    unseen = lines.join(stored.hint("merge"), LINE_KEY, "anti")
+    return lake.journal.append(unseen, clustered=len(months) <= FEW_MONTHS)
 
 
 def follow_journal(lake: Lake, journal: DataFrame, *, until_done: bool = False) -> StreamingQuery:

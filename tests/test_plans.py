@@ -48,7 +48,8 @@ def stop(*_):
 def test_batches_end_on_the_million_and_one_can_be_landed_alone(spark, lake):
     rows = [(1_000_000, "a"), (1_000_000, "a"), (1_000_000, "b"), (1_000_001, None), (1_000_001, None)]
     report = bronze.land_journal(lake, export(spark, "journal", rows))
-    assert report["batches"] == {1: {"rows": 2, "repeated_norec": 1}, 2: {"rows": 1, "repeated_norec": 0}}
+    assert report == {"rows": 3, "left_out": 0, "partitions": [1, 2], "repeated_keys": 1}
+    assert_rows(lake.batch_log.read(), "batch n_rows n_repeated", [(1, 2, 1), (2, 1, 0)])
 
     bronze.land_journal(lake, export(spark, "journal", [(5, "ignored"), (2_000_000, "new")]), batches=2)
     assert_rows(lake.journal_batches.read(), "batch libelle", [(1, "a"), (1, "b"), (2, "new")])

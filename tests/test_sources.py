@@ -113,7 +113,8 @@ def test_scratch_folders_lie_under_the_shared_checkpoint_folder(spark):
     assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
+def test_a_cluster_without_any_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/home/spark-warehouse"})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.checkpoint_root(cluster)
