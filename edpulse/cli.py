@@ -1,12 +1,14 @@
 """The command line: ``python -m edpulse <command>``. Jobs print their report as JSON."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from edpulse.plans.backfill import backfill
 from edpulse.plans.polling import poll_journal
@@ -15,9 +17,15 @@ from edpulse.queries.catalog import all_queries
 from edpulse.session import build_session
 from edpulse.sources.exports import read_checked
 from edpulse.sources.lake import Lake
+from edpulse.streaming.alerts import follow_alerts
 from edpulse.streaming.deliveries import arriving
-from edpulse.streaming.journal import follow_journal
-from edpulse.streaming.layers import follow_stays
+from edpulse.streaming.journal import follow_journal, landed_lines
+from edpulse.streaming.layers import follow_indicators, follow_stays
+from edpulse.streaming.staff import follow_staff_activity
+from edpulse.streaming.visits import follow_matches, follow_visit_state
+
+# In the order in which they start: most of the others read the lines that the first one lands.
+STREAMS = ("journal", "stays", "visits", "matches", "staff", "alerts", "indicators")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -35,18 +43,38 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    lake, journal = Lake(spark, args.lake), arriving(spark, args.inbox, "journal")
-    if args.until_done:
-        follow_journal(lake, journal, until_done=True).awaitTermination()
-        follow_stays(lake, until_done=True).awaitTermination()
-    else:
-        follow_journal(lake, journal)
-        follow_stays(lake)
+    if {"stays", "indicators"} <= set(args.streams):
+        raise SystemExit("stays and indicators both write the gold tables; give each a lake of its own")
+    lake = Lake(spark, args.lake)
+
+    def inbox(export: str) -> DataFrame:
+        return arriving(spark, f"{args.exports}/{export}.parquet", export, args.max_files)
+
+    mode = {"until_done": args.until_done}
+    start = {
+        "journal": lambda: follow_journal(lake, inbox("journal"), **mode),
+        "stays": lambda: follow_stays(lake, with_gold=True, **mode),
+        "visits": lambda: follow_visit_state(lake, **mode),
+        "matches": lambda: follow_matches(lake, landed_lines(lake), inbox("stay_registry"), **mode),
+        "staff": lambda: follow_staff_activity(lake, read_checked(spark, args.exports, "user_roles"), **mode),
+        "alerts": lambda: follow_alerts(lake, landed_lines(lake), **mode),
+        "indicators": lambda: follow_indicators(lake, inbox("stay_versions"), lake.boxes.read(), **mode),
+    }
+    for name in sorted(set(args.streams), key=STREAMS.index):
+        stream = start[name]()
+        if args.until_done:
+            stream.awaitTermination()
+    if not args.until_done:
         spark.streams.awaitAnyTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = all_queries()[args.name](spark, args.exports)
+    query = all_queries()[args.name]
+    if args.as_of is not None:
+        if "as_of" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} does not depend on --as-of")
+        query = partial(query, as_of=args.as_of)
+    rows = query(spark, args.exports)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -78,12 +106,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("poll", _poll, "land the new batches of a growing journal", "--exports", "--lake")
 
-    sub = command("follow", _follow, "keep journal and stays current as files arrive", "--lake")
-    sub.add_argument("--inbox", required=True, help="folder in which journal files appear")
+    sub = command("follow", _follow, "keep tables current as files are added to the exports", "--exports", "--lake")
+    sub.add_argument("streams", nargs="+", choices=STREAMS)
+    sub.add_argument("--max-files", type=int, help="most files to take in one delivery (default: all that wait)")
     sub.add_argument("--until-done", action="store_true", help="stop once the waiting files are done")
 
     sub = command("query", _query, "run a ready-made query", "--exports")
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    sub.add_argument("--as-of", **shared["--as-of"])
     sub.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
     return parser
 

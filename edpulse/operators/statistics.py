@@ -52,18 +52,19 @@ def describe_each(
         .repartition(*keys)
     )
     figures = ", ".join(f"{rule} AS {name}" for name, rule in statistics.items())
+    # Nulls are counted too, so every group has exactly one set of figures for each measure.
+    side_by_side = [
+        f"by_measure[{index}].{name} AS {measure}_{name}"
+        for index, measure in enumerate(measures)
+        for name in statistics
+    ]
     return (
         _cumulate(counts, [*keys, "measure"])
         .groupBy(*keys, "measure")
-        .agg(F.expr(f"struct({figures}) AS figures"))
+        .agg(F.expr(f"struct(measure, {figures}) AS figures"))
         .groupBy(*keys)
-        .agg(
-            *(
-                F.expr(f"max(figures.{name}) FILTER (WHERE measure = {index}) AS {measure}_{name}")
-                for index, measure in enumerate(measures)
-                for name in statistics
-            )
-        )
+        .agg(F.expr("sort_array(collect_list(figures)) AS by_measure"))
+        .selectExpr(*keys, *side_by_side)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edpulse.operators import comparisons, indicators
 from edpulse.operators.delays import classify_exit, with_delays
-from edpulse.queries.inputs import Inputs
+from edpulse.queries.inputs import WAREHOUSE_AS_OF, Inputs
 from edpulse.settings import DELAYS, ReportScope
 from edpulse.sources.scratch import checkpoint
 
@@ -55,11 +55,11 @@ def admission_rate(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.admission_rate(classify_exit(Inputs(spark, folder).warehouse_stays()))
 
 
-def site_daily_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def site_daily_scorecard(spark: SparkSession, folder: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """Arrivals, waits, admissions, completeness and crowding side by side for each site and day."""
     inputs = Inputs(spark, folder)
     stays = checkpoint(with_delays(inputs.warehouse_stays()).select(*comparisons.SCORECARD_INPUT))
-    return comparisons.daily_scorecard(stays, inputs.crowding(stays))
+    return comparisons.daily_scorecard(stays, inputs.crowding(stays, as_of))
 
 
 def site_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from edpulse.operators.versions import current_stays
 from edpulse.settings import CODES
 from edpulse.sources.exports import read_export, spread
 
-# When the journal and the warehouse's history were exported. Stays that are still open end there.
+# When the journal and the warehouse's history were exported: the default `as_of`, at which open stays end.
 JOURNAL_AS_OF = datetime(2025, 1, 15, 15)
 WAREHOUSE_AS_OF = datetime(2024, 9, 1)
 
@@ -88,6 +88,6 @@ class Inputs:
         """The current version of each stay in the warehouse's history."""
         return current_stays(self.export("stay_versions"))
 
-    def crowding(self, warehouse_stays: DataFrame) -> DataFrame:
+    def crowding(self, warehouse_stays: DataFrame, as_of: datetime) -> DataFrame:
         """The hourly crowding that warehouse stays make."""
-        return crowding(hourly_presence(warehouse_stays, WAREHOUSE_AS_OF), hourly_capacity(self.boxes))
+        return crowding(hourly_presence(warehouse_stays, as_of), hourly_capacity(self.boxes))

@@ -23,28 +23,28 @@ def hourly_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return crowding.hourly_capacity(Inputs(spark, folder).boxes)
 
 
-def wait_by_crowding(spark: SparkSession, folder: str) -> DataFrame:
+def wait_by_crowding(spark: SparkSession, folder: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """How the wait for a physician grows with the crowding that a patient meets on arrival."""
     inputs = Inputs(spark, folder)
     wait = delay("d_entree_med").alias("d_entree_med")
     stays = checkpoint(inputs.warehouse_stays().select("site_uf", "dt_daterdv", "dt_dhsortiesau", wait))
-    return crowding.wait_by_crowding(stays, inputs.crowding(stays))
+    return crowding.wait_by_crowding(stays, inputs.crowding(stays, as_of))
 
 
-def crowding_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def crowding_episodes(spark: SparkSession, folder: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """Unbroken stretches of hours in which a site held more patients than it had open boxes."""
     inputs = Inputs(spark, folder)
-    return crowding.episodes(inputs.crowding(inputs.warehouse_stays()))
+    return crowding.episodes(inputs.crowding(inputs.warehouse_stays(), as_of))
 
 
-def daily_peak_census(spark: SparkSession, folder: str) -> DataFrame:
+def daily_peak_census(spark: SparkSession, folder: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """The highest number of patients present at one moment, per site and day."""
-    return presence.daily_peaks(Inputs(spark, folder).warehouse_stays(), WAREHOUSE_AS_OF)
+    return presence.daily_peaks(Inputs(spark, folder).warehouse_stays(), as_of)
 
 
-def hourly_queue_stages(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_queue_stages(spark: SparkSession, folder: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """At every full hour, the patients waiting for triage or a physician, in care, boarding and leaving."""
-    return presence.queue_stages(classify_exit(Inputs(spark, folder).warehouse_stays()), WAREHOUSE_AS_OF)
+    return presence.queue_stages(classify_exit(Inputs(spark, folder).warehouse_stays()), as_of)
 
 
 def last_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,11 +54,11 @@ def last_location(spark: SparkSession, folder: str) -> DataFrame:
     return locations.with_last_location(moved, inputs.boxes)
 
 
-def live_board(spark: SparkSession, folder: str) -> DataFrame:
-    """The patients in each department at export time, with stage of care, triage level and last place."""
+def live_board(spark: SparkSession, folder: str, as_of: datetime = JOURNAL_AS_OF) -> DataFrame:
+    """The patients in each department at ``as_of``, with stage of care, triage level and last place."""
     inputs = Inputs(spark, folder)
     wanted = ["dt_daterdv", "dt_hpioa", "dt_hpmed", "dt_hdecis", "dt_dhsortiesau", "niv_tri", "last_move"]
-    return locations.live_board(inputs.stays(wanted), inputs.boxes, JOURNAL_AS_OF)
+    return locations.live_board(inputs.stays(wanted), inputs.boxes, as_of)
 
 
 def box_intervals(spark: SparkSession, folder: str) -> DataFrame:

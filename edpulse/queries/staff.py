@@ -1,5 +1,7 @@
 """Staff at work, inferred from what they log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edpulse.functions.times import floor_time
@@ -37,12 +39,12 @@ def hourly_staff_actions(spark: SparkSession, folder: str) -> DataFrame:
     return staffing.hourly_actions(events, inputs.export("user_roles"), action_codes=CODES.direct_care, weight="count")
 
 
-def patient_staff_ratios(spark: SparkSession, folder: str) -> DataFrame:
+def patient_staff_ratios(spark: SparkSession, folder: str, as_of: datetime = JOURNAL_AS_OF) -> DataFrame:
     """Patients present against physicians and nurses at work, per site and hour."""
     inputs = Inputs(spark, folder)
     span = facts.named("dt_daterdv", "dt_dhsortiesau")
     placed = inputs.placed_visits(span)
-    present = hourly_presence(stays.merge_visits(placed, span), JOURNAL_AS_OF)
+    present = hourly_presence(stays.merge_visits(placed, span), as_of)
     return staffing.patient_staff_ratios(present, _staff_per_hour(inputs, placed))
 
 

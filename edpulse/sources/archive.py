@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from edpulse.functions.columns import union_all
 from edpulse.functions.months import Months, month_key, month_keys
 from edpulse.sources import files
+from edpulse.sources.schemas import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ class MonthlyArchive:
         reader = self.spark.read.schema(self.schema)
         if months is None:
             return reader.parquet(f"{self.path}/{WHOLE_TABLE}")
-        parts = [reader.parquet().selectExpr("*", "string(NULL) AS month", "string(NULL) AS layout")]
+        parts = [no_rows(self.spark, self.schema).selectExpr("*", "string(NULL) AS month", "string(NULL) AS layout")]
         for month in month_keys(months):
             layout = self.layout_of(month)
             origin = {"month": F.lit(month), "layout": F.lit(layout)}

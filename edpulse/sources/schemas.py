@@ -1,6 +1,6 @@
 """Declared schemas of the exports and of the stored tables. Nothing is inferred."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -33,6 +33,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty, so that joins with it cost nothing."""
+    return conform(spark.range(0).limit(0).selectExpr(*(f"NULL AS `{name}`" for name in schema.names)), schema)
+
+
 JOURNAL = StructType(fields(LONG, "norec") + fields(TEXT, "libelle"))
 _REGISTRY_TEXT = fields(TEXT, "ipp", "ippdate", "ist", "iep", "date_entree", "heure_entree")
 REGISTRY = StructType(_REGISTRY_TEXT + fields(TEXT, "entree_date"))

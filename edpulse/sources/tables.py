@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from edpulse.sources import files
-from edpulse.sources.schemas import conform
+from edpulse.sources.schemas import conform, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +55,9 @@ class Table:
             folders = [self.path] if files.exists(self.spark, self.path) else []
         else:
             folders = [self._folder(value) for value in self.partitions(partitions)]
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.path)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> Report:
@@ -133,7 +133,8 @@ class Table:
         stored = self.partitions(partitions)
         report = self._write(rows, self.path, "overwrite", **metrics)
         for value in set(stored) - set(report["partitions"]):
-            self.read([]).drop(self.partition_by).write.parquet(self._folder(value), mode="overwrite")
+            nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
+            nothing.write.parquet(self._folder(value), mode="overwrite")
         return report
 
     def _write(self, rows: DataFrame, path: str, mode: str, **metrics: Column) -> Report:

@@ -1,7 +1,8 @@
 """Keeping the silver and gold tables current.
 
 A late line can move a stay to another site or undo its match, and a revision can leave an hour empty.
-Replacing the affected months whole gets all of these right.
+Replacing the affected months whole gets all of these right. In the crowding table, open stays end at
+``as_of``, or at the hour of each delivery if that is None.
 """
 
 from datetime import datetime
@@ -13,22 +14,26 @@ from pyspark.sql.streaming import StreamingQuery
 from edpulse.functions.months import with_adjacent
 from edpulse.functions.times import local_now, month_of
 from edpulse.plans import silver
-from edpulse.plans.gold import GoldPublisher
+from edpulse.plans.gold import GoldPublisher, StayReader
 from edpulse.plans.runs import run_together
 from edpulse.sources.lake import Lake
 from edpulse.streaming.deliveries import follow
 from edpulse.streaming.journal import landed_lines
 
 
-def follow_stays(lake: Lake, *, until_done: bool = False) -> StreamingQuery:
+def follow_stays(
+    lake: Lake, *, with_gold: bool = False, as_of: datetime | None = None, until_done: bool = False
+) -> StreamingQuery:
     """Rebuild the stays that newly landed lines can affect: those of their months and of the month before.
 
-    The lake must hold the registry and the care units.
+    The lake must hold the registry and the dimensions. ``with_gold`` revises the same months of gold too.
     """
 
     def revise(lines: DataFrame, _: int) -> None:
-        months = lake.journal.partitions_of(lines.withColumn("month", month_of("dt")))
-        silver.build_stays(lake, with_adjacent(months, -1))
+        months = with_adjacent(lake.journal.partitions_of(lines.withColumn("month", month_of("dt"))), -1)
+        silver.build_stays(lake, months)
+        if with_gold:
+            _revise_gold(lake, partial(silver.stays_entered_in, lake), lake.boxes.read(), as_of, months)
 
     return follow(lake, "stays", landed_lines(lake).select("dt"), revise, until_done)
 
@@ -38,16 +43,20 @@ def follow_indicators(
 ) -> StreamingQuery:
     """Merge a stream of stay versions into the current stays and revise the gold months that they affect.
 
-    Open stays end at ``as_of``, or at the hour of each delivery if it is None.
+    This is for a lake whose gold tables come from the warehouse's stays, and not from its own journal.
     """
 
     def revise(load: DataFrame, _: int) -> None:
         months = silver.merge_versions(lake, load)["partitions"]
-        open_until = as_of or local_now().replace(minute=0, second=0, microsecond=0)
-        gold = GoldPublisher(lake, lake.current_stays.read)
-        jobs = gold.jobs(boxes, open_until, months)
-        # Stays that enter at the end of a month are still present in the next.
-        jobs["crowding"] = partial(gold.crowding, boxes, open_until, with_adjacent(months, 1))
-        run_together(lake.spark, jobs)
+        _revise_gold(lake, lake.current_stays.read, boxes, as_of, months)
 
     return follow(lake, "indicators", versions, revise, until_done)
+
+
+def _revise_gold(lake: Lake, stays: StayReader, boxes: DataFrame, as_of: datetime | None, months: list[str]) -> None:
+    open_until = as_of or local_now().replace(minute=0, second=0, microsecond=0)
+    gold = GoldPublisher(lake, stays)
+    jobs = gold.jobs(boxes, open_until, months)
+    # Stays that enter at the end of a month are still present in the next.
+    jobs["crowding"] = partial(gold.crowding, boxes, open_until, with_adjacent(months, 1))
+    run_together(lake.spark, jobs)

@@ -79,7 +79,7 @@ def follow_matches(
         months = lake.visit_matches.partitions_of(changes)
         sides = {
             "visits": partial(lake.visit_entries.upsert, changes.where("is_visit"), ["ippdate"], keep="belongs"),
-            "stays": partial(lake.registry_entries.append, changes.where("NOT is_visit")),
+            "stays": partial(lake.registry_entries.append, changes.where("NOT is_visit"), clustered=True),
         }
         run_together(lake.spark, sides)
         known_stays = lake.registry_entries.read(months).drop("month").distinct()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from edpulse import cli
 from edpulse.operators.parsing import dated_lines
 from edpulse.plans import bronze, dimensions
 from edpulse.sources.schemas import EXPORTS
@@ -33,7 +34,7 @@ ENTERED = "2024-01-31 23:50"
 
 class Inbox:
     def __init__(self, spark, parent, name):
-        self.schema, self.folder = EXPORTS[name], parent / name
+        self.schema, self.folder = EXPORTS[name], parent / f"{name}.parquet"
         self.folder.mkdir()
         self.stream = arriving(spark, str(self.folder), name)
 
@@ -100,6 +101,23 @@ def test_a_late_line_moves_a_stay_and_leaves_other_months_alone(spark, lake, lan
     assert data_files(f"{lake.stays.path}/journal_partition=2024-04") == april
 
 
+def test_gold_can_follow_the_stays(spark, lake, land):
+    bronze.land_registry(lake, export(spark, "stay_registry", [registry_row(ENTERED, "1-1", "JAN")]))
+    dimensions.load_care_units(lake, export(spark, "care_units", []))
+    dimensions.load_boxes(lake, export(spark, "box_map", []))
+    land(entry_line(1, ENTERED, "1-1"))
+    follow_stays(lake, with_gold=True, as_of=at("2024-02-01 01:00"), until_done=True).awaitTermination()
+    assert_rows(lake.crowding.read(), "month hour_int", [("2024-01", 23), ("2024-02", 0)])
+
+
+def test_a_stream_on_a_timer_can_start_before_anything_has_landed(lake):
+    stream = follow_visit_state(lake)
+    try:
+        assert not stream.awaitTermination(2)
+    finally:
+        stream.stop()
+
+
 def test_a_revision_removes_the_hours_that_it_leaves_empty(spark, lake, tmp_path):
     versions = Inbox(spark, tmp_path, "stay_versions")
     arguments = (lake, versions.stream, export(spark, "box_map", []), at("2024-02-01 02:00"))
@@ -167,3 +185,12 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_lines(lake, journa
     drain(follow_alerts, lake, lines)
     expected = [("1-1", "2024-02-01 00:05"), ("2-1", "2024-01-01 00:15"), ("2-1", "2024-01-01 01:00")]
     assert_rows(raised_alerts(lake), "ippdate due_at", [(visit, at(due)) for visit, due in expected])
+
+
+def test_the_command_line_runs_the_streams_after_the_one_that_feeds_them(lake, journal, tmp_path):
+    journal.deliver(entry_line(1, ENTERED, "1-1"))
+    journal.deliver(result_line(2, "2024-02-01 00:10", "1-1", "EVT_LOC:B1"))
+    folders = ["--exports", str(tmp_path), "--lake", lake.root]
+    cli.main(["follow", "alerts", "visits", "journal", *folders, "--max-files", "1", "--until-done"])
+    assert_rows(lake.visit_state.read(), "n_lines box_last", [(2, "B1")])
+    assert_rows(raised_alerts(lake), "kind", ["ioa"])
