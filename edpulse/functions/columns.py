@@ -39,19 +39,3 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeated rows."""
     return reduce(lambda left, right: left.unionByName(right), frames)
-
-
-def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A join in which null keys match, so that the unknown site is a site like any other."""
-    right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    condition = F.expr(" AND ".join(f"`{key}` <=> `_right_{key}`" for key in keys))
-    return left.join(right, condition, how).drop(*(f"_right_{key}" for key in keys))
-
-
-def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a summary that was grouped by ``keys``, where one key may hold many of the rows.
-
-    A plain join would reuse the summary's partitioning, and adaptive execution can only split a skewed
-    partition when both sides are shuffled for the join itself. Null-safe keys bring that about.
-    """
-    return join_nulls_equal(rows, summary, keys, how)

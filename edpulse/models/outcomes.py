@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import join_nulls_equal
+from edpulse.functions.joins import join_nulls_equal
 from edpulse.functions.text import strip
 from edpulse.functions.times import hours, time_literal, time_slot
 from edpulse.models.results import Scored

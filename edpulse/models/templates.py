@@ -1,31 +1,48 @@
 """Learning the recurring shapes of the lines that the parser leaves without a code."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import join_nulls_equal
+from edpulse.functions.joins import join_nulls_equal
 from edpulse.sources.scratch import checkpoint
 
 NUMBER = "<n>"
 FREE_TEXT = "<*>"
 
-# A token is a number, a word or a single sign, with the space that precedes it.
-_TOKEN = rf" ?(?:{NUMBER}|[\p{{L}}\p{{M}}_]+|[^ ])"
 
-
-def discover_templates(lines: DataFrame, min_share: float = 0.1, min_lines: int = 3) -> DataFrame:
+def discover_templates(lines: DataFrame, min_share: float = 0.05, min_lines: int = 3) -> DataFrame:
     """One row per action and template of the uncoded lines, every one of which falls under exactly one.
 
-    Numbers become ``<n>``. A token stays if it occurs in ``min_share`` of its action's uncoded lines and in
-    ``min_lines`` of them; each stretch of other tokens becomes ``<*>``. This is the frequent-word method
-    of Vaarandi and Pihelgas, "LogCluster" (2015). ``suggested_code`` is the fixed word that a template
-    starts with before a colon, which a new parsing rule could take as its code.
+    Numbers become ``<n>``. A word stays if it occurs in ``min_share`` of its action's uncoded lines and in
+    ``min_lines`` of them; each stretch of other words becomes ``<*>``. This is the frequent-word method of
+    Vaarandi and Pihelgas, "LogCluster" (2015). ``suggested_code`` is the fixed word that a template starts
+    with before a colon, which a new parsing rule could take as its code.
     """
-    span = [F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt")]
-    shapes = checkpoint(
+    shapes = checkpoint(_shapes(lines))
+    totals = shapes.groupBy("action").agg(F.sum("n_lines").alias("total"))
+    actions = join_nulls_equal(totals, _fixed_words(shapes, totals, min_share, min_lines), ["action"])
+    code = F.upper(F.nullif(F.regexp_extract("template", r"\A([\p{L}_]{2,}):", 1), F.lit("")))
+    return (
+        join_nulls_equal(shapes, actions, ["action"])
+        .groupBy("action", _template().alias("template"))
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.expr("sum(n_lines) / max(total) AS share"),
+            F.sum("n_with_visit").alias("n_with_visit"),
+            F.min("first_dt").alias("first_dt"),
+            F.max("last_dt").alias("last_dt"),
+            F.min("example_norec").alias("example_norec"),
+        )
+        .withColumn("suggested_code", code)
+    )
+
+
+def _shapes(lines: DataFrame) -> DataFrame:
+    """The uncoded lines that differ only in their numbers, counted together and split into words."""
+    shape = F.regexp_replace(F.coalesce("action_detail", F.lit("")), "[0-9]+", NUMBER)
+    return (
         lines.where("action_code IS NULL")
-        .withColumn("shape", F.regexp_replace(F.coalesce("action_detail", F.lit("")), "[0-9]+", NUMBER))
-        .groupBy("action", "shape")
+        .groupBy("action", shape.alias("shape"))
         .agg(
             F.count("*").alias("n_lines"),
             F.count("ippdate").alias("n_with_visit"),
@@ -33,36 +50,31 @@ def discover_templates(lines: DataFrame, min_share: float = 0.1, min_lines: int
             F.max("dt").alias("last_dt"),
             F.min("norec").alias("example_norec"),
         )
-        .withColumn("tokens", F.regexp_extract_all("shape", F.lit(_TOKEN), 0))
+        .withColumn("words", F.array_remove(F.split("shape", " "), ""))
         .drop("shape")
     )
-    actions = shapes.groupBy("action").agg(F.sum("n_lines").alias("total"))
-    # At most 1 / min_share times the mean number of tokens per line can be frequent.
-    vocabulary = (
-        shapes.selectExpr("action", "n_lines", "explode(array_distinct(transform(tokens, t -> trim(t)))) AS token")
-        .groupBy("action", "token")
+
+
+def _fixed_words(shapes: DataFrame, totals: DataFrame, min_share: float, min_lines: int) -> DataFrame:
+    """Each action's frequent words. There are at most ``1 / min_share`` times as many as in a mean line."""
+    return (
+        shapes.selectExpr("action", "n_lines", "explode(array_distinct(words)) AS word")
+        .groupBy("action", "word")
         .agg(F.sum("n_lines").alias("support"))
-        .transform(join_nulls_equal, actions, ["action"])
+        .transform(join_nulls_equal, totals, ["action"])
         .where(F.col("support") >= F.greatest(F.col("total") * min_share, F.lit(min_lines)))
         .groupBy("action")
-        .agg(F.collect_list("token").alias("fixed"))
-    )
-    masked = F.expr(
-        f"""array_join(transform(tokens, t -> CASE WHEN array_contains(fixed, trim(t)) THEN t
-                                                   WHEN startswith(t, ' ') THEN ' {FREE_TEXT}'
-                                                   ELSE '{FREE_TEXT}' END), '')"""
-    )
-    template = F.regexp_replace(masked, rf"\Q{FREE_TEXT}\E ?(?=\Q{FREE_TEXT}\E)", "")
-    code = F.upper(F.nullif(F.regexp_extract("template", r"\A([\p{L}_]+):", 1), F.lit("")))
-    return (
-        join_nulls_equal(shapes, join_nulls_equal(actions, vocabulary, ["action"]), ["action"])
-        .groupBy("action", template.alias("template"))
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.expr("sum(n_lines) / max(total) AS share"),
-            F.sum("n_with_visit").alias("n_with_visit"),
-            *span,
-            F.min("example_norec").alias("example_norec"),
-        )
-        .withColumn("suggested_code", code)
+        .agg(F.collect_list("word").alias("fixed"))
     )
+
+
+def _template() -> Column:
+    def is_fixed(word: Column) -> Column:
+        return F.array_contains("fixed", word)
+
+    def amid_free_text(word: Column) -> Column:
+        # Bare numbers and signs turn up anywhere in prose, and would split it into countless templates.
+        return F.when(is_fixed(word) & word.rlike(r"\p{L}{2}"), word).otherwise(FREE_TEXT)
+
+    words = F.when(F.forall("words", is_fixed), F.col("words")).otherwise(F.transform("words", amid_free_text))
+    return F.regexp_replace(F.array_join(words, " "), rf"\Q{FREE_TEXT}\E (?=\Q{FREE_TEXT}\E)", "")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import join_nulls_equal
+from edpulse.functions.joins import join_nulls_equal
 from edpulse.functions.times import hours, month_of, time_slot, wall_minutes
 from edpulse.operators import statistics
 from edpulse.operators.delays import PHYSICIAN_TARGET_MINUTES, delay

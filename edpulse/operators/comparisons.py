@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import join_nulls_equal, share
+from edpulse.functions.columns import share
+from edpulse.functions.joins import join_nulls_equal
 from edpulse.functions.times import date_of, month_of
 from edpulse.operators import statistics
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edpulse.functions.joins import broadcast_if_small
 from edpulse.functions.times import hours
 from edpulse.operators import statistics
 from edpulse.operators.delays import PHYSICIAN_TARGET_MINUTES
@@ -43,7 +44,7 @@ def hourly_capacity(boxes: DataFrame, categories: Sequence[str] = TREATMENT_CATE
 
 def against_capacity(hourly: DataFrame, capacity: DataFrame, count: str, ratio: str) -> DataFrame:
     """Divide an hourly ``count`` by the open boxes. Where none is open, capacity and ``ratio`` are 0."""
-    return hourly.join(capacity, ["site_uf", "hour_int"], "left").selectExpr(
+    return hourly.join(broadcast_if_small(capacity), ["site_uf", "hour_int"], "left").selectExpr(
         *HOUR_KEY, count, "coalesce(capacity, 0) AS capacity", f"coalesce({count} / capacity, 0D) AS {ratio}"
     )
 

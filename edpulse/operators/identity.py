@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import join_back
+from edpulse.functions.joins import join_back
 from edpulse.functions.text import pad_patient_number, patient_part, strip
 from edpulse.sources.scratch import checkpoint
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import join_back
+from edpulse.functions.joins import join_back
 from edpulse.functions.text import pad_patient_number, strip
 from edpulse.functions.times import date_of, month_of, parse_time, wall_minutes
 from edpulse.operators.ordering import with_earlier_maximum

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import join_nulls_equal
+from edpulse.functions.joins import broadcast_if_small, join_nulls_equal
 from edpulse.functions.times import (
     LOCAL_ZONE,
     date_of,
@@ -29,7 +29,7 @@ from edpulse.settings import ReportScope
 
 def _categories(boxes: DataFrame) -> DataFrame:
     """One category for each listed place: the greatest, if it is listed under several."""
-    return boxes.groupBy("site_uf", "box").agg(F.max("category").alias("category"))
+    return broadcast_if_small(boxes.groupBy("site_uf", "box").agg(F.max("category").alias("category")))
 
 
 def _as_places(moves: DataFrame) -> DataFrame:
@@ -75,7 +75,8 @@ def box_intervals(
     A box is held until the stay's next treatment box, at any site, or else until its exit. A move to a
     waiting room does not free it. Intervals that never end are left out.
     """
-    taken = _as_places(moves).join(treatment_boxes(boxes, categories), ["site_uf", "box"], "semi").distinct()
+    counted = broadcast_if_small(treatment_boxes(boxes, categories))
+    taken = _as_places(moves).join(counted, ["site_uf", "box"], "semi").distinct()
     sequenced = with_neighbours(taken, ["ist"], ["dt", "norec", "box", "site_uf"], date_of("dt"))
     return (
         _with_exit(sequenced, stays)

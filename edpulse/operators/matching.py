@@ -85,7 +85,10 @@ def match_visits(lines: DataFrame, registry: DataFrame, codes: EventCodes = CODE
 
 
 def attach_stay_ids(lines: DataFrame, matches: DataFrame, *, drop_unmatched: bool = True) -> LinkedJournal:
-    """Give each line the ``ist``, ``ippdate_corr`` and ``is_different`` of every match of its visit."""
+    """Give each line the ``ist``, ``ippdate_corr`` and ``is_different`` of every match of its visit.
+
+    The catch-all visit and the lines without any visit are hot keys, which adaptive execution splits.
+    """
     stays = matches.select("ippdate", "ist", "ippdate_corr", "is_different")
     if drop_unmatched:
         return LinkedJournal(lines.join(stays.where("ist IS NOT NULL"), "ippdate"), matches)

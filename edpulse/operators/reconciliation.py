@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import join_back
+from edpulse.functions.joins import join_back
 from edpulse.functions.times import minutes, month_of, time_slot, wall_minutes
 from edpulse.operators.matching import MATCH_KEY, registry_entries, visit_entries, with_corrected_key
 from edpulse.settings import CODES, EventCodes

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import join_back
+from edpulse.functions.joins import broadcast_if_small, join_back
 from edpulse.functions.times import date_of, month_of
 from edpulse.operators import facts as stay_facts
 from edpulse.operators.delays import classify_exit
@@ -42,7 +42,7 @@ def summarize_visits(
     return (
         lines.where(code.isin(stay_facts.codes_of(facts)) & F.col("ippdate").isNotNull())
         .withColumn("uf_code", F.when(code == codes.unit, F.col("action_detail")))
-        .join(best_listings(care_units, PREFERRED_UNIT_TYPE), "uf_code", "left")
+        .join(broadcast_if_small(best_listings(care_units, PREFERRED_UNIT_TYPE)), "uf_code", "left")
         .groupBy("ippdate", *by)
         .agg(*stay_facts.gather(facts))
     )
@@ -111,7 +111,8 @@ def _merge_months(visit_months: DataFrame, facts: Facts, by: Sequence[str]) -> D
 def stay_events(lines: DataFrame, placed: DataFrame, *carry: str) -> DataFrame:
     """The enriched journal: each line once per ``place_visits`` row of its visit, with stay and unit.
 
-    ``carry`` names further columns of ``placed`` to bring along.
+    ``carry`` names further columns of ``placed`` to bring along. Both sides are shuffled for this join alone,
+    which lets adaptive execution split the catch-all visit's lines over many tasks.
     """
     return lines.join(placed.select("ippdate", "ist", "ippdate_corr", *UNIT_COLUMNS, *carry), "ippdate")
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edpulse.functions.joins import broadcast_if_small
 from edpulse.settings import CODES, EventCodes
 
 # Unit types: emergency room, short stay, psychiatry, geriatrics.
@@ -31,7 +32,7 @@ def visit_units(
         named.join(corrected, "ippdate")
         .groupBy("ippdate_corr", "uf_code")
         .agg(F.min("first_norec").alias("first_norec"))
-        .join(listings, "uf_code", "left")
+        .join(broadcast_if_small(listings), "uf_code", "left")
         .select("ippdate_corr", *UNIT_COLUMNS, "first_norec")
     )
 

@@ -144,7 +144,7 @@ def test_roles_of_held_out_accounts_are_recognised(spark, sample_folder):
 
 def test_templates_keep_what_recurs_and_mask_the_rest(spark):
     # Log lines made up for the test.
-    names = ["alpha", "bravo", "charlie delta", "echo, foxtrot"]
+    names = ["alpha", "bravo 2", "3 charlie delta", "echo, 4 foxtrot"]
     bodies = [f"LOGIN {count} sessions:ok" for count in (1, 22, 333)] + ["PING", "ENR_RESULTAT 1-1 GRAV:3"]
     bodies += [f"MediQual 1-1 form:{number} by {name} done" for number, name in enumerate(names)]
     rows = [(number, f"202401151031a@b {body}") for number, body in enumerate(bodies)]

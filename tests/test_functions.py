@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edpulse.functions import months, text, times
-from edpulse.functions.columns import join_nulls_equal
+from edpulse.functions.joins import join_nulls_equal
 from tests.support import assert_rows, at, frame
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from edpulse.functions.columns import join_back
+from edpulse.functions.joins import broadcast_if_small, join_back
 from edpulse.operators import facts, parsing, stays
 from edpulse.queries import activity, journal, linkage
 from edpulse.queries.inputs import Inputs
@@ -42,13 +42,19 @@ def test_indicators_read_only_their_columns_and_drop_old_versions_before_the_shu
     assert "row_number(), 1, Partial" in plan
 
 
-def test_lines_are_reduced_to_visits_before_any_shuffle(spark, awkward_folder):
+def test_lines_are_reduced_to_visits_before_any_shuffle(spark, awkward_folder, as_if_huge):
     lines = parsing.dated_lines(read_export(spark, awkward_folder, "journal"))
     visits = stays.summarize_visits(lines, Inputs(spark, awkward_folder).care_units, facts.stay_record())
     plan = final_plan(visits).partition("== Initial Plan ==")[0]
     shuffle_keys = [line.partition("hashpartitioning(")[2].partition("#")[0] for line in plan.splitlines()]
     assert set(shuffle_keys) <= {"", "ippdate", "uf_code"}
-    assert plan.index("hashpartitioning(ippdate") < plan.index("partial_min")
+    assert plan.index("hashpartitioning(ippdate") < plan.index("partial_min") < plan.index("BroadcastHashJoin")
+
+
+def test_a_list_over_the_size_limit_is_not_broadcast(spark, awkward_folder, as_if_huge):
+    versions, boxes = (read_export(spark, awkward_folder, name) for name in ("stay_versions", "box_map"))
+    assert "Broadcast" in final_plan(versions.join(broadcast_if_small(boxes), "site_uf"))
+    assert "Broadcast" not in final_plan(versions.join(broadcast_if_small(boxes, max_bytes=100), "site_uf"))
 
 
 def test_the_total_of_heavy_keys_reuses_the_counts(spark, awkward_folder):
