@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edpulse.functions.joins import join_back
 from edpulse.functions.text import pad_patient_number, patient_part, strip
-from edpulse.sources.scratch import checkpoint
+from edpulse.sources.scratch import saved_as_table
 
 
 def patient_identities(registry: DataFrame) -> DataFrame:
@@ -37,9 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     node's neighbours are only ever reduced to their minimum, so hubs are no burden.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct()
-    edges = checkpoint(edges)
+    edges = saved_as_table(edges)
     while not _forms_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = saved_as_table(_small_star(_large_star(edges)))
     return edges
 
 

@@ -39,8 +39,7 @@ def land_journal(
     batch = F.expr(f"norec div {batch_size} + int(norec % {batch_size} > 0)")
     report = lake.journal_batches.replace(distinct_rows(rows).withColumn("batch", batch), batches)
 
-    written = lake.journal_batches.read(None if batches is None else report["partitions"])
-    entries = summarize_batches(written).withColumns(
+    entries = summarize_batches(lake.journal_batches.read(batches)).withColumns(
         {"n_repeated": F.expr("n_rows - n_norec"), "landed_at": time_literal(local_now())}
     )
     logged = lake.batch_log.append(entries, repeated=F.zeroifnull(F.sum("n_repeated")))

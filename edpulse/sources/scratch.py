@@ -41,3 +41,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a plan that reads them several times."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def saved_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for a loop: the rows are written as Parquet, so their size is known afresh.
+
+    A checkpoint inherits the size that was estimated for its plan. Every join multiplies such estimates, and
+    after a dozen passes they have so many digits that planning takes longer than the work.
+    """
+    path = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

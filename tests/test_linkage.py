@@ -102,3 +102,8 @@ def test_components_of_long_chains_cycles_and_hubs(spark):
     expected = [(node, min(group)) for group in (chain, cycle, star) for node in group if node != min(group)]
     assert_rows(found, "node parent", expected)
     assert found.where(F.col("node") <= F.col("parent")).isEmpty()
+
+
+def test_a_chain_of_thousands_in_ascending_order_is_one_component(spark):
+    found = identity.connected_components(spark.range(5000).selectExpr("id AS a", "id + 1 AS b"))
+    assert bag(found, "parent") == {0: 5000}

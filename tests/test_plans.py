@@ -1,4 +1,7 @@
-"""The batch jobs: running one partition alone, reruns, reports and recovery from a stop."""
+"""The batch jobs: running one partition alone, reruns, reports and recovery from a stop.
+
+The log lines, sound or corrupted, are made up for the tests.
+"""
 
 import json
 from pathlib import Path

@@ -1,4 +1,7 @@
-"""Each stream is restarted for every delivery, and stopped once after writing but before saving progress."""
+"""Each stream is restarted for every delivery, and stopped once after writing but before saving progress.
+
+The log lines, sound or corrupted, are made up for the tests.
+"""
 
 import uuid
 
