@@ -1,4 +1,7 @@
-"""Predicting at triage whether a patient will be admitted and how long they will stay."""
+"""Predicting at triage whether a patient will be admitted and how long they will stay.
+
+Stays are always scored by the saved copy of a model, so that what is judged is what will be deployed.
+"""
 
 import logging
 from datetime import datetime
@@ -42,6 +45,7 @@ FEATURES = [
 # Hashing gives free-text complaints and new sites a slot without collecting a vocabulary.
 HASHED_FEATURES = 1024
 LOAD_HOURS = 3
+MAX_STAY_MINUTES = MAX_STAY_HOURS * 60
 
 
 def triage_features(stays: DataFrame) -> DataFrame:
@@ -67,6 +71,18 @@ def triage_features(stays: DataFrame) -> DataFrame:
     return featured.drop("hour").fillna("?", FEATURES)
 
 
+def score_admissions(featured: DataFrame, model_path: str) -> DataFrame:
+    """Add ``p_admit`` from a saved model to stays that have their ``triage_features``."""
+    chance = vector_to_array(F.col("probability"))[1]
+    return PipelineModel.load(model_path).transform(featured).select(*featured.columns, chance.alias("p_admit"))
+
+
+def score_stay_lengths(featured: DataFrame, model_path: str) -> DataFrame:
+    """Add ``predicted_minutes`` from a saved model to stays that have their ``triage_features``."""
+    length = F.expr(f"least(greatest(expm1(prediction), 0), {MAX_STAY_MINUTES}) AS predicted_minutes")
+    return PipelineModel.load(model_path).transform(featured).select(*featured.columns, length)
+
+
 def predict_admissions(stays: DataFrame, split_at: datetime, model_path: str) -> Scored:
     """Learn admission from the stays before ``split_at`` and give every later stay its ``p_admit``.
 
@@ -79,8 +95,8 @@ def predict_admissions(stays: DataFrame, split_at: datetime, model_path: str) ->
         log.warning("the training stays do not show both outcomes; no admission model is fitted")
         scored = future.withColumn("p_admit", F.lit(0.5 if base_rate is None else base_rate))
     else:
-        model = _fit_and_reload(LogisticRegression(regParam=0.03, maxIter=30, tol=1e-4), training, model_path)
-        scored = model.transform(future).withColumn("p_admit", vector_to_array(F.col("probability"))[1])
+        _fit_and_save(LogisticRegression(regParam=0.03, maxIter=30, tol=1e-4), training, model_path)
+        scored = score_admissions(future, model_path)
     scored = scored.select(*STAY_KEY, "is_hospit", "p_admit")
 
     labelled = scored.where("is_hospit IS NOT NULL").withColumn("label", F.expr("double(is_hospit)"))
@@ -95,18 +111,17 @@ def predict_stay_lengths(stays: DataFrame, split_at: datetime, model_path: str)
     keeps the absolute error low. The metrics are that error, ``mae``, and ``baseline_mae`` for always
     predicting the training median.
     """
-    longest = MAX_STAY_HOURS * 60
     measured = stays.withColumn("d_entree_sortie", delay("d_entree_sortie"))
-    past, future = (part.where(f"d_entree_sortie BETWEEN 0 AND {longest}") for part in _split(measured, split_at))
+    is_plausible = F.col("d_entree_sortie").between(0, MAX_STAY_MINUTES)
+    past, future = (part.where(is_plausible) for part in _split(measured, split_at))
     median = statistics.describe(past, [], "d_entree_sortie", {"median": statistics.MEDIAN}).first()[0]
     if median is None:
         log.warning("there are no training stays; no length model is fitted")
         predicted = future.withColumn("predicted_minutes", F.lit(0.0))
     else:
         training = past.withColumn("label", F.log1p("d_entree_sortie"))
-        model = _fit_and_reload(LinearRegression(regParam=0.02, solver="normal"), training, model_path)
-        bounded = F.expr(f"least(greatest(expm1(prediction), 0), {longest})")
-        predicted = model.transform(future).withColumn("predicted_minutes", bounded)
+        _fit_and_save(LinearRegression(regParam=0.02, solver="normal"), training, model_path)
+        predicted = score_stay_lengths(future, model_path)
     scored = predicted.select(*STAY_KEY, "d_entree_sortie", "predicted_minutes")
 
     truth = F.col("d_entree_sortie")
@@ -123,8 +138,6 @@ def _split(stays: DataFrame, split_at: datetime) -> tuple[DataFrame, DataFrame]:
     return featured.where(is_past), featured.where(~is_past)
 
 
-def _fit_and_reload(estimator: Estimator, training: DataFrame, model_path: str) -> PipelineModel:
-    """Scoring uses the saved copy, so that what is judged is what will be deployed."""
+def _fit_and_save(estimator: Estimator, training: DataFrame, model_path: str) -> None:
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
     Pipeline(stages=[hasher, estimator]).fit(training).save(model_path)
-    return PipelineModel.load(model_path)
