@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edpulse.functions.joins import join_nulls_equal
-from edpulse.functions.times import date_of
+from edpulse.functions.times import date_of, month_of
 from edpulse.operators.ordering import with_neighbours
 from edpulse.settings import RECORDED
 
@@ -21,6 +21,18 @@ def current_stays(versions: DataFrame, newest_by: str = "ingested_at") -> DataFr
     return versions.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
+def account_for_loads(versions: DataFrame) -> DataFrame:
+    """Every row of the history counted once, by the month in which it was loaded and its month of entry."""
+    months = [month_of("ingested_at").alias("load_month"), month_of("dt_daterdv").alias("entry_month")]
+    return versions.groupBy(*months).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("ist").alias("n_stays"),
+        F.count_distinct("ingest_run_id").alias("n_runs"),
+        F.count_if(F.isnull("dt_dhsortiesau")).alias("n_null_exits"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
+
+
 def revision_history(versions: DataFrame) -> DataFrame:
     """Number the versions of each stay, with how long each was valid and how many columns it changed.
 

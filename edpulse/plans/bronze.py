@@ -25,11 +25,16 @@ def batch_of(norec: int, batch_size: int = BATCH_SIZE) -> int:
 
 
 def land_journal(
-    lake: Lake, journal: DataFrame, batches: int | range | None = None, batch_size: int = BATCH_SIZE
+    lake: Lake,
+    journal: DataFrame,
+    batches: int | range | None = None,
+    batch_size: int = BATCH_SIZE,
+    poll: int | None = None,
 ) -> Report:
     """Store the distinct raw rows of one batch, a range of batches, or all. Other batches are untouched.
 
-    The rows and the repeated record numbers of each batch written are added to the lake's ``batch_log``.
+    The rows and the repeated record numbers of each batch written are added to the lake's ``batch_log``,
+    with the number of the ``poll`` that asked for it.
     """
     rows = schemas.conform(journal, schemas.JOURNAL)
     if isinstance(batches, int):
@@ -39,9 +44,9 @@ def land_journal(
     batch = F.expr(f"norec div {batch_size} + int(norec % {batch_size} > 0)")
     report = lake.journal_batches.replace(distinct_rows(rows).withColumn("batch", batch), batches)
 
-    entries = summarize_batches(lake.journal_batches.read(batches)).withColumns(
-        {"n_repeated": F.expr("n_rows - n_norec"), "landed_at": time_literal(local_now())}
-    )
+    stamps = {"landed_at": time_literal(local_now()), "poll": F.lit(poll).cast("int")}
+    entries = summarize_batches(lake.journal_batches.read(batches))
+    entries = entries.withColumns({"n_repeated": F.expr("n_rows - n_norec"), **stamps})
     logged = lake.batch_log.append(entries, repeated=F.zeroifnull(F.sum("n_repeated")))
     return report | {"repeated_keys": logged["repeated"]}
 

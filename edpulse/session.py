@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 # Results depend on none of these, nor on the session's time zone.
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Split the partitions of a catch-all visit or a device account even when that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Per-visit streaming state outgrows the heap, so it is kept on disk.
@@ -18,7 +19,7 @@ DEFAULTS = {
     # A stream checkpoints for every delivery, and runs more distinct stages than the default cache holds.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

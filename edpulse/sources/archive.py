@@ -51,3 +51,8 @@ class MonthlyArchive:
             origin = {"month": F.lit(month), "layout": F.lit(layout)}
             parts.append(reader.parquet(self.location(month, layout)).withColumns(origin))
         return union_all(parts)
+
+    def inventory(self, months: Months, stay: str = "ist") -> DataFrame:
+        """The layout, rows and distinct stays of each month, to see what is still to be renamed."""
+        by_month = self.read(months).groupBy("month", "layout")
+        return by_month.agg(F.count("*").alias("n_rows"), F.count_distinct(stay).alias("n_stays"))

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the fully qualified ``path`` lies under ``folder``, however that is spelled."""
+    file_system, location = _locate(spark, folder)
+    return path.startswith(file_system.makeQualified(location).toString().rstrip("/") + "/")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -6,14 +6,15 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edpulse.sources.files import OwnFolder
+from edpulse.sources.files import OwnFolder, is_inside
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under the shared ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _default_root(spark))
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if current is None or (shared and not is_inside(spark, current, shared)):
+        context.setCheckpointDir(shared or _default_root(spark))
     return context.getCheckpointDir()
 
 

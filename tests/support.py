@@ -85,8 +85,10 @@ def assert_same_table(actual, expected):
     order = [(name, "ascending") for name in exact + inexact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
-        assert found == wanted
+    if not all(actual[name].equals(expected[name]) for name in exact):
+        # Slow, but shows the first row that differs.
+        for found, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
+            assert found == wanted
     for name in inexact:
         assert actual[name].null_count == expected[name].null_count, name
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-9, err_msg=name)

@@ -8,6 +8,7 @@ import pytest
 from edpulse import ReportScope
 from edpulse.operators import clinical, crowding, indicators, locations, presence, profiling, staffing, statistics
 from edpulse.operators.delays import classify_exit, with_delays
+from edpulse.operators.versions import account_for_loads
 from tests.support import assert_rows, at, bag, export, frame, version_row
 
 DAY = "2024-01-15"
@@ -180,6 +181,13 @@ def test_a_stay_with_a_mistyped_exit_is_not_its_own_return(spark):
     assert_rows(clinical.return_visits(stays), "ist return_ist minutes_to_return", expected)
 
 
+def test_the_account_of_loads_counts_every_row(spark):
+    first, closed = version_row("s", DAY, "2024-01-16"), version_row("s", DAY, "2024-02-01", dt_dhsortiesau=DAY)
+    account = account_for_loads(stays_of(spark, first, first, closed))
+    expected = [("2024-01", "2024-01", 2, 1, 2), ("2024-02", "2024-01", 1, 1, 0)]
+    assert_rows(account, "load_month entry_month n_rows n_stays n_null_exits", expected)
+
+
 def test_a_profile_has_five_example_rows_by_default(spark):
     rows = frame(spark, "x int", [(number,) for number in range(9)])
     assert profiling.profile_table(rows).examples.count() == 5

@@ -144,6 +144,7 @@ def test_a_poll_reloads_the_latest_batches_and_survives_a_stop(spark, lake, monk
         poll(65)
     assert poll(72)[:2] == (3, range(4, 9))
     assert_rows(lake.journal_batches.read(), "norec", range(1, 73))
+    assert_rows(polling.polled_batches(lake), "batch last_poll", enumerate([1, 1, 2, 3, 3, 3, 3, 3], 1))
     assert data_files(f"{lake.journal_batches.path}/batch=2") == settled
 
 

@@ -85,6 +85,7 @@ def test_an_archive_falls_back_only_when_the_current_name_is_missing(spark, tmp_
     assert "legacy" not in caplog.text
     assert_rows(archive.read(["2024-02"]), "key month layout", [("2024-02", "2024-02", "legacy")])
     assert "legacy name" in caplog.text
+    assert_rows(archive.inventory(["2024-01", "2024-02"], "key"), "layout n_stays", [("current", 1), ("legacy", 1)])
     assert_rows(archive.read(), "key", ["data"])
     with pytest.raises(FileNotFoundError):
         archive.read("2024-03")
