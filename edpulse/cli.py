@@ -50,10 +50,11 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     def inbox(export: str) -> DataFrame:
         return arriving(spark, f"{args.exports}/{export}.parquet", export, args.max_files)
 
+    registry = partial(read_checked, spark, args.exports, "stay_registry")
     mode = {"until_done": args.until_done}
     start = {
         "journal": lambda: follow_journal(lake, inbox("journal"), **mode),
-        "stays": lambda: follow_stays(lake, with_gold=True, **mode),
+        "stays": lambda: follow_stays(lake, read_registry=registry, with_gold=True, **mode),
         "visits": lambda: follow_visit_state(lake, **mode),
         "matches": lambda: follow_matches(lake, landed_lines(lake), inbox("stay_registry"), **mode),
         "staff": lambda: follow_staff_activity(lake, read_checked(spark, args.exports, "user_roles"), **mode),

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Results depend on none of these, nor on the session's time zone.
@@ -25,9 +24,5 @@ DEFAULTS = {
 
 
 def build_session(name: str = "edpulse", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``overrides`` win over ``spark-submit`` options, which win over defaults."""
-    conf = SparkConf()
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((overrides or {}).items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """Start or reuse a session with the ``DEFAULTS``. They give way to ``overrides``, not to ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(overrides or {})}).getOrCreate()

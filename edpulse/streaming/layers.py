@@ -5,6 +5,7 @@ Replacing the affected months whole gets all of these right. In the crowding tab
 ``as_of``, or at the hour of each delivery if that is None.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edpulse.functions.months import with_adjacent
 from edpulse.functions.times import local_now, month_of
-from edpulse.plans import silver
+from edpulse.plans import bronze, silver
 from edpulse.plans.gold import GoldPublisher, StayReader
 from edpulse.plans.runs import run_together
 from edpulse.sources.lake import Lake
@@ -22,15 +23,23 @@ from edpulse.streaming.journal import landed_lines
 
 
 def follow_stays(
-    lake: Lake, *, with_gold: bool = False, as_of: datetime | None = None, until_done: bool = False
+    lake: Lake,
+    *,
+    read_registry: Callable[[], DataFrame] | None = None,
+    with_gold: bool = False,
+    as_of: datetime | None = None,
+    until_done: bool = False,
 ) -> StreamingQuery:
     """Rebuild the stays that newly landed lines can affect: those of their months and of the month before.
 
-    The lake must hold the registry and the dimensions. ``with_gold`` revises the same months of gold too.
+    The lake must hold the dimensions. Its registry is used as it stands, unless ``read_registry`` is given
+    to reload those months from a growing export first. ``with_gold`` revises the same months of gold too.
     """
 
     def revise(lines: DataFrame, _: int) -> None:
         months = with_adjacent(lake.journal.partitions_of(lines.withColumn("month", month_of("dt"))), -1)
+        if read_registry is not None:
+            bronze.land_registry(lake, read_registry(), months)
         silver.build_stays(lake, months)
         if with_gold:
             _revise_gold(lake, partial(silver.stays_entered_in, lake), lake.boxes.read(), as_of, months)

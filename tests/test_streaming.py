@@ -4,6 +4,7 @@ The log lines, sound or corrupted, are made up for the tests.
 """
 
 import uuid
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -104,12 +105,12 @@ def test_a_late_line_moves_a_stay_and_leaves_other_months_alone(spark, lake, lan
     assert data_files(f"{lake.stays.path}/journal_partition=2024-04") == april
 
 
-def test_gold_can_follow_the_stays(spark, lake, land):
-    bronze.land_registry(lake, export(spark, "stay_registry", [registry_row(ENTERED, "1-1", "JAN")]))
+def test_the_registry_and_gold_can_follow_along_with_the_stays(spark, lake, land):
+    registry = export(spark, "stay_registry", [registry_row(ENTERED, "1-1", "JAN")])
     dimensions.load_care_units(lake, export(spark, "care_units", []))
     dimensions.load_boxes(lake, export(spark, "box_map", []))
     land(entry_line(1, ENTERED, "1-1"))
-    follow_stays(lake, with_gold=True, as_of=at("2024-02-01 01:00"), until_done=True).awaitTermination()
+    drain(partial(follow_stays, read_registry=lambda: registry, with_gold=True, as_of=at("2024-02-01 01:00")), lake)
     assert_rows(lake.crowding.read(), "month hour_int", [("2024-01", 23), ("2024-02", 0)])
 
 
