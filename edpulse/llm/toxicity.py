@@ -14,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edpulse.llm.batches import describe_texts, lists_by_text, pieces, whole_text
+from edpulse.llm.batches import describe_texts, filter_texts, lists_by_text, pieces, whole_text
 from edpulse.llm.bounded import sample_rows, sample_texts
 from edpulse.llm.chain_field import ChainField, fit_field, marginals
 from edpulse.llm.fitting import minimise, sigmoid
-from edpulse.llm.words import AT_PUNCTUATION, flat_bytes, hash_words, owners_of, split_words
+from edpulse.llm.words import AT_PUNCTUATION, flat_bytes, hash_words, split_words
 from edpulse.sources.scratch import saved_as_table
 
 MAX_LABELLED_ROWS = 30_000
@@ -28,10 +28,11 @@ _SPANS = "spans array<struct<start: long, end: long>>"
 # Besides a word itself, its first so many bytes are features, so that inflected forms share evidence.
 _STEMS = (5, 7)
 _MAX_CUES = 100_000
-# A cue is at least so many times as common among toxic documents as among clean ones,
-_MIN_LIFT = 12.0
-# and its log-likelihood ratio is one that chance gives to about one feature in twenty thousand.
-_MIN_EVIDENCE = 10.0
+# A cue occurs in at least so many toxic documents, is so many times as dense there as in clean ones, and has a
+# log-likelihood ratio that chance gives to fewer than one feature in twenty thousand.
+_MIN_SUPPORT, _MIN_LIFT, _MIN_EVIDENCE = 3, 12.0, 10.0
+# A feature's share of one document counts up to this much, or a text that repeats a word would decide alone.
+_MAX_DENSITY = 0.05
 
 
 class ToxicityModel(NamedTuple):
@@ -62,14 +63,10 @@ def mark_toxic_spans(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LAB
     chosen = sample_rows(verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = saved_as_table(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    cues = _cues(examples)
-
-    def cued(piece: pa.Array) -> list[pa.Array]:
-        tokens = _tokenise(piece)
-        return [_spans(tokens, np.isin(tokens.features, cues).any(axis=0)[tokens.codes])]
-
-    marked = describe_texts(examples.where("toxic"), ["text", "toxic"], _SPANS, cued)
-    return marked.unionByName(examples.where("NOT toxic"), allowMissingColumns=True)
+    toxic, clean = examples.where("toxic"), examples.where("NOT toxic")
+    cues = _cues(toxic, clean)
+    marked = describe_texts(toxic, ["text", "toxic"], _SPANS, lambda piece: [_cued_spans(piece, cues)])
+    return marked.unionByName(clean, allowMissingColumns=True)
 
 
 def fit_toxicity_model(examples: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
@@ -85,7 +82,7 @@ def fit_toxicity_model(examples: DataFrame, sample_bytes: int = SAMPLE_BYTES) ->
     for row, first, stop in zip(sample, tokens.bounds, tokens.bounds[1:]):
         starts, ends, own = tokens.starts[first:stop], tokens.ends[first:stop], tags[first:stop]
         for span in row.spans or ():
-            if span and None not in span:
+            if span and None not in (span.start, span.end):
                 own[np.searchsorted(ends, span.start, side="right") : np.searchsorted(starts, span.end)] = True
     field = fit_field(tokens.features, tokens.codes, tokens.bounds, tags)
 
@@ -155,31 +152,53 @@ def _spans(tokens: _Tokens, tagged: np.ndarray) -> pa.Array:
     return lists_by_text(tokens.owners[firsts], n_texts, start=tokens.starts[firsts], end=tokens.ends[lasts])
 
 
-def _cues(examples: DataFrame) -> np.ndarray:
-    """The hashes of the features that set toxic documents apart."""
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    if not n_toxic or not n_clean:
+def _cued_spans(texts: pa.Array, cues: np.ndarray) -> pa.Array:
+    tokens = _tokenise(texts)
+    return _spans(tokens, np.isin(tokens.features, cues).any(axis=0)[tokens.codes])
+
+
+def _cues(toxic: DataFrame, clean: DataFrame) -> np.ndarray:
+    """The hashes of the features that set toxic documents apart.
+
+    A second look at the toxic documents that no cue explains finds the vocabulary of the rarer languages.
+    """
+    n_toxic, n_clean = toxic.count(), clean.count()
+    if not n_clean:
         return np.empty(0, np.int64)
-    partial = examples.select("text", "toxic").mapInArrow(_count_features, "feature long, toxic long, clean long")
-    counts = partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-
-    def surprise(found: Column, total: int) -> Column:
-        return found * (F.log(F.greatest(found, F.lit(1)) / (toxic + clean)) - log(total / (n_toxic + n_clean)))
-
-    evidence = surprise(toxic, n_toxic) + surprise(clean, n_clean)
-    cues = counts.where((toxic / n_toxic >= _MIN_LIFT * clean / n_clean) & (evidence >= _MIN_EVIDENCE))
-    strongest = cues.orderBy(evidence.desc(), "feature").limit(_MAX_CUES)
-    return np.array([row.feature for row in strongest.collect()], np.int64)
-
-
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each piece of the examples, in how many toxic and clean documents every feature occurs."""
-    for piece in pieces(batches, 0):
-        tokens, toxic = _tokenise(piece["text"]), piece["toxic"].to_numpy(zero_copy_only=False)
-        for hashes in tokens.features:
-            features, places = np.unique(hashes, return_inverse=True)
-            pairs = np.sort(places[tokens.codes] * len(piece) + tokens.owners)
-            place, owner = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(piece))
-            counts = [np.bincount(place[toxic[owner] == label], minlength=len(features)) for label in (True, False)]
-            yield pa.record_batch([features, *counts], names=["feature", "toxic", "clean"])
+    in_clean = saved_as_table(_holders(clean, "clean"))
+
+    def cues_of(documents: DataFrame) -> np.ndarray:
+        n_documents, found, spurious = documents.count(), F.col("toxic"), F.zeroifnull("clean")
+        if n_documents < _MIN_SUPPORT:
+            return np.empty(0, np.int64)
+
+        def surprise(count: Column, total: int) -> Column:
+            share = F.greatest(count, F.lit(1)) / (found + spurious)
+            return count * (F.log(share) - log(total / (n_documents + n_clean)))
+
+        evidence = surprise(found, n_documents) + surprise(spurious, n_clean)
+        counts = _holders(documents, "toxic").where(found >= _MIN_SUPPORT).join(in_clean, "feature", "left")
+        denser = F.col("toxic_density") / n_toxic >= _MIN_LIFT * F.zeroifnull("clean_density") / n_clean
+        strongest = counts.where(denser & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(_MAX_CUES)
+        return np.array([row.feature for row in strongest.collect()], np.int64)
+
+    common = cues_of(toxic)
+    unexplained = filter_texts(toxic, lambda piece: _cued_spans(piece, common).value_lengths().to_numpy() == 0)
+    return np.union1d(common, cues_of(saved_as_table(unexplained)))
+
+
+def _holders(documents: DataFrame, name: str) -> DataFrame:
+    """In how many documents each ``feature`` occurs, and its summed shares of them. Pieces are summed up first."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, 0):
+            tokens = _tokenise(piece["text"])
+            for hashes in tokens.features:
+                features, places = np.unique(hashes, return_inverse=True)
+                pairs, repeats = np.unique(places[tokens.codes] * len(piece) + tokens.owners, return_counts=True)
+                place, owner = np.divmod(pairs, len(piece))
+                density = np.bincount(place, np.minimum(repeats / np.diff(tokens.bounds)[owner], _MAX_DENSITY))
+                yield pa.record_batch({"feature": features, "n": np.bincount(place), "density": density.astype(float)})
+
+    partial = documents.select("text").mapInArrow(counted, "feature long, n long, density double")
+    return partial.groupBy("feature").agg(F.sum("n").alias(name), F.sum("density").alias(f"{name}_density"))

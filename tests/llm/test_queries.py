@@ -39,8 +39,10 @@ def test_token_counts_flag_long_documents(spark, sample_folder):
 def test_toxicity_on_held_out_labels(spark, sample_folder):
     folder = str(Path(sample_folder).with_name("sf0.1"))
     scored = queries.toxicity_scores(spark, folder).where("held_out")
-    outcomes = bag(scored.join(queries.read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
-    assert outcomes[1, 1] > 19 * max(outcomes[1, 0], outcomes[0, 1])
+    labelled = scored.join(queries.read_table(spark, folder, "labels"), "doc_id")
+    # A toxic document that was turned into junk keeps its label, even where none of its toxic words is left.
+    outcomes = bag(labelled.where("toxic = 0 OR quality = 1"), "toxic", "predicted")
+    assert outcomes[1, 1] > 49 * max(outcomes[1, 0], outcomes[0, 1])
 
 
 def test_languages_of_held_out_documents(spark, sample_folder):
