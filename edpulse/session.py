@@ -10,11 +10,6 @@ DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     # Split the partitions of a catch-all visit or a device account even when that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Per-visit streaming state outgrows the heap, so it is kept on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A stream checkpoints for every delivery, and runs more distinct stages than the default cache holds.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -1,6 +1,6 @@
 """What a deployment can configure: event codes, column names, time formats and report scopes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
@@ -68,7 +68,7 @@ DELAYS = (
 
 @dataclass(frozen=True)
 class EventColumns:
-    """The column names of an enriched journal. The defaults are the library's own."""
+    """The column names of the exports and of an enriched journal. The defaults are the library's own."""
 
     site: str = "site_uf"
     stay: str = "ist"
@@ -77,6 +77,7 @@ class EventColumns:
     user: str = "user_id"
     code: str = "action_code"
     payload: str = "action_detail"
+    raw_text: str = "libelle"
 
     def to_standard(self, rows: DataFrame) -> DataFrame:
         """Rename these columns to the library's names, so that any operator accepts ``rows``."""
@@ -95,6 +96,16 @@ class JournalSettings:
     columns: EventColumns = EventColumns()
     time_formats: tuple[str, ...] = (TYPED_FORMAT, COMPACT_FORMAT)
 
+    @classmethod
+    def from_mapping(cls, given: Mapping) -> "JournalSettings":
+        """Settings as a JSON file gives them. Whatever it leaves out keeps its default."""
+
+        def frozen(values: Mapping) -> dict:
+            return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+
+        codes, columns = EventCodes(**frozen(given.get("codes", {}))), EventColumns(**given.get("columns", {}))
+        return cls(**frozen(given) | {"codes": codes, "columns": columns})
+
 
 @dataclass(frozen=True)
 class ReportScope:
@@ -120,6 +131,11 @@ class ReportScope:
         """The columns that identify a row of a report."""
         return ["site_uf", "periode"] if isinstance(self.period, str) else ["period", "site_uf", "periode"]
 
+    def touches(self, month: str) -> bool:
+        """Whether any moment of a month, written ``yyyy-MM``, lies in the window."""
+        begins = datetime.fromisoformat(f"{month}-01")
+        return (self.start is None or self.start.isoformat()[:7] <= month) and (self.end is None or begins < self.end)
+
     def restrict(self, rows: DataFrame, time: str = "dt_daterdv") -> DataFrame:
         """Keep the rows of the chosen sites whose ``time`` lies in the window."""
         if self.sites is not None:

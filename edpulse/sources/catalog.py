@@ -1,6 +1,7 @@
-"""Named warehouse tables in the session's catalog, to which loads are appended."""
+"""Tables that the session's catalog knows by name."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edpulse.sources.schemas import conform
-from edpulse.sources.tables import Report
+from edpulse.sources.tables import Report, Table
 
 log = logging.getLogger(__name__)
 
@@ -46,3 +47,37 @@ class WarehouseTable:
     def read(self) -> DataFrame:
         """The whole table."""
         return self.spark.table(self.name)
+
+
+@dataclass(frozen=True)
+class NamedTable:
+    """A partitioned table of a lake under a name in the catalog. No row is copied."""
+
+    name: str
+    stored: Table
+
+    def register(self, partitions: Collection[str] = ()) -> None:
+        """Create the entry if it is absent, and tell the catalog of the ``partitions`` that were just written."""
+        spark, column = self.stored.spark, self.stored.partition_by
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.stored.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({column}) LOCATION {_quoted(self.stored.path)}"
+        )
+        if partitions:
+            added = " ".join(f"PARTITION ({column} = {_quoted(value)})" for value in partitions)
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+        spark.catalog.refreshTable(self.name)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Read by name. The catalog finds the folders of the ``partitions``."""
+        rows = self.stored.spark.table(self.name)
+        return rows if partitions is None else rows.where(F.col(self.stored.partition_by).isin(list(partitions)))
+
+
+def create_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a database in the session's catalog if it is absent."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

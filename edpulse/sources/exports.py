@@ -1,24 +1,48 @@
 """The six tables that the hospital systems export."""
 
+from dataclasses import astuple
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import AtomicType, IntegralType
+from pyspark.sql.types import AtomicType, IntegralType, StructField, StructType
 
-from edpulse.functions.columns import require_columns, without_pushdown
+from edpulse.functions.columns import require_columns
+from edpulse.settings import EventColumns
 from edpulse.sources import schemas
 
 
-def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
+class Exports(NamedTuple):
+    """The four exports from which a lake is built."""
+
+    journal: DataFrame
+    stay_registry: DataFrame
+    care_units: DataFrame
+    box_map: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, columns: EventColumns = EventColumns()) -> "Exports":
+        """Read and check all four."""
+        return cls(*(read_checked(spark, folder, name, columns) for name in cls._fields))
+
+
+def read_export(spark: SparkSession, folder: str, name: str, columns: EventColumns = EventColumns()) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(schemas.EXPORTS[name]).parquet(f"{folder}/{name}.parquet")
+    return columns.to_standard(spark.read.schema(stored_schema(name, columns)).parquet(f"{folder}/{name}.parquet"))
+
 
+def stored_schema(name: str, columns: EventColumns) -> StructType:
+    """The declared schema of an export, under the names that its files use."""
+    names = dict(zip(astuple(EventColumns()), astuple(columns)))
+    return StructType([StructField(names.get(f.name, f.name), f.dataType) for f in schemas.EXPORTS[name]])
 
-def read_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
+
+def read_checked(spark: SparkSession, folder: str, name: str, columns: EventColumns = EventColumns()) -> DataFrame:
     """Read an export as it is stored, after checking that it has the declared columns.
 
     A declared schema alone would turn a missing column into nulls. Types may differ where a cast
     can mend them, as with a unit code stored as a number or an entry date stored as a timestamp.
     """
-    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    rows = columns.to_standard(spark.read.parquet(f"{folder}/{name}.parquet"))
     declared = schemas.EXPORTS[name]
     require_columns(rows, declared.names)
     for field in declared:
@@ -27,15 +51,3 @@ def read_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
         if not isinstance(found, fits):
             raise ValueError(f"{name}.{field.name} is {found.simpleString()}, not {field.dataType.simpleString()}")
     return rows
-
-
-def spread(export: DataFrame) -> DataFrame:
-    """Deal out an export that has far fewer splits than there are cores, ahead of costly work per row.
-
-    Rows go in runs by their place in the file, which is repeatable and cannot be skewed by their content.
-    """
-    cores = export.sparkSession.sparkContext.defaultParallelism
-    if 2 * export.rdd.getNumPartitions() > cores:
-        return export
-    runs = export.selectExpr("*", "_metadata.row_index div 1024 AS _run")
-    return runs.repartition(cores, "_run").select(without_pushdown(export.columns))

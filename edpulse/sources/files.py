@@ -32,6 +32,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The size in bytes of each data file directly inside ``folder``."""
+    return [status.getLen() for status in _data_files(spark, folder)]
+
+
+def publish_files(spark: SparkSession, staged: str, folder: str) -> None:
+    """Move the data files of ``staged`` into ``folder``. Calling it again finishes what a stop left."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    for source in [status.getPath() for status in _data_files(spark, staged)]:
+        if not file_system.rename(source, location.suffix(f"/{source.getName()}")):
+            raise OSError(f"could not move {source} into {folder}")
+
+
+def _data_files(spark: SparkSession, folder: str) -> list:
+    file_system, location = _locate(spark, folder)
+    return [status for status in file_system.listStatus(location) if status.getPath().getName()[0] not in "._"]
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """The size and modification time of a file, which change whenever it is rewritten."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()}@{status.getModificationTime()}"
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file, or ``None`` if there is no such file."""
     file_system, location = _locate(spark, path)

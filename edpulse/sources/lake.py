@@ -2,7 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from edpulse.settings import MILESTONES
 from edpulse.sources import schemas
+from edpulse.sources.merged import MergedTable, add_up, keep_extremes, keep_first
 from edpulse.sources.scratch import scratch_folder
 from edpulse.sources.tables import Table, WholeTable
 
@@ -19,7 +21,9 @@ class Lake:
 
         self.journal_batches = table("bronze/journal_batches", schemas.JOURNAL_BATCHES, "batch")
         self.batch_log = WholeTable(spark, f"{root}/bronze/batch_log")
-        self.journal = table("bronze/journal", schemas.JOURNAL_LINES, "month")
+        self.batch_months = table("bronze/batch_months", schemas.BATCH_MONTHS, "month")
+        self.journal = table("bronze/journal", schemas.JOURNAL_LINES, "month", "norec")
+        self.new_lines = table("bronze/new_lines", schemas.NEW_LINES, "month", "norec")
         self.quarantine = table("bronze/quarantine", schemas.QUARANTINE, "reason")
         self.registry = table("bronze/registry", schemas.MONTHLY_REGISTRY, "month")
 
@@ -36,13 +40,50 @@ class Lake:
         self.patient_sketches = table("gold/patient_sketches", schemas.PATIENT_SKETCHES, "month")
         self.arrival_forecast = table("gold/arrival_forecast", schemas.ARRIVAL_FORECAST, "month")
 
-        self.visit_state = table("live/visit_state", schemas.VISIT_STATE, "month")
-        self.visit_entries = table("live/visit_entries", schemas.VISIT_ENTRIES, "month")
-        self.registry_entries = table("live/registry_entries", schemas.REGISTRY_ENTRIES, "month")
-        self.visit_matches = table("live/visit_matches", schemas.VISIT_MATCHES, "month")
-        self.account_hours = table("live/account_hours", schemas.ACCOUNT_HOURS, "month")
-        self.staff_activity = table("live/staff_activity", schemas.STAFF_ACTIVITY, "month")
-        self.deadlines = table("live/deadlines", schemas.DEADLINES, "month")
+        self.visit_summaries = MergedTable(
+            table("live/visit_summaries", schemas.VISIT_SUMMARIES, "month"),
+            keep_extremes(
+                ["month", "ippdate", "uf_code"],
+                dict.fromkeys(["norec", *MILESTONES, "mode_sortie_raw", "_entry"], "min")
+                | dict.fromkeys(["is_finish", "has_dp", "has_ccmu"], "max"),
+            ),
+        )
+        self.visit_state = MergedTable(
+            table("live/visit_state", schemas.VISIT_STATE, "month", "ippdate"),
+            add_up(
+                ["ippdate"],
+                "n_lines",
+                dict.fromkeys(["month", "first_dt"], "min")
+                | dict.fromkeys(["last_dt", "last_move", "last_triage", "has_left"], "max"),
+            ),
+            [
+                *("ippdate", "n_lines", "first_dt", "last_dt"),
+                "last_move.action_detail AS box_last",
+                "last_triage.action_detail AS grav_last",
+                "has_left IS TRUE AS has_left",
+            ],
+        )
+        self.visit_entries = table("live/visit_entries", schemas.VISIT_ENTRIES, "month", "day")
+        self.registry_entries = table("live/registry_entries", schemas.REGISTRY_ENTRIES, "month", "day")
+        self.visit_matches = MergedTable(
+            table("live/visit_matches", schemas.VISIT_MATCHES, "month", "ippdate"),
+            keep_first(["ippdate"], "entry"),
+            ["ippdate", "dt_entree", "ist", "ippdate_corr", "is_different"],
+            visible="ist IS NOT NULL",
+        )
+        self.account_hours = MergedTable(
+            table("live/account_hours", schemas.ACCOUNT_HOURS, "month", "day"),
+            add_up(["month", "day", "hour_start", "user_id"], "n_lines", {}),
+        )
+        self.staff_activity = MergedTable(
+            table("live/staff_activity", schemas.STAFF_ACTIVITY, "month"),
+            keep_first(["hour_start"], "delivery DESC, revised_at DESC"),
+            ["hour_start", "user_role", "n_users", "n_lines"],
+        )
+        self.waits = MergedTable(
+            table("live/waits", schemas.WAITS, "month", "ippdate"),
+            keep_extremes(["ippdate"], dict.fromkeys(["month", "opened_at", "ioa_at", "med_at"], "min")),
+        )
 
     def progress(self, name: str) -> str:
         """Where a job saves how far it has come."""

@@ -71,6 +71,8 @@ JOURNAL_LINES = StructType(
     + fields(TEXT, "action_code", "action_detail", "etat")
     + fields(LONG, "line_hash")
 )
+BATCH_MONTHS = StructType(MONTH + fields(LONG, "batch"))
+NEW_LINES = StructType([f for f in JOURNAL_LINES if f.name not in ("post_id", "action", "ipp", "visit_id", "etat")])
 QUARANTINE = StructType(JOURNAL.fields + fields(TEXT, "reason"))
 MONTHLY_REGISTRY = StructType(MONTH + _REGISTRY_TEXT + fields(TIME, "entree_date"))
 
@@ -116,29 +118,46 @@ ARRIVAL_FORECAST = StructType(
     + fields(DOUBLE, "forecast")
 )
 
+_PAYLOAD = StructType(fields(LONG, "norec") + fields(TEXT, "action_detail"))
+_TIMED_PAYLOAD = StructType(fields(TIME, "dt") + _PAYLOAD.fields)
+# Days since 1970. Parquet can skip row groups by a number, but Spark does not let it do so by a local time.
+_DAY = fields(INT, "day")
+
+VISIT_SUMMARIES = StructType(
+    MONTH
+    + fields(TEXT, "ippdate", "uf_code")
+    + fields(LONG, "norec")
+    + fields(TIME, *MILESTONES)
+    + fields(FLAG, "is_finish", "has_dp", "has_ccmu")
+    + fields(_PAYLOAD, "mode_sortie_raw", "_entry")
+)
 VISIT_STATE = StructType(
     MONTH
     + fields(TEXT, "ippdate")
-    + fields(LONG, "n_lines")
+    + fields(LONG, "n_lines", "delivery")
     + fields(TIME, "first_dt", "last_dt")
-    + fields(TEXT, "box_last", "grav_last")
+    + fields(_TIMED_PAYLOAD, "last_move", "last_triage")
     + fields(FLAG, "has_left")
 )
-VISIT_ENTRIES = StructType(MONTH + fields(TEXT, "ippdate", "ipp") + fields(TIME, "dt_entree"))
-REGISTRY_ENTRIES = StructType(MONTH + fields(TEXT, "ipp", "ippdate_m", "ist") + fields(TIME, "dt_entree"))
+VISIT_ENTRIES = StructType(
+    MONTH + _DAY + fields(TEXT, "ippdate", "ipp") + fields(TIME, "dt_entree") + fields(_PAYLOAD, "entry")
+)
+REGISTRY_ENTRIES = StructType(MONTH + _DAY + fields(TEXT, "ipp", "ippdate_m", "ist") + fields(TIME, "dt_entree"))
 VISIT_MATCHES = StructType(
     MONTH
     + fields(TEXT, "ippdate")
     + fields(TIME, "dt_entree")
     + fields(TEXT, "ist", "ippdate_corr")
     + fields(FLAG, "is_different")
+    + fields(_PAYLOAD, "entry")
 )
 ACCOUNT_HOURS = StructType(
-    MONTH + fields(TIME, "hour_start") + fields(TEXT, "user_id") + fields(LONG, "n_lines", "delivery")
+    MONTH + _DAY + fields(TIME, "hour_start") + fields(TEXT, "user_id") + fields(LONG, "n_lines", "delivery")
 )
 STAFF_ACTIVITY = StructType(
-    MONTH + fields(TIME, "hour_start") + fields(TEXT, "user_role") + fields(LONG, "n_users", "n_lines")
-)
-DEADLINES = StructType(
-    MONTH + fields(TEXT, "ippdate", "kind") + fields(TIME, "opened_at", "due_at") + fields(FLAG, "is_raised")
+    MONTH
+    + fields(TIME, "hour_start", "revised_at")
+    + fields(TEXT, "user_role")
+    + fields(LONG, "n_users", "n_lines", "delivery")
 )
+WAITS = StructType(MONTH + fields(TEXT, "ippdate") + fields(TIME, "opened_at", "ioa_at", "med_at"))

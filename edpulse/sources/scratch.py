@@ -1,5 +1,6 @@
 """Intermediate results that survive the loss of an executor."""
 
+import logging
 import tempfile
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edpulse.sources.files import OwnFolder, is_inside
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under the shared ``spark.checkpoint.dir``."""
@@ -15,6 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if current is None or (shared and not is_inside(spark, current, shared)):
         context.setCheckpointDir(shared or _default_root(spark))
+        if context.getCheckpointDir().startswith("file:") and not context.master.startswith("local"):
+            log.warning("%s is a local path; it must be a mount that every executor shares", shared)
     return context.getCheckpointDir()
 
 

@@ -1,21 +1,27 @@
 """Parquet tables that are written one partition at a time."""
 
+import dataclasses
 import logging
 import reprlib
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from edpulse.functions.columns import union_all
 from edpulse.sources import files
 from edpulse.sources.schemas import conform, no_rows
 
 log = logging.getLogger(__name__)
 
 Report = dict[str, Any]
+Change = Callable[[DataFrame], DataFrame]
+
+FILE_BYTES = 128 * 1024 * 1024
 
 # Up to this many partitions are looked for one by one, so that small writes never list a huge table.
 _MAX_PROBES = 24
@@ -49,19 +55,20 @@ class Table:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. What was never written reads as empty.
 
-        Only the folders of the wanted partitions are listed.
+        Only the folders of the wanted partitions are listed. After a ``rewrite`` that was stopped, the rows
+        are those that it had saved, wherever they lie at present.
         """
-        if partitions is None:
-            folders = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            folders = [self._folder(value) for value in self.partitions(partitions)]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        pending = files.read_json(self.spark, self._pending)
+        if not pending:
+            return self._stored(partitions)
+        staged = dataclasses.replace(self, path=pending["staged"])._stored(partitions)
+        if not pending.get("cleared"):
+            partitions = set(self.partitions(partitions)) - set(pending["partitions"])
+        return self._stored(partitions).unionByName(staged)
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> Report:
         """Add rows to the table."""
+        self.recover()
         return self._write(self._arranged(rows, clustered), self.path, "append")
 
     def replace(
@@ -72,46 +79,52 @@ class Table:
         ``rows`` must lie in those partitions. One that gets no rows is emptied, and the files of all
         others are left alone. ``metrics`` are further aggregates to report; they cost no extra pass.
         """
+        self.recover()
         return self._overwrite(self._arranged(rows, clustered), partitions, **metrics)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> Report:
-        """Let ``changes`` supersede the stored rows that have their partition and non-null ``keys``.
+    def rewrite(self, partitions: Collection, change: Change) -> Report:
+        """Replace partitions by ``change`` of their stored rows, in a way that a stop cannot lose them.
 
-        A change that fails the condition ``keep`` only removes. ``changes`` is read several times.
+        The new content is saved beside the table first. From then on ``read`` gives it, and if the files
+        have not all been moved into place, the next write finishes that.
         """
+        self.recover()
+        return self._swap(self._arranged(change(self.read(partitions))), partitions)
 
-        def supersede(stored: DataFrame) -> DataFrame:
-            untouched = stored.join(changes, [self.partition_by, *keys], "anti")
-            return untouched.unionByName(conform(changes.where(keep), self.schema))
-
-        return self.rewrite(self.partitions_of(changes), supersede)
-
-    def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> Report:
-        """Replace partitions by ``change`` of their stored rows, in a way that a stop cannot lose them.
+    def compact(
+        self, partitions: Collection | None = None, file_bytes: int = FILE_BYTES, change: Change = lambda rows: rows
+    ) -> Report:
+        """Rewrite partitions into sorted files of about ``file_bytes``, as safely as ``rewrite`` does.
 
-        Spark swaps a partition by removing it and then moving the new one in. The new content is
-        therefore saved beside the table first, and the next rewrite finishes a swap that was cut short.
+        A partition is left alone if its files are half that size on average, and none is over twice that size.
         """
         self.recover()
-        rows = self._arranged(change(self.read(partitions)))
-        if not self.partitions(partitions):
-            return self._overwrite(rows, partitions)
-        staging = files.OwnFolder(self.spark, f"{self.path}/_staging", "rewrite")
-        self._write(rows, staging.path, "append")
-        files.write_json(self.spark, self._pending, {"staged": staging.path, "partitions": list(partitions)})
-        report = self.recover()
-        staging.remove()
-        return report
-
-    def recover(self) -> Report | None:
+        order, merged = [*self.sort_by, F.xxhash64(*self.schema.names)], {}
+        for value in self.partitions(partitions):
+            sizes = self.file_sizes(value)
+            if len(sizes) > ceil(2 * sum(sizes) / file_bytes) or max(sizes, default=0) > 2 * file_bytes:
+                merged[value] = change(self.read([value])).repartitionByRange(ceil(sum(sizes) / file_bytes), *order)
+        if not merged:
+            return {"rows": 0, "left_out": 0, "partitions": []}
+        return self._swap(conform(union_all(merged.values()), self.schema), list(merged))
+
+    def recover(self) -> None:
         """Move the saved content of an unfinished rewrite into the table, if there is any."""
         pending = files.read_json(self.spark, self._pending)
         if not pending:
-            return None
-        staged = self.spark.read.schema(self.schema).parquet(pending["staged"])
-        report = self._overwrite(staged, pending["partitions"])
+            return
+        if not pending.get("cleared"):
+            for value in self.partitions(pending["partitions"]):
+                self._empty(value)
+            files.write_json(self.spark, self._pending, pending | {"cleared": True})
+        staged = dataclasses.replace(self, path=pending["staged"])
+        for value in staged.partitions():
+            files.publish_files(self.spark, staged._folder(value), self._folder(value))
         files.write_json(self.spark, self._pending, None)
-        return report
+
+    def file_sizes(self, partition: Any) -> list[int]:
+        """The size in bytes of each data file of a partition."""
+        return files.data_sizes(self.spark, self._folder(partition))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` belong to."""
@@ -124,6 +137,16 @@ class Table:
     def _folder(self, value: Any) -> str:
         return f"{self.path}/{self.partition_by}={value}"
 
+    def _stored(self, partitions: Collection | None) -> DataFrame:
+        if partitions is None:
+            folders = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            folders = [self._folder(value) for value in self.partitions(partitions)]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
+
     def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         rows = conform(rows, self.schema)
         # Unlike repartition, a rebalance spreads a large partition over as many tasks as its size needs.
@@ -133,10 +156,22 @@ class Table:
         stored = self.partitions(partitions)
         report = self._write(rows, self.path, "overwrite", **metrics)
         for value in set(stored) - set(report["partitions"]):
-            nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
-            nothing.write.parquet(self._folder(value), mode="overwrite")
+            self._empty(value)
+        return report
+
+    def _swap(self, rows: DataFrame, partitions: Collection) -> Report:
+        staging = files.OwnFolder(self.spark, f"{self.path}/_staging", "rewrite")
+        report = self._write(rows, staging.path, "append")
+        files.write_json(self.spark, self._pending, {"staged": staging.path, "partitions": list(partitions)})
+        self.recover()
+        staging.remove()
         return report
 
+    def _empty(self, value: Any) -> None:
+        # A partitioned write of no rows leaves no file behind, whereas a plain one would leave an empty one.
+        writer = no_rows(self.spark, self.schema).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(value), mode="overwrite", partitionBy=self.partition_by)
+
     def _write(self, rows: DataFrame, path: str, mode: str, **metrics: Column) -> Report:
         value = F.col(self.partition_by)
         counts = {
@@ -149,6 +184,7 @@ class Table:
             rows.where(value.isNotNull())
             .sortWithinPartitions(value, *self.sort_by)
             .write.option("partitionOverwriteMode", "dynamic")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .parquet(path, mode=mode, partitionBy=self.partition_by)
         )
         return _reported(path, observation)

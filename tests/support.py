@@ -1,5 +1,7 @@
 """Building small inputs and comparing results. All patients, staff and log lines in the tests are made up."""
 
+import json
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from edpulse.sources.schemas import EXPORTS, STAY_VERSIONS
+from edpulse.sources.scratch import scratch_folder
 
 at = datetime.fromisoformat
 
@@ -117,3 +120,58 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Work:
+    """What Spark did inside ``recorded``."""
+
+    def __init__(self):
+        self.events = []
+
+    @property
+    def tasks(self):
+        return [event for event in self.events if event["Event"] == "SparkListenerTaskEnd"]
+
+    @property
+    def rows_read(self):
+        return sum(self.metric("Scan parquet", "number of output rows"))
+
+    @property
+    def files_read(self):
+        return sum(self.metric("Scan parquet", "number of files read"))
+
+    @property
+    def rows_written(self):
+        return sum(task["Task Metrics"]["Output Metrics"]["Records Written"] for task in self.tasks)
+
+    def metric(self, node_name, metric_name, mentioning=""):
+        """What each task, or the planner, added to a metric of the plan nodes whose description mentions a text."""
+        wanted, nodes = set(), [event["sparkPlanInfo"] for event in self.events if "sparkPlanInfo" in event]
+        for node in nodes:
+            nodes += node["children"]
+            if node["nodeName"].startswith(node_name) and mentioning in node["simpleString"]:
+                wanted |= {metric["accumulatorId"] for metric in node["metrics"] if metric["name"] == metric_name}
+        updates = [(entry["ID"], entry["Update"]) for task in self.tasks for entry in task["Task Info"]["Accumulables"]]
+        updates += dict(update for event in self.events for update in event.get("accumUpdates", [])).items()
+        return [int(amount) for number, amount in updates if number in wanted]
+
+
+@contextmanager
+def recorded(spark):
+    """Write Spark's event log for the duration of a block, and read it afterwards."""
+    context, jvm, folder, work = spark._jsc.sc(), spark._jvm, scratch_folder(spark, "events"), Work()
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    name, attempt = uuid.uuid4().hex, jvm.scala.Option.empty()
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, attempt, jvm.java.net.URI(folder), options, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    work.events = [json.loads(line) for line in Path(folder.removeprefix("file:"), name).open()]

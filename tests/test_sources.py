@@ -9,6 +9,7 @@ from edpulse.sources import files, schemas, scratch
 from edpulse.sources.archive import MonthlyArchive
 from edpulse.sources.catalog import WarehouseTable
 from edpulse.sources.delimited import CsvFormat
+from edpulse.sources.merged import MergedTable, add_up
 from edpulse.sources.tables import Table
 from tests.support import assert_rows, bag, data_files, export, frame
 
@@ -42,26 +43,64 @@ def test_reading_partitions_touches_only_their_files(table):
     assert all("month=2024-01" in path for path in rows.inputFiles())
 
 
-def test_an_upsert_changes_adds_and_removes(spark, table):
-    changes = frame(spark, SCHEMA, [("2024-01", "a", None), ("2024-02", "b", 20), ("2024-03", "d", 4)])
-    for _ in range(2):
-        table.upsert(changes, ["key"], keep="value IS NOT NULL")
-        assert_rows(table.read(), "key value", [("b", 20), ("c", 3), ("d", 4)])
-    assert not data_files(f"{table.path}/_staging")
+def stop_after(patch, owner, name, calls):
+    """Let a function succeed so many times, and be interrupted right after the last of them."""
+    function, made = getattr(owner, name), []
 
+    def interrupted(*arguments):
+        function(*arguments)
+        made.append(arguments)
+        if len(made) == calls:
+            raise InterruptedError
 
-def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, monkeypatch):
-    overwrite = Table._overwrite
+    patch.setattr(owner, name, interrupted)
 
-    def stop_after_clearing(self, rows, partitions):
-        overwrite(self, rows.where("false"), partitions)
-        raise InterruptedError
 
+STOPS = [(files, "write_json", 1), (Table, "_empty", 1), (files, "write_json", 2), (files, "publish_files", 1)]
+
+
+@pytest.mark.parametrize("owner, name, calls", STOPS)
+def test_a_read_straight_after_a_stopped_rewrite_has_every_row_once(spark, table, monkeypatch, owner, name, calls):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after(patch, owner, name, calls)
+        table.rewrite(["2024-01", "2024-02"], lambda rows: rows.selectExpr("month", "key", "10 * value AS value"))
+    assert_rows(table.read(), "key value", [("a", 10), ("b", 20), ("c", 30)])
+    assert_rows(table.read(["2024-02"]), "key", ["b", "c"])
+
+    table.append(frame(spark, SCHEMA, [("2024-02", "d", 4)]))
+    assert_rows(table.read(), "key value", [("a", 10), ("b", 20), ("c", 30), ("d", 4)])
+    assert not [path for path in Path(table.path).glob("_staging/*/**/*") if path.is_file()]
+
+
+def test_compaction_merges_small_files_and_leaves_compact_months(spark, table, monkeypatch):
+    for value in range(3):
+        table.append(frame(spark, SCHEMA, [("2024-02", "again", None)] * value))
+    rows, january = bag(table.read()), data_files(f"{table.path}/month=2024-01")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_overwrite", stop_after_clearing)
-        table.upsert(frame(spark, SCHEMA, [("2024-02", "b", 20)]), ["key"])
-    table.upsert(frame(spark, SCHEMA, [("2024-02", "d", 4)]), ["key"])
-    assert_rows(table.read(), "key value", [("a", 1), ("b", 20), ("c", 3), ("d", 4)])
+        stop_after(patch, Table, "_empty", 1)
+        table.compact()
+    assert bag(table.read()) == rows
+    assert table.compact()["rows"] == 0
+    assert bag(table.read()) == rows and len(data_files(table.path)) == 2
+    assert data_files(f"{table.path}/month=2024-01") == january
+
+
+def test_compaction_splits_a_file_that_is_far_too_large(spark, table):
+    table.replace(spark.range(20_000).selectExpr("'2024-01' AS month", "md5(string(id)) AS key", "1 AS value"))
+    table.compact(file_bytes=100_000)
+    assert max(table.file_sizes("2024-01")) < 200_000 and table.read().distinct().count() == 20_000
+
+
+def test_counts_survive_a_replay_that_follows_a_compaction(spark, tmp_path):
+    schema = f"{SCHEMA}, delivery long"
+    changes = Table(spark, str(tmp_path / "counts"), StructType.fromDDL(schema), "month")
+    counts = MergedTable(changes, add_up(["month", "key"], "value", {}), ["key", "value"])
+    deliveries = [[("2024-01", "a", 5, 0), ("2024-01", "b", 1, 0)], [("2024-01", "a", 2, 1), ("2024-01", "b", 7, 1)]]
+    counts.upsert(frame(spark, schema, deliveries[0]))
+    counts.upsert(frame(spark, schema, deliveries[1][:1]))
+    assert counts.compact()["rows"] == 2
+    counts.upsert(frame(spark, schema, deliveries[1]))
+    assert_rows(counts.read(), "key value", [("a", 7), ("b", 8)])
 
 
 def test_a_warehouse_table_conforms_appends_and_skips_empty_loads(spark):
