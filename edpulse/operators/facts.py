@@ -49,6 +49,11 @@ def latest_line(*codes: str, read: Reader = _unchanged) -> Fact:
     return Fact(codes, F.expr("struct(dt, norec, action_detail)"), F.max, read)
 
 
+def first_logged(*codes: str) -> Fact:
+    """The earliest log time of such a line, whatever its payload."""
+    return Fact(codes, F.col("dt"), F.min)
+
+
 def occurs(*codes: str) -> Fact:
     """Whether there is such a line, whatever its payload."""
     return Fact(codes, F.lit(True), F.max, F.isnotnull)
@@ -68,13 +73,15 @@ def stay_record(settings: JournalSettings = JournalSettings()) -> dict[str, Fact
 
 
 def clinical_facts(codes: EventCodes = CODES) -> dict[str, Fact]:
-    """What is noted on arrival, the final diagnosis, and the last move."""
+    """What is noted on arrival, the final diagnosis, when the stay was coded, and the last move."""
     return {
         "age": first_payload(codes.age, read=first_number),
         "niv_tri": first_payload(codes.triage_level, read=first_number),
         "complaint": first_payload(codes.complaint),
         "arrival_mode": first_payload(codes.arrival_mode),
         "diagnosis": last_payload(codes.diagnosis, read=lambda text: F.upper(strip(text))),
+        "diagnosed_at": first_logged(codes.diagnosis),
+        "classified_at": first_logged(codes.severity),
         "last_move": latest_line(codes.location),
     }
 

@@ -55,6 +55,14 @@ def admission_rate(stays: DataFrame, scope: ReportScope = DAILY, *, only_exited:
     return _per_site_and_period(stays, scope).agg(share("is_hospit").alias("taux_hospit"))
 
 
+def unseen_exits(stays: DataFrame, scope: ReportScope = DAILY) -> DataFrame:
+    """The stays with an exit time, and how many and what fraction of them have no physician time at all."""
+    unseen = F.isnull("dt_hpmed")
+    return _per_site_and_period(stays.where("dt_dhsortiesau IS NOT NULL"), scope).agg(
+        F.count("*").alias("n_exited"), F.count_if(unseen).alias("n_unseen"), share(unseen).alias("pct_unseen")
+    )
+
+
 def distribution(stays: DataFrame, attribute: str, scope: ReportScope = DAILY) -> DataFrame:
     """``n``: the number of stays for each value of an attribute such as ``age``, null included."""
     return _per_site_and_period(stays, scope, attribute).agg(F.count("*").alias("n"))
@@ -76,6 +84,7 @@ def delay_statistics(stays: DataFrame, scope: ReportScope = DAILY) -> DataFrame:
             "triage_share": statistics.share_below(TRIAGE_TARGET_MINUTES),
             "physician_share": statistics.share_below(PHYSICIAN_TARGET_MINUTES),
         },
+        fine=scope.period == "hour",
     )
     return described.selectExpr(
         *(name for name in described.columns if not name.endswith("_share")),

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edpulse.functions.joins import join_back
+from edpulse.functions.joins import join_back, join_nulls_equal
 from edpulse.functions.text import pad_patient_number, strip
 from edpulse.functions.times import date_of, month_of, parse_time, wall_minutes
 from edpulse.operators.ordering import with_earlier_maximum
 from edpulse.operators.parsing import distinct_rows, parse_lines
 from edpulse.settings import JournalSettings, ReportScope
+from edpulse.sources.scratch import checkpoint, saved_as_table
 
 # Minutes of lateness worth counting. 62 days is the longest that a two-month refresh can reach back.
 LATENESS_LIMITS = {"n_over_hour": 60, "n_over_day": 24 * 60, "n_over_62_days": 62 * 24 * 60}
@@ -20,24 +21,28 @@ SKETCH_BITS = 14
 
 
 def diagnose_lines(journal: DataFrame, settings: JournalSettings = JournalSettings()) -> DataFrame:
-    """Each distinct raw row with the first ``reason`` for which it is faulty, or null if it is sound."""
-    rows = distinct_rows(journal)
-    shared = rows.groupBy("norec").count().where("count > 1").selectExpr("norec", "true AS is_shared")
+    """Each distinct raw row with the first ``reason`` for which it is faulty, or null if it is sound.
+
+    Repeats are found from the record numbers alone, and only their rows are compared by text.
+    """
+    journal = journal.select("norec", "libelle")
+    repeated = saved_as_table(journal.groupBy("norec").count().where("count > 1").select("norec"))
+    variants = checkpoint(distinct_rows(join_nulls_equal(journal, repeated, ["norec"], "semi")))
+    shared = variants.groupBy("norec").agg(F.expr("count(*) > 1 AS is_shared"))
+    single = join_nulls_equal(journal, repeated, ["norec"], "anti")
+    rows = join_back(variants, shared, ["norec"]).unionByName(single, allowMissingColumns=True)
     fields = ("dt", "action", "ippdate", "action_code", "action_detail")
     parsed = parse_lines(rows, fields=fields, keep_raw=True, normalize_keys=True)
     is_milestone = F.col("action_code").isin(*settings.codes.milestones.values())
-    own_fault = (
+    reason = (
         F.when(F.isnull("libelle") | (strip("libelle") == ""), "empty")
         .when(F.isnull("dt"), "bad_time")
         .when(F.isnull("action") | (F.col("action") == ""), "no_action")
         .when(~F.col("ippdate").rlike(r"\A[0-9]+-[0-9]+\z"), "bad_visit_key")
         .when(is_milestone & F.isnull(parse_time("action_detail", *settings.time_formats)), "bad_milestone")
+        .when(F.col("is_shared"), "norec_conflict")
     )
-    return (
-        parsed.select("norec", "libelle", own_fault.alias("fault"))
-        .transform(join_back, shared, ["norec"])
-        .selectExpr("norec", "libelle", "coalesce(fault, CASE WHEN is_shared THEN 'norec_conflict' END) AS reason")
-    )
+    return parsed.select("norec", "libelle", reason.alias("reason"))
 
 
 def lateness_by_month(lines: DataFrame) -> DataFrame:

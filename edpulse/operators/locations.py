@@ -36,8 +36,11 @@ def _as_places(moves: DataFrame) -> DataFrame:
     return moves.selectExpr(*STAY_KEY, "norec", "dt", "action_detail AS box")
 
 
-def _with_exit(rows: DataFrame, stays: DataFrame) -> DataFrame:
-    return join_nulls_equal(rows, stays.select(*STAY_KEY, "dt_dhsortiesau"), STAY_KEY)
+def _with_end(sequenced: DataFrame, stays: DataFrame) -> DataFrame:
+    """Add ``until``, the time of the next move. Only the last move of a stay has to be joined to its exit."""
+    exits = stays.selectExpr(*STAY_KEY, "dt_dhsortiesau AS until")
+    lasts = join_nulls_equal(sequenced.where("next IS NULL"), exits, STAY_KEY)
+    return sequenced.where("next IS NOT NULL").withColumn("until", F.col("next.dt")).unionByName(lasts)
 
 
 def with_last_location(stays: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -77,10 +80,10 @@ def box_intervals(
     """
     counted = broadcast_if_small(treatment_boxes(boxes, categories))
     taken = _as_places(moves).join(counted, ["site_uf", "box"], "semi").distinct()
-    sequenced = with_neighbours(taken, ["ist"], ["dt", "norec", "box", "site_uf"], date_of("dt"))
+    sequenced = with_neighbours(taken, ["ist"], ["dt", "norec", "box", "site_uf"])
     return (
-        _with_exit(sequenced, stays)
-        .selectExpr(*STAY_KEY, "box", "norec", "dt AS dt_start", "coalesce(next.dt, dt_dhsortiesau) AS dt_end")
+        _with_end(sequenced, stays)
+        .selectExpr(*STAY_KEY, "box", "norec", "dt AS dt_start", "until AS dt_end")
         .where("dt_end IS NOT NULL")
     )
 
@@ -93,7 +96,7 @@ def box_occupancy(intervals: DataFrame, scope: ReportScope = ReportScope(), zone
     start, end = to_utc("dt_start", zone), to_utc("dt_end", zone)
     last_tick = F.when(end >= start, whole_units(start, end, hours(1)))
     return (
-        hourly_ticks(scope.restrict(intervals, "dt_start"), "dt_start", last_tick, zone)
+        hourly_ticks(scope.restrict(intervals, "dt_start"), "dt_start", last_tick, zone, unbounded=True)
         .transform(with_local_hour, zone)
         .groupBy(*HOUR_KEY)
         .agg(F.count_distinct("box").alias("occupied_boxes"))
@@ -139,17 +142,12 @@ def transitions(moves: DataFrame, stays: DataFrame, boxes: DataFrame, *, only_ex
         .join(_categories(boxes), ["site_uf", "box"], "left")
         .fillna({"category": "UNKNOWN"})
     )
-    steps = _with_exit(with_neighbours(visited, STAY_KEY, ["dt", "norec", "box", "category"], date_of("dt")), stays)
     if only_exited:
-        steps = steps.where("dt_dhsortiesau IS NOT NULL")
+        exited = stays.where("dt_dhsortiesau IS NOT NULL").select(*STAY_KEY)
+        visited = join_nulls_equal(visited, exited, STAY_KEY, "semi")
     return (
-        steps.selectExpr(
-            "site_uf",
-            "category AS from_category",
-            "coalesce(next.category, 'EXIT') AS to_category",
-            "dt",
-            "coalesce(next.dt, dt_dhsortiesau) AS until",
-        )
+        _with_end(with_neighbours(visited, STAY_KEY, ["dt", "norec", "box", "category"]), stays)
+        .selectExpr("*", "category AS from_category", "coalesce(next.category, 'EXIT') AS to_category")
         .where("until >= dt")
         .groupBy("site_uf", "from_category", "to_category")
         .agg(F.count("*").alias("n_moves"), F.avg(wall_minutes("dt", "until")).alias("mean_minutes"))

@@ -87,12 +87,15 @@ def match_visits(lines: DataFrame, registry: DataFrame, codes: EventCodes = CODE
 def attach_stay_ids(lines: DataFrame, matches: DataFrame, *, drop_unmatched: bool = True) -> LinkedJournal:
     """Give each line the ``ist``, ``ippdate_corr`` and ``is_different`` of every match of its visit.
 
-    The catch-all visit and the lines without any visit are hot keys, which adaptive execution splits.
+    The catch-all visit is a hot key, which adaptive execution splits.
     """
     stays = matches.select("ippdate", "ist", "ippdate_corr", "is_different")
     if drop_unmatched:
         return LinkedJournal(lines.join(stays.where("ist IS NOT NULL"), "ippdate"), matches)
-    return LinkedJournal(lines.join(stays, "ippdate", "left"), matches)
+    # Lines without a visit are spread by a key that no visit has, since a visit key starts with a digit.
+    keyed = lines.withColumn("_visit", F.coalesce("ippdate", F.concat(F.lit("#"), "norec")))
+    linked = keyed.join(stays.withColumnRenamed("ippdate", "_visit"), "_visit", "left")
+    return LinkedJournal(linked.drop("_visit"), matches)
 
 
 def check_entries(lines: DataFrame, codes: EventCodes = CODES) -> EntryCheck:

@@ -8,7 +8,7 @@ parallel, and stitch them together from one summary row per segment.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edpulse.sources.scratch import checkpoint
@@ -18,14 +18,14 @@ _BLOCK_BITS = (16, 24)
 _ROW_IN_PARTITION_BITS = 33
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column) -> DataFrame:
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``previous`` and ``next`` row.
 
     Groups are sorted by ``order``, ascending with nulls first, and the neighbours are structs of those
-    columns. ``segment`` must never decrease along that order; a coarser form of the first column does.
+    columns. All rows are cut into ranges of about equal size, so a group has as many segments as it needs.
     """
-    marks = {"_segment": F.struct(*keys, segment.alias("_part")), "_item": F.struct(*order)}
-    rows = checkpoint(rows).withColumns(marks)
+    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
+    rows = ranged.withColumns({"_segment": F.struct(*keys, "_part"), "_item": F.struct(*order)}).drop("_part")
 
     across = Window.partitionBy(*(f"_segment.{key}" for key in keys)).orderBy("_segment._part")
     whole_group = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -151,7 +151,7 @@ def may_have_codes(journal: DataFrame, codes: Sequence[str]) -> DataFrame:
 
 
 def logged_in(journal: DataFrame, months: Months) -> DataFrame:
-    """The raw rows stamped with one of the months. Parquet answers this from its statistics."""
+    """The raw rows stamped with one of the months. The others are still read, but not parsed."""
     keys = month_keys(months)
     if keys is None:
         return journal

@@ -33,21 +33,27 @@ def date_and_hour(time: Column) -> dict[str, Column]:
     return {"date": date_of(time), "hour_int": F.hour(time)}
 
 
-def hourly_ticks(rows: DataFrame, start: str, last_tick: Column, zone: str = LOCAL_ZONE) -> DataFrame:
+def hourly_ticks(
+    rows: DataFrame, start: str, last_tick: Column, zone: str = LOCAL_ZONE, *, unbounded: bool = False
+) -> DataFrame:
     """Repeat each row at its ``start`` and at each of the ``last_tick`` elapsed hours that follow.
 
     ``tick`` is a number that stands for the clock hour in which the tick falls. It is cheap to group by,
     and ``with_local_hour`` then reads it. A row whose ``last_tick`` is null stays once, with a null tick.
-    Ticks are made in runs, since a mistyped year would otherwise call for one huge array.
+
+    Ticks are made in runs. If the caller has not clamped ``last_tick``, it is ``unbounded`` and the runs are
+    dealt over all tasks, since a mistyped year would otherwise leave one of them with millions of ticks.
     """
     first = time_slot(to_utc(floor_time(start, "hour"), zone), seconds(1))
-    run_end = f"least(_run + {_TICKS_PER_ARRAY - 1}, _last)"
-    return (
-        rows.withColumns({"_first": first, "_last": last_tick})
-        .selectExpr("*", f"explode_outer(sequence(0, _last, {_TICKS_PER_ARRAY})) AS _run")
-        .selectExpr("*", f"explode_outer(sequence(_run, {run_end})) AS _step")
-        .selectExpr(*rows.columns, "_first + _step * 3600 AS tick")
+    runs = rows.withColumns({"_first": first, "_last": last_tick}).selectExpr(
+        "*", f"explode_outer(sequence(0, _last, {_TICKS_PER_ARRAY})) AS _run"
     )
+    if unbounded:
+        # The count is spelled out because adaptive execution would see few bytes and merge the tasks again.
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = runs.repartition(n_tasks, *rows.columns, "_run")
+    steps = runs.selectExpr("*", f"explode_outer(sequence(_run, least(_run + {_TICKS_PER_ARRAY - 1}, _last))) AS _step")
+    return steps.selectExpr(*rows.columns, "_first + _step * 3600 AS tick")
 
 
 def with_local_hour(ticks: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

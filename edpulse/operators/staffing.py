@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edpulse.functions.times import minutes, time_slot
+from edpulse.functions.times import floor_time, minutes, time_slot
 from edpulse.operators.presence import HOUR_KEY, date_and_hour
 from edpulse.settings import ReportScope
 from edpulse.sources.scratch import checkpoint
@@ -13,6 +13,22 @@ from edpulse.sources.scratch import checkpoint
 SHIFT_GAP_MINUTES = 240
 
 
+def hourly_contacts(lines: DataFrame, told_apart: Sequence[str], kept_whole: Sequence[str]) -> DataFrame:
+    """The lines of visits, reduced to ``n_lines`` per visit, account and hour ``dt`` ahead of any join.
+
+    This shrinks the catch-all visit and the device account. Lines keep their ``action_code`` only if it is
+    ``told_apart`` or ``kept_whole``, and the latter also keep their record number and payload.
+    """
+    code = F.col("action_code")
+    details = (F.when(code.isin(*kept_whole), F.col(name)).alias(name) for name in ("norec", "action_detail"))
+    kind = F.when(code.isin(*told_apart, *kept_whole), code).alias("action_code")
+    return (
+        lines.where("ippdate IS NOT NULL")
+        .groupBy("ippdate", "user_id", floor_time("dt", "hour").alias("dt"), kind, *details)
+        .agg(F.count("*").alias("n_lines"))
+    )
+
+
 def hourly_staff(
     events: DataFrame,
     user_roles: DataFrame,
@@ -36,8 +52,9 @@ def hourly_actions(
     action_codes: Sequence[str] | None = None,
     weight: str | None = None,
 ) -> DataFrame:
-    """Like ``hourly_staff``, but counting actions. ``weight`` names a column saying how often a row counts."""
-    return _total_by_role(_counted_events(events, scope, action_codes), user_roles, weight or "1")
+    """Like ``hourly_staff``, but counting actions. ``weight`` is SQL that says how often a row counts."""
+    by_account = _counted_events(events, scope, action_codes).groupBy(*HOUR_KEY, "user_id")
+    return _total_by_role(by_account.agg(F.expr(f"sum({weight or 1}) AS n_actions")), user_roles, "n_actions")
 
 
 def _counted_events(events: DataFrame, scope: ReportScope, action_codes: Sequence[str] | None) -> DataFrame:

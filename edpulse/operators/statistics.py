@@ -29,6 +29,11 @@ def nearest_rank(percent: int) -> str:
     return _value_at(f"((total - 1) * {percent} + 50) div 100")
 
 
+def covering(percent: int) -> str:
+    """The smallest value that at least ``percent`` of the values do not exceed."""
+    return _value_at(f"(total * {percent} - 1) div 100")
+
+
 def share_below(limit: int) -> str:
     """The fraction of the non-null values that are strictly below ``limit``."""
     return f"try_divide(sum(if(value < {limit}, weight, 0)), max(total))"
@@ -42,15 +47,20 @@ def describe(rows: DataFrame, keys: Sequence[str], measure: str, statistics: Map
 
 
 def describe_each(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], statistics: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], statistics: Mapping[str, str], *, fine: bool = False
 ) -> DataFrame:
-    """One row per group, with a column ``<measure>_<statistic>`` for several integer columns."""
-    counts = (
-        rows.selectExpr(*keys, f"posexplode(array({', '.join(measures)})) AS (measure, value)")
-        .groupBy(*keys, "measure", "value")
-        .agg(F.expr("count(*) AS weight"))
-        .repartition(*keys)
-    )
+    """One row per group, with a column ``<measure>_<statistic>`` for several integer columns.
+
+    In groups as ``fine`` as one site's hour, values hardly repeat and counting them early saves nothing. The
+    rows are then shuffled once as they are, instead of twice as one row per measure.
+    """
+
+    def count_values(wide: DataFrame) -> DataFrame:
+        values = wide.selectExpr(*keys, f"posexplode(array({', '.join(measures)})) AS (measure, value)")
+        return values.groupBy(*keys, "measure", "value").agg(F.expr("count(*) AS weight"))
+
+    rows = rows.select(*keys, *measures)
+    counts = count_values(rows.repartition(*keys)) if fine else count_values(rows).repartition(*keys)
     figures = ", ".join(f"{rule} AS {name}" for name, rule in statistics.items())
     # Nulls are counted too, so every group has exactly one set of figures for each measure.
     side_by_side = [

@@ -1,13 +1,14 @@
-"""Checks on stay tables: implausible times, and differences between two builds."""
+"""Checks on stay tables: implausible times, late coding, and differences between two builds."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edpulse.functions.joins import join_nulls_equal
-from edpulse.functions.times import month_of
+from edpulse.functions.times import elapsed_minutes, month_of
+from edpulse.operators import statistics
 from edpulse.operators.presence import MAX_STAY_HOURS
 from edpulse.operators.stays import STAY_KEY
-from edpulse.settings import MILESTONES, RECORDED
+from edpulse.settings import CODES, MILESTONES, RECORDED, EventCodes
 
 # What makes a stay's times suspect. Equal times pass, and so does any comparison with a null.
 ORDER_CHECKS = {
@@ -46,3 +47,40 @@ def monthly_build_losses(full_stays: DataFrame, monthly_stays: DataFrame) -> Dat
         )
         .where("changed_columns IS DISTINCT FROM ''")
     )
+
+
+def coding_lag(stays: DataFrame, codes: EventCodes = CODES) -> DataFrame:
+    """Per site, entry month and code: how many minutes after their exit stays got a diagnosis or severity class.
+
+    A stay's lookahead is the number of calendar months from its entry to that coding. The monthly build looks one
+    month ahead, so it loses the codings counted in ``n_later``. Stays without an exit time are left out.
+    """
+
+    def month_number(time: str) -> str:
+        return f"year(date({time})) * 12 + month(date({time}))"
+
+    keys = ["site_uf", "month", "code"]
+    codings = F.stack(F.lit(2), F.lit(codes.diagnosis), "diagnosed_at", F.lit(codes.severity), "classified_at")
+    coded = stays.where("dt_dhsortiesau IS NOT NULL").select("*", codings.alias("code", "coded_at"))
+    lookahead = f"nvl2(coded_at, greatest({month_number('coded_at')} - ({month_number('dt_daterdv')}), 0), NULL)"
+    lags = coded.withColumns(
+        {
+            "month": month_of("dt_daterdv"),
+            "lag": elapsed_minutes("dt_dhsortiesau", "coded_at"),
+            "ahead": F.expr(lookahead),
+        }
+    )
+    minutes = {
+        "n_stays": statistics.ROWS,
+        "n_coded": statistics.COUNT,
+        "n_after_exit": "sum(if(value > 0, weight, 0))",
+        "median_minutes": statistics.MEDIAN,
+        "p99_minutes": statistics.covering(99),
+        "max_minutes": "max(value)",
+    }
+    months = lags.groupBy(*keys).agg(
+        F.expr("count_if(ahead = 1) AS n_next_month"),
+        F.expr("count_if(ahead > 1) AS n_later"),
+        F.expr("max(ahead) AS max_lookahead"),
+    )
+    return join_nulls_equal(statistics.describe(lags, keys, "lag", minutes), months, keys)

@@ -54,15 +54,19 @@ def place_visits(visits: DataFrame, entries: DataFrame, *, by: Sequence[str] = (
     Visits that share a corrected key share the best of their units. Both inputs must carry ``by``, and
     only meet within it.
     """
-    keyed = visits.withColumns(visit_match_key(F.col("_entry.action_detail")))
-    matched = with_corrected_key(keyed.join(entries.where("ist IS NOT NULL"), [*MATCH_KEY, *by]))
-    matched = checkpoint(matched.drop("_entry", "dt_entree", "ippdate_m", "is_different"))
+    matched = _match(visits, entries, by)
     shared_key = ["ippdate_corr", *by]
     units = matched.groupBy(*shared_key).agg(F.min("_unit").alias("unit"))
     units = units.selectExpr(*shared_key, *(f"unit.{name}" for name in UNIT_COLUMNS))
     return join_back(matched.drop("_unit"), units, shared_key)
 
 
+def _match(visits: DataFrame, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    keyed = visits.withColumns(visit_match_key(F.col("_entry.action_detail")))
+    matched = with_corrected_key(keyed.join(entries.where("ist IS NOT NULL"), [*MATCH_KEY, *by]))
+    return checkpoint(matched.drop("_entry", "dt_entree", "ippdate_m", "is_different"))
+
+
 def merge_visits(placed: DataFrame, facts: Facts, *, by: Sequence[str] = ()) -> DataFrame:
     """One row per site and stay from ``place_visits``, with its facts and its smallest patient number."""
     merged = placed.groupBy(*by, *STAY_KEY).agg(*stay_facts.merge(facts), F.min("ipp").alias("ipp"))
@@ -77,6 +81,47 @@ def build_stays(
     return merge_visits(place_visits(visits, registry_entries(registry).distinct()), facts)
 
 
+def summarize_by_unit_code(
+    lines: DataFrame, facts: Facts, *, by: Sequence[str] = (), codes: EventCodes = CODES
+) -> DataFrame:
+    """Like ``summarize_visits`` before any unit is looked up or chosen.
+
+    A visit has a row of facts, and one for each ``uf_code`` that it names, with the ``norec`` that first does.
+    """
+    facts = {**facts, "_entry": stay_facts.first_payload(codes.entry)}
+    code = F.col("action_code")
+    return (
+        lines.where(code.isin(codes.unit, *stay_facts.codes_of(facts)) & F.col("ippdate").isNotNull())
+        .groupBy("ippdate", *by, F.when(code == codes.unit, F.col("action_detail")).alias("uf_code"))
+        .agg(F.min("norec").alias("norec"), *stay_facts.gather(facts))
+    )
+
+
+def as_visit_months(summaries: DataFrame, care_units: DataFrame) -> DataFrame:
+    """Make rows of ``summarize_by_unit_code`` by ``month`` fit for ``monthly_stays``, with the units as now listed."""
+    listed = summaries.join(broadcast_if_small(best_listings(care_units, PREFERRED_UNIT_TYPE)), "uf_code", "left")
+    unit = F.when(F.isnotnull("uf_code"), unit_rank(PREFERRED_UNIT_TYPE, "norec"))
+    return listed.withColumns({"_unit": unit, "log_month": F.col("month").cast("date")})
+
+
+def stays_per_site(
+    lines: DataFrame, registry: DataFrame, care_units: DataFrame, facts: Facts, codes: EventCodes = CODES
+) -> DataFrame:
+    """Like ``build_stays`` when no unit is preferred: a stay has a row at every site that one of its units is in."""
+    summaries = checkpoint(summarize_by_unit_code(lines, facts, codes=codes))
+    matched = _match(summaries.where("uf_code IS NULL"), registry_entries(registry).distinct())
+    listings = care_units.selectExpr("uf AS uf_code", "site_uf").distinct()
+    sites = (
+        summaries.select("ippdate", "uf_code")
+        .dropna()
+        .join(matched.select("ippdate", "ippdate_corr"), "ippdate")
+        .join(broadcast_if_small(listings), "uf_code", "left")
+        .select("ippdate_corr", "site_uf")
+        .distinct()
+    )
+    return merge_visits(matched.join(sites, "ippdate_corr", "left"), facts)
+
+
 def summarize_visit_months(
     lines: DataFrame, care_units: DataFrame, facts: Facts, codes: EventCodes = CODES
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edpulse.functions.joins import join_nulls_equal
-from edpulse.functions.times import date_of, month_of
+from edpulse.functions.times import month_of
 from edpulse.operators.ordering import with_neighbours
 from edpulse.settings import RECORDED
 
@@ -41,7 +41,7 @@ def revision_history(versions: DataFrame) -> DataFrame:
     """
     compared = ["site_uf", *RECORDED]
     order = ["ingested_at", *compared]
-    history = with_neighbours(versions.select("ist", *order).distinct(), ["ist"], order, date_of("ingested_at"))
+    history = with_neighbours(versions.select("ist", *order).distinct(), ["ist"], order)
     newest = versions.groupBy(*VERSION_KEY).agg(F.max("ingested_at").alias("newest_of_key"))
     changes = " + ".join(f"int({name} IS DISTINCT FROM previous.{name})" for name in compared)
     return join_nulls_equal(history, newest, VERSION_KEY).selectExpr(

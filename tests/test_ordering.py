@@ -22,7 +22,7 @@ def test_neighbours_are_found_across_segments(spark):
     rows = frame(spark, "key string, time int, id int", rows)
     whole, item = Window.partitionBy("key").orderBy("time", "id"), F.struct("time", "id")
     expected = rows.select("*", F.row_number().over(whole), F.lag(item).over(whole), F.lead(item).over(whole))
-    assert bag(ordering.with_neighbours(rows, ["key"], ["time", "id"], F.expr("time div 7"))) == bag(expected)
+    assert bag(ordering.with_neighbours(rows, ["key"], ["time", "id"])) == bag(expected)
 
 
 def test_rows_are_numbered_across_partitions(spark):
