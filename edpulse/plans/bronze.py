@@ -1,22 +1,31 @@
 """Landing the exports: the raw journal by batch, its parsed lines and the registry by month."""
 
 import logging
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edpulse.functions.columns import any_of
 from edpulse.functions.months import Months, month_keys
 from edpulse.functions.times import LOCAL_ZONE, TYPED_FORMAT, from_utc, local_now, month_of, parse_time, time_literal
 from edpulse.operators.journal_audit import diagnose_lines
 from edpulse.operators.parsing import LINE_FIELDS, distinct_rows, logged_in, parse_lines
 from edpulse.operators.profiling import count_repeats
-from edpulse.sources import schemas
+from edpulse.settings import EventColumns, JournalSettings
+from edpulse.sources import files, schemas
+from edpulse.sources.exports import read_checked
 from edpulse.sources.lake import Lake
-from edpulse.sources.tables import Report
+from edpulse.sources.scratch import checkpoint
+from edpulse.sources.tables import Report, Table
 
 log = logging.getLogger(__name__)
 
 BATCH_SIZE = 1_000_000
+LINE_KEY = ["norec", "dt", "line_hash"]
+
+# A delivery's record numbers are covered by at most this many ranges. Fewer would only skip less.
+_MAX_RANGES = 32
 
 
 def batch_of(norec: int, batch_size: int = BATCH_SIZE) -> int:
@@ -24,6 +33,11 @@ def batch_of(norec: int, batch_size: int = BATCH_SIZE) -> int:
     return (norec - 1) // batch_size + 1
 
 
+def batch_column(batch_size: int = BATCH_SIZE) -> Column:
+    """``batch_of`` the column ``norec``."""
+    return F.expr(f"norec div {batch_size} + int(norec % {batch_size} > 0)")
+
+
 def land_journal(
     lake: Lake,
     journal: DataFrame,
@@ -34,31 +48,78 @@ def land_journal(
     """Store the distinct raw rows of one batch, a range of batches, or all. Other batches are untouched.
 
     The rows and the repeated record numbers of each batch written are added to the lake's ``batch_log``,
-    with the number of the ``poll`` that asked for it.
+    with the number of the ``poll`` that asked for it. The report names the ``first_batch`` and ``last_batch``.
     """
     rows = schemas.conform(journal, schemas.JOURNAL)
     if isinstance(batches, int):
         batches = range(batches, batches + 1)
     if batches is not None:
         rows = rows.where(f"norec > {(batches.start - 1) * batch_size} AND norec <= {(batches.stop - 1) * batch_size}")
-    batch = F.expr(f"norec div {batch_size} + int(norec % {batch_size} > 0)")
-    report = lake.journal_batches.replace(distinct_rows(rows).withColumn("batch", batch), batches)
+    _ensure_index(lake)
+    report = lake.journal_batches.replace(distinct_rows(rows).withColumn("batch", batch_column(batch_size)), batches)
+    return _log_batches(lake, batches, report, poll)
 
-    stamps = {"landed_at": time_literal(local_now()), "poll": F.lit(poll).cast("int")}
-    entries = summarize_batches(lake.journal_batches.read(batches))
-    entries = entries.withColumns({"n_repeated": F.expr("n_rows - n_norec"), **stamps})
-    logged = lake.batch_log.append(entries, repeated=F.zeroifnull(F.sum("n_repeated")))
-    return report | {"repeated_keys": logged["repeated"]}
+
+def add_to_batches(lake: Lake, journal: DataFrame, batch_size: int = BATCH_SIZE) -> Report:
+    """Merge raw rows into the batches that they belong to, however old. A row that is there already stays one."""
+    rows = schemas.conform(journal, schemas.JOURNAL).withColumn("batch", batch_column(batch_size))
+    batches = lake.journal_batches.partitions_of(rows)
+    _ensure_index(lake)
+    report = lake.journal_batches.rewrite(batches, lambda stored: stored.unionByName(rows).distinct())
+    return _log_batches(lake, batches, report, poll=None)
 
 
-def summarize_batches(landed: DataFrame) -> DataFrame:
-    """One row per batch with its rows, its distinct record numbers and their range."""
+def summarize_batches(landed: DataFrame, *more: Column) -> DataFrame:
+    """One row per batch with its rows, its distinct record numbers, their range and any ``more`` aggregates."""
     return landed.groupBy("batch").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("norec").alias("n_norec"),
         F.min("norec").alias("min_norec"),
         F.max("norec").alias("max_norec"),
+        *more,
+    )
+
+
+def landed_in(lake: Lake, months: Months) -> DataFrame:
+    """The landed raw rows that are stamped with one of the months. Only batches that hold any are opened."""
+    months = month_keys(months)
+    if months is None:
+        return lake.journal_batches.read()
+    _ensure_index(lake)
+    batches = lake.journal_batches.partitions_of(lake.batch_months.read(months))
+    return logged_in(lake.journal_batches.read(batches), months)
+
+
+def _log_batches(lake: Lake, batches: range | list[int] | None, report: Report, poll: int | None) -> Report:
+    summary = _index_batches(lake, batches)
+    stamps = {"landed_at": time_literal(local_now()), "poll": F.lit(poll).cast("int")}
+    entries = summary.withColumns({"n_repeated": F.expr("n_rows - n_norec"), **stamps})
+    logged = lake.batch_log.append(
+        entries, first_batch=F.min("batch"), last_batch=F.max("batch"), repeated_keys=F.zeroifnull(F.sum("n_repeated"))
     )
+    return logged | {"batches": logged["rows"], "rows": report["rows"], "left_out": report["left_out"]}
+
+
+def _index_batches(lake: Lake, batches: range | list[int] | None) -> DataFrame:
+    """Summarise the batches, and list each under the months that it holds.
+
+    Parquet's statistics cannot do this: a blank line and a garbled one make every row group span all months.
+    """
+    stamp = F.left("libelle", F.lit(6))
+    stamps = F.collect_set(F.when(stamp.rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])"), stamp))
+    months = F.transform(stamps, lambda month: F.overlay(month, F.lit("-"), 5, 0)).alias("months")
+    summary = checkpoint(summarize_batches(lake.journal_batches.read(batches), months))
+    index, entries = lake.batch_months, summary.select(F.explode("months").alias("month"), "batch")
+    if files.exists(lake.spark, index.path):
+        entries = entries.join(index.read(index.partitions_of(entries)), entries.columns, "anti")
+    index.append(entries)
+    return summary
+
+
+def _ensure_index(lake: Lake) -> None:
+    """Index batches that were stored without it, as after a stop in the very first landing."""
+    if files.exists(lake.spark, lake.journal_batches.path) and not files.exists(lake.spark, lake.batch_months.path):
+        _index_batches(lake, None)
 
 
 def storable_lines(journal: DataFrame) -> DataFrame:
@@ -77,11 +138,56 @@ def parse_journal(lake: Lake, months: Months = None, journal: DataFrame | None =
     A month's lines may lie in any batch. Lines without a valid log time are counted in ``left_out``.
     """
     months = month_keys(months)
-    if journal is not None:
-        return lake.journal.replace(storable_lines(distinct_rows(logged_in(journal, months))), months)
-    # Batches follow the order of arrival, so each holds few months and no shuffle is needed.
-    landed = logged_in(lake.journal_batches.read(), months)
-    return lake.journal.replace(storable_lines(landed), months, clustered=True)
+    if journal is None:
+        # Batches follow the order of arrival, so each holds few months and no shuffle is needed.
+        report = lake.journal.replace(storable_lines(landed_in(lake, months)), months, clustered=True)
+    else:
+        report = lake.journal.replace(storable_lines(distinct_rows(logged_in(journal, months))), months)
+    if _logs_new_lines(lake):
+        _append_unseen(lake.new_lines, lake.journal.read(months), months)
+    return report
+
+
+def add_lines(lake: Lake, journal: DataFrame) -> Report:
+    """Add to the monthly journal those raw rows that it does not hold yet, and report the ``months`` of all of them.
+
+    Only the key columns of the stored lines are read, in those months and around the record numbers delivered.
+    """
+    lines = checkpoint(storable_lines(distinct_rows(journal)).where("month IS NOT NULL"))
+    reach = lines.groupBy(batch_column()).agg(F.min("norec"), F.max("norec"), F.collect_set("month")).collect()
+    months = sorted({month for *_, held in reach for month in held})
+    near = _within(sorted((lowest, highest) for _, lowest, highest, _ in reach))
+    report = _append_unseen(lake.journal, lines, months, near)
+    if _logs_new_lines(lake):
+        _append_unseen(lake.new_lines, lines, months, near)
+    return report | {"months": months}
+
+
+def start_logging_new_lines(lake: Lake) -> None:
+    """From now on ``lake.new_lines`` gets every line once, starting with those stored, whichever job lands it.
+
+    Streams read that log and not the journal, whose files are replaced by refreshes and compaction.
+    """
+    if not _logs_new_lines(lake):
+        _append_unseen(lake.new_lines, lake.journal.read(), None)
+        files.write_json(lake.spark, lake.progress("new_lines.json"), {"since": local_now()})
+
+
+def _logs_new_lines(lake: Lake) -> bool:
+    return files.exists(lake.spark, lake.progress("new_lines.json"))
+
+
+def _append_unseen(table: Table, lines: DataFrame, months: list[str] | None, near: Column | str = "true") -> Report:
+    table.recover()
+    return table.append(lines.join(table.read(months).where(near), LINE_KEY, "anti"))
+
+
+def _within(spans: list[tuple[int, int]]) -> Column:
+    """A filter that covers sorted spans of record numbers and leaves out the widest gaps between them."""
+    widest = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])[: _MAX_RANGES - 1]
+    firsts = sorted([0, *widest]) if spans else []
+    stops = [*firsts[1:], len(spans)]
+    return any_of(F.col("norec").between(spans[first][0], spans[stop - 1][1]) for first, stop in zip(firsts, stops))
 
 
 def registry_by_month(registry: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -97,6 +203,30 @@ def registry_by_month(registry: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return registry.withColumn("entree_date", entry).withColumn("month", month_of("entree_date"))
 
 
+def read_registry_for(lake: Lake, folder: str, months: Months, columns: EventColumns = EventColumns()) -> DataFrame:
+    """The registry export, without the files that hold no row of the months.
+
+    Its dates are text in no order, so Parquet can skip nothing. The lake remembers instead which months each file
+    holds, and looks into a file again only if it is new or was rewritten.
+    """
+    spark, months, path = lake.spark, month_keys(months), lake.progress("registry_files.json")
+    registry = read_checked(spark, folder, "stay_registry", columns)
+    if months is None:
+        return registry
+
+    def read(uris: list[str]) -> DataFrame:
+        return columns.to_standard(spark.read.parquet(*map(unquote, uris))) if uris else registry.limit(0)
+
+    versions = {uri: f"{uri} {files.version_of(spark, unquote(uri))}" for uri in registry.inputFiles()}
+    held = files.read_json(spark, path) or {}
+    if fresh := [uri for uri, version in versions.items() if version not in held]:
+        placed = registry_by_month(read(fresh).withColumn("file", F.input_file_name()))
+        found = {urlsplit(uri).path: own for uri, own in placed.groupBy("file").agg(F.collect_set("month")).collect()}
+        held = {version: held.get(version, found.get(urlsplit(uri).path, [])) for uri, version in versions.items()}
+        files.write_json(spark, path, held)
+    return read([uri for uri, version in versions.items() if set(held[version]) & set(months)])
+
+
 def land_registry(lake: Lake, registry: DataFrame, months: Months = None) -> Report:
     """Store the registry rows of the months, and report how many repeat a patient and billing episode."""
     months = month_keys(months)
@@ -109,9 +239,9 @@ def land_registry(lake: Lake, registry: DataFrame, months: Months = None) -> Rep
     return report
 
 
-def quarantine_journal(lake: Lake, journal: DataFrame) -> Report:
+def quarantine_journal(lake: Lake, journal: DataFrame, settings: JournalSettings = JournalSettings()) -> Report:
     """Set every faulty line aside under its reason, and count the ``sound`` and the ``faulty`` ones."""
-    written = lake.quarantine.replace(diagnose_lines(journal), clustered=True)
+    written = lake.quarantine.replace(diagnose_lines(journal, settings), clustered=True)
     report = {"sound": written["left_out"], "faulty": written["rows"], "reasons": written["partitions"]}
     log.info("journal validation: %s", report)
     return report

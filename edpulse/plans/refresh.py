@@ -1,5 +1,6 @@
-"""Recomputing only the months that are still changing."""
+"""The recurring job: poll the journal, and recompute only the months that are still changing."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -7,32 +8,74 @@ from pyspark.sql import DataFrame
 
 from edpulse.functions.columns import union_all
 from edpulse.functions.months import recent_months, shift_month
-from edpulse.operators.parsing import EVENT_FIELDS, dated_lines, logged_in
-from edpulse.plans import bronze, silver
+from edpulse.operators.parsing import EVENT_FIELDS, dated_lines
+from edpulse.plans import bronze, dimensions, polling, silver
+from edpulse.plans.backfill import build_layers, is_built
 from edpulse.plans.gold import GoldPublisher
 from edpulse.plans.runs import Run, run_together
+from edpulse.settings import JournalSettings
+from edpulse.sources.exports import Exports
 from edpulse.sources.lake import Lake
 from edpulse.sources.tables import Report
 
+log = logging.getLogger(__name__)
+
+
+def run_cycle(
+    lake: Lake,
+    exports: Exports,
+    as_of: datetime,
+    n_months: int = 2,
+    run: Run | None = None,
+    settings: JournalSettings = JournalSettings(),
+) -> dict[str, Report]:
+    """One turn of the schedule. The first builds every month; later ones reload the lists and ``refresh_recent``."""
+    run, exports = run or Run(), Exports(*map(settings.columns.to_standard, exports))
+    if is_built(lake):
+        lists = {
+            "care_units": partial(dimensions.load_care_units, lake, exports.care_units),
+            "boxes": partial(dimensions.load_boxes, lake, exports.box_map),
+        }
+        reports = run_together(lake.spark, lists)
+        reports |= refresh_recent(lake, exports.journal, exports.stay_registry, as_of, n_months, run, settings)
+    else:
+        reports = build_layers(lake, exports, None, as_of, run, settings)
+    log.info("the cycle as of %s wrote %s", as_of, {table: report["rows"] for table, report in reports.items()})
+    return reports
+
 
 def refresh_recent(
-    lake: Lake, journal: DataFrame, registry: DataFrame, as_of: datetime, n_months: int = 2, run: Run | None = None
+    lake: Lake,
+    journal: DataFrame,
+    registry: DataFrame,
+    as_of: datetime,
+    n_months: int = 2,
+    run: Run | None = None,
+    settings: JournalSettings = JournalSettings(),
 ) -> dict[str, Report]:
-    """Replace the month of ``as_of`` and those just before it in bronze, silver and gold.
+    """Poll the journal, then replace the month of ``as_of`` and those just before it in bronze, silver and gold.
 
-    The lake must hold its dimensions. Files of older months are not touched, even where new lines would
-    change them. Every step replaces whole months, so a refresh that was stopped is simply run again.
+    Only the landed batches that hold those months are parsed, so the cost does not grow with the history. The lake
+    must hold its dimensions. Files of older months are not touched, even where new lines would change them. Every
+    step replaces whole partitions, so a refresh that was stopped is simply run again.
     """
+    journal, registry = map(settings.columns.to_standard, (journal, registry))
     months, run = recent_months(as_of, n_months), run or Run()
     landing = {
-        "journal": partial(bronze.parse_journal, lake, months, journal),
+        "journal_batches": partial(polling.land_new_batches, lake, journal),
         "registry": partial(bronze.land_registry, lake, registry, months),
     }
     reports = run_together(lake.spark, landing)
+    reports["journal"] = bronze.parse_journal(lake, months)
+
     # The last month looks ahead to one that is not refreshed, where a wrong clock may have stamped lines.
-    ahead = dated_lines(logged_in(journal, shift_month(months[-1], 1)), EVENT_FIELDS)
+    ahead = dated_lines(bronze.landed_in(lake, shift_month(months[-1], 1)), EVENT_FIELDS)
     lines = union_all(part.select("norec", *EVENT_FIELDS) for part in (lake.journal.read(months), ahead))
     landed_registry, care_units = lake.registry.read(months), lake.care_units.read()
-    reports["stays"] = silver.publish_stays(lake, lines, landed_registry, care_units, months, run)
+    reports["stays"] = silver.publish_stays(lake, lines, landed_registry, care_units, months, run, settings)
+
     gold = GoldPublisher(lake, partial(silver.stays_entered_in, lake), run)
-    return reports | run_together(lake.spark, gold.jobs(lake.boxes.read(), as_of, months))
+    reports |= run_together(lake.spark, gold.jobs(lake.boxes.read(), as_of, months))
+    # The stays of the last month reach into the crowding of the next, which has not been revised.
+    silver.mark_revised(lake, months[:-1])
+    return reports

@@ -1,17 +1,24 @@
-"""The identity of a run, and running independent jobs side by side."""
+"""The identity of a run, running independent jobs side by side, and resuming after a stop."""
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
+from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from edpulse.functions.times import local_now
+from edpulse.sources import files
+from edpulse.sources.lake import Lake
 from edpulse.sources.tables import Report
 
+log = logging.getLogger(__name__)
+
 Job = Callable[[], Report]
 
 MAX_CONCURRENT_JOBS = 8
@@ -34,3 +41,29 @@ def run_together(spark: SparkSession, jobs: Mapping[str, Job]) -> dict[str, Repo
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {name: pool.submit(inherit(job)) for name, job in jobs.items()}
     return {name: future.result() for name, future in futures.items()}
+
+
+@dataclass(frozen=True)
+class Receipts:
+    """Each finished step of a run leaves a receipt in the lake, and is skipped when that run id is used again."""
+
+    lake: Lake
+    job: str
+    run_id: str
+    arguments: Mapping[str, object]
+
+    def once(self, step: str, work: Job) -> Report:
+        """The report of the step, which is run unless it has a receipt. It must be safe to repeat until then."""
+        spark, path = self.lake.spark, self.lake.progress(f"{self.job}-{quote(self.run_id, safe='')}/{step}.json")
+        receipt = files.read_json(spark, path)
+        if receipt is None:
+            files.write_json(spark, path, {"arguments": self.arguments, "report": work()})
+            return files.read_json(spark, path)["report"]
+        if receipt["arguments"] != self.arguments:
+            raise ValueError(f"run {self.run_id!r} was started with {receipt['arguments']}; use a new run id")
+        log.info("run %s has already done %s", self.run_id, step)
+        return receipt["report"]
+
+    def together(self, steps: Mapping[str, Job]) -> dict[str, Report]:
+        """``once`` for independent steps, side by side."""
+        return run_together(self.lake.spark, {step: partial(self.once, step, work) for step, work in steps.items()})

@@ -11,10 +11,15 @@ from edpulse.operators.stays import monthly_stays, summarize_visit_months
 from edpulse.operators.versions import current_stays
 from edpulse.plans.runs import Run
 from edpulse.settings import JournalSettings
-from edpulse.sources import schemas
+from edpulse.sources import files, schemas
 from edpulse.sources.lake import Lake
+from edpulse.sources.scratch import checkpoint
 from edpulse.sources.tables import Report
 
+# Which months of entry each partition of the stays holds, and which have changed since gold last read them.
+# The registry may file a stay under another month than that of its entry, by which gold is keyed.
+_ENTRY_MONTHS = "entry_months.json"
+
 
 def build_stays(
     lake: Lake, months: Months = None, run: Run | None = None, settings: JournalSettings = JournalSettings()
@@ -35,32 +40,79 @@ def publish_stays(
     settings: JournalSettings = JournalSettings(),
 ) -> Report:
     """Replace the stays of the months by those built from the given inputs, with delays and lineage."""
+    lines, monthly_registry, care_units = map(settings.columns.to_standard, (lines, monthly_registry, care_units))
+    visit_months = summarize_visit_months(lines, care_units, stay_record(settings), settings.codes)
+    return publish_visit_months(lake, visit_months, monthly_registry, months, run, settings)
+
+
+def publish_visit_months(
+    lake: Lake,
+    visit_months: DataFrame,
+    monthly_registry: DataFrame,
+    months: Months = None,
+    run: Run | None = None,
+    settings: JournalSettings = JournalSettings(),
+) -> Report:
+    """``publish_stays`` from visits that are already summarised by month.
+
+    The entry months of the old and the new rows are saved as ``stale_months`` before anything is replaced, so that
+    a job which is stopped and repeated still knows what gold has to revise.
+    """
     months, run = month_keys(months), run or Run()
     if months is not None:
         monthly_registry = monthly_registry.where(F.col("month").isin(months))
-    record = stay_record(settings)
-    visit_months = summarize_visit_months(lines, care_units, record, settings.codes)
-    stays = monthly_stays(visit_months, monthly_registry, record)
-    stamps = {
-        "ingested_at": time_literal(run.started_at),
-        "ingest_run_id": F.lit(run.run_id),
-        "entry_month": month_of("dt_daterdv"),
-    }
-    return lake.stays.replace(with_delays(stays).withColumns(stamps), months, null_ist=F.count_if(F.isnull("ist")))
+    stays = monthly_stays(visit_months, monthly_registry, stay_record(settings))
+    stays = checkpoint(stays.withColumn("entry_month", month_of("dt_daterdv")))
+
+    (held, stale), built = _load_entry_months(lake), _entry_months_of(stays)
+    replaced = {month: built.get(month, []) for month in ({*held, *built} if months is None else months)}
+    either = {month: sorted({*held.get(month, []), *entered}) for month, entered in replaced.items()}
+    stale = sorted(set(stale).union(*either.values()))
+    _save_entry_months(lake, held | either, stale)
+    stamps = {"ingested_at": time_literal(run.started_at), "ingest_run_id": F.lit(run.run_id)}
+    report = lake.stays.replace(with_delays(stays).withColumns(stamps), months, null_ist=F.count_if(F.isnull("ist")))
+    _save_entry_months(lake, held | replaced, stale)
+    return report | {"stale_months": stale}
+
+
+def mark_revised(lake: Lake, months: list[str]) -> None:
+    """Note that gold has caught up with the stays that entered in the months."""
+    held, stale = _load_entry_months(lake)
+    _save_entry_months(lake, held, sorted(set(stale) - set(months)))
+
+
+def entry_months(lake: Lake) -> list[str]:
+    """The months in which any built stay entered."""
+    return sorted(set().union(*_load_entry_months(lake)[0].values()))
 
 
 def stays_entered_in(lake: Lake, months: list[str] | None) -> DataFrame:
     """The built stays that entered in the months; where two builds give the same stay, the later wins.
 
-    The registry may file a stay under another month than that of its entry. Files are sorted by
-    ``entry_month``, so Parquet's statistics skip all but the few that matter.
+    Only the partitions that hold any are opened.
     """
-    stays = lake.stays.read()
-    if months is not None:
-        stays = stays.where(F.col("entry_month").isin(months))
+    if months is None:
+        return current_stays(lake.stays.read(), newest_by="journal_partition")
+    holders = [month for month, entered in _load_entry_months(lake)[0].items() if set(entered) & set(months)]
+    stays = lake.stays.read(holders).where(F.col("entry_month").isin(months))
     return current_stays(stays, newest_by="journal_partition")
 
 
+def _entry_months_of(stays: DataFrame) -> dict[str, list[str]]:
+    return dict(stays.groupBy("journal_partition").agg(F.sort_array(F.collect_set("entry_month"))).collect())
+
+
+def _load_entry_months(lake: Lake) -> tuple[dict[str, list[str]], list[str]]:
+    saved = files.read_json(lake.spark, lake.progress(_ENTRY_MONTHS))
+    if saved is None:
+        return _entry_months_of(lake.stays.read()) if lake.stays.partitions() else {}, []
+    return saved["held"], saved["stale"]
+
+
+def _save_entry_months(lake: Lake, held: dict[str, list[str]], stale: list[str]) -> None:
+    files.write_json(lake.spark, lake.progress(_ENTRY_MONTHS), {"held": held, "stale": stale})
+
+
 def merge_versions(lake: Lake, load: DataFrame) -> Report:
     """Merge stay versions into the current stays, rewriting only the months of entry that they touch.
 
