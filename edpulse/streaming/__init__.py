@@ -1,6 +1,6 @@
 """Streams that keep the tables of a lake current as files arrive.
 
-Lines arrive up to months late and none may be lost, so there are no watermarks. State that grows with the
-lines lives in month-partitioned tables; Spark's state store holds at most one small row per visit. Every
+Lines arrive up to months late and none may be lost, so there are no watermarks and nothing is kept in Spark's state
+store. A delivery appends what it changes, readers merge the changes, and ``plans.compaction`` tidies up apart. Every
 step can be repeated, so a delivery that is replayed after a stop neither loses nor doubles rows.
 """

@@ -1,12 +1,10 @@
 """Alerts for patients who are not seen in time."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edpulse.functions.times import month_of, time_literal
+from edpulse.functions.times import month_of
 from edpulse.operators import facts
 from edpulse.operators.delays import PHYSICIAN_TARGET_MINUTES, TRIAGE_TARGET_MINUTES
 from edpulse.settings import CODES, EventCodes
@@ -18,62 +16,47 @@ from edpulse.streaming.deliveries import follow
 # The minutes after registration within which each kind of care must be logged.
 ALLOWED_MINUTES = {"ioa": TRIAGE_TARGET_MINUTES, "med": PHYSICIAN_TARGET_MINUTES}
 
+_CLOCK = "alert_clock.json"
+
 
 def follow_alerts(
     lake: Lake, lines: DataFrame, codes: EventCodes = CODES, *, until_done: bool = False
 ) -> StreamingQuery:
-    """Keep the unmet deadlines of all visits current from a stream of parsed lines.
+    """Keep the table behind ``raised_alerts`` current from a stream of parsed lines.
 
-    The clock is the greatest log time of any line. A deadline is raised as an alert once the clock reaches
-    it, even if its visit logs nothing more, and a late line withdraws or moves it. Repeats change nothing.
+    A delivery upserts when its visits were opened and attended, and moves the clock, which is the greatest log time
+    of any line. A deadline is raised as an alert once the clock reaches it, even if its visit logs nothing more, and
+    a late line withdraws or moves it. Repeats change nothing.
     """
-    log_time = F.col("dt")
     earliest = {
-        "opened_at": facts.Fact((codes.entry,), log_time, F.min),
-        "ioa_at": facts.Fact((codes.triage, codes.exit), log_time, F.min),
-        "med_at": facts.Fact((codes.physician, codes.exit), log_time, F.min),
+        "opened_at": facts.first_logged(codes.entry),
+        "ioa_at": facts.first_logged(codes.triage, codes.exit),
+        "med_at": facts.first_logged(codes.physician, codes.exit),
     }
-    # All other lines only move the clock, and share one row of state under a null key.
-    visit = F.when(F.col("action_code").isin(facts.codes_of(earliest)), F.col("ippdate"))
-    visits = lines.groupBy(visit.alias("ippdate")).agg(
-        *facts.gather(earliest),
-        F.max(log_time).alias("latest"),
-        F.collect_set(F.when(F.col("action_code") == codes.entry, month_of(log_time))).alias("months"),
-    )
-    return follow(lake, "alerts", visits, lambda changed, _: _revise(lake, checkpoint(changed)), until_done)
-
-
-def raised_alerts(lake: Lake) -> DataFrame:
-    """The deadlines that have passed without being met."""
-    return lake.deadlines.read().where("is_raised").drop("month", "is_raised")
+    # All other lines only move the clock, and are gathered under a null key.
+    visit = F.when(F.col("action_code").isin(facts.codes_of(earliest)), F.col("ippdate")).alias("ippdate")
 
+    def revise(delivery: DataFrame, _: int) -> None:
+        changed = checkpoint(delivery.groupBy(visit).agg(*facts.gather(earliest), F.max("dt").alias("latest")))
+        latest = changed.agg(F.max("latest")).first()[0]
+        if latest is not None:
+            lake.waits.upsert(changed.where("ippdate IS NOT NULL").withColumn("month", month_of("latest")))
+            files.write_json(lake.spark, lake.progress(_CLOCK), max(_clock(lake) or "", latest.isoformat()))
 
-def _revise(lake: Lake, changed: DataFrame) -> None:
-    latest = changed.agg(F.max("latest")).first()[0]
-    if latest is None:
-        return
-    clock_path = lake.progress("alert_clock.json")
-    previous = datetime.fromisoformat(files.read_json(lake.spark, clock_path) or latest.isoformat())
-    clock = max(previous, latest)
+    return follow(lake, "alerts", lines, revise, until_done)
 
-    # A visit is stored under the month in which it opened, which is one of those of its entry lines.
-    visits = changed.where("ippdate IS NOT NULL")
-    touched = lake.deadlines.partitions_of(visits.selectExpr("explode(months) AS month"))
-    longest = timedelta(minutes=max(ALLOWED_MINUTES.values()))
-    still_running = {moment.isoformat()[:7] for moment in (previous - longest, previous)}
 
-    def revised(stored: DataFrame) -> DataFrame:
-        kept = stored.drop("is_raised").join(visits, "ippdate", "anti")
-        return kept.unionByName(_unmet(visits)).withColumn("is_raised", F.col("due_at") <= time_literal(clock))
-
-    lake.deadlines.rewrite(sorted(still_running.union(touched)), revised)
-    files.write_json(lake.spark, clock_path, clock.isoformat())
-
-
-def _unmet(visits: DataFrame) -> DataFrame:
+def raised_alerts(lake: Lake) -> DataFrame:
+    """The deadlines that have passed without being met."""
+    clock = F.lit(_clock(lake)).cast("timestamp_ntz")
     kinds = [f"'{kind}', opened_at + INTERVAL {limit} MINUTES, {kind}_at" for kind, limit in ALLOWED_MINUTES.items()]
     return (
-        visits.selectExpr("ippdate", "opened_at", f"stack({len(kinds)}, {', '.join(kinds)}) AS (kind, due_at, met_at)")
-        .where("opened_at IS NOT NULL AND (met_at IS NULL OR met_at >= due_at)")
-        .select(month_of("opened_at").alias("month"), "ippdate", "kind", "opened_at", "due_at")
+        lake.waits.read()
+        .selectExpr("ippdate", "opened_at", f"stack({len(kinds)}, {', '.join(kinds)}) AS (kind, due_at, met_at)")
+        .where((F.col("due_at") <= clock) & F.expr("met_at IS NULL OR met_at >= due_at"))
+        .select("ippdate", "kind", "opened_at", "due_at")
     )
+
+
+def _clock(lake: Lake) -> str | None:
+    return files.read_json(lake.spark, lake.progress(_CLOCK))

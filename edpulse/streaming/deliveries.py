@@ -3,9 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edpulse.sources import schemas
+from edpulse.functions.times import date_of, month_of
+from edpulse.settings import EventColumns
+from edpulse.sources.exports import stored_schema
 from edpulse.sources.lake import Lake
 
 INTERVAL = "5 minutes"
@@ -13,24 +16,35 @@ INTERVAL = "5 minutes"
 Step = Callable[[DataFrame, int], object]
 
 
-def arriving(spark: SparkSession, folder: str, export: str, max_files: int | None = None) -> DataFrame:
+def arriving(
+    spark: SparkSession, folder: str, export: str, max_files: int | None = None, columns: EventColumns = EventColumns()
+) -> DataFrame:
     """The Parquet files of one export as they appear in ``folder``, at most ``max_files`` per delivery."""
-    reader = spark.readStream.schema(schemas.EXPORTS[export])
+    reader = spark.readStream.schema(stored_schema(export, columns))
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return columns.to_standard(reader.parquet(folder))
 
 
 def follow(lake: Lake, name: str, stream: DataFrame, step: Step, until_done: bool) -> StreamingQuery:
-    """Run ``step`` on the new or changed rows of each delivery, saving progress in the lake under ``name``.
+    """Run ``step`` on the rows of each delivery, saving progress in the lake under ``name``.
 
     The stream runs every five minutes, or stops when the waiting files are done if ``until_done``.
     """
     trigger = {"availableNow": True} if until_done else {"processingTime": INTERVAL}
     return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", lake.progress(name))
+        stream.writeStream.option("checkpointLocation", lake.progress(name))
         .trigger(**trigger)
         .foreachBatch(step)
         .start()
     )
+
+
+def with_day_and_month(rows: DataFrame, time: str) -> DataFrame:
+    """Add the two columns by which live tables are partitioned and sorted."""
+    return rows.withColumns({"month": month_of(time), "day": F.unix_date(date_of(time))})
+
+
+def months_and_days(rows: DataFrame) -> tuple[list[str], list[int]]:
+    """Where in a live table the counterparts of these rows can lie. The calendar bounds both lists."""
+    return tuple(rows.agg(F.collect_set("month"), F.collect_set("day")).first())

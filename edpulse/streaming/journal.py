@@ -1,47 +1,23 @@
 """Landing arriving journal files, and passing the landed lines on to further streams."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from edpulse.functions.times import month_of
-from edpulse.operators.parsing import dated_lines
-from edpulse.plans.bronze import storable_lines
+from edpulse.plans import bronze
 from edpulse.sources.lake import Lake
-from edpulse.sources.tables import Report
 from edpulse.streaming.deliveries import follow
 
-LINE_KEY = ["norec", "dt", "line_hash"]
-
-# A delivery that spans no more months than this is written without first being shuffled by month.
-FEW_MONTHS = 6
-
-
-def land_delivery(lake: Lake, delivery: DataFrame) -> Report:
-    """Add to the monthly journal those raw rows of a delivery that it does not hold yet.
-
-    Only the key columns of the stored lines are read, and only within the months and the range of record
-    numbers that the delivery covers.
-    """
-    reach = dated_lines(delivery, ["dt"]).agg(F.collect_set(month_of("dt")), F.min("norec"), F.max("norec"))
-    months, lowest, highest = reach.first()
-    stored = lake.journal.read(months).where(F.col("norec").between(lowest, highest))
-    copy = F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy("norec"))
-    lines = storable_lines(delivery).withColumn("copy", copy).where("copy = 1")
-    unseen = lines.join(stored.hint("merge"), LINE_KEY, "anti")
-    return lake.journal.append(unseen, clustered=len(months) <= FEW_MONTHS)
-
 
 def follow_journal(lake: Lake, journal: DataFrame, *, until_done: bool = False) -> StreamingQuery:
     """Keep the monthly journal current from a stream of raw rows."""
-    return follow(lake, "journal", journal, lambda delivery, _: land_delivery(lake, delivery), until_done)
+    bronze.start_logging_new_lines(lake)
+    return follow(lake, "journal", journal, lambda delivery, _: bronze.add_lines(lake, delivery), until_done)
 
 
 def landed_lines(lake: Lake) -> DataFrame:
-    """The monthly journal as a stream, in which every line appears exactly once.
-
-    That holds while only ``follow_journal`` adds to it: a batch job that replaces a month sends it again.
-    """
-    stored = StructType([field for field in lake.journal.schema if field.name != lake.journal.partition_by])
-    return lake.spark.readStream.schema(stored).parquet(f"{lake.journal.path}/{lake.journal.partition_by}=*")
+    """The lines of the monthly journal as a stream. Each appears once, however often its month is rewritten."""
+    bronze.start_logging_new_lines(lake)
+    log = lake.new_lines
+    stored = StructType([field for field in log.schema if field.name != log.partition_by])
+    return lake.spark.readStream.schema(stored).parquet(f"{log.path}/{log.partition_by}=*")

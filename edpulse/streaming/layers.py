@@ -14,9 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edpulse.functions.months import with_adjacent
 from edpulse.functions.times import local_now, month_of
+from edpulse.operators.facts import stay_record
+from edpulse.operators.stays import as_visit_months, summarize_by_unit_code
 from edpulse.plans import bronze, silver
 from edpulse.plans.gold import GoldPublisher, StayReader
 from edpulse.plans.runs import run_together
+from edpulse.settings import JournalSettings
 from edpulse.sources.lake import Lake
 from edpulse.streaming.deliveries import follow
 from edpulse.streaming.journal import landed_lines
@@ -24,27 +27,36 @@ from edpulse.streaming.journal import landed_lines
 
 def follow_stays(
     lake: Lake,
+    settings: JournalSettings = JournalSettings(),
     *,
-    read_registry: Callable[[], DataFrame] | None = None,
+    read_registry: Callable[[list[str]], DataFrame] | None = None,
     with_gold: bool = False,
     as_of: datetime | None = None,
     until_done: bool = False,
 ) -> StreamingQuery:
     """Rebuild the stays that newly landed lines can affect: those of their months and of the month before.
 
-    The lake must hold the dimensions. Its registry is used as it stands, unless ``read_registry`` is given
-    to reload those months from a growing export first. ``with_gold`` revises the same months of gold too.
+    A delivery adds a summary of its lines for each visit, and stays are built from the summaries, so no line is read
+    twice. The lake must hold the dimensions. Its registry is used as it stands, unless ``read_registry`` is given to
+    reload those months from a growing export first. ``with_gold`` revises gold wherever those stays entered.
     """
 
     def revise(lines: DataFrame, _: int) -> None:
-        months = with_adjacent(lake.journal.partitions_of(lines.withColumn("month", month_of("dt"))), -1)
+        lines = lines.withColumn("month", month_of("dt"))
+        summaries = summarize_by_unit_code(lines, stay_record(settings), by=["month"], codes=settings.codes)
+        months = with_adjacent(lake.visit_summaries.upsert(summaries)["partitions"], -1)
+        if not months:
+            return
         if read_registry is not None:
-            bronze.land_registry(lake, read_registry(), months)
-        silver.build_stays(lake, months)
+            bronze.land_registry(lake, read_registry(months), months)
+        visits = as_visit_months(lake.visit_summaries.changes.read(with_adjacent(months, 1)), lake.care_units.read())
+        report = silver.publish_visit_months(lake, visits, lake.registry.read(months), months, settings=settings)
         if with_gold:
-            _revise_gold(lake, partial(silver.stays_entered_in, lake), lake.boxes.read(), as_of, months)
+            stays = partial(silver.stays_entered_in, lake)
+            _revise_gold(lake, stays, lake.boxes.read(), as_of, report["stale_months"])
+            silver.mark_revised(lake, report["stale_months"])
 
-    return follow(lake, "stays", landed_lines(lake).select("dt"), revise, until_done)
+    return follow(lake, "stays", landed_lines(lake), revise, until_done)
 
 
 def follow_indicators(
@@ -64,8 +76,4 @@ def follow_indicators(
 
 def _revise_gold(lake: Lake, stays: StayReader, boxes: DataFrame, as_of: datetime | None, months: list[str]) -> None:
     open_until = as_of or local_now().replace(minute=0, second=0, microsecond=0)
-    gold = GoldPublisher(lake, stays)
-    jobs = gold.jobs(boxes, open_until, months)
-    # Stays that enter at the end of a month are still present in the next.
-    jobs["crowding"] = partial(gold.crowding, boxes, open_until, with_adjacent(months, 1))
-    run_together(lake.spark, jobs)
+    run_together(lake.spark, GoldPublisher(lake, stays).jobs(boxes, open_until, months, onward=True))

@@ -4,37 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edpulse.functions.times import floor_time, month_of
+from edpulse.functions.times import floor_time
 from edpulse.operators.staffing import distinct_roles
 from edpulse.sources.lake import Lake
-from edpulse.streaming.deliveries import follow
+from edpulse.sources.scratch import checkpoint
+from edpulse.streaming.deliveries import follow, months_and_days, with_day_and_month
 from edpulse.streaming.journal import landed_lines
 
 
 def follow_staff_activity(lake: Lake, user_roles: DataFrame, *, until_done: bool = False) -> StreamingQuery:
     """Keep the exact accounts and lines per hour and role current from the landed lines.
 
-    Each delivery adds its line counts per account and hour, and the months it touched are summed up again
-    from those counts. A replayed delivery adds identical rows, which are then counted once.
+    Each delivery adds its line counts per account and hour, and a new version of just the hours that it touched.
     """
 
     def revise(lines: DataFrame, delivery: int) -> None:
-        counts = (
-            lines.groupBy(floor_time("dt", "hour").alias("hour_start"), "user_id")
-            .agg(F.count("*").alias("n_lines"))
-            .withColumns({"month": month_of("hour_start"), "delivery": F.lit(delivery)})
-        )
-        months = lake.account_hours.append(counts)["partitions"]
+        by_account = lines.groupBy(floor_time("dt", "hour").alias("hour_start"), "user_id")
+        counts = checkpoint(with_day_and_month(by_account.agg(F.count("*").alias("n_lines")), "hour_start"))
+        lake.account_hours.upsert(counts.withColumn("delivery", F.lit(delivery)))
+        months, days = months_and_days(counts)
         activity = (
             lake.account_hours.read(months)
-            .distinct()
-            .groupBy("month", "hour_start", "user_id")
-            .agg(F.sum("n_lines").alias("n_lines"))
+            .where(F.col("day").isin(days))
+            .join(counts.select("hour_start").distinct(), "hour_start", "semi")
             .join(distinct_roles(user_roles), "user_id", "left")
             .groupBy("month", "hour_start", "user_role")
             .agg(F.count("*").alias("n_users"), F.sum("n_lines").alias("n_lines"))
         )
-        lake.staff_activity.replace(activity, months)
+        version = {"delivery": F.lit(delivery), "revised_at": F.localtimestamp()}
+        lake.staff_activity.upsert(activity.withColumns(version))
 
     attributed = landed_lines(lake).where("user_id != ''").select("dt", "user_id")
     return follow(lake, "staff_activity", attributed, revise, until_done)

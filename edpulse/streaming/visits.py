@@ -13,39 +13,31 @@ from edpulse.plans.runs import run_together
 from edpulse.settings import CODES, EventCodes
 from edpulse.sources.lake import Lake
 from edpulse.sources.scratch import checkpoint
-from edpulse.streaming.deliveries import follow
+from edpulse.sources.tables import Table
+from edpulse.streaming.deliveries import follow, months_and_days, with_day_and_month
 from edpulse.streaming.journal import landed_lines
 
+# The partition for entry lines whose time cannot be read. They match nothing, but can withdraw a match.
+_NO_MONTH = "0000-01"
+
 
 def follow_visit_state(lake: Lake, codes: EventCodes = CODES, *, until_done: bool = False) -> StreamingQuery:
     """Keep one row per visit current from the landed lines: its activity, place, triage text and exit.
 
-    A visit stays in the partition that its first delivery gave it, so a late line never has to move it.
+    A delivery upserts what its own lines say about each visit, and the table merges that with what it had.
     """
     current = {
-        "box_last": facts.latest_line(codes.location, read=lambda line: line["action_detail"]),
-        "grav_last": facts.latest_line(codes.triage_level, read=lambda line: line["action_detail"]),
+        "last_move": facts.latest_line(codes.location),
+        "last_triage": facts.latest_line(codes.triage_level),
         "has_left": facts.occurs(codes.exit),
     }
-    visits = (
-        landed_lines(lake)
-        .where("ippdate IS NOT NULL")
-        .withColumn("delivered_at", F.current_timestamp())
-        .groupBy("ippdate")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-            F.expr("min(struct(delivered_at, dt)).dt AS first_seen"),
-            *facts.gather(current),
-        )
-        .withColumns(facts.present(current) | {"month": month_of("first_seen")})
-    )
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        lake.visit_state.upsert(checkpoint(changed), ["ippdate"])
+    def upsert(lines: DataFrame, delivery: int) -> None:
+        span = F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")
+        changed = lines.groupBy("ippdate").agg(F.count("*").alias("n_lines"), *span, *facts.gather(current))
+        lake.visit_state.upsert(changed.withColumns({"month": month_of("first_dt"), "delivery": F.lit(delivery)}))
 
-    return follow(lake, "visit_state", visits, upsert, until_done)
+    return follow(lake, "visit_state", landed_lines(lake).where("ippdate IS NOT NULL"), upsert, until_done)
 
 
 def follow_matches(
@@ -53,38 +45,34 @@ def follow_matches(
 ) -> StreamingQuery:
     """Keep the table of matched visits current from streams of parsed lines and of registry rows.
 
-    Both sides are stored by month of entry, so either may wait for the other indefinitely, and a delivery
-    rematches only its own months. Repeated rows on either stream change nothing.
+    Both sides are stored by day of entry, so either may wait for the other indefinitely, and a delivery looks up
+    only its own days. A match is stored with the entry line that it rests on. The table shows those of each visit's
+    first entry line, so an earlier one that comes late withdraws them. Repeated rows on either stream change nothing.
     """
     visits = (
         lines.where((F.col("action_code") == codes.entry) & F.isnotnull("ippdate"))
         .withColumns(visit_match_key(F.col("action_detail")))
-        .groupBy("ippdate", "ipp")
-        .agg(
-            F.expr("min(struct(norec, action_detail, dt_entree)).dt_entree AS dt_entree"),
-            F.collect_set(month_of("dt_entree")).alias("months"),
-        )
-        # A late entry line can move a visit, so it is announced to every month that it has ever named.
-        .selectExpr("ippdate", *MATCH_KEY, "explode(months) AS month", "true AS is_visit")
-        .withColumn("belongs", F.col("month") == month_of("dt_entree"))
-    )
-    stays = (
-        registry_entries(registry)
-        .dropna(subset=[*MATCH_KEY, "ist"])
-        .withColumns({"month": month_of("dt_entree"), "is_visit": F.lit(False)})
+        .select("ippdate", *MATCH_KEY, F.struct("norec", "action_detail").alias("entry"))
     )
+    stays = registry_entries(registry).dropna(subset=[*MATCH_KEY, "ist"])
 
-    def rematch(changes: DataFrame, _: int) -> None:
-        changes = checkpoint(changes)
-        months = lake.visit_matches.partitions_of(changes)
+    def rematch(delivery: DataFrame, _: int) -> None:
+        delivery = checkpoint(with_day_and_month(delivery, "dt_entree"))
+        first = F.min(F.struct("entry", *MATCH_KEY, "month", "day")).alias("first")
+        new_visits = delivery.where("ippdate IS NOT NULL").groupBy("ippdate").agg(first).select("ippdate", "first.*")
+        new_stays = delivery.where("ippdate IS NULL").drop("ippdate", "entry").distinct()
         sides = {
-            "visits": partial(lake.visit_entries.upsert, changes.where("is_visit"), ["ippdate"], keep="belongs"),
-            "stays": partial(lake.registry_entries.append, changes.where("NOT is_visit"), clustered=True),
+            "visits": partial(lake.visit_entries.append, new_visits),
+            "stays": partial(lake.registry_entries.append, new_stays),
         }
         run_together(lake.spark, sides)
-        known_stays = lake.registry_entries.read(months).drop("month").distinct()
-        matched = with_corrected_key(lake.visit_entries.read(months).join(known_stays, MATCH_KEY))
-        lake.visit_matches.replace(matched, months)
+        months, days = months_and_days(delivery)
+
+        def stored(side: Table) -> DataFrame:
+            return side.read(months).where(F.col("day").isin(days)).drop("month", "day").distinct()
+
+        found = new_visits.join(stored(lake.registry_entries), MATCH_KEY, "left").fillna({"month": _NO_MONTH})
+        awaited = new_stays.join(stored(lake.visit_entries), MATCH_KEY)
+        lake.visit_matches.upsert(with_corrected_key(found.unionByName(awaited).distinct()))
 
-    both = visits.unionByName(stays, allowMissingColumns=True)
-    return follow(lake, "visit_matches", both, rematch, until_done)
+    return follow(lake, "visit_matches", visits.unionByName(stays, allowMissingColumns=True), rematch, until_done)

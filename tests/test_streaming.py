@@ -14,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from edpulse import cli
 from edpulse.operators.parsing import dated_lines
 from edpulse.plans import bronze, dimensions
+from edpulse.plans.compaction import compact
+from edpulse.plans.gold import GoldPublisher, hourly_overview
 from edpulse.sources.schemas import EXPORTS
 from edpulse.streaming.alerts import follow_alerts, raised_alerts
 from edpulse.streaming.deliveries import arriving
@@ -28,6 +30,7 @@ from tests.support import (
     data_files,
     entry_line,
     export,
+    recorded,
     registry_row,
     result_line,
     version_row,
@@ -110,10 +113,67 @@ def test_the_registry_and_gold_can_follow_along_with_the_stays(spark, lake, land
     dimensions.load_care_units(lake, export(spark, "care_units", []))
     dimensions.load_boxes(lake, export(spark, "box_map", []))
     land(entry_line(1, ENTERED, "1-1"))
-    drain(partial(follow_stays, read_registry=lambda: registry, with_gold=True, as_of=at("2024-02-01 01:00")), lake)
+    drain(partial(follow_stays, read_registry=lambda _: registry, with_gold=True, as_of=at("2024-02-01 01:00")), lake)
     assert_rows(lake.crowding.read(), "month hour_int", [("2024-01", 23), ("2024-02", 0)])
 
 
+def test_gold_follows_a_stay_whose_entry_moves_to_another_month(spark, lake, land, monkeypatch):
+    bronze.land_registry(lake, export(spark, "stay_registry", [registry_row("2024-06-10 10:00", "1-1", "JUNE")]))
+    dimensions.load_care_units(lake, export(spark, "care_units", []))
+    dimensions.load_boxes(lake, export(spark, "box_map", []))
+    follow = partial(follow_stays, with_gold=True, as_of=at("2024-01-01"))
+    land(entry_line(1, "2024-06-10 10:00", "1-1"), result_line(2, "2024-06-10", "1-1", "DATERDV:20240305080000"))
+    drain(follow, lake)
+    assert_rows(hourly_overview(lake), "date n_entries", [(at("2024-03-05").date(), 1)])
+
+    # The stop comes once silver has lost the stay's old month, and before gold has.
+    land(result_line(3, "2024-07-01", "1-1", "DATERDV:20240105080000"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(GoldPublisher, "jobs")
+        drain(follow, lake)
+    drain(follow, lake)
+    assert_rows(hourly_overview(lake), "date n_entries", [(at("2024-01-05").date(), 1)])
+    assert_rows(lake.entries.read(), "month", ["2024-01"])
+
+
+def test_refreshes_and_compaction_between_deliveries_count_no_line_twice(spark, lake, land):
+    lines = [result_line(norec, ENTERED, "1-1", "FC:80") for norec in range(3)]
+
+    def counts():
+        drain(follow_visit_state, lake)
+        drain(follow_staff_activity, lake, export(spark, "user_roles", []))
+        return [table.read().first().n_lines for table in (lake.visit_state, lake.staff_activity)]
+
+    bronze.parse_journal(lake, journal=export(spark, "journal", lines[:1]))
+    assert counts() == [1, 1]
+    land(*lines[:2])
+    assert compact(lake)["journal"]["rows"] == 2
+    assert counts() == [2, 2]
+    bronze.parse_journal(lake, "2024-01", export(spark, "journal", lines))
+    assert compact(lake)["visit_state"]["rows"] == 1
+    assert counts() == [3, 3]
+
+
+def test_a_delivery_of_one_line_writes_a_few_rows_however_full_its_month_is(spark, lake, journal, land, tmp_path):
+    registry, visits = Inbox(spark, tmp_path, "stay_registry"), [f"{patient}-1" for patient in range(301)]
+    entered = [f"2024-01-{1 + number % 30:02} {number % 23:02}:00" for number in range(301)]
+    lines = [entry_line(number, entered[number], visit) for number, visit in enumerate(visits)]
+    registry.deliver(*(registry_row(time, visit, visit) for time, visit in zip(entered, visits)))
+    streams = [
+        (follow_visit_state, lake),
+        (follow_staff_activity, lake, export(spark, "user_roles", [])),
+        (follow_matches, lake, dated_lines(journal.stream), registry.stream),
+        (follow_alerts, lake, dated_lines(journal.stream)),
+    ]
+    for delivery in (lines[:-1], lines[-1:]):
+        with recorded(spark) as work:
+            land(*delivery)
+            for stream in streams:
+                drain(*stream)
+    assert work.rows_written == 8
+    assert lake.visit_state.read().count() == lake.visit_matches.read().count() == 301
+
+
 def test_a_stream_on_a_timer_can_start_before_anything_has_landed(lake):
     stream = follow_visit_state(lake)
     try:
