@@ -7,15 +7,23 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edpulse.plans.backfill import backfill
-from edpulse.plans.polling import poll_journal
-from edpulse.plans.refresh import refresh_recent
+from edpulse.functions.months import recent_months
+from edpulse.plans import bronze, compaction, profiles
+from edpulse.plans.backfill import backfill, is_built
+from edpulse.plans.polling import land_new_batches
+from edpulse.plans.refresh import refresh_recent, run_cycle
+from edpulse.plans.restatement import restate
+from edpulse.plans.runs import Run
+from edpulse.plans.warehouse import Warehouse
 from edpulse.queries.catalog import all_queries
+from edpulse.queries.inputs import Deployment
 from edpulse.session import build_session
-from edpulse.sources.exports import read_checked
+from edpulse.settings import PERIODS, JournalSettings, ReportScope
+from edpulse.sources.exports import Exports, read_checked
 from edpulse.sources.lake import Lake
 from edpulse.streaming.alerts import follow_alerts
 from edpulse.streaming.deliveries import arriving
@@ -28,37 +36,63 @@ from edpulse.streaming.visits import follow_matches, follow_visit_state
 STREAMS = ("journal", "stays", "visits", "matches", "staff", "alerts", "indicators")
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> object:
-    return backfill(spark, args.exports, args.lake, months=args.months, as_of=args.as_of, run_id=args.run_id)
+def _export(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
+    return read_checked(spark, args.exports, name, args.settings.columns)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> object:
-    journal, registry = (read_checked(spark, args.exports, name) for name in ("journal", "stay_registry"))
-    return refresh_recent(Lake(spark, args.lake), journal, registry, args.as_of, args.last)
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
+    return backfill(
+        spark, args.exports, args.lake, months=args.months, as_of=args.as_of, run_id=args.run_id, settings=args.settings
+    )
 
 
-def _poll(spark: SparkSession, args: argparse.Namespace) -> object:
-    poll = poll_journal(Lake(spark, args.lake), read_checked(spark, args.exports, "journal"))
-    return {"skipped": True} if poll is None else {"poll": poll.number, **poll.report}
+def _cycle(spark: SparkSession, args: argparse.Namespace) -> dict:
+    lake, exports = Lake(spark, args.lake), Exports.read(spark, args.exports, args.settings.columns)
+    months = recent_months(args.as_of, args.last) if is_built(lake) else None
+    registry = bronze.read_registry_for(lake, args.exports, months, args.settings.columns)
+    return run_cycle(lake, exports._replace(stay_registry=registry), args.as_of, args.last, settings=args.settings)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
+    lake, journal = Lake(spark, args.lake), _export(spark, args, "journal")
+    registry = bronze.read_registry_for(lake, args.exports, recent_months(args.as_of, args.last), args.settings.columns)
+    return refresh_recent(lake, journal, registry, args.as_of, args.last, settings=args.settings)
+
+
+def _poll(spark: SparkSession, args: argparse.Namespace) -> dict:
+    return land_new_batches(Lake(spark, args.lake), _export(spark, args, "journal"))
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> dict:
+    return restate(Lake(spark, args.lake), spark.read.parquet(args.late), args.as_of, args.run_id, args.settings)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> dict:
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    return warehouse.publish(Lake(spark, args.lake), args.months, args.as_of, settings=args.settings)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> dict:
+    return compaction.compact(Lake(spark, args.lake), args.tables, args.months, args.file_mib * 2**20)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     if {"stays", "indicators"} <= set(args.streams):
         raise SystemExit("stays and indicators both write the gold tables; give each a lake of its own")
-    lake = Lake(spark, args.lake)
+    lake, codes, columns = Lake(spark, args.lake), args.settings.codes, args.settings.columns
 
     def inbox(export: str) -> DataFrame:
-        return arriving(spark, f"{args.exports}/{export}.parquet", export, args.max_files)
+        return arriving(spark, f"{args.exports}/{export}.parquet", export, args.max_files, columns)
 
-    registry = partial(read_checked, spark, args.exports, "stay_registry")
+    registry = partial(bronze.read_registry_for, lake, args.exports, columns=columns)
     mode = {"until_done": args.until_done}
     start = {
         "journal": lambda: follow_journal(lake, inbox("journal"), **mode),
-        "stays": lambda: follow_stays(lake, read_registry=registry, with_gold=True, **mode),
-        "visits": lambda: follow_visit_state(lake, **mode),
-        "matches": lambda: follow_matches(lake, landed_lines(lake), inbox("stay_registry"), **mode),
-        "staff": lambda: follow_staff_activity(lake, read_checked(spark, args.exports, "user_roles"), **mode),
-        "alerts": lambda: follow_alerts(lake, landed_lines(lake), **mode),
+        "stays": lambda: follow_stays(lake, args.settings, read_registry=registry, with_gold=True, **mode),
+        "visits": lambda: follow_visit_state(lake, codes, **mode),
+        "matches": lambda: follow_matches(lake, landed_lines(lake), inbox("stay_registry"), codes, **mode),
+        "staff": lambda: follow_staff_activity(lake, _export(spark, args, "user_roles"), **mode),
+        "alerts": lambda: follow_alerts(lake, landed_lines(lake), codes, **mode),
         "indicators": lambda: follow_indicators(lake, inbox("stay_versions"), lake.boxes.read(), **mode),
     }
     for name in sorted(set(args.streams), key=STREAMS.index):
@@ -71,50 +105,98 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = all_queries()[args.name]
-    if args.as_of is not None:
-        if "as_of" not in inspect.signature(query).parameters:
-            raise SystemExit(f"{args.name} does not depend on --as-of")
-        query = partial(query, as_of=args.as_of)
-    rows = query(spark, args.exports)
+    takes, options = inspect.signature(query).parameters, {}
+    understood = {"exports", *takes}
+    if "source" in takes:
+        understood |= {"lake", "settings"}
+    if "scope" in takes:
+        understood |= {"period", "sites", "start", "end"}
+        options["scope"] = ReportScope(args.period or takes["scope"].default.period, args.sites, args.start, args.end)
+    options |= {name: getattr(args, name) for name in ("as_of", "start") if name in takes}
+
+    given = {name for name in ("exports", "lake", "as_of", "period", "sites", "start", "end") if getattr(args, name)}
+    given |= {"settings"} if args.settings != JournalSettings() else set()
+    needed = options.keys() - {"scope"} | (set() if args.lake else {"exports"})
+    for names, complaint in ((given - understood, "does not take"), (needed - given, "needs")):
+        if names:
+            raise SystemExit(f"{args.name} {complaint} " + ", ".join(f"--{n.replace('_', '-')}" for n in sorted(names)))
+
+    source = Deployment(args.exports, args.lake, args.settings) if "source" in takes else args.exports
+    rows = query(spark, source, **options)
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show(truncate=False)
 
 
+def _write_profiles(lake: Lake, reports: dict, layers: Sequence[str]) -> str:
+    """Example rows are patient data, so profiles go to a folder of the lake and are not printed."""
+    folder = f"{lake.root}/profiles/{Run().run_id}"
+    for name, profile in profiles.profile_written(lake, reports, layers).items():
+        profile.columns.write.parquet(f"{folder}/columns/table_name={name}")
+        profile.examples.write.parquet(f"{folder}/examples/{name}")
+    return folder
+
+
+def _settings_file(path: str) -> JournalSettings:
+    return JournalSettings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+_OPTIONS = {
+    "--exports": {"help": "folder that holds the exports, as <name>.parquet"},
+    "--lake": {"help": "root folder of the lake's tables"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "local time at which open stays end"},
+    "--run-id": {"help": "give the same id again to resume a stopped run"},
+    "--months": {"nargs": "+", "help": "months as yyyy-MM (default: all)"},
+    "--last": {"type": int, "default": 2, "help": "number of months (default: 2)"},
+    "--settings": {
+        "type": _settings_file,
+        "default": JournalSettings(),
+        "help": "JSON file with other codes, columns or time_formats",
+    },
+    "--profile": {"nargs": "+", "choices": profiles.LAYERS, "help": "also profile what is written in these layers"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="edpulse", description="Emergency department analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    shared = {
-        "--exports": {"help": "folder that holds the exports, as <name>.parquet"},
-        "--lake": {"help": "root folder of the tables to write"},
-        "--as-of": {"type": datetime.fromisoformat, "help": "local time at which open stays end"},
-    }
 
-    def command(name: str, handler, summary: str, *required: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(handler=handler)
-        for option in required:
-            sub.add_argument(option, required=True, **shared[option])
+    def command(handler, summary: str, required: str, optional: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(handler.__name__.lstrip("_"), help=summary, description=summary)
+        sub.set_defaults(handler=handler, profile=None)
+        for option in f"{required} {optional}".split():
+            sub.add_argument(option, required=option in required.split(), **_OPTIONS[option])
         return sub
 
-    sub = command("backfill", _backfill, "build every layer", "--exports", "--lake", "--as-of")
-    sub.add_argument("--run-id", required=True, help="give the same id again to resume a stopped run")
-    sub.add_argument("--months", nargs="+", help="months as yyyy-MM (default: all)")
+    building, recent = "--exports --lake --as-of", "--last --settings --profile"
+    command(_backfill, "build every layer", f"{building} --run-id", "--months --settings --profile")
+    command(_cycle, "build everything the first time, and afterwards reload the lists and refresh", building, recent)
+    command(_refresh, "poll the journal and recompute the latest months", building, recent)
+    command(_poll, "land the new batches of a growing journal", "--exports --lake", "--settings")
+
+    sub = command(_restate, "carry late lines into published months", "--lake --as-of --run-id", "--settings --profile")
+    sub.add_argument("late", help="Parquet file or folder with the late rows of the journal")
 
-    sub = command("refresh", _refresh, "recompute the latest months", "--exports", "--lake", "--as-of")
-    sub.add_argument("--last", type=int, default=2, help="number of months (default: 2)")
+    sub = command(_publish, "publish stays and gold tables by name", "--lake --as-of", "--months --settings")
+    sub.add_argument("warehouse", help="root folder of the named tables")
+    sub.add_argument("--database", default="default", help="database in the session's catalog (default: default)")
 
-    command("poll", _poll, "land the new batches of a growing journal", "--exports", "--lake")
+    sub = command(_compact, "merge the small files that continuous loading leaves", "--lake", "--months")
+    sub.add_argument("--tables", nargs="+", choices=compaction.COMPACTABLE, default=compaction.COMPACTABLE)
+    sub.add_argument("--file-mib", type=int, default=128, help="size of the files to aim for (default: 128)")
 
-    sub = command("follow", _follow, "keep tables current as files are added to the exports", "--exports", "--lake")
+    sub = command(_follow, "keep tables current as files are added to the exports", "--exports --lake", "--settings")
     sub.add_argument("streams", nargs="+", choices=STREAMS)
     sub.add_argument("--max-files", type=int, help="most files to take in one delivery (default: all that wait)")
     sub.add_argument("--until-done", action="store_true", help="stop once the waiting files are done")
 
-    sub = command("query", _query, "run a ready-made query", "--exports")
+    sub = command(_query, "run a ready-made query on the exports or a lake", "", "--exports --lake --as-of --settings")
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    sub.add_argument("--as-of", **shared["--as-of"])
+    sub.add_argument("--period", choices=PERIODS, help="how finely to report")
+    sub.add_argument("--sites", nargs="+", help="sites to report on (default: all)")
+    sub.add_argument("--start", type=datetime.fromisoformat, help="first moment to report on, or to predict")
+    sub.add_argument("--end", type=datetime.fromisoformat, help="first moment to leave out")
     sub.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
     return parser
 
@@ -124,6 +206,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("edpulse").setLevel(logging.INFO)
-    report = args.handler(build_session(), args)
+    spark = build_session()
+    report = args.handler(spark, args)
+    if args.profile:
+        report["profile"] = _write_profiles(Lake(spark, args.lake), report, args.profile)
     if report is not None:
         print(json.dumps(report))

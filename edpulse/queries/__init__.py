@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of exports. Each takes ``(spark, folder)`` and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a folder of exports, or a ``Deployment``, and returns a DataFrame.
 
 Where SQL can state a result, ``sql/`` holds an independent statement of it, which the tests compare with.
 """

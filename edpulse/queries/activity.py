@@ -6,72 +6,77 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edpulse.operators import comparisons, indicators
 from edpulse.operators.delays import classify_exit, with_delays
-from edpulse.queries.inputs import WAREHOUSE_AS_OF, Inputs
+from edpulse.queries.example import SPRING_REPORT, WAREHOUSE_AS_OF
+from edpulse.queries.inputs import Inputs, Source
 from edpulse.settings import DELAYS, ReportScope
 from edpulse.sources.scratch import checkpoint
 
 DAY_WEEK_MONTH = ReportScope(("day", "week", "month"))
-SPRING_REPORT = ReportScope("week", ["SITE_001", "SITE_003"], datetime(2024, 3, 15, 12), datetime(2024, 6, 1))
 
 
-def stay_delays(spark: SparkSession, folder: str) -> DataFrame:
+def stay_delays(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """Each stay's outcome, its seven delays and whether it met the two waiting targets."""
-    stays = with_delays(Inputs(spark, folder).warehouse_stays())
+    stays = with_delays(Inputs(spark, source).warehouse_stays(scope))
     return stays.select("site_uf", "ist", "dt_daterdv", "mode_sortie", "is_hospit", *DELAYS, "ioa_lt15", "med_lt60")
 
 
-def entries_by_period(spark: SparkSession, folder: str) -> DataFrame:
+def entries_by_period(spark: SparkSession, source: Source, scope: ReportScope = DAY_WEEK_MONTH) -> DataFrame:
     """Arrivals per site by day, week and month."""
-    return indicators.entries(Inputs(spark, folder).warehouse_stays(), DAY_WEEK_MONTH)
+    return indicators.entries(Inputs(spark, source).warehouse_stays(scope), scope)
 
 
-def entries_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+def entries_by_hour_of_day(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """Each site's arrivals over the 24 hours of the day."""
-    return indicators.entries_by_hour_of_day(Inputs(spark, folder).warehouse_stays())
+    return indicators.entries_by_hour_of_day(Inputs(spark, source).warehouse_stays(scope), scope)
 
 
-def delay_stats_by_period(spark: SparkSession, folder: str) -> DataFrame:
+def delay_stats_by_period(spark: SparkSession, source: Source, scope: ReportScope = DAY_WEEK_MONTH) -> DataFrame:
     """Exact waiting-time statistics per site by day, week and month."""
-    return indicators.delay_statistics(with_delays(Inputs(spark, folder).warehouse_stays()), DAY_WEEK_MONTH)
+    return indicators.delay_statistics(with_delays(Inputs(spark, source).warehouse_stays(scope)), scope)
 
 
-def completeness_by_period(spark: SparkSession, folder: str) -> DataFrame:
+def completeness_by_period(spark: SparkSession, source: Source, scope: ReportScope = DAY_WEEK_MONTH) -> DataFrame:
     """The shares of finished stays without a diagnosis or severity class, per site by day, week and month."""
-    return indicators.completeness(Inputs(spark, folder).warehouse_stays(), DAY_WEEK_MONTH)
+    return indicators.completeness(Inputs(spark, source).warehouse_stays(scope), scope)
 
 
-def filtered_site_report(spark: SparkSession, folder: str, scope: ReportScope = SPRING_REPORT) -> DataFrame:
+def filtered_site_report(spark: SparkSession, source: Source, scope: ReportScope = SPRING_REPORT) -> DataFrame:
     """Arrivals and completeness for chosen sites and dates, in key order."""
-    return indicators.site_report(Inputs(spark, folder).warehouse_stays(), scope)
+    return indicators.site_report(Inputs(spark, source).warehouse_stays(scope), scope)
 
 
-def waiting_counts(spark: SparkSession, folder: str) -> DataFrame:
+def waiting_counts(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """Open stays, and those still without triage or physician, per site and day of entry."""
-    return indicators.waiting_counts(Inputs(spark, folder).warehouse_stays())
+    return indicators.waiting_counts(Inputs(spark, source).warehouse_stays(scope), scope)
 
 
-def admission_rate(spark: SparkSession, folder: str) -> DataFrame:
+def admission_rate(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """The share of exited stays that ended in admission, per site and day."""
-    return indicators.admission_rate(classify_exit(Inputs(spark, folder).warehouse_stays()))
+    return indicators.admission_rate(classify_exit(Inputs(spark, source).warehouse_stays(scope)), scope)
 
 
-def site_daily_scorecard(spark: SparkSession, folder: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
+def left_without_being_seen(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
+    """The exited stays that never saw a physician, per site and day."""
+    return indicators.unseen_exits(Inputs(spark, source).warehouse_stays(scope), scope)
+
+
+def site_daily_scorecard(spark: SparkSession, source: Source, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """Arrivals, waits, admissions, completeness and crowding side by side for each site and day."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     stays = checkpoint(with_delays(inputs.warehouse_stays()).select(*comparisons.SCORECARD_INPUT))
     return comparisons.daily_scorecard(stays, inputs.crowding(stays, as_of))
 
 
-def site_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def site_monthly_ranking(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """Sites ranked each month on seeing patients within an hour, beside the network and their last month."""
-    return comparisons.monthly_ranking(with_delays(Inputs(spark, folder).warehouse_stays()))
+    return comparisons.monthly_ranking(with_delays(Inputs(spark, source).warehouse_stays(scope)))
 
 
-def arrival_surges(spark: SparkSession, folder: str) -> DataFrame:
+def arrival_surges(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """Daily arrivals per site against their recent level, with surges flagged."""
-    return comparisons.arrival_surges(indicators.entries(Inputs(spark, folder).warehouse_stays()))
+    return comparisons.arrival_surges(indicators.entries(Inputs(spark, source).warehouse_stays(scope)))
 
 
-def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """Estimated median and tail waits per site and for the whole network."""
-    return comparisons.approximate_quantiles(with_delays(Inputs(spark, folder).warehouse_stays()))
+    return comparisons.approximate_quantiles(with_delays(Inputs(spark, source).warehouse_stays(scope)))

@@ -1,4 +1,4 @@
-"""The inputs that queries share, derived straight from a folder of exports."""
+"""The inputs that queries share, derived from a folder of exports or read from a lake."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,87 +6,129 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edpulse.operators import facts, matching, parsing, stays
 from edpulse.operators.cleaning import strip_text_columns
 from edpulse.operators.crowding import crowding, hourly_capacity
 from edpulse.operators.presence import hourly_presence
 from edpulse.operators.versions import current_stays
-from edpulse.settings import CODES
-from edpulse.sources.exports import read_export, spread
+from edpulse.plans import silver
+from edpulse.settings import JournalSettings, ReportScope
+from edpulse.sources.exports import read_export
+from edpulse.sources.lake import Lake
+from edpulse.sources.scratch import checkpoint
 
-# When the journal and the warehouse's history were exported: the default `as_of`, at which open stays end.
-JOURNAL_AS_OF = datetime(2025, 1, 15, 15)
-WAREHOUSE_AS_OF = datetime(2024, 9, 1)
+
+@dataclass(frozen=True)
+class Deployment:
+    """Where queries find their data, and how its journal is spelled.
+
+    With a ``lake``, lines, registry, lists and stays come from its tables and nothing is parsed again. The folder of
+    ``exports`` is then only needed for the staff directory and for questions about the raw files themselves.
+    """
+
+    exports: str | None = None
+    lake: str | None = None
+    settings: JournalSettings = JournalSettings()
+
+
+# A plain path stands for a folder of exports with the default settings.
+Source = str | Deployment
 
 
-@dataclass
 class Inputs:
-    """Each method reads and parses no more of the exports than its arguments call for."""
+    """Each method reads and parses no more than its arguments call for."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, source: Source):
+        deployment = source if isinstance(source, Deployment) else Deployment(source)
+        self.spark, self.folder, self.settings = spark, deployment.exports, deployment.settings
+        self.codes = self.settings.codes
+        self.lake = Lake(spark, deployment.lake) if deployment.lake else None
 
     def export(self, name: str) -> DataFrame:
         """One of the six exports, as it is."""
-        return read_export(self.spark, self.folder, name)
-
-    @cached_property
-    def journal(self) -> DataFrame:
-        """The raw journal, ready to be parsed without a shuffle of its own."""
-        return spread(self.export("journal"))
+        if self.folder is None:
+            raise ValueError(f"this query reads the export {name}, so it needs the folder of exports")
+        return read_export(self.spark, self.folder, name, self.settings.columns)
 
     @cached_property
     def registry(self) -> DataFrame:
-        """The raw stay registry."""
-        return self.export("stay_registry")
+        """The stay registry. A lake lacks the rows whose entry date cannot be read."""
+        return self.lake.registry.read().drop("month") if self.lake else self.export("stay_registry")
 
     @cached_property
     def care_units(self) -> DataFrame:
         """The cleaned list of care units."""
-        return strip_text_columns(self.export("care_units"))
+        return self.lake.care_units.read() if self.lake else strip_text_columns(self.export("care_units"))
 
     @cached_property
     def boxes(self) -> DataFrame:
         """The cleaned list of places."""
-        return strip_text_columns(self.export("box_map"))
-
-    def lines(self, *fields: str) -> DataFrame:
-        """Every distinct line with a log time: ``norec``, ``dt`` and ``fields``."""
-        return parsing.journal_lines(self.export("journal"), fields)
+        return self.lake.boxes.read() if self.lake else strip_text_columns(self.export("box_map"))
+
+    def lines(self, *fields: str, codes: Sequence[str] | None = None, distinct: bool = True) -> DataFrame:
+        """``norec``, ``dt`` and ``fields`` of the lines with a log time, or only of those with one of the ``codes``.
+
+        Where repeated lines cannot change the result, ``distinct=False`` lets them stay and saves a shuffle.
+        """
+        fields = [name for name in fields if name != "dt"]
+        parsed = fields if codes is None or "action_code" in fields else [*fields, "action_code"]
+        if self.lake:
+            lines = self.lake.journal.read()
+        else:
+            raw = self.export("journal") if codes is None else parsing.may_have_codes(self.export("journal"), codes)
+            lines = parsing.journal_lines(raw, parsed) if distinct else parsing.dated_lines(raw, parsed)
+        if codes is not None:
+            lines = lines.where(F.col("action_code").isin(*codes))
+        return lines.select("norec", "dt", *fields)
 
     def coded(self, *codes: str) -> DataFrame:
-        """The lines with one of the codes, repeats included."""
-        return parsing.coded_lines(self.journal, codes)
+        """The lines with one of the codes, perhaps with repeats."""
+        return self.lines(*parsing.EVENT_FIELDS, codes=codes, distinct=False)
+
+    def named_facts(self, *names: str) -> facts.Facts:
+        """Facts of a stay under this deployment's codes and time formats."""
+        return facts.named(*names, settings=self.settings)
+
+    def codes_for(self, wanted: facts.Facts) -> list[str]:
+        """The codes of the lines from which stays with these facts are built."""
+        return facts.codes_of(stays.with_placing_facts(wanted, self.codes))
 
     def lines_for(self, wanted: facts.Facts) -> DataFrame:
-        """The lines from which stays with these facts are built, repeats included."""
-        return self.coded(*facts.codes_of(stays.with_placing_facts(wanted)))
+        """The lines from which stays with these facts are built, perhaps with repeats."""
+        return self.coded(*self.codes_for(wanted))
 
     def matches(self) -> DataFrame:
         """The match table of visits and registry rows."""
-        return matching.match_visits(self.coded(CODES.entry), self.registry)
+        return matching.match_visits(self.coded(self.codes.entry), self.registry, self.codes)
 
-    def placed_visits(self, wanted: facts.Facts, entries: DataFrame | None = None) -> DataFrame:
+    def placed_visits(self, lines: DataFrame, wanted: facts.Facts, entries: DataFrame | None = None) -> DataFrame:
         """Visits with stay, unit and facts, matched to ``entries`` or else to the distinct registry rows."""
         if entries is None:
             entries = matching.registry_entries(self.registry).distinct()
-        return stays.place_visits(stays.summarize_visits(self.lines_for(wanted), self.care_units, wanted), entries)
+        return stays.place_visits(stays.summarize_visits(lines, self.care_units, wanted, codes=self.codes), entries)
 
     def stays(self, fact_names: Sequence[str]) -> DataFrame:
         """One row per site and stay of the journal, with the named facts."""
-        wanted = facts.named(*fact_names)
-        return stays.build_stays(self.lines_for(wanted), self.registry, self.care_units, wanted)
+        wanted = self.named_facts(*fact_names)
+        return stays.build_stays(self.lines_for(wanted), self.registry, self.care_units, wanted, self.codes)
 
     def moves_and_exits(self) -> tuple[DataFrame, DataFrame]:
-        """The location lines of all stays, and the stays with their exit time."""
-        wanted = facts.named("dt_dhsortiesau")
-        placed = self.placed_visits(wanted)
-        return stays.stay_events(self.coded(CODES.location), placed), stays.merge_visits(placed, wanted)
-
-    def warehouse_stays(self) -> DataFrame:
-        """The current version of each stay in the warehouse's history."""
-        return current_stays(self.export("stay_versions"))
+        """The location lines of all stays, and the stays with their exit time, from one pass over the journal."""
+        wanted = self.named_facts("dt_dhsortiesau")
+        lines = checkpoint(self.coded(self.codes.location, *self.codes_for(wanted)))
+        placed, moves = self.placed_visits(lines, wanted), lines.where(F.col("action_code") == self.codes.location)
+        return stays.stay_events(moves, placed), stays.merge_visits(placed, wanted)
+
+    def warehouse_stays(self, scope: ReportScope = ReportScope()) -> DataFrame:
+        """The current stays in ``scope``: of the exported history, or else of just those months of the lake."""
+        if not self.lake:
+            return current_stays(scope.restrict(self.export("stay_versions")))
+        if merged := self.lake.current_stays.partitions():
+            return scope.restrict(self.lake.current_stays.read(list(filter(scope.touches, merged))))
+        months = list(filter(scope.touches, silver.entry_months(self.lake)))
+        return scope.restrict(silver.stays_entered_in(self.lake, months))
 
     def crowding(self, warehouse_stays: DataFrame, as_of: datetime) -> DataFrame:
         """The hourly crowding that warehouse stays make."""

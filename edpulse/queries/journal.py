@@ -5,49 +5,48 @@ from pyspark.sql import DataFrame, SparkSession
 from edpulse.functions.times import month_of
 from edpulse.operators import journal_audit, parsing
 from edpulse.plans.bronze import quarantine_journal
-from edpulse.queries.inputs import Inputs
-from edpulse.sources.exports import read_export
+from edpulse.queries.inputs import Inputs, Source
 from edpulse.sources.lake import Lake
 
 
-def parse_journal_lines(spark: SparkSession, folder: str) -> DataFrame:
+def parse_journal_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every raw row split into time, user, workstation, action, visit, code, payload and state."""
-    return parsing.parse_lines(Inputs(spark, folder).journal)
+    return parsing.parse_lines(Inputs(spark, source).export("journal"))
 
 
-def clean_action_codes(spark: SparkSession, folder: str) -> DataFrame:
+def clean_action_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Every line's code beside its state word, act family and act number."""
-    lines = Inputs(spark, folder).lines("ippdate", "action_code").selectExpr("*", "action_code AS raw_code")
+    lines = Inputs(spark, source).lines("ippdate", "action_code").selectExpr("*", "action_code AS raw_code")
     cleaned = parsing.split_act_codes(lines)
     return cleaned.select("norec", "ippdate", "raw_code", "etacte", "action_code", "action_code_part")
 
 
-def journal_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def journal_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """The faulty raw rows with the reason, as read back from the quarantine table."""
-    lake = Lake.scratch(spark)
-    quarantine_journal(lake, read_export(spark, folder, "journal"))
+    lake, inputs = Lake.scratch(spark), Inputs(spark, source)
+    quarantine_journal(lake, inputs.export("journal"), inputs.settings)
     return lake.quarantine.read()
 
 
-def late_lines(spark: SparkSession, folder: str) -> DataFrame:
+def late_lines(spark: SparkSession, source: Source) -> DataFrame:
     """How late each month's lines arrived, which tells whether refreshing two months is enough."""
-    return journal_audit.lateness_by_month(Inputs(spark, folder).lines())
+    return journal_audit.lateness_by_month(Inputs(spark, source).lines())
 
 
-def action_code_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def action_code_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Each action and code family with its reach, lifetime and commonest payload."""
-    lines = Inputs(spark, folder).lines("user_id", "action", "ippdate", "action_code", "action_detail")
+    lines = Inputs(spark, source).lines("user_id", "action", "ippdate", "action_code", "action_detail")
     return journal_audit.code_catalog(parsing.split_act_codes(lines))
 
 
-def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The visit keys, accounts and workstations that hold at least 1% of the lines."""
-    return journal_audit.heavy_keys(Inputs(spark, folder).lines("ippdate", "user_id", "post_id"))
+    return journal_audit.heavy_keys(Inputs(spark, source).lines("ippdate", "user_id", "post_id"))
 
 
-def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_patients(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct patients per day, week and month, combined from stored daily sketches."""
     table = Lake.scratch(spark).patient_sketches
-    daily = journal_audit.daily_patient_sketches(Inputs(spark, folder).lines("ipp"))
+    daily = journal_audit.daily_patient_sketches(Inputs(spark, source).lines("ipp"))
     table.replace(daily.withColumn("month", month_of("day")))
     return journal_audit.distinct_patients(table.read())

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from edpulse.operators import cleaning, facts, identity, matching, reconciliation, stays, units
-from edpulse.queries.inputs import Inputs
-from edpulse.settings import CODES
+from edpulse.operators.delays import classify_exit
+from edpulse.queries.inputs import Inputs, Source
 from edpulse.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -19,72 +19,73 @@ REGISTRY_RULES = {
 }
 
 
-def normalize_registry_keys(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_registry_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The registry's identifiers cleaned, and its visit key split into patient and visit number."""
-    keys = Inputs(spark, folder).registry.select(*REGISTRY_RULES)
+    keys = Inputs(spark, source).registry.select(*REGISTRY_RULES)
     return cleaning.split_visit_key(cleaning.clean_columns(keys, REGISTRY_RULES))
 
 
-def conflicting_entries(spark: SparkSession, folder: str) -> DataFrame:
+def conflicting_entries(spark: SparkSession, source: Source) -> DataFrame:
     """The visits for which the journal gives more than one entry time."""
-    check = matching.check_entries(Inputs(spark, folder).coded(CODES.entry))
+    inputs = Inputs(spark, source)
+    check = matching.check_entries(inputs.coded(inputs.codes.entry), inputs.codes)
     log.info("every visit has a single entry time: %s", check.passed)
     return check.conflicts
 
 
-def match_visits(spark: SparkSession, folder: str) -> DataFrame:
+def match_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Visits matched to registry rows by patient and entry minute, with differing visit keys flagged."""
-    return Inputs(spark, folder).matches()
+    return Inputs(spark, source).matches()
 
 
-def attach_stay_ids(spark: SparkSession, folder: str) -> DataFrame:
+def attach_stay_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with its stay id and corrected visit key; lines that match nothing are kept."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     linked = matching.attach_stay_ids(inputs.lines("ippdate", "action_code"), inputs.matches(), drop_unmatched=False)
     return linked.lines.select("norec", "dt", "ippdate", "action_code", "ist", "ippdate_corr", "is_different")
 
 
-def visit_units(spark: SparkSession, folder: str) -> DataFrame:
+def visit_units(spark: SparkSession, source: Source) -> DataFrame:
     """Every care unit that each matched visit passed through."""
-    inputs = Inputs(spark, folder)
-    return units.visit_units(inputs.coded(CODES.unit), inputs.matches(), inputs.care_units)
+    inputs = Inputs(spark, source)
+    lines = checkpoint(inputs.lines_for({}))
+    matches = matching.match_visits(lines, inputs.registry, inputs.codes)
+    return units.visit_units(lines, matches, inputs.care_units, inputs.codes)
 
 
-def pick_visit_unit(spark: SparkSession, folder: str) -> DataFrame:
+def pick_visit_unit(spark: SparkSession, source: Source) -> DataFrame:
     """The unit that stands for each visit under every strategy: first, last, or a preferred type."""
-    return units.pick_units(visit_units(spark, folder))
+    return units.pick_units(visit_units(spark, source))
 
 
-def stay_events(spark: SparkSession, folder: str) -> DataFrame:
+def stay_events(spark: SparkSession, source: Source) -> DataFrame:
     """The enriched journal: each line of a matched visit, once per registry row, with stay, unit and site."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     lines = inputs.lines("user_id", "ippdate", "action_code", "action_detail")
-    placed = inputs.placed_visits({}, matching.registry_entries(inputs.registry))
+    placed = inputs.placed_visits(inputs.lines_for({}), {}, matching.registry_entries(inputs.registry))
     return stays.stay_events(lines, placed).select(*lines.columns, "ist", "ippdate_corr", *units.UNIT_COLUMNS)
 
 
-def stays_at_every_site(spark: SparkSession, folder: str) -> DataFrame:
+def stays_at_every_site(spark: SparkSession, source: Source) -> DataFrame:
     """The stay table when no unit is preferred: a stay has a row at every site that one of its units is in."""
-    inputs = Inputs(spark, folder)
-    matches = checkpoint(inputs.matches().distinct())
-    lines = matching.attach_stay_ids(inputs.coded(*facts.codes_of(facts.stay_record())), matches).lines
-    passed = units.visit_units(inputs.coded(CODES.unit), matches, inputs.care_units)
-    one_per_site = passed.dropDuplicates(["ippdate_corr", "site_uf"])
-    return stays.stays_from_events(units.attach_units(lines, one_per_site, strategy=None))
+    inputs = Inputs(spark, source)
+    record = facts.stay_record(inputs.settings)
+    built = stays.stays_per_site(inputs.lines_for(record), inputs.registry, inputs.care_units, record, inputs.codes)
+    return classify_exit(built).drop("ipp")
 
 
-def registry_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def registry_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Month by month, how many visits find a stay and how many stays find no visit."""
-    inputs = Inputs(spark, folder)
-    return reconciliation.monthly_agreement(inputs.coded(CODES.entry), inputs.registry)
+    inputs = Inputs(spark, source)
+    return reconciliation.monthly_agreement(inputs.coded(inputs.codes.entry), inputs.registry, inputs.codes)
 
 
-def near_miss_matches(spark: SparkSession, folder: str) -> DataFrame:
+def near_miss_matches(spark: SparkSession, source: Source) -> DataFrame:
     """The nearest registry stay, within an hour, for each visit that the exact-minute match loses."""
-    inputs = Inputs(spark, folder)
-    return reconciliation.near_misses(inputs.coded(CODES.entry), inputs.registry)
+    inputs = Inputs(spark, source)
+    return reconciliation.near_misses(inputs.coded(inputs.codes.entry), inputs.registry, codes=inputs.codes)
 
 
-def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Every patient number with the identity into which merged files link it."""
-    return identity.patient_identities(Inputs(spark, folder).registry)
+    return identity.patient_identities(Inputs(spark, source).registry)

@@ -6,85 +6,86 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edpulse.operators import crowding, locations, presence
 from edpulse.operators.delays import classify_exit, delay
-from edpulse.queries.inputs import JOURNAL_AS_OF, WAREHOUSE_AS_OF, Inputs
+from edpulse.queries.example import JOURNAL_AS_OF, PRESENCE_WINDOW, WAREHOUSE_AS_OF
+from edpulse.queries.inputs import Inputs, Source
 from edpulse.settings import ReportScope
 from edpulse.sources.scratch import checkpoint
 
-PRESENCE_WINDOW = ReportScope(start=datetime(2024, 3, 15), end=datetime(2024, 7, 1))
 
-
-def hourly_presence_window(spark: SparkSession, folder: str, scope: ReportScope = PRESENCE_WINDOW) -> DataFrame:
+def hourly_presence_window(spark: SparkSession, source: Source, scope: ReportScope = PRESENCE_WINDOW) -> DataFrame:
     """Patients present per site and hour, among those who entered in a window. Open stays end with it."""
-    return presence.hourly_presence(Inputs(spark, folder).warehouse_stays(), scope.end or WAREHOUSE_AS_OF, scope)
+    if scope.end is None:
+        raise ValueError("the window needs an end")
+    return presence.hourly_presence(Inputs(spark, source).warehouse_stays(scope), scope.end, scope)
 
 
-def hourly_capacity(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_capacity(spark: SparkSession, source: Source) -> DataFrame:
     """The treatment boxes open at each site in each hour of the day."""
-    return crowding.hourly_capacity(Inputs(spark, folder).boxes)
+    return crowding.hourly_capacity(Inputs(spark, source).boxes)
 
 
-def wait_by_crowding(spark: SparkSession, folder: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
+def wait_by_crowding(spark: SparkSession, source: Source, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """How the wait for a physician grows with the crowding that a patient meets on arrival."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     wait = delay("d_entree_med").alias("d_entree_med")
     stays = checkpoint(inputs.warehouse_stays().select("site_uf", "dt_daterdv", "dt_dhsortiesau", wait))
     return crowding.wait_by_crowding(stays, inputs.crowding(stays, as_of))
 
 
-def crowding_episodes(spark: SparkSession, folder: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
+def crowding_episodes(spark: SparkSession, source: Source, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """Unbroken stretches of hours in which a site held more patients than it had open boxes."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return crowding.episodes(inputs.crowding(inputs.warehouse_stays(), as_of))
 
 
-def daily_peak_census(spark: SparkSession, folder: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
+def daily_peak_census(spark: SparkSession, source: Source, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """The highest number of patients present at one moment, per site and day."""
-    return presence.daily_peaks(Inputs(spark, folder).warehouse_stays(), as_of)
+    return presence.daily_peaks(Inputs(spark, source).warehouse_stays(), as_of)
 
 
-def hourly_queue_stages(spark: SparkSession, folder: str, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
+def hourly_queue_stages(spark: SparkSession, source: Source, as_of: datetime = WAREHOUSE_AS_OF) -> DataFrame:
     """At every full hour, the patients waiting for triage or a physician, in care, boarding and leaving."""
-    return presence.queue_stages(classify_exit(Inputs(spark, folder).warehouse_stays()), as_of)
+    return presence.queue_stages(classify_exit(Inputs(spark, source).warehouse_stays()), as_of)
 
 
-def last_location(spark: SparkSession, folder: str) -> DataFrame:
+def last_location(spark: SparkSession, source: Source) -> DataFrame:
     """Where each stay was last seen, and what kind of place that is."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     moved = inputs.stays(["last_move"]).where("last_move IS NOT NULL").drop("ipp")
     return locations.with_last_location(moved, inputs.boxes)
 
 
-def live_board(spark: SparkSession, folder: str, as_of: datetime = JOURNAL_AS_OF) -> DataFrame:
+def live_board(spark: SparkSession, source: Source, as_of: datetime = JOURNAL_AS_OF) -> DataFrame:
     """The patients in each department at ``as_of``, with stage of care, triage level and last place."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     wanted = ["dt_daterdv", "dt_hpioa", "dt_hpmed", "dt_hdecis", "dt_dhsortiesau", "niv_tri", "last_move"]
     return locations.live_board(inputs.stays(wanted), inputs.boxes, as_of)
 
 
-def box_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def box_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """The intervals during which each stay held a treatment box."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return locations.box_intervals(*inputs.moves_and_exits(), inputs.boxes)
 
 
-def box_occupancy_rate(spark: SparkSession, folder: str) -> DataFrame:
+def box_occupancy_rate(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """Occupied treatment boxes against open ones, per site and hour."""
-    occupancy = locations.box_occupancy(box_intervals(spark, folder))
-    return locations.occupancy_rate(occupancy, hourly_capacity(spark, folder))
+    occupancy = locations.box_occupancy(box_intervals(spark, source), scope)
+    return locations.occupancy_rate(occupancy, hourly_capacity(spark, source))
 
 
-def box_double_booking(spark: SparkSession, folder: str) -> DataFrame:
+def box_double_booking(spark: SparkSession, source: Source) -> DataFrame:
     """Per box and day, how often the journal shows it held by two stays at once."""
-    return locations.double_bookings(box_intervals(spark, folder))
+    return locations.double_bookings(box_intervals(spark, source))
 
 
-def location_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def location_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How patients move between kinds of place at each site, and how long they stay before moving on."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return locations.transitions(*inputs.moves_and_exits(), inputs.boxes)
 
 
-def location_time_to_exit(spark: SparkSession, folder: str) -> DataFrame:
+def location_time_to_exit(spark: SparkSession, source: Source) -> DataFrame:
     """How much longer a patient in each kind of place can expect to be on site, judging by exited stays."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return locations.time_to_exit(locations.transitions(*inputs.moves_and_exits(), inputs.boxes, only_exited=True))

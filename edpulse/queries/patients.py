@@ -4,53 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edpulse.operators import clinical, indicators, parsing
 from edpulse.operators.delays import classify_exit, with_delays
-from edpulse.queries.inputs import Inputs
-from edpulse.settings import MILESTONES, RECORDED
+from edpulse.queries.inputs import Inputs, Source
+from edpulse.settings import MILESTONES, RECORDED, ReportScope
 
 
-def stay_table(spark: SparkSession, folder: str) -> DataFrame:
+def stay_table(spark: SparkSession, source: Source) -> DataFrame:
     """One row per site and stay, with six milestones, three flags and the exit mode."""
-    return classify_exit(Inputs(spark, folder).stays(RECORDED)).drop("ipp")
+    return classify_exit(Inputs(spark, source).stays(RECORDED)).drop("ipp")
 
 
-def daily_waits_from_journal(spark: SparkSession, folder: str) -> DataFrame:
+def daily_waits_from_journal(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """Waiting-time statistics per site and day, straight from the raw log lines."""
-    return indicators.delay_statistics(with_delays(Inputs(spark, folder).stays([*MILESTONES, "mode_sortie_raw"])))
+    stays = Inputs(spark, source).stays([*MILESTONES, "mode_sortie_raw"])
+    return indicators.delay_statistics(with_delays(stays), scope)
 
 
-def age_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def age_distribution(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """Stays by patient age per site and day. Units are ignored, so ``18 mois`` counts as 18."""
-    return indicators.distribution(Inputs(spark, folder).stays(["dt_daterdv", "age"]), "age")
+    return indicators.distribution(Inputs(spark, source).stays(["dt_daterdv", "age"]), "age", scope)
 
 
-def triage_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def triage_distribution(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """Stays by first triage level per site and day."""
-    return indicators.distribution(Inputs(spark, folder).stays(["dt_daterdv", "niv_tri"]), "niv_tri")
+    return indicators.distribution(Inputs(spark, source).stays(["dt_daterdv", "niv_tri"]), "niv_tri", scope)
 
 
-def delays_by_triage_level(spark: SparkSession, folder: str) -> DataFrame:
+def delays_by_triage_level(spark: SparkSession, source: Source) -> DataFrame:
     """Whether graver patients see a physician sooner, per site and month."""
-    return clinical.delays_by_triage_level(Inputs(spark, folder).stays(["dt_daterdv", "dt_hpmed", "niv_tri"]))
+    return clinical.delays_by_triage_level(Inputs(spark, source).stays(["dt_daterdv", "dt_hpmed", "niv_tri"]))
 
 
-def case_mix_admissions(spark: SparkSession, folder: str) -> DataFrame:
+def case_mix_admissions(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's monthly admissions against those expected from its patients' ages and triage levels."""
-    stays = Inputs(spark, folder).stays(["dt_daterdv", "dt_dhsortiesau", "mode_sortie_raw", "age", "niv_tri"])
+    stays = Inputs(spark, source).stays(["dt_daterdv", "dt_dhsortiesau", "mode_sortie_raw", "age", "niv_tri"])
     return clinical.case_mix_admissions(classify_exit(stays))
 
 
-def return_visits_72h(spark: SparkSession, folder: str) -> DataFrame:
+def return_visits_72h(spark: SparkSession, source: Source) -> DataFrame:
     """For each exited stay, whether and when the patient came back to any site within 72 hours."""
-    return clinical.return_visits(Inputs(spark, folder).stays(["dt_daterdv", "dt_dhsortiesau"]))
+    return clinical.return_visits(Inputs(spark, source).stays(["dt_daterdv", "dt_dhsortiesau"]))
 
 
-def top_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+def top_diagnoses(spark: SparkSession, source: Source) -> DataFrame:
     """The ten commonest primary diagnoses per site and month."""
-    return clinical.top_diagnoses(Inputs(spark, folder).stays(["dt_daterdv", "diagnosis"]))
+    return clinical.top_diagnoses(Inputs(spark, source).stays(["dt_daterdv", "diagnosis"]))
 
 
-def acts_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+def acts_ordered_together(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of medical acts that are often ordered in the same visit."""
-    candidates = Inputs(spark, folder).journal.where("contains(upper(libelle), 'ACTES')")
-    lines = parsing.dated_lines(candidates, ["ippdate", "action_code"])
+    lines = Inputs(spark, source).lines("ippdate", "action_code", distinct=False)
     return clinical.acts_ordered_together(parsing.split_act_codes(lines))

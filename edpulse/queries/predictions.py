@@ -6,53 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edpulse.models import arrivals, outcomes, roles, templates
 from edpulse.operators import indicators
-from edpulse.queries.inputs import Inputs
+from edpulse.queries.example import FORECAST_FROM, SCORED_FROM
+from edpulse.queries.inputs import Inputs, Source
 from edpulse.settings import ReportScope
 from edpulse.sources.lake import Lake
 from edpulse.sources.scratch import scratch_folder
 
-SCORED_FROM = datetime(2024, 12, 1)
-FORECAST_FROM = datetime(2024, 8, 1)
 
-
-def _hourly_entries(spark: SparkSession, folder: str) -> DataFrame:
-    return indicators.entries(Inputs(spark, folder).warehouse_stays(), ReportScope("hour"))
+def _hourly_entries(spark: SparkSession, source: Source) -> DataFrame:
+    return indicators.entries(Inputs(spark, source).warehouse_stays(), ReportScope("hour"))
 
 
 def _model_path(spark: SparkSession) -> str:
     return f"{scratch_folder(spark, 'model')}/model"
 
 
-def admission_model(spark: SparkSession, folder: str, scored_from: datetime = SCORED_FROM) -> DataFrame:
+def admission_model(spark: SparkSession, source: Source, start: datetime = SCORED_FROM) -> DataFrame:
     """The probability of admission of each later stay, from what is known at triage."""
-    stays = Inputs(spark, folder).stays(outcomes.FACTS)
-    return outcomes.predict_admissions(stays, scored_from, _model_path(spark)).rows
+    stays = Inputs(spark, source).stays(outcomes.FACTS)
+    return outcomes.predict_admissions(stays, start, _model_path(spark)).rows
 
 
-def stay_length_model(spark: SparkSession, folder: str, scored_from: datetime = SCORED_FROM) -> DataFrame:
+def stay_length_model(spark: SparkSession, source: Source, start: datetime = SCORED_FROM) -> DataFrame:
     """The predicted length of each later stay, from what is known at triage."""
-    stays = Inputs(spark, folder).stays(outcomes.FACTS)
-    return outcomes.predict_stay_lengths(stays, scored_from, _model_path(spark)).rows
+    stays = Inputs(spark, source).stays(outcomes.FACTS)
+    return outcomes.predict_stay_lengths(stays, start, _model_path(spark)).rows
 
 
-def arrival_forecast(spark: SparkSession, folder: str, start: datetime = FORECAST_FROM) -> DataFrame:
+def arrival_forecast(spark: SparkSession, source: Source, start: datetime = FORECAST_FROM) -> DataFrame:
     """Hourly arrivals per site forecast four weeks ahead, beside the true counts."""
-    forecast = arrivals.publish_forecast(Lake.scratch(spark).arrival_forecast, _hourly_entries(spark, folder), start)
+    forecast = arrivals.publish_forecast(Lake.scratch(spark).arrival_forecast, _hourly_entries(spark, source), start)
     return forecast.rows.select("site_uf", "periode", "n_entries", "forecast")
 
 
-def arrival_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def arrival_profile_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Site-weeks in three groups by the shape of their arrivals over the day."""
-    return arrivals.cluster_profiles(_hourly_entries(spark, folder)).rows
+    return arrivals.cluster_profiles(_hourly_entries(spark, source)).rows
 
 
-def staff_role_model(spark: SparkSession, folder: str) -> DataFrame:
+def staff_role_model(spark: SparkSession, source: Source) -> DataFrame:
     """The role of every active account as its lines suggest it, beside the directory's."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return roles.infer_roles(inputs.lines("user_id", "action", "action_code"), inputs.export("user_roles")).rows
 
 
-def log_template_discovery(spark: SparkSession, folder: str) -> DataFrame:
+def log_template_discovery(spark: SparkSession, source: Source) -> DataFrame:
     """The recurring shapes of the lines that have no code, as candidates for new parsing rules."""
-    lines = Inputs(spark, folder).lines("action", "ippdate", "action_code", "action_detail")
+    lines = Inputs(spark, source).lines("action", "ippdate", "action_code", "action_detail")
     return templates.discover_templates(lines)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edpulse.functions.columns import union_all
-from edpulse.operators import profiling, stay_audit, stays, versions
+from edpulse.operators import list_gaps, parsing, profiling, stay_audit, stays, versions
 from edpulse.operators.facts import stay_record
 from edpulse.plans.bronze import registry_by_month
-from edpulse.queries.inputs import Inputs
-from edpulse.sources.exports import read_export
+from edpulse.queries.inputs import Inputs, Source
+from edpulse.settings import ReportScope
 from edpulse.sources.schemas import EXPORTS
-from edpulse.sources.scratch import checkpoint
+from edpulse.sources.scratch import checkpoint, saved_as_table
 
 # The columns that ought to identify a row of each export.
 EXPECTED_KEYS = (
@@ -61,20 +61,40 @@ def table_summary(
     return _by_table((name, profile.columns) for name, profile in profiles.items())
 
 
-def milestone_order_checks(spark: SparkSession, folder: str) -> DataFrame:
+def milestone_order_checks(spark: SparkSession, source: Source, scope: ReportScope = ReportScope()) -> DataFrame:
     """The warehouse stays with impossible or implausible times, per site and month."""
-    return stay_audit.milestone_order_checks(Inputs(spark, folder).warehouse_stays())
+    return stay_audit.milestone_order_checks(Inputs(spark, source).warehouse_stays(scope))
 
 
-def stay_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+def stay_revision_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored version of a stay with its validity, and whether the warehouse keeps it though outdated."""
-    return versions.revision_history(read_export(spark, folder, "stay_versions"))
+    return versions.revision_history(Inputs(spark, source).export("stay_versions"))
 
 
-def lookahead_losses(spark: SparkSession, folder: str) -> DataFrame:
+def lookahead_losses(spark: SparkSession, source: Source) -> DataFrame:
     """The stays that the monthly build loses or gets wrong because it looks only one month ahead."""
-    inputs, record = Inputs(spark, folder), stay_record()
-    visit_months = checkpoint(stays.summarize_visit_months(inputs.lines_for(record), inputs.care_units, record))
-    full = stays.whole_history_stays(visit_months, inputs.registry, record)
-    monthly = stays.monthly_stays(visit_months, registry_by_month(inputs.registry), record)
+    inputs = Inputs(spark, source)
+    record = stay_record(inputs.settings)
+    lines = inputs.lines_for(record)
+    summaries = checkpoint(stays.summarize_visit_months(lines, inputs.care_units, record, inputs.codes))
+    full = stays.whole_history_stays(summaries, inputs.registry, record)
+    monthly = stays.monthly_stays(summaries, registry_by_month(inputs.registry), record)
     return stay_audit.monthly_build_losses(full, monthly)
+
+
+def coding_lag(spark: SparkSession, source: Source) -> DataFrame:
+    """How long after the exit a diagnosis and a severity class are logged, which tells how far to look ahead."""
+    inputs = Inputs(spark, source)
+    coded = inputs.stays(["dt_daterdv", "dt_dhsortiesau", "diagnosed_at", "classified_at"])
+    return stay_audit.coding_lag(checkpoint(coded), inputs.codes)
+
+
+def dimension_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """The units, boxes and accounts that stays use but the hand-kept lists cannot resolve."""
+    inputs = Inputs(spark, source)
+    lines = inputs.lines("user_id", *parsing.EVENT_FIELDS, distinct=False).where("ippdate IS NOT NULL")
+    is_read = F.col("action_code").isin(inputs.codes.location, *inputs.codes_for({}))
+    lines = saved_as_table(lines.withColumn("action_detail", F.when(is_read, F.col("action_detail"))))
+    events = stays.stay_events(lines, inputs.placed_visits(lines, {}))
+    lists = inputs.care_units, inputs.boxes, inputs.export("user_roles")
+    return list_gaps.unresolved_entries(events, *lists, inputs.codes)

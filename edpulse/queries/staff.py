@@ -1,53 +1,53 @@
-"""Staff at work, inferred from what they log."""
+"""Staff at work, inferred from what they log. Each query passes over the journal once."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edpulse.functions.times import floor_time
 from edpulse.operators import facts, parsing, staffing, stays
 from edpulse.operators.matching import registry_entries
 from edpulse.operators.presence import hourly_presence
-from edpulse.queries.inputs import JOURNAL_AS_OF, Inputs
-from edpulse.settings import CODES
+from edpulse.queries.example import JOURNAL_AS_OF
+from edpulse.queries.inputs import Inputs, Source
+from edpulse.sources.scratch import checkpoint
 
+_FIELDS = ("user_id", *parsing.EVENT_FIELDS)
 
-def _staff_per_hour(inputs: Inputs, placed: DataFrame) -> DataFrame:
-    lines = parsing.dated_lines(inputs.journal, ["user_id", "ippdate"])
-    # One line per account, visit and hour says as much as all of them, and shrinks the catch-all visit.
-    contacts = lines.select("ippdate", "user_id", floor_time("dt", "hour").alias("dt")).distinct()
-    return staffing.hourly_staff(stays.stay_events(contacts, placed), inputs.export("user_roles"))
 
+def _visits_and_staff(inputs: Inputs, wanted: facts.Facts) -> tuple[DataFrame, DataFrame]:
+    lines = inputs.lines(*_FIELDS, distinct=False)
+    contacts = checkpoint(staffing.hourly_contacts(lines, [], inputs.codes_for(wanted)))
+    placed = inputs.placed_visits(contacts, wanted)
+    return placed, staffing.hourly_staff(stays.stay_events(contacts, placed), inputs.export("user_roles"))
 
-def hourly_staff(spark: SparkSession, folder: str) -> DataFrame:
+
+def hourly_staff(spark: SparkSession, source: Source) -> DataFrame:
     """The physicians and nurses who logged something for a stay, per site and hour."""
-    inputs = Inputs(spark, folder)
-    return _staff_per_hour(inputs, inputs.placed_visits({}))
+    return _visits_and_staff(Inputs(spark, source), {})[1]
 
 
-def hourly_staff_actions(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_staff_actions(spark: SparkSession, source: Source) -> DataFrame:
     """The direct care actions of physicians and nurses per site and hour.
 
     A line counts once for every registry row that its visit matches, so copies become a weight.
     """
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
+    care, placing = inputs.codes.direct_care, inputs.codes_for({})
+    contacts = checkpoint(staffing.hourly_contacts(inputs.lines(*_FIELDS, codes=[*care, *placing]), care, placing))
     entries = registry_entries(inputs.registry)
-    placed = inputs.placed_visits({}, entries.groupBy(*entries.columns).count())
-    candidates = parsing.may_have_codes(inputs.export("journal"), CODES.direct_care)
-    lines = parsing.journal_lines(candidates, ["user_id", "ippdate", "action_code"])
-    events = stays.stay_events(lines, placed, "count")
-    return staffing.hourly_actions(events, inputs.export("user_roles"), action_codes=CODES.direct_care, weight="count")
+    placed = inputs.placed_visits(contacts, {}, entries.groupBy(*entries.columns).count())
+    events = stays.stay_events(contacts, placed, "count")
+    return staffing.hourly_actions(events, inputs.export("user_roles"), action_codes=care, weight="n_lines * count")
 
 
-def patient_staff_ratios(spark: SparkSession, folder: str, as_of: datetime = JOURNAL_AS_OF) -> DataFrame:
+def patient_staff_ratios(spark: SparkSession, source: Source, as_of: datetime = JOURNAL_AS_OF) -> DataFrame:
     """Patients present against physicians and nurses at work, per site and hour."""
-    inputs = Inputs(spark, folder)
-    span = facts.named("dt_daterdv", "dt_dhsortiesau")
-    placed = inputs.placed_visits(span)
-    present = hourly_presence(stays.merge_visits(placed, span), as_of)
-    return staffing.patient_staff_ratios(present, _staff_per_hour(inputs, placed))
+    inputs = Inputs(spark, source)
+    span = inputs.named_facts("dt_daterdv", "dt_dhsortiesau")
+    placed, at_work = _visits_and_staff(inputs, span)
+    return staffing.patient_staff_ratios(hourly_presence(stays.merge_visits(placed, span), as_of), at_work)
 
 
-def staff_shifts(spark: SparkSession, folder: str) -> DataFrame:
+def staff_shifts(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's work shifts, told apart by more than four hours without a line."""
-    return staffing.shifts(Inputs(spark, folder).lines("user_id", "ippdate"))
+    return staffing.shifts(Inputs(spark, source).lines("user_id", "ippdate"))

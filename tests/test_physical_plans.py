@@ -4,11 +4,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from edpulse.functions.joins import broadcast_if_small, join_back
-from edpulse.operators import facts, parsing, stays
-from edpulse.queries import activity, journal, linkage
+from edpulse.operators import facts, indicators, locations, parsing, stays
+from edpulse.operators.delays import with_delays
+from edpulse.queries import activity, journal, linkage, occupancy, patients, quality, staff
 from edpulse.queries.inputs import Inputs
+from edpulse.settings import ReportScope
 from edpulse.sources.exports import read_export
-from tests.support import entry_line, final_plan, registry_row, result_line, settings, write_exports
+from tests.support import (
+    assert_rows,
+    at,
+    entry_line,
+    export,
+    final_plan,
+    frame,
+    recorded,
+    registry_row,
+    result_line,
+    settings,
+    write_exports,
+)
 
 
 @pytest.fixture
@@ -31,9 +45,52 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, awkward_folder):
     assert lines._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
 
 
-def test_a_month_filter_reaches_the_scan_of_the_raw_journal(spark, awkward_folder):
-    plan = final_plan(parsing.logged_in(read_export(spark, awkward_folder, "journal"), "2024-10"))
-    assert "StringStartsWith(libelle,202410)" in plan
+@pytest.mark.parametrize(
+    "query",
+    [
+        patients.stay_table,
+        occupancy.box_occupancy_rate,
+        staff.hourly_staff,
+        staff.hourly_staff_actions,
+        linkage.stays_at_every_site,
+        quality.dimension_gaps,
+    ],
+)
+def test_the_raw_journal_is_read_once(spark, awkward_folder, query):
+    with recorded(spark) as work:
+        query(spark, awkward_folder).collect()
+    n_read = sum(work.metric("Scan parquet", "number of output rows", mentioning="libelle"))
+    assert n_read == read_export(spark, awkward_folder, "journal").count()
+
+
+def test_hourly_delays_are_shuffled_once_and_before_they_are_taken_apart(spark, awkward_folder):
+    versions = with_delays(read_export(spark, awkward_folder, "stay_versions"))
+    plan = final_plan(indicators.delay_statistics(versions, ReportScope("hour"))).partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange ") == 1 and plan.index("posexplode") < plan.index("Exchange ")
+
+
+def test_the_moves_of_one_stay_on_one_day_are_ordered_by_several_tasks(spark, as_if_huge):
+    moves = spark.range(8000).selectExpr(
+        "'A' AS site_uf",
+        "if(id % 2 = 0, 'hot', string(id)) AS ist",
+        "id AS norec",
+        "TIMESTAMP_NTZ '2024-01-15 10:00' AS dt",
+        "'B1' AS action_detail",
+    )
+    exits = frame(spark, "site_uf string, ist string, dt_dhsortiesau timestamp_ntz", [])
+    with recorded(spark) as work:
+        intervals = locations.box_intervals(moves, exits, export(spark, "box_map", [("A", "B1", "BOX_CS")]))
+        assert_rows(intervals, "norec", range(0, 7998, 2))
+    assert max(work.metric("Exchange", "records read", mentioning="_segment")) < 4000
+
+
+def test_an_interval_of_centuries_is_expanded_by_several_tasks(spark):
+    schema = "site_uf string, box string, dt_start timestamp_ntz, dt_end timestamp_ntz"
+    interval = frame(spark, schema, [("A", "B1", at("2024-01-01"), at("2224-01-01"))])
+    with recorded(spark) as work:
+        n_hours = locations.box_occupancy(interval, zone="UTC").count()
+    assert n_hours == (at("2224-01-01") - at("2024-01-01")).days * 24 + 1
+    assert max(work.metric("Generate", "number of output rows")) < n_hours / 4
 
 
 def test_indicators_read_only_their_columns_and_drop_old_versions_before_the_shuffle(spark, awkward_folder):
@@ -70,6 +127,16 @@ def test_the_lines_of_a_catch_all_visit_are_split_over_tasks(spark, tmp_path, as
     assert "skew=true" in final_plan(query(spark, write_exports(tmp_path, journal=rows, stay_registry=registry)))
 
 
+@pytest.mark.parametrize("query", [staff.hourly_staff_actions, linkage.stays_at_every_site])
+def test_a_catch_all_visit_and_its_account_shrink_before_any_join(spark, tmp_path, as_if_huge, query):
+    entered = "2024-01-15 10:00"
+    rows = [entry_line(0, entered, "1-1"), *(result_line(n, entered, "1-1", f"HPECMED:{n}") for n in range(1, 5000))]
+    tables = {"journal": rows, "stay_registry": [registry_row(entered, "1-1", "hot")], "user_roles": [("JDOE", "MED")]}
+    with recorded(spark) as work:
+        assert len(query(spark, write_exports(tmp_path, **tables)).collect()) == 1
+    assert max(work.metric("Exchange", "records read")) < len(rows) / 4
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, as_if_huge):
     rows = spark.range(0, 20_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 1) AS key", "id")
     summary = rows.groupBy("key").agg(F.min("id").alias("first"))

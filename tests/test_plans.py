@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from edpulse import cli
-from edpulse.plans import bronze, dimensions, polling, silver
+from edpulse.plans import bronze, dimensions, polling, profiles, silver
 from edpulse.plans.backfill import backfill
-from edpulse.plans.gold import GoldPublisher, history_reader, hourly_overview
+from edpulse.plans.gold import GoldPublisher, hourly_overview
+from edpulse.plans.restatement import changed_figures, restate
 from edpulse.plans.runs import Run, run_together
+from edpulse.plans.warehouse import Warehouse
 from edpulse.sources import files
 from tests.support import (
     assert_rows,
@@ -42,6 +44,16 @@ EXPORTS = {
     "care_units": [("01", "A", "SAU")],
     "box_map": [("A", "B1", "BOX_CS", "00:00", "23:59")],
 }
+# The registry files this stay under June, but a second entry line puts it at the end of May.
+MISFILED = {
+    "journal": [
+        entry_line(1, "2024-06-01 00:10", "1-1"),
+        result_line(2, "2024-06-01 00:20", "1-1", "DATERDV:20240531233000"),
+        result_line(3, "2024-06-01 00:40", "1-1", "DHSORTIESAU:1/6/2024 0:40"),
+    ],
+    "stay_registry": [registry_row("2024-06-01 00:10", "1-1", "JUNE")],
+}
+MISFILED_HOURS = [(23, 1), (0, None)]
 
 
 def stop(*_):
@@ -51,7 +63,7 @@ def stop(*_):
 def test_batches_end_on_the_million_and_one_can_be_landed_alone(spark, lake):
     rows = [(1_000_000, "a"), (1_000_000, "a"), (1_000_000, "b"), (1_000_001, None), (1_000_001, None)]
     report = bronze.land_journal(lake, export(spark, "journal", rows))
-    assert report == {"rows": 3, "left_out": 0, "partitions": [1, 2], "repeated_keys": 1}
+    assert report == {"rows": 3, "left_out": 0, "batches": 2, "first_batch": 1, "last_batch": 2, "repeated_keys": 1}
     assert_rows(lake.batch_log.read(), "batch n_rows n_repeated", [(1, 2, 1), (2, 1, 0)])
 
     bronze.land_journal(lake, export(spark, "journal", [(5, "ignored"), (2_000_000, "new")]), batches=2)
@@ -120,7 +132,8 @@ def test_an_older_version_never_replaces_a_newer_one(spark, lake):
 
 def test_gold_month_by_month_equals_gold_all_at_once(spark, lake):
     versions = [version_row("open", "2024-03-28 23:30"), version_row("done", "2024-04-02", is_finish=True)]
-    gold = GoldPublisher(lake, history_reader(export(spark, "stay_versions", versions)))
+    silver.merge_versions(lake, export(spark, "stay_versions", versions))
+    gold = GoldPublisher(lake, lake.current_stays.read)
     boxes, as_of = export(spark, "box_map", EXPORTS["box_map"]), at("2024-09-01")
     for months in ("2024-04-01", ["2024-03", "2024-07"]):
         run_together(spark, gold.jobs(boxes, as_of, months))
@@ -169,9 +182,9 @@ def test_a_stopped_backfill_resumes_without_redoing_finished_tables(spark, lake,
     reports = run("2024-01")
     assert finished.items() < data_files(lake.root).items()
     rows = {table: report["rows"] for table, report in reports.items()}
-    assert rows == dict.fromkeys(rows, 1) | {"journal_batches": 5, "journal": 3}
+    assert rows == dict.fromkeys(rows, 1) | {"journal_batches": 5, "journal": 3, "crowding": 2}
     assert len(rows) == 10
-    assert_rows(hourly_overview(lake), "hour_int edor n_entries pct_no_dp", [(23, 1.0, 1, 1.0)])
+    assert_rows(hourly_overview(lake), "hour_int edor n_entries pct_no_dp", [(23, 1.0, 1, 1.0), (0, 1.0, None, None)])
     assert run("2024-01") == reports
     with pytest.raises(ValueError, match="new run id"):
         run("2024-02")
@@ -202,3 +215,107 @@ def test_the_command_line_writes_a_query(spark, tmp_path):
     folder, output = write_exports(tmp_path / "exports", **EXPORTS), str(tmp_path / "result")
     cli.main(["query", "hourly_capacity", "--exports", folder, "--output", output])
     assert_rows(spark.read.parquet(output), "hour_int", range(24))
+
+
+@pytest.mark.parametrize("months", [["2024-05", "2024-06"], ["2024-06", "2024-05"]])
+def test_gold_finds_a_stay_that_entered_outside_its_registry_month(spark, lake, tmp_path, months):
+    folder = write_exports(tmp_path / "exports", **MISFILED)
+    for month in months:
+        backfill(spark, folder, lake.root, months=month, as_of=AS_OF, run_id=month)
+    assert_rows(hourly_overview(lake), "hour_int n_entries", MISFILED_HOURS)
+
+
+def test_a_restatement_moves_an_entry_survives_a_stop_and_lists_what_changed(spark, lake, tmp_path, monkeypatch):
+    untouched = {"journal": EXPORTS["journal"][:1], "stay_registry": EXPORTS["stay_registry"][:1]}
+    journal = [(norec + 5_000_000, text) for norec, text in MISFILED["journal"]]
+    registry = [*untouched["stay_registry"], *MISFILED["stay_registry"]]
+    folder = write_exports(tmp_path / "exports", journal=[*untouched["journal"], *journal[::2]], stay_registry=registry)
+    backfill(spark, folder, lake.root, months=None, as_of=AS_OF, run_id="first")
+    stored = data_files(lake.root)
+    old = {path: stored[path] for path in stored if path.parent.name.endswith(("=2024-01", "batch=1"))}
+
+    late = export(spark, "journal", journal[1:2])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(GoldPublisher, "quality", stop)
+        restate(lake, late, AS_OF, "late")
+    restate(lake, late, AS_OF, "late")
+    changes = changed_figures(lake, "late").where("figure IN ('n_entries', 'n_patients')")
+    before, after = at("2024-06-01 00:00"), at("2024-05-31 23:00")
+    expected = [("n_entries", before, 1.0, None), ("n_entries", after, None, 1.0), ("n_patients", after, None, 1.0)]
+    assert_rows(changes, "figure periode old_value new_value", expected)
+    assert old.items() <= data_files(lake.root).items() and len(old) > 5
+
+    assert restate(lake, late, AS_OF, "again")["changes"]["rows"] == 0
+    assert lake.journal_batches.read().count() == lake.journal.read().count() == 4
+
+
+def test_published_tables_are_read_by_name_and_follow_each_publication(spark, lake, tmp_path):
+    both = {name: [*EXPORTS[name], *MISFILED.get(name, [])] for name in EXPORTS}
+    backfill(spark, write_exports(tmp_path / "exports", **both), lake.root, months=None, as_of=AS_OF, run_id="r")
+    warehouse = Warehouse(spark, str(tmp_path / "it's published"), "published")
+    assert spark.table("published.gold_edor_hourly").isEmpty()
+    assert warehouse.publish(lake, "2030-01", AS_OF)["current_stays"]["rows"] == 0
+    warehouse.publish(lake, "2024-06", AS_OF)
+    assert_rows(spark.table("published.gold_edor_hourly"), "month hour_int", [("2024-05", 23), ("2024-06", 0)])
+
+    june = data_files(tmp_path / "it's published")
+    warehouse.publish(lake, "2024-01", AS_OF)
+    assert_rows(spark.table("published.silver_stay_delays"), "ist d_entree_sortie", [("JAN", 90), ("JUNE", 70)])
+    assert_rows(spark.table("published.gold_entries"), "month", ["2024-01", "2024-05"])
+    assert june.items() <= data_files(tmp_path / "it's published").items()
+
+
+def test_other_codes_and_column_names_hold_from_the_exports_to_a_report(spark, lake, tmp_path, capsys):
+    renamed = {"norec": "line_no", "libelle": "line", "ist": "stay_id", "site_uf": "hospital"}
+    journal = [(norec, text.replace("DATERDV", "IN").replace("UFACTE", "UNIT")) for norec, text in EXPORTS["journal"]]
+    journal[2] = result_line(3, "2024-02-01 00:30", "1-1", "OUT:2024.02.01 00:30")
+    plain = write_exports(tmp_path / "plain", **EXPORTS | {"journal": journal})
+    for name in EXPORTS:
+        rows = spark.read.parquet(f"{plain}/{name}.parquet")
+        rows.withColumnsRenamed(renamed).write.parquet(f"{tmp_path}/{name}.parquet")
+    settings = {
+        "codes": {"entry": "IN", "unit": "UNIT", "exit": "OUT", "exit_modes": ["MODE"]},
+        "columns": {"record": "line_no", "raw_text": "line", "stay": "stay_id", "site": "hospital"},
+        "time_formats": ["yyyy.MM.dd HH:mm", "yyyyMMddHHmmss"],
+    }
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    configured = ["--settings", str(tmp_path / "settings.json")]
+    for _ in range(2):
+        cli.main(["cycle", "--exports", str(tmp_path), "--lake", lake.root, "--as-of", str(AS_OF), *configured])
+        assert_rows(lake.stays.read(), "ist site_uf d_entree_sortie", [("JAN", "A", 90), ("MAR", None, None)])
+    assert [json.loads(line)["stays"]["rows"] for line in capsys.readouterr().out.splitlines()] == [2, 1]
+
+    for name, origin in (("exports", str(tmp_path)), ("lake", lake.root)):
+        cli.main(["query", "stay_table", f"--{name}", origin, *configured, "--output", f"{tmp_path}/from_{name}"])
+        assert_rows(spark.read.parquet(f"{tmp_path}/from_{name}"), "ist is_finish", [("JAN", True), ("MAR", False)])
+    scope = ["--period", "week", "--sites", "A", "--start", "2024-01-15", "--end", "2024-03-01"]
+    cli.main(["query", "entries_by_period", "--lake", lake.root, *scope, "--output", f"{tmp_path}/report"])
+    assert bag(spark.read.parquet(f"{tmp_path}/report")) == {("A", at("2024-01-29"), 1): 1}
+
+
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["live_board", "--exports", "x"], "needs --as-of"),
+        (["arrival_forecast", "--lake", "x"], "needs --start"),
+        (["hourly_capacity", "--exports", "x", "--sites", "A"], "does not take --sites"),
+        (["dim_boxes", "--lake", "x"], "does not take --lake"),
+    ],
+)
+def test_the_command_line_neither_guesses_nor_ignores_an_option(spark, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main(["query", *arguments])
+
+
+def test_a_profile_covers_what_a_job_wrote_in_the_chosen_layers(spark, lake):
+    registry = export(spark, "stay_registry", [*EXPORTS["stay_registry"], (None, *EXPORTS["stay_registry"][0][1:])] * 2)
+    bronze.land_registry(lake, registry)
+    reports = {"registry": bronze.land_registry(lake, registry, "2024-01"), "boxes": {}}
+    (profile,) = profiles.profile_written(lake, reports, ["bronze"], n_examples=3).values()
+    columns = "partition_key column_name data_type n_rows n_nulls null_rate n_duplicates"
+    expected = [("2024-01", "ipp", "string", 4, 2, 0.5, 2), ("2024-01", "date_entree", "string", 4, 0, 0.0, 2)]
+    assert_rows(profile.columns.where("position <= 2"), columns, expected)
+    assert profile.examples.count() == 3
+
+    (profile,) = profiles.profile_written(lake, reports, ["bronze"], {"bronze_registry_monthly": ["ist", "x"]}).values()
+    assert_rows(profile.columns.where("position = 1"), "n_duplicates missing_keys", [(None, "x")])
