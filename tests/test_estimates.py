@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from edpulse.functions.times import hours, time_literal
 from edpulse.models import arrivals, outcomes, templates
 from edpulse.operators.parsing import journal_lines
 from edpulse.queries import activity, journal, predictions
@@ -81,6 +82,16 @@ def test_stay_lengths_beat_the_training_median(stays, tmp_path):
     assert scored.metrics["mae"] <= 0.95 * scored.metrics["baseline_mae"]
 
 
+def test_the_lengths_of_scored_stays_never_affect_their_predictions(stays, tmp_path):
+    is_scored = F.col("dt_daterdv") >= time_literal(predictions.SCORED_FROM)
+    exit_time = F.when(is_scored, F.col("dt_daterdv") + hours(70)).otherwise(F.col("dt_dhsortiesau"))
+    predicted = []
+    for name, rows in (("true", stays), ("altered", stays.withColumn("dt_dhsortiesau", exit_time))):
+        scored = outcomes.predict_stay_lengths(rows, predictions.SCORED_FROM, str(tmp_path / name)).rows
+        predicted.append({(row.site_uf, row.ist): row.predicted_minutes for row in scored.collect()})
+    assert predicted[0] and predicted[0] == pytest.approx({stay: predicted[1][stay] for stay in predicted[0]})
+
+
 def test_every_later_stay_is_scored_despite_missing_inputs(spark, awkward_folder):
     later = exact(awkward_folder, "stay_table", "SELECT site_uf, ist FROM rows WHERE dt_daterdv >= '2024-12-01'")
     scored = predictions.admission_model(spark, awkward_folder)
