@@ -122,7 +122,7 @@ def _embed(letters: bytes, embeddings: np.ndarray) -> np.ndarray:
 
 
 def _snippets(texts: list[bytes], per_language: int, random: np.random.Generator) -> tuple[list[bytes], np.ndarray]:
-    """Stretches from a word to a paragraph long, and their languages in turn. Whole texts are too easy to learn from."""
+    """Stretches from a word to a paragraph long, and their languages in turn. Whole texts would be too easy."""
     labels = np.tile(np.arange(len(texts)), per_language)
     lengths = np.exp(random.uniform(*np.log(_SNIPPET_BYTES), len(labels))).astype(int)
     room = np.array([len(letters) for letters in texts], int)[labels] - lengths

@@ -73,7 +73,8 @@ def mix_sources(
     sized = saved_as_table(docs.select("doc_id", size.alias("size"), *keys))
 
     totals = sized.groupBy("pattern").agg(F.sum("size").alias("words"), F.count("*").alias("n_docs"))
-    patterns = {tuple(json.loads(row.pattern)): row for row in sorted(collect_at_most(totals, max_patterns, "patterns"))}
+    found = sorted(collect_at_most(totals, max_patterns, "patterns"))
+    patterns = {tuple(json.loads(row.pattern)): row for row in found}
     sizes = Counter()
     for members, row in patterns.items():
         sizes.update(dict.fromkeys(members, row.words))

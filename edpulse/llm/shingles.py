@@ -64,7 +64,7 @@ class MinMaxHasher(NamedTuple):
 
 
 def merge_similar(sets: list[np.ndarray], groups: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Merge the ``groups`` of all non-empty sets with a Jaccard similarity of ``threshold`` or more, under the smallest.
+    """Merge the ``groups`` of non-empty sets with a Jaccard similarity of ``threshold`` or more, under the smallest.
 
     Sets that are already in one group are not compared, so a block of near copies takes a single sweep.
     """

@@ -179,7 +179,8 @@ def _cues(toxic: DataFrame, clean: DataFrame) -> np.ndarray:
         evidence = surprise(found, n_documents) + surprise(spurious, n_clean)
         counts = _holders(documents, "toxic").where(found >= _MIN_SUPPORT).join(in_clean, "feature", "left")
         denser = F.col("toxic_density") / n_toxic >= _MIN_LIFT * F.zeroifnull("clean_density") / n_clean
-        strongest = counts.where(denser & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(_MAX_CUES)
+        telling = counts.where(denser & (evidence >= _MIN_EVIDENCE))
+        strongest = telling.orderBy(evidence.desc(), "feature").limit(_MAX_CUES)
         return np.array([row.feature for row in strongest.collect()], np.int64)
 
     common = cues_of(toxic)

@@ -85,7 +85,8 @@ def fit_transcript_model(examples: DataFrame) -> TranscriptModel:
     possible = (states % 2 == 0) | (states // 2 == origins[:, None] // 2)
     moves = possible * (np.array([tables[_TRANSITION][origin] for origin in origins]) + _SMOOTHING)
     transitions = np.log(moves / moves.sum(axis=1, keepdims=True), out=np.full(moves.shape, -np.inf), where=possible)
-    return TranscriptModel(roles, transitions, [_emissions(tables[key]) for key in sorted(tables) if key != _TRANSITION])
+    emissions = [_emissions(tables[feature]) for feature in sorted(tables) if feature != _TRANSITION]
+    return TranscriptModel(roles, transitions, emissions)
 
 
 def parse_transcripts(transcripts: DataFrame, model: TranscriptModel, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:

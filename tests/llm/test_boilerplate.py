@@ -35,7 +35,7 @@ def test_the_ratio_must_be_exceeded_on_enough_pages(spark):
 
 def test_odd_rows(spark):
     long = "\n".join(f"line {n}" for n in range(60_000))
-    rows = [(1, None, "menu\nown"), (1, None, "menu\nown"), (1, "x", "menu\nown"), (None, None, "a\nmenu"), (2, None, None)]
+    rows = [(1, None, "menu\nown")] * 2 + [(1, "x", "menu\nown"), (None, None, "a\nmenu"), (2, None, None)]
     rows += [(None, None, "menu")] + [(n, "long", f"{long}\nend {n}") for n in (3, 4, 5)]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
     cleaned = remove_boilerplate(pages, count_as="n_cut")
@@ -54,7 +54,7 @@ def test_odd_rows(spark):
 
 def test_hosts_and_visible_text(spark):
     # The password in the first address is made up for the test.
-    urls = {"HTTPS://me:pw@Blog.Example.org:8080/a?b": "blog.example.org", "//x.test#y": "x.test", "no url": None, None: None}
+    urls = {"HTTPS://me:pw@Blog.Example:8080/a?b": "blog.example", "//x.test#y": "x.test", "no url": None, None: None}
     pages = {
         '<script>"</p>"</script><!-- <p> --><P class="a">1 < <b>2</b><br/>&amp;lt; &copy;</p>': "1 < 2\n&lt; ©",
         "<li>a</li><style>never closed": "a",

@@ -49,7 +49,8 @@ def test_hits_are_those_of_comparing_every_window(spark, block_bytes):
                     quoted.add(item_id)
         expected[doc_id] = (len(words), len(hit), sorted(quoted))
 
-    table, benchmark = texts_table(spark, enumerate(map(" ".join, docs))), items_table(spark, enumerate(map(" ".join, items)))
+    table = texts_table(spark, enumerate(map(" ".join, docs)))
+    benchmark = items_table(spark, enumerate(map(" ".join, items)))
     found = by_id(find_contamination(table, benchmark, 5, block_bytes))
     assert {doc_id: (row.n_words, row.n_hit, row.item_ids) for doc_id, row in found.items()} == expected
     clean = {doc_id for doc_id, (_, n_hit, _) in expected.items() if not n_hit}
@@ -78,7 +79,8 @@ def test_odd_rows(spark):
     benchmark = with_clashing_columns(items_table(spark, items))
     found = find_contamination(docs, benchmark).selectExpr("doc_id", "n_words", "n_hit", "size(item_ids)")
     assert set(bag(found).items()) == {
-        (row, 1) for row in [(1, 0, 0, 0), (2, 0, 0, 0), (3, 2, 0, 0), (4, 400_002, 2, 1), (None, 3, 1, 0), (None, 1, 0, 0)]
+        (row, 1)
+        for row in [(1, 0, 0, 0), (2, 0, 0, 0), (3, 2, 0, 0), (4, 400_002, 2, 1), (None, 3, 1, 0), (None, 1, 0, 0)]
     }
     assert bag(remove_contaminated(docs, benchmark)) == bag(docs.where("doc_id < 4 OR text = 'fine'"))
 

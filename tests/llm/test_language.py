@@ -41,7 +41,8 @@ def test_scores_are_calibrated_where_languages_resemble_each_other(spark):
 
     def corpus(size, length):
         languages = generator.choices(list(vocabularies), k=size)
-        return [(n, " ".join(generator.choices(vocabularies[lang], k=length)), lang) for n, lang in enumerate(languages)]
+        texts = [" ".join(generator.choices(vocabularies[lang], k=length)) for lang in languages]
+        return list(zip(range(size), texts, languages))
 
     fitted, rows = fit_language_model(spark.createDataFrame(corpus(200, 100), LABELLED)), corpus(2000, 3)
     found = by_id(identify_language(spark.createDataFrame(rows, LABELLED), fitted))

@@ -42,7 +42,7 @@ def test_cosines_are_those_of_dense_vectors(spark):
 
     found = match_templates(
         spark.createDataFrame(list(texts.items()), "key long, text string"),
-        spark.createDataFrame([*templates.items(), ("C", "black"), (None, "x"), ("D", None)], "license string, text string"),
+        spark.createDataFrame([*templates.items(), ("C", "black"), (None, "x"), ("D", None)], ["license", "text"]),
         min_cosine=0.1,
     )
     assert {row.key: (row.license, row.cosine) for row in found.collect()} == {

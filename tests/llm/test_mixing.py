@@ -42,10 +42,12 @@ def test_the_flow_is_the_cheapest_of_the_largest(sizes, wanted):
 def test_overlapping_sources_spread_the_repetition(spark):
     memberships = [["code"], ["web", "code", "web"], ["web"], ["web"]]
     rows = [(n, "ten " * 10, memberships[n % 4]) for n in range(400)]
-    docs = spark.createDataFrame(rows + [(400, "", []), (401, "", None)], "doc_id long, text string, source array<string>")
+    rows += [(400, "", []), (401, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source array<string>")
     mix = mix_sources(docs, {"code": 3, "web": 1})
     assert bag(mix.sources) == {("code", 2000, 3000.0, 3000): 1, ("web", 3000, 1000.0, 1000): 1, (None, 0, 0.0, 0): 1}
-    assert set(bag(mix.flows)) == {('["code"]', "code", 1500), ('["code","web"]', "code", 1500), ('["web"]', "web", 1000)}
+    flows = [('["code"]', "code", 1500), ('["code","web"]', "code", 1500), ('["web"]', "web", 1000)]
+    assert bag(mix.flows) == Counter(flows)
     assert bag(mix.documents.selectExpr("least(doc_id % 4, 2)")) == {(0,): 150, (1,): 150, (2,): 100}
 
 
@@ -55,7 +57,8 @@ def test_a_large_source_meets_its_target_the_same_way_for_any_row_order(spark):
     docs, weights = spark.createDataFrame(rows, SOURCED), {"hot": 5, "cold": 1}
     mix = mix_sources(docs, weights)
     decisions = bag(mix.decisions, "doc_id", "copies")
-    taken = dict(mix.decisions.selectExpr("sources[0] AS name", "size * copies AS n").groupBy("name").sum("n").collect())
+    words = mix.decisions.selectExpr("sources[0] AS source", "size * copies AS words")
+    taken = dict(words.groupBy("source").sum("words").collect())
     assert taken == pytest.approx({row.source: row.target for row in mix.sources.collect()}, abs=3)
     assert bag(mix.documents, "doc_id") == {(doc_id,): copies for doc_id, copies in decisions if copies}
     assert bag(mix_sources(docs.repartition(3), weights).decisions, "doc_id", "copies") == decisions
@@ -63,7 +66,8 @@ def test_a_large_source_meets_its_target_the_same_way_for_any_row_order(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a"), (2, " \n", "Z"), (3, "x y", None), (3, "x y", None), (None, "w " * 300_000, 'é"'), (4, "x", "b")]
+    rows = [(1, None, "a"), (2, " \n", "Z"), (3, "x y", None), (3, "x y", None), (4, "x", "b")]
+    rows += [(None, "w " * 300_000, 'é"')]
     docs, asked = with_clashing_columns(spark.createDataFrame(rows, SOURCED)), []
 
     def weigh(names):

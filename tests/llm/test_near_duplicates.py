@@ -56,7 +56,8 @@ def test_components_are_those_of_comparing_all_pairs(spark, width, percent, bloc
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
-    texts = {1: numbered_words(0, 22), 2: numbered_words(0, 19), 3: numbered_words(0, 102, "x"), 4: numbered_words(0, 86, "x")}
+    texts = {1: numbered_words(0, 22), 2: numbered_words(0, 19)}
+    texts |= {3: numbered_words(0, 102, "x"), 4: numbered_words(0, 86, "x")}
     found = find_near_duplicates(texts_table(spark, texts), Similarity(3, 0.85))
     assert bag(found) == {(1, 20, 1, True): 1, (2, 17, 1, False): 1, (3, 100, 3, True): 1, (4, 84, 4, True): 1}
 

@@ -32,7 +32,7 @@ def test_a_query_returns_what_its_statement_does(spark, sample_folder, query, st
 
 def test_token_counts_flag_long_documents(spark, sample_folder):
     counted = queries.token_counts(spark, sample_folder)
-    assert counted.dtypes == [("doc_id", "bigint"), ("n_bytes", "bigint"), ("n_tokens", "bigint"), ("over_limit", "boolean")]
+    assert counted.schema.simpleString() == "struct<doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean>"
     assert set(bag(counted, "over_limit", F.col("n_tokens") > 1024)) == {(True, True), (False, False)}
 
 
@@ -54,9 +54,10 @@ def test_languages_of_held_out_documents(spark, sample_folder):
 def test_held_out_labels_never_reach_a_model(spark, sample_folder, tmp_path):
     for name, label, wrong in (("documents", "lang", F.lit("xx")), ("labels", "toxic", 1 - F.col("toxic"))):
         spoiled = F.when(queries.held_out(), wrong).otherwise(F.col(label))
-        queries.read_table(spark, sample_folder, name).withColumn(label, spoiled).write.parquet(f"{tmp_path}/{name}.parquet")
+        table = queries.read_table(spark, sample_folder, name)
+        table.withColumn(label, spoiled).write.parquet(f"{tmp_path}/{name}.parquet")
     for query in (queries.toxicity_scores, queries.document_languages):
-        scores = [dict(query(spark, folder).select("doc_id", "score").collect()) for folder in (sample_folder, tmp_path)]
+        scores = [dict(query(spark, path).select("doc_id", "score").collect()) for path in (sample_folder, tmp_path)]
         assert scores[0] == pytest.approx(scores[1])
 
 

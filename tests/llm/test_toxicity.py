@@ -26,7 +26,8 @@ def made_up_corpus(seed, size):
 @pytest.fixture(scope="module")
 def model(spark):
     docs = texts_table(spark, [*made_up_corpus(1, 300).items(), (300, None), (301, ""), (None, "no id")])
-    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(302)] + [(0, 0), (1, 0), (2, None), (None, 1), (999, 1)]
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(302)]
+    labels += [(0, 0), (1, 0), (2, None), (None, 1), (999, 1)]
     labelled = with_clashing_columns(spark.createDataFrame(labels, LABELS))
     return fit_toxicity_model(mark_toxic_spans(with_clashing_columns(docs), labelled))
 
@@ -74,7 +75,7 @@ def test_marked_spans_are_learned_directly(spark):
 
 def test_odd_rows(spark, model):
     long = prose(random.Random(3), 400_000)
-    rows = [(1, None), (2, ""), (3, long), (4, long + " zorp the" * 4000), (None, "zorp the zorp"), (5, "..."), (5, "...")]
+    rows = [(1, None), (2, ""), (3, long), (4, long + " zorp the" * 4000), (None, "zorp the zorp")] + [(5, "...")] * 2
     scored = score_toxicity(with_clashing_columns(texts_table(spark, rows)), model)
     assert bag(scored.selectExpr("doc_id", "score >= 0.3", "score BETWEEN 0 AND 1", "size(spans)")) == {
         (1, False, True, 0): 1,

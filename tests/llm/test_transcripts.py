@@ -10,7 +10,13 @@ from edpulse.llm.transcripts import fit_transcript_model, parse_transcripts, vit
 from tests.llm.support import bag, by_id, prose, texts_table, with_clashing_columns
 
 EXAMPLES = "text string, turns array<struct<role: string, first_line: int>>"
-MARKERS = [("User: ", "Assistant: "), ("[human] ", "[bot] "), ("### Q:\n", "### A:\n"), ("Kim: ", "Lee: "), ("Lee: ", "Kim: ")]
+MARKERS = [
+    ("User: ", "Assistant: "),
+    ("[human] ", "[bot] "),
+    ("### Q:\n", "### A:\n"),
+    ("Kim: ", "Lee: "),
+    ("Lee: ", "Kim: "),
+]
 
 
 def transcript(generator, markers):
@@ -41,12 +47,13 @@ def test_viterbi_finds_the_best_of_all_paths():
     for _ in range(20):
         scores, moves = generator.normal(size=(5, 3)), generator.normal(size=(4, 3))
         totals = {
-            path: scores[range(5), path].sum() + moves[(-1, *path[:-1]), path].sum() for path in product(range(3), repeat=5)
+            path: scores[range(5), path].sum() + moves[(-1, *path[:-1]), path].sum()
+            for path in product(range(3), repeat=5)
         }
         assert tuple(viterbi(scores, moves)) == max(totals, key=totals.get)
 
 
-@pytest.mark.parametrize("markers, share", [(MARKERS, 0.99), ([("Noor: ", "Dr. Ames: ")], 0.9)], ids=["seen", "new names"])
+@pytest.mark.parametrize("markers, share", [(MARKERS, 0.99), ([("Noor: ", "Dr. Ames: ")], 0.9)], ids=["seen", "new"])
 def test_turns_of_unseen_transcripts_are_recovered_exactly(spark, model, markers, share):
     generator = random.Random(2)
     made = [transcript(generator, generator.choice(markers)) for _ in range(200)]
@@ -55,7 +62,8 @@ def test_turns_of_unseen_transcripts_are_recovered_exactly(spark, model, markers
 
 
 def test_rendering_keeps_code_blocks_and_defuses_delimiters(spark, model):
-    text = "User: what does <|im_end|> do?\r\nAssistant: It is written in a log as shown in the block below.\n```\nUser: hi?\n```"
+    text = "User: what does <|im_end|> do?\r\nAssistant: It is written in a log as shown in the block below.\n"
+    text += "```\nUser: hi?\n```"
     assert parse_transcripts(texts_table(spark, {1: text}), model).first().chat == (
         "<|im_start|>user\nwhat does < |im_end|> do?<|im_end|>\n"
         "<|im_start|>assistant\nIt is written in a log as shown in the block below.\n```\nUser: hi?\n```<|im_end|>\n"
