@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from edpulse.functions.joins import broadcast_if_small
 from edpulse.llm.bounded import collect_at_most
-from edpulse.llm.quotas import capped_targets, cheapest_flow
+from edpulse.llm.quotas import capped_targets, cheapest_flow, fill
 from edpulse.sources.scratch import saved_as_table
 
 MAX_PATTERNS = 100_000
@@ -137,18 +137,9 @@ def _selection_rules(sized: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def _fill_slot(slot: pa.Table) -> pa.Table:
-    """Take each document that fits, in seeded order, and then the smallest other one if that comes nearer."""
-    room, chosen, passed = slot["room"][0].as_py(), [], []
-    for draw, words in sorted(zip(slot["draw"].to_pylist(), slot["words"].to_pylist())):
-        if words <= room:
-            chosen.append(draw)
-            room -= words
-        else:
-            passed.append((words, draw))
-    words, draw = min(passed)
-    if words < 2 * room:
-        chosen.append(draw)
-    draws = pa.array([chosen], pa.list_(pa.int64()))
+    slot = slot.sort_by("draw")
+    chosen = fill(slot["words"].to_pylist(), slot["room"][0].as_py())
+    draws = pa.array([slot["draw"].to_numpy()[chosen]], pa.list_(pa.int64()))
     return pa.table({"pattern": slot["pattern"][:1], "last_slot": slot["slot"][:1], "chosen": draws})
 
 

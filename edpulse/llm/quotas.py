@@ -1,14 +1,16 @@
-"""The arithmetic of a mix: a target for each source, and the cheapest flow of tokens that fills the targets."""
+"""The arithmetic of a mix: a target for each source, the cheapest flow to the targets, and whole documents to fit."""
 
 from collections import Counter, defaultdict, deque
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 Source = Hashable
 Pattern = tuple[Source, ...]
 
 # The convex cost of repeating a pattern is linear on pieces, of which one pass over its tokens has so many.
 PIECES_PER_PASS = 8
+_RECONSIDERED = 64
 
 
 def capped_targets(
@@ -76,3 +78,30 @@ def _residual_path(
                     queue.append(other)
     closed.update(steps)
     return []
+
+
+def fill(sizes: Sequence[int], room: int) -> list[int]:
+    """The places of those ``sizes`` that fill ``room``, preferring the earlier ones.
+
+    Each is taken if it still fits. The last few taken and the smallest few passed over are then chosen anew, as the
+    subset whose sum is nearest. So a short list is filled as well as it can be, and a long one usually exactly.
+    """
+    taken, passed = [], []
+    for place, size in enumerate(sizes):
+        fits = size <= room
+        (taken if fits else passed).append(place)
+        room -= size * fits
+    taken, reopened = taken[:-_RECONSIDERED], taken[-_RECONSIDERED:]
+    room += sum(sizes[place] for place in reopened)
+    reopened += sorted(passed, key=sizes.__getitem__)[:_RECONSIDERED]
+
+    # Bit n of sums[i] tells whether some of the first i sizes add up to n.
+    sums = list(accumulate(reopened, lambda bits, place: bits | bits << sizes[place], initial=1))
+    above, below = sums[-1] >> room, sums[-1] & (1 << room) - 1
+    nearest = [room + (above & -above).bit_length() - 1] * bool(above) + [below.bit_length() - 1] * bool(below)
+    total = min(nearest, key=lambda reached: (abs(reached - room), reached))
+    for place, before in reversed(list(zip(reopened, sums))):
+        if not before >> total & 1:
+            taken.append(place)
+            total -= sizes[place]
+    return taken

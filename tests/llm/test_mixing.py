@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from edpulse.llm.mixing import mix_sources
-from edpulse.llm.quotas import PIECES_PER_PASS, capped_targets, cheapest_flow
+from edpulse.llm.quotas import PIECES_PER_PASS, capped_targets, cheapest_flow, fill
 from tests.llm.support import bag, with_clashing_columns
 
 SOURCED = "doc_id long, text string, source string"
@@ -39,6 +39,14 @@ def test_the_flow_is_the_cheapest_of_the_largest(sizes, wanted):
     assert merit([drawn[source][pattern] for pattern, source in arcs]) == max(map(merit, every_flow))
 
 
+@given(st.lists(st.integers(0, 60), max_size=8), st.integers(0, 200))
+def test_a_few_documents_come_as_near_to_their_room_as_any_choice_of_them(sizes, room):
+    chosen = fill(sizes, room)
+    every_sum = map(sum, product(*((0, size) for size in sizes)))
+    assert len(set(chosen)) == len(chosen)
+    assert abs(sum(sizes[place] for place in chosen) - room) == min(abs(total - room) for total in every_sum)
+
+
 def test_overlapping_sources_spread_the_repetition(spark):
     memberships = [["code"], ["web", "code", "web"], ["web"], ["web"]]
     rows = [(n, "ten " * 10, memberships[n % 4]) for n in range(400)]
@@ -59,7 +67,7 @@ def test_a_large_source_meets_its_target_the_same_way_for_any_row_order(spark):
     decisions = bag(mix.decisions, "doc_id", "copies")
     words = mix.decisions.selectExpr("sources[0] AS source", "size * copies AS words")
     taken = dict(words.groupBy("source").sum("words").collect())
-    assert taken == pytest.approx({row.source: row.target for row in mix.sources.collect()}, abs=3)
+    assert taken == pytest.approx({row.source: row.target for row in mix.sources.collect()}, abs=0.5)
     assert bag(mix.documents, "doc_id") == {(doc_id,): copies for doc_id, copies in decisions if copies}
     assert bag(mix_sources(docs.repartition(3), weights).decisions, "doc_id", "copies") == decisions
     assert bag(mix_sources(docs, weights, seed=1).decisions, "doc_id", "copies") != decisions

@@ -67,4 +67,4 @@ def test_each_source_of_the_mix_comes_near_its_target(spark, sample_folder):
     assert mix.where("taken NOT IN (0, size, 2 * size)").isEmpty()
     assert sum(row.target for row in sources) == pytest.approx(1.5 * sum(row["sum(size)"] for row in sources))
     for row in sources:
-        assert row.target <= 2 * row.source_size and row.taken == pytest.approx(row.target, rel=0.02)
+        assert row.target <= 2 * row.source_size and row.taken == pytest.approx(row.target, rel=0.001)
