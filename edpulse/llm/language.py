@@ -75,8 +75,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: flo
     """``doc_id``, the likeliest ``lang_pred`` of the whole text, its calibrated probability ``score``, ``rejected``.
 
     A text is rejected if its score is below ``min_confidence`` or too few of its subwords were seen in training.
-    A text that is null or has no letter is ``und``, scores 0 and is rejected; so is every text if nothing was learned.
-    Ties go to the language that sorts first. Every row gives a row, repeated or not, whatever its id.
+    A text that is null or has no letter is ``und``, scores 0 and is rejected. If nothing was learned, the other texts
+    are ``und`` too, but there is no ground to reject them. Ties go to the language that sorts first. Every row gives
+    a row, repeated or not, whatever its id.
     """
     fields = "lang_pred string, score double, rejected boolean"
     return describe_texts(docs, ["doc_id"], fields, lambda texts: _classify(texts, model, min_confidence))
@@ -88,13 +89,13 @@ def remove_rejected(docs: DataFrame, model: LanguageModel, min_confidence: float
 
 
 def _classify(texts: pa.Array, model: LanguageModel, min_confidence: float) -> tuple[np.ndarray, ...]:
+    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     if not model.languages:
-        return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.ones(len(texts), bool)
+        return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), ~has_letter
     letters = _letters(texts)
     means = np.array([_embed(own, model.embeddings) for own in letters])
     sharpness = np.exp(_length_terms(letters) @ model.temperature)
     chances = softmax(sharpness[:, None] * (means[:, :-1] @ model.classifier) + model.log_priors)
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     names = np.where(has_letter, np.array(model.languages)[chances.argmax(axis=1)], UNDETERMINED)
     scores = np.where(has_letter, chances.max(axis=1), 0.0)
     return names, scores, ~has_letter | (scores < min_confidence) | (means[:, -1] < model.min_familiarity)

@@ -78,5 +78,5 @@ def test_odd_rows(spark, model):
 def test_empty_tables_and_a_single_language(spark, model):
     nothing, one = spark.createDataFrame([], LABELLED), spark.createDataFrame([(1, "a", "en")], LABELLED)
     assert identify_language(nothing, model).isEmpty()
-    assert bag(identify_language(one, fit_language_model(nothing))) == {(1, "und", 0.0, True): 1}
+    assert bag(identify_language(one, fit_language_model(nothing))) == {(1, "und", 0.0, False): 1}
     assert bag(identify_language(one, fit_language_model(one))) == {(1, "en", 1.0, False): 1}
