@@ -1,9 +1,11 @@
-"""From raw documents to a training mix, in five stages.
+"""From raw documents to a training mix, in five stages: ``python corpus_pipeline.py <tables> <output>``.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. It returns rows
 with the columns that it was given, whatever they are called, and no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from edpulse.llm.decontamination import remove_contaminated
 from edpulse.llm.language import fit_language_model, remove_rejected
 from edpulse.llm.near_duplicates import remove_near_duplicates
 from edpulse.llm.queries import read_table, standard_mix
+from edpulse.session import build_session
 from edpulse.sources.scratch import saved_as_table
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = saved_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and mix its sources for training.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
