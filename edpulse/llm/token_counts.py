@@ -2,15 +2,19 @@
 
 import hashlib
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from edpulse.functions.joins import join_back, join_nulls_equal
 from edpulse.llm.batches import describe_texts, whole_text
@@ -20,13 +24,19 @@ from edpulse.sources.scratch import saved_as_table
 CACHE_SCHEMA = "digest binary, n_tokens long"
 # An encoding takes about a hundred times the memory of its text.
 _PIECE_BYTES = 128 * 1024
+# Between a visible character and a space.
+_WORD_END = re.compile(r"(?<=[\w!-~])(?= )")
+# What a task may spend on remembering words, and what one takes besides its characters.
+_MEMO_BYTES, _MEMO_ENTRY_BYTES = 96 * 1024 * 1024, 100
+
+Count = Callable[[list[str]], list[int]]
 
 
 class TokenCounter(NamedTuple):
     """A tokenizer. Its ``version`` is a digest of everything that its counts depend on."""
 
     version: str
-    count: Callable[[list[str]], list[int]]
+    count: Count
 
 
 def load_counter(name: str, folder: str | None = None) -> TokenCounter:
@@ -44,7 +54,7 @@ def load_counter(name: str, folder: str | None = None) -> TokenCounter:
     return TokenCounter(version.hexdigest(), build(content))
 
 
-def _tokenizers_counter(content: bytes) -> Callable[[list[str]], list[int]]:
+def _tokenizers_counter(content: bytes) -> Count:
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -54,10 +64,45 @@ def _tokenizers_counter(content: bytes) -> Callable[[list[str]], list[int]]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         return [len(encoding) for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return count
-
-
-def _sentencepiece_counter(content: bytes) -> Callable[[list[str]], list[int]]:
+    return _word_by_word(tokenizer, count) if _is_plain_byte_level(tokenizer) else count
+
+
+def _is_plain_byte_level(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Whether the tokens spell out a text byte for byte, and none spans a ``_WORD_END`` or looks across one."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and (isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space)
+        and (isinstance(model, BPE) and not (model.continuing_subword_prefix or model.end_of_word_suffix))
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and all(re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip) for token in added)
+    )
+
+
+def _word_by_word(tokenizer: tokenizers.Tokenizer, count: Count) -> Count:
+    """The same counts as sums over words, of which a task hands each to the tokenizer only once."""
+    widths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    known, filled = {}, 0
+
+    def summed(texts: list[str]) -> list[int]:
+        nonlocal known, filled
+        if filled > _MEMO_BYTES:
+            known, filled = {}, 0
+        # A text's first and last word may lack the space before or have one after, so they are counted apart.
+        words = [_WORD_END.split(text) for text in texts]
+        outer = count([own.pop(0) + (own.pop() if own else "") for own in words])
+        # New words are encoded as one text, and its tokens are shared out by where each word ends.
+        new = [word for word in set().union(*words) if word not in known]
+        (joined,) = tokenizer.encode_batch_fast(["".join(new)], add_special_tokens=False)
+        token_ends, word_ends = np.cumsum([widths[n] for n in joined.ids]), np.cumsum([len(w.encode()) for w in new])
+        known.update(zip(new, np.diff(np.searchsorted(token_ends, word_ends, side="right"), prepend=0).tolist()))
+        filled += sum(map(len, new)) + _MEMO_ENTRY_BYTES * len(new)
+        return [sum(map(known.get, own), start) for own, start in zip(words, outer)]
+
+    return summed
+
+
+def _sentencepiece_counter(content: bytes) -> Count:
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda texts: [len(ids) for ids in processor.encode(texts, num_threads=1)]
 
@@ -87,7 +132,7 @@ def count_tokens(
     return join_back(digests, _stored_counts(spark, folder), ["digest"])
 
 
-def _encode(texts: DataFrame, count: Callable[[list[str]], list[int]]) -> DataFrame:
+def _encode(texts: DataFrame, count: Count) -> DataFrame:
     def counts(piece: pa.Array) -> list[pa.Array]:
         distinct = piece.dictionary_encode()
         return [pa.array(count(distinct.dictionary.to_pylist())).take(distinct.indices)]

@@ -2,6 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -27,6 +29,18 @@ def test_counts_are_those_of_the_library(spark, tmp_path, name):
     assert [(counted[place].n_bytes, counted[place].n_tokens) for place in range(len(TEXTS))] == expected
 
 
+def test_counting_word_by_word_never_differs_from_the_library():
+    counter, count = load_counter("byte_bpe_50k.json"), library_counter("byte_bpe_50k.json")
+    parts = [*"a1é'.\n\t\x1c\x85\xa0\u2003\u180e語😀", " ", " ", "  ", "'s", "the", "<|endoftext|>", "<|"]
+
+    @settings(deadline=None, max_examples=1000)
+    @given(st.lists(st.sampled_from(parts), max_size=20).map("".join))
+    def agrees(text):
+        assert counter.count([text]) == [count(text)]
+
+    agrees()
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     def run(version, answer, texts):
         counter = TokenCounter(version, lambda batch: [answer] * len(batch))
