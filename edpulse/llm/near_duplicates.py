@@ -83,7 +83,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that are ``kept``: of each component, the one with the smallest id. A repeated id and text stays once."""
+    """The rows that are ``kept``: the smallest id of each component. A repeated id and text stays once."""
     dropped = find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
     return rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "content"]).select("row.*")
@@ -139,8 +139,7 @@ def _tiles(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: S
     apart = saved_as_table(join_back(placed, divided, ["leader"], "left_semi"))
     if apart.isEmpty():
         return None
-    loners = _loners(texts.join(apart.select("node"), "node", "left_semi"), similarity)
-    apart = saved_as_table(apart.join(loners, "node", "left_anti"))
+    apart = saved_as_table(_without_loners(apart, texts, similarity))
 
     groups = apart.groupBy("leader", "group").agg(F.sum(_weight()).alias("weight"))
     layout = groups.groupBy("leader").agg(
@@ -158,25 +157,30 @@ def _tiles(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: S
     return paired.select("leader", "node", "group", tile.alias("block"))
 
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with too many shingles of their own to link with any other of the texts.
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the members that provably link with no other, going by the shingles that only one text has.
 
-    This clears the large buckets that unrelated documents form around a passage that they share.
+    At best a member shares all its other shingles with the neighbour that has the fewest of its own. This clears the
+    large buckets that unrelated documents form around a common passage, and the copies that were edited too much.
     """
     width, threshold = similarity.width, similarity.fraction
+    texts = texts.join(members.select("node"), "node", "left_semi").withColumn("holder", F.xxhash64("node", "text"))
     sets = describe_texts(
         texts,
-        ["node"],
+        ["holder"],
         "shingles array<long>",
         lambda piece: [[shingles.view("int64") for shingles in shingle_sets(piece, width)]],
     )
-    entries = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
-    holders = entries.groupBy("shingle").agg(
-        F.count("*").alias("n_nodes"), F.min("node").alias("node"), F.min("size").alias("size")
-    )
-    private = holders.where("n_nodes = 1").groupBy("node", "size").count()
-    most_shared = F.col("size") - F.col("count")
-    return private.where(threshold.denominator * most_shared < threshold.numerator * F.col("size")).select("node")
+    by_shingle = sets.select("holder", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = by_shingle.agg(F.min("holder").alias("holder"), F.max("holder").alias("other"))
+    counts = texts.join(holders.where("holder = other").groupBy("holder").count(), "holder", "left")
+    own = counts.groupBy("node").agg(F.min(F.zeroifnull("count")).alias("own"))
+    measured = saved_as_table(members.join(own, "node"))
+
+    fewest = measured.groupBy("leader").agg(F.min("own").alias("fewest"))
+    common, union = F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("fewest")
+    can_link = threshold.denominator * common >= threshold.numerator * union
+    return join_back(measured, fewest, ["leader"]).where(can_link).select(*members.columns)
 
 
 def _confirm(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
