@@ -13,12 +13,32 @@ from pyspark.sql.types import StructType
 
 PIECE_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def whole_text() -> Column:
     """The column ``text`` as the operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
+def map_batches(
+    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows with long texts, sparing the memory that an executor needs outside its heap.
+
+    Spark's batches of up to 64 MB leave buffers of that size behind in both the JVM and Python. Unless the session
+    has a limit of its own, this gives it one of 4 MB, and a task hands back what it no longer needs.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def frugal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(frugal, schema)
+
+
 def describe_texts(
     rows: DataFrame,
     keep: Sequence[str],
@@ -35,7 +55,7 @@ def describe_texts(
             *kept, texts = piece.columns
             yield pa.record_batch([*kept, *describe(texts)], schema=layout)
 
-    return _numbered(rows.select(*keep, whole_text())).mapInArrow(described, schema)
+    return map_batches(_numbered(rows.select(*keep, whole_text())), described, schema)
 
 
 def filter_texts(
@@ -49,7 +69,7 @@ def filter_texts(
         for piece in pieces(batches, place, piece_bytes):
             yield piece.filter(accept(piece.column(place).fill_null("")))
 
-    return numbered.mapInArrow(accepted, numbered.schema).toDF(*rows.columns)
+    return map_batches(numbered, accepted, numbered.schema).toDF(*rows.columns)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

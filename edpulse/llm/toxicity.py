@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edpulse.llm.batches import describe_texts, filter_texts, lists_by_text, pieces, whole_text
+from edpulse.llm.batches import describe_texts, filter_texts, lists_by_text, map_batches, pieces, whole_text
 from edpulse.llm.bounded import sample_rows, sample_texts
 from edpulse.llm.chain_field import ChainField, fit_field, marginals
 from edpulse.llm.fitting import minimise, sigmoid
@@ -201,5 +201,5 @@ def _holders(documents: DataFrame, name: str) -> DataFrame:
                 density = np.bincount(place, np.minimum(repeats / np.diff(tokens.bounds)[owner], _MAX_DENSITY))
                 yield pa.record_batch({"feature": features, "n": np.bincount(place), "density": density.astype(float)})
 
-    partial = documents.select("text").mapInArrow(counted, "feature long, n long, density double")
+    partial = map_batches(documents.select("text"), counted, "feature long, n long, density double")
     return partial.groupBy("feature").agg(F.sum("n").alias(name), F.sum("density").alias(f"{name}_density"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edpulse.llm.batches import describe_texts, pieces, whole_text
+from edpulse.llm.batches import describe_texts, map_batches, pieces, whole_text
 from edpulse.llm.bounded import collect_at_most
 
 MAX_ROLES = 16
@@ -72,7 +72,7 @@ def fit_transcript_model(examples: DataFrame) -> TranscriptModel:
             columns = [*zip(*counts), list(counts.values())]
             yield pa.record_batch([pa.array(column) for column in columns], names=["feature", "value", "state", "n"])
 
-    partial = examples.mapInArrow(counted, "feature long, value long, state long, n long")
+    partial = map_batches(examples, counted, "feature long, value long, state long, n long")
     tables = defaultdict(lambda: defaultdict(lambda: np.zeros(2 * len(roles))))
     for feature, value, state, n in partial.groupBy("feature", "value", "state").sum("n").collect():
         tables[feature][value][state] = n
