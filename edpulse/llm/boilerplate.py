@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edpulse.functions.joins import join_back, join_nulls_equal
+from edpulse.llm.bounded import for_joining_to_texts
 from edpulse.sources.scratch import saved_as_table
 
 MAX_RATIO = 0.1
@@ -56,8 +57,9 @@ def remove_boilerplate(
     hashed = lines.select("key", "content", "host", "pos", _line_hash(F.col("col")).alias("line_hash"))
     found = join_nulls_equal(hashed.dropna(subset="line_hash"), boilerplate, ["host", "line_hash"], "left_semi")
     cuts = found.groupBy("key", "content").agg(F.collect_set("pos").alias("cut"))
+    cuts = for_joining_to_texts(cuts, row_bytes=64 + 4 * F.size("cut"))
 
-    joined = join_back(keyed, cuts, ["key", "content"]).withColumn("lines", _lines(text))
+    joined = join_nulls_equal(keyed, cuts, ["key", "content"]).withColumn("lines", _lines(text))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
     rest = F.array_join(F.transform(kept, lambda place: F.get("lines", place)), "\n")
     page = F.col("page").withField("text", F.when(F.col("cut").isNull(), text).otherwise(rest))

@@ -1,11 +1,14 @@
-"""Samples and blocks whose size has a stated bound, however large the table is."""
+"""Samples, blocks and broadcasts whose size has a stated bound, however large the table is."""
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from edpulse.sources.scratch import saved_as_table
+
 MAX_LABELS = 256
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _DRAWS = 2**53
 
 
@@ -17,6 +20,12 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+def for_joining_to_texts(decisions: DataFrame, row_bytes: Column) -> DataFrame:
+    """Save ``decisions`` and measure them. If they are small they are broadcast, and else the texts are shuffled."""
+    saved = saved_as_table(decisions)
+    return F.broadcast(saved) if (saved.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else saved
+
+
 def in_blocks(rows: DataFrame, size_of: Callable[[Row], int], block_size: int) -> Iterator[list[Row]]:
     """All the rows, in blocks of at most ``block_size``. A larger row is a block; no rows are one empty block."""
     block, filled = [], 0

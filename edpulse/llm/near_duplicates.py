@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from edpulse.functions.joins import join_back
 from edpulse.llm.batches import describe_texts, whole_text
+from edpulse.llm.bounded import for_joining_to_texts
 from edpulse.llm.components import smallest_reachable
 from edpulse.llm.shingles import MinMaxHasher, merge_similar, shingle_sets
 from edpulse.sources.scratch import saved_as_table
@@ -83,10 +84,17 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that are ``kept``: the smallest id of each component. A repeated id and text stays once."""
-    dropped = find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
-    return rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "content"]).select("row.*")
+    """The rows that are ``kept``: the smallest id of each component, once for each text, and all without an id."""
+    by_id = find_near_duplicates(docs, similarity).dropna(subset="doc_id").groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected = for_joining_to_texts(verdicts.where("NOT kept OR n_rows > 1"), row_bytes=F.lit(32))
+
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    untouched, repeated = rows.join(affected, "doc_id", "left_anti").select("row.*"), affected.where("kept")
+    if repeated.isEmpty():
+        return untouched
+    copies = rows.join(repeated, "doc_id", "left_semi").withColumn("content", F.xxhash64("row.text"))
+    return untouched.union(copies.dropDuplicates(["doc_id", "content"]).select("row.*"))
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:

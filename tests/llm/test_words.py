@@ -4,9 +4,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from edpulse.llm.bounded import collect_at_most, in_blocks, sample_rows, sample_texts
+from edpulse.llm.bounded import collect_at_most, for_joining_to_texts, in_blocks, sample_rows, sample_texts
 from edpulse.llm.words import AT_PUNCTUATION, AT_WHITE_SPACE, hash_words, split_words
+from tests import support
 
 
 @pytest.mark.parametrize(
@@ -46,3 +48,10 @@ def test_samples_keep_their_bounds_for_any_partitioning(spark):
 def test_too_many_rows_are_refused_not_cut(spark):
     with pytest.raises(ValueError, match="more than 4 things"):
         collect_at_most(spark.range(5), 4, "things")
+
+
+@pytest.mark.parametrize("row_bytes, is_broadcast", [(10, True), (10**7, False)])
+def test_decisions_are_broadcast_only_if_they_measure_small(spark, row_bytes, is_broadcast):
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(100).join(for_joining_to_texts(spark.range(10), F.lit(row_bytes)), "id", "left_anti")
+        assert ("Broadcast" in support.final_plan(joined), joined.count()) == (is_broadcast, 90)
