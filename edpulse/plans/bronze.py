@@ -69,14 +69,13 @@ def add_to_batches(lake: Lake, journal: DataFrame, batch_size: int = BATCH_SIZE)
     return _log_batches(lake, batches, report, poll=None)
 
 
-def summarize_batches(landed: DataFrame, *more: Column) -> DataFrame:
-    """One row per batch with its rows, its distinct record numbers, their range and any ``more`` aggregates."""
+def summarize_batches(landed: DataFrame) -> DataFrame:
+    """One row per batch with its rows, its distinct record numbers and their range."""
     return landed.groupBy("batch").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("norec").alias("n_norec"),
         F.min("norec").alias("min_norec"),
         F.max("norec").alias("max_norec"),
-        *more,
     )
 
 
@@ -91,7 +90,8 @@ def landed_in(lake: Lake, months: Months) -> DataFrame:
 
 
 def _log_batches(lake: Lake, batches: range | list[int] | None, report: Report, poll: int | None) -> Report:
-    summary = _index_batches(lake, batches)
+    _index_batches(lake, batches)
+    summary = summarize_batches(lake.journal_batches.read(batches))
     stamps = {"landed_at": time_literal(local_now()), "poll": F.lit(poll).cast("int")}
     entries = summary.withColumns({"n_repeated": F.expr("n_rows - n_norec"), **stamps})
     logged = lake.batch_log.append(
@@ -100,20 +100,18 @@ def _log_batches(lake: Lake, batches: range | list[int] | None, report: Report,
     return logged | {"batches": logged["rows"], "rows": report["rows"], "left_out": report["left_out"]}
 
 
-def _index_batches(lake: Lake, batches: range | list[int] | None) -> DataFrame:
-    """Summarise the batches, and list each under the months that it holds.
+def _index_batches(lake: Lake, batches: range | list[int] | None) -> None:
+    """List each of the batches under the months that it holds.
 
     Parquet's statistics cannot do this: a blank line and a garbled one make every row group span all months.
     """
-    stamp = F.left("libelle", F.lit(6))
-    stamps = F.collect_set(F.when(stamp.rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])"), stamp))
-    months = F.transform(stamps, lambda month: F.overlay(month, F.lit("-"), 5, 0)).alias("months")
-    summary = checkpoint(summarize_batches(lake.journal_batches.read(batches), months))
-    index, entries = lake.batch_months, summary.select(F.explode("months").alias("month"), "batch")
+    stamps = lake.journal_batches.read(batches).selectExpr("batch", "left(libelle, 6) AS stamp")
+    dated = stamps.where(F.col("stamp").rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])")).distinct()
+    index, entries = lake.batch_months, dated.selectExpr("overlay(stamp, '-', 5, 0) AS month", "batch")
     if files.exists(lake.spark, index.path):
+        entries = checkpoint(entries)
         entries = entries.join(index.read(index.partitions_of(entries)), entries.columns, "anti")
     index.append(entries)
-    return summary
 
 
 def _ensure_index(lake: Lake) -> None:
