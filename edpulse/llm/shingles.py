@@ -66,27 +66,34 @@ class MinMaxHasher(NamedTuple):
 def merge_similar(sets: list[np.ndarray], groups: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Merge the ``groups`` of non-empty sets with a Jaccard similarity of ``threshold`` or more, under the smallest.
 
-    Sets that are already in one group are not compared, so a block of near copies takes a single sweep.
+    Two sets differ exactly where their deviations from the block's typical set differ. Near copies have few
+    deviations, so an index of those gives the distances from one set to all others at little cost.
     """
-
-    def similar(common: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return threshold.denominator * common >= threshold.numerator * (total - common)
-
     sizes = np.array([len(shingles) for shingles in sets])
-    bounds = bounds_of(sizes)
-    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = np.add.reduceat((counts > 1)[codes], bounds[:-1])
-    groups, waiting, marks = groups.copy(), np.ones(len(sets), bool), np.zeros(len(counts), bool)
-    for this in np.argsort(sizes - shared):
-        waiting[this] = False
-        possible = similar(np.minimum(shared, shared[this]), sizes + sizes[this])
-        others = np.flatnonzero(waiting & possible & (groups != groups[this]))
-        if len(others):
-            own = codes[bounds[this] : bounds[this + 1]]
-            marks[own] = True
-            hits = marks[codes[ranges(bounds[others], sizes[others])]]
-            marks[own] = False
-            common = np.add.reduceat(hits, bounds_of(sizes[others])[:-1])
-            joined = groups[np.append(others[similar(common, sizes[others] + sizes[this])], this)]
+    owners, codes = _deviations(sets, sizes)
+    n_deviations, n_holders = np.bincount(owners, minlength=len(sets)), np.bincount(codes)
+    by_set, set_bounds = codes[np.argsort(owners)], bounds_of(n_deviations)
+    by_code, code_bounds = owners[np.argsort(codes)], bounds_of(n_holders)
+
+    groups = groups.copy()
+    for this in np.argsort(n_deviations)[:-1]:
+        own = by_set[set_bounds[this] : set_bounds[this + 1]]
+        alike = np.bincount(by_code[ranges(code_bounds[own], n_holders[own])], minlength=len(sets))
+        differing, total = n_deviations + n_deviations[this] - 2 * alike, sizes + sizes[this]
+        joined = groups[threshold.denominator * (total - differing) >= threshold.numerator * (total + differing)]
+        if joined.min() < joined.max():
             groups[np.isin(groups, joined)] = joined.min()
+        if groups.min() == groups.max():
+            break
     return groups
+
+
+def _deviations(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a set's number and a shingle's: those that most sets lack and it has, or that most have and it lacks."""
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners, is_typical = np.repeat(np.arange(len(sets)), sizes), 2 * counts > len(sets)
+    typical, has_typical = np.flatnonzero(is_typical), is_typical[codes]
+    lacks = np.ones((len(sets), len(typical)), bool)
+    lacks[owners[has_typical], (np.cumsum(is_typical) - 1)[codes[has_typical]]] = False
+    lacking, lacked = np.nonzero(lacks)
+    return np.append(owners[~has_typical], lacking), np.append(codes[~has_typical], typical[lacked])

@@ -1,13 +1,16 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from edpulse.llm.components import smallest_reachable
 from edpulse.llm.near_duplicates import Similarity, find_near_duplicates, remove_near_duplicates
-from edpulse.llm.shingles import MinMaxHasher, shingle_sets
+from edpulse.llm.shingles import MinMaxHasher, merge_similar, shingle_sets
 from tests.llm.support import bag, by_id, numbered_words, texts_table, with_clashing_columns
 
 
@@ -55,6 +58,15 @@ def test_components_are_those_of_comparing_all_pairs(spark, width, percent, bloc
     assert {key: (row.n_shingles, row.component_id) for key, row in found.items()} == brute_force(texts, width, percent)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1, max_size=7))
+def test_a_block_is_merged_as_by_comparing_all_its_pairs(sets):
+    places = range(len(sets))
+    links = [(a, b) for a, b in combinations(places, 2) if 5 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    merged = merge_similar([np.array(sorted(own)) for own in sets], np.array(places), Fraction(3, 5))
+    assert merged.tolist() == list(roots_of(places, links).values())
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     texts = {1: numbered_words(0, 22), 2: numbered_words(0, 19)}
     texts |= {3: numbered_words(0, 102, "x"), 4: numbered_words(0, 86, "x")}
