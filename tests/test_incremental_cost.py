@@ -37,8 +37,9 @@ def write_history(folder, n_months):
         registry = arrow_table([registry_row(entered, visit, visit) for visit in visits], EXPORTS["stay_registry"])
         pq.write_table(registry, folder / "stay_registry.parquet" / f"month {back}.parquet")
     pq.write_table(arrow_table(journal, EXPORTS["journal"]), folder / "journal.parquet", STAYS_PER_MONTH + 2)
-    for name in ("care_units", "box_map"):
-        pq.write_table(arrow_table([], EXPORTS[name]), folder / f"{name}.parquet")
+    # Neither list is empty, or it would be a matter of timing whether Spark still scans the other side of its join.
+    for name, row in {"care_units": ("01", "A", "SAU"), "box_map": ("A", "B1", "BOX_CS", "00:00", "23:59")}.items():
+        pq.write_table(arrow_table([row], EXPORTS[name]), folder / f"{name}.parquet")
     return versions
 
 
