@@ -61,7 +61,7 @@ def describe_texts(
 def filter_texts(
     rows: DataFrame, accept: Callable[[pa.Array], np.ndarray], piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """The rows whose text ``accept`` marks as true, with all their columns and without a shuffle."""
+    """The rows whose text ``accept`` marks as true, without a shuffle. Only bytes that are no UTF-8 are changed."""
     place = rows.columns.index("text")
     numbered = _numbered(rows.withColumn("text", F.make_valid_utf8("text")))
 

@@ -31,7 +31,10 @@ _MARKER = re.compile(
 # Speakers' names are hashed, which bounds the size of the model however many there are.
 _SPEAKER_BUCKETS = 2**14
 _SMOOTHING = 0.5
-_TRANSITION, _START = -1, -1
+# Transitions are counted like one more feature, whose value is the previous state.
+_TRANSITION = -1
+# The state before the first turn. As an index, it is the last row of the transitions.
+_START = -1
 
 
 class TranscriptModel(NamedTuple):
@@ -134,11 +137,11 @@ def _observe(lines: list[str]) -> list[_Line]:
 
 
 def _events(text: str, turns: list[dict], roles: list[str]) -> Iterator[tuple[int, int, int]]:
-    """The (feature, value, state) of every emission in a labelled transcript. A transition's value is its origin."""
+    """The (feature, value, state) of every transition and emission in a labelled transcript."""
     waiting = sorted(turns, key=lambda turn: turn["first_line"])[::-1]
     previous = _START
     for line in _observe(text.split("\n")):
-        state = previous | 1
+        state = _START if previous == _START else 2 * (previous // 2) + 1
         while waiting and waiting[-1]["first_line"] <= line.number:
             state = 2 * roles.index(waiting.pop()["role"])
         if state != _START:
