@@ -136,23 +136,18 @@ class Work:
     def rows_read(self):
         return sum(self.metric("Scan parquet", "number of output rows"))
 
-    @property
-    def files_read(self):
-        return sum(self.metric("Scan parquet", "number of files read"))
-
     @property
     def rows_written(self):
         return sum(task["Task Metrics"]["Output Metrics"]["Records Written"] for task in self.tasks)
 
     def metric(self, node_name, metric_name, mentioning=""):
-        """What each task, or the planner, added to a metric of the plan nodes whose description mentions a text."""
+        """What each task added to a metric of the plan nodes whose description mentions a text."""
         wanted, nodes = set(), [event["sparkPlanInfo"] for event in self.events if "sparkPlanInfo" in event]
         for node in nodes:
             nodes += node["children"]
             if node["nodeName"].startswith(node_name) and mentioning in node["simpleString"]:
                 wanted |= {metric["accumulatorId"] for metric in node["metrics"] if metric["name"] == metric_name}
         updates = [(entry["ID"], entry["Update"]) for task in self.tasks for entry in task["Task Info"]["Accumulables"]]
-        updates += dict(update for event in self.events for update in event.get("accumUpdates", [])).items()
         return [int(amount) for number, amount in updates if number in wanted]
 
 

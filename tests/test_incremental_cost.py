@@ -15,7 +15,7 @@ from edpulse.plans.gold import GoldPublisher
 from edpulse.plans.runs import run_together
 from edpulse.sources.lake import Lake
 from edpulse.sources.schemas import EXPORTS
-from tests.support import arrow_table, at, entry_line, export, recorded, registry_row, version_row
+from tests.support import arrow_table, at, data_files, entry_line, export, recorded, registry_row, version_row
 
 LAST_MONTH, AS_OF = "2024-12", "2024-12-20 12:00"
 STAYS_PER_MONTH = 10
@@ -69,7 +69,14 @@ def lakes(spark, tmp_path_factory):
         assert lake.stays.read().count() == n_months * STAYS_PER_MONTH
         return lake
 
-    return run_together(spark, {"short": partial(build, 4), "long": partial(build, 12)}).values()
+    short, long = run_together(spark, {"short": partial(build, 4), "long": partial(build, 12)}).values()
+    # Whatever partitions only the longer history has are made unreadable, so a job that opens one of their files fails.
+    shared = {path.parent.relative_to(short.root) for path in data_files(short.root)}
+    older = [path for path in data_files(long.root) if path.parent.relative_to(long.root) not in shared]
+    assert len({path.parent for path in older}) == 8 * 9
+    for path in older:
+        path.write_bytes(b"corrupted for the test")
+    return short, long
 
 
 @pytest.mark.parametrize(
@@ -87,8 +94,8 @@ def test_a_longer_history_is_not_read(spark, lakes, job):
     for lake in lakes:
         with recorded(spark) as work:
             job(lake)
-        costs.append((work.rows_read, work.files_read))
-    assert costs[0] == costs[1] and min(costs[0]) > 0
+        costs.append(work.rows_read)
+    assert costs[0] == costs[1] > 0
 
 
 def test_a_resent_old_row_does_not_widen_the_search_for_repeats(spark, lake):
