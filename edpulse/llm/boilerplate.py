@@ -1,16 +1,21 @@
 """Removing the lines that a site repeats across its pages: menus, footers, notices."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edpulse.functions.joins import join_back, join_nulls_equal
-from edpulse.llm.bounded import for_joining_to_texts
+from edpulse.llm.bounded import MAX_BROADCAST_BYTES
 from edpulse.sources.scratch import saved_as_table
 
 MAX_RATIO = 0.1
 MIN_PAGES = 3
 
 _BLANKS = " \t\r\f\v\N{NO-BREAK SPACE}"
+_BUCKETS = 256
+_OVERHEAD_BYTES = 64
+_SHARES = 16_384
 
 
 def find_boilerplate(
@@ -38,34 +43,71 @@ def remove_boilerplate(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     count_as: str | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Every row, with the lines that ``find_boilerplate`` names for its host cut from ``text``.
 
     The other lines keep their order and spelling. A null text stays null, and a text of nothing but boilerplate
     becomes empty. ``count_as`` names a column for the number of lines cut, and replaces one of that name.
 
-    Only hashes and line numbers are joined on the host. Texts are joined on their ``key``, which may be null or
-    repeated, so a huge site or a common line never brings them into one task.
+    Each page meets one list of hashes, its host's. The lists grow with the number of hosts and not of pages. Up to
+    ``max_broadcast_bytes`` they travel to the texts. Beyond that the texts are shuffled, and those of a large host
+    are spread by their ``key``, which may be null or repeated.
     """
-    boilerplate = saved_as_table(find_boilerplate(pages, host, max_ratio, min_pages).select("host", "line_hash"))
-    # The hash skips nulls, so it needs to be told which of the two values is missing.
-    content = F.xxhash64(host, F.col(host).isNull(), "text")
-    keyed = pages.select(F.col(key).alias("key"), content.alias("content"), F.struct("*").alias("page"))
-    text = F.col("page.text")
-
-    lines = keyed.select("key", "content", F.col("page")[host].alias("host"), F.posexplode(_lines(text)))
-    hashed = lines.select("key", "content", "host", "pos", _line_hash(F.col("col")).alias("line_hash"))
-    found = join_nulls_equal(hashed.dropna(subset="line_hash"), boilerplate, ["host", "line_hash"], "left_semi")
-    cuts = found.groupBy("key", "content").agg(F.collect_set("pos").alias("cut"))
-    cuts = for_joining_to_texts(cuts, row_bytes=64 + 4 * F.size("cut"))
-
-    joined = join_nulls_equal(keyed, cuts, ["key", "content"]).withColumn("lines", _lines(text))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
-    rest = F.array_join(F.transform(kept, lambda place: F.get("lines", place)), "\n")
-    page = F.col("page").withField("text", F.when(F.col("cut").isNull(), text).otherwise(rest))
+    if max_ratio <= 0:
+        raise ValueError("the ratio lies above 0")
+    lists = saved_as_table(_lists_by_host(find_boilerplate(pages, host, max_ratio, min_pages)))
+    rows = pages.select(F.col(host).alias("host"), F.xxhash64(key, "text").alias("draw"), F.struct("*").alias("page"))
+    if lists.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0] <= max_broadcast_bytes:
+        joined = join_nulls_equal(rows, F.broadcast(lists), ["host"])
+    else:
+        joined = _join_salted(rows, lists)
+
+    def unless_listed(line: Column, line_hash: Column) -> Column:
+        listed = F.array_contains(F.try_element_at("boilerplate", _bucket(line_hash)), line_hash)
+        return F.when(listed, None).otherwise(line)
+
+    text, is_clean = F.col("page.text"), F.col("boilerplate").isNull()
+    kept = F.array_compact(F.zip_with("lines", F.transform("lines", _line_hash), unless_listed))
+    judged = joined.withColumn("lines", F.when(~is_clean, _lines(text))).withColumn("kept", kept)
+    page = F.col("page").withField("text", F.when(is_clean, text).otherwise(F.array_join("kept", "\n")))
     if count_as:
-        page = page.withField(count_as, F.coalesce(F.array_size("cut"), F.lit(0)))
-    return joined.select(F.inline(F.array(page)))
+        page = page.withField(count_as, F.zeroifnull(F.array_size("lines") - F.array_size("kept")))
+    return judged.select(F.inline(F.array(page)))
+
+
+def _lists_by_host(boilerplate: DataFrame) -> DataFrame:
+    """The hashes of each ``host`` as the map ``boilerplate``, whose buckets keep a lookup short, and its ``n_bytes``.
+
+    Every line in it is on more than ``max_ratio`` of the host's pages, so however many pages there are, it has fewer
+    lines than ``1 / max_ratio`` average ones.
+    """
+    by_bucket = boilerplate.groupBy("host", _bucket(F.col("line_hash")).alias("bucket"))
+    buckets = by_bucket.agg(F.collect_list("line_hash").alias("hashes"))
+    host_bytes = _OVERHEAD_BYTES + F.zeroifnull(F.octet_length(F.col("host").cast("string")))
+    return buckets.groupBy("host").agg(
+        F.map_from_entries(F.collect_list(F.struct("bucket", "hashes"))).alias("boilerplate"),
+        (host_bytes + F.sum(_OVERHEAD_BYTES + 8 * F.size("hashes"))).alias("n_bytes"),
+    )
+
+
+def _join_salted(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """Join on the host, with each cut into as many parts as it holds shares of the rows.
+
+    Fewer than ``_SHARES`` hosts can hold more than one share, which bounds what is broadcast.
+    """
+    totals = saved_as_table(rows.groupBy("host").count())
+    share = ceil(totals.agg(F.sum("count")).first()[0] / _SHARES)
+    large = F.broadcast(totals.select("host", F.ceil(F.col("count") / share).alias("n_parts")).where("n_parts > 1"))
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    salted = join_nulls_equal(rows, large, ["host"]).select(*rows.columns, F.pmod("draw", n_parts).alias("salt"))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1)).alias("salt")
+    copied = join_nulls_equal(lists, large, ["host"]).select(*lists.columns, every_salt)
+    return join_nulls_equal(salted, copied.hint("merge"), ["host", "salt"])
+
+
+def _bucket(line_hash: Column) -> Column:
+    return F.pmod(line_hash, F.lit(_BUCKETS))
 
 
 def _lines(text: Column) -> Column:

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from edpulse.llm.boilerplate import find_boilerplate, remove_boilerplate
@@ -10,7 +11,8 @@ from tests.llm.support import bag, by_id, with_clashing_columns
 PAGES = "doc_id long, host string, text string"
 
 
-def test_the_result_is_that_of_counting_in_plain_python(spark):
+@pytest.mark.parametrize("limit", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_the_result_is_that_of_counting_in_plain_python(spark, limit):
     generator = random.Random(4)
     lines = [f"line {n}" for n in range(12)] + [" line 0\r", "", " "]
     rows = [
@@ -21,7 +23,7 @@ def test_the_result_is_that_of_counting_in_plain_python(spark):
     holders = Counter((host, line) for _, host, text in rows for line in {*map(str.strip, text.split("\n"))} - {""})
     cut = {(host, line) for (host, line), n in holders.items() if n >= 3 and 4 * n > totals[host]}
     expected = {n: "\n".join(x for x in text.split("\n") if (host, x.strip()) not in cut) for n, host, text in rows}
-    found = by_id(remove_boilerplate(spark.createDataFrame(rows, PAGES), max_ratio=0.25))
+    found = by_id(remove_boilerplate(spark.createDataFrame(rows, PAGES), max_ratio=0.25, max_broadcast_bytes=limit))
     assert 0 < len(cut) < len(holders)
     assert {doc_id: row.text for doc_id, row in found.items()} == expected
 
@@ -33,6 +35,20 @@ def test_the_ratio_must_be_exceeded_on_enough_pages(spark):
     assert bag(found, "host", "n_pages", "host_pages") == {("above", 3, 29): 1}
 
 
+def test_texts_stay_where_they_are_and_a_huge_host_is_spread_if_they_must_move(spark):
+    pages = spark.range(0, 4000, numPartitions=4).selectExpr(
+        "id AS doc_id", "'huge' AS host", "concat('menu\\n', id) AS text", "int(id / 1000) AS origin"
+    )
+    assert bag(remove_boilerplate(pages), F.col("origin") == F.spark_partition_id()) == {(True,): 4000}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shuffled = remove_boilerplate(pages, max_broadcast_bytes=0)
+        tasks = bag(shuffled, F.spark_partition_id(), F.contains("text", F.lit("menu")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks.total() == 4000 and max(tasks.values()) < 1000 and not any(has_menu for _, has_menu in tasks)
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {n}" for n in range(60_000))
     rows = [(1, None, "menu\nown")] * 2 + [(1, "x", "menu\nown"), (None, None, "a\nmenu"), (2, None, None)]
