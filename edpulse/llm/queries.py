@@ -14,7 +14,7 @@ from edpulse.llm.near_duplicates import Similarity, find_near_duplicates
 from edpulse.llm.nearest import build_pivot_table, quantise, top_matches
 from edpulse.llm.token_counts import count_tokens, load_counter
 from edpulse.llm.toxicity import fit_toxicity_model, mark_toxic_spans, score_toxicity
-from edpulse.llm.web_pages import host_of, visible_text
+from edpulse.llm.web_pages import read_pages
 from edpulse.sources.scratch import saved_as_table, scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -68,10 +68,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The text of each crawled page without the lines that its host repeats, and how many lines were cut."""
-    pages = read_table(spark, folder, "pages").select(
-        "page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text")
-    )
-    return remove_boilerplate(saved_as_table(pages), key="page_id", count_as="n_lines_cut")
+    pages = saved_as_table(read_pages(read_table(spark, folder, "pages")))
+    return remove_boilerplate(pages, key="page_id", count_as="n_lines_cut")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Reading a crawled page as a host and lines of text."""
 
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edpulse.llm.batches import describe_texts
+
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 # Comments, and the elements whose content a reader does not see.
 HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script\s*>|\z)|style\b.*?(?:</style\s*>|\z))"
@@ -25,15 +29,27 @@ ENTITIES = {
 }
 
 
+def read_pages(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``host`` and visible ``text`` for every row of ``page_id``, ``url`` and ``html``; null for null."""
+    has_html = F.col("html").isNotNull().alias("has_html")
+    rows = pages.select("page_id", host_of(F.col("url")).alias("host"), has_html, F.col("html").alias("text"))
+    shown = describe_texts(rows, ["page_id", "host", "has_html"], "text string", lambda html: [visible_text(html)])
+    return shown.select("page_id", "host", F.when(F.col("has_html"), F.col("text")).alias("text"))
+
+
 def host_of(url: Column) -> Column:
     """The host in lower case, without user or port; null if the address has none."""
     return F.nullif(F.lower(F.regexp_extract(F.trim(url), HOST, 1)), F.lit(""))
 
 
-def visible_text(html: Column) -> Column:
-    """The text of a page, with one line for each block and no empty lines; null for null."""
-    bare = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, HIDDEN, ""), BREAKS, "\n"), TAGS, "")
-    text = F.array_join(F.array_remove(F.split(bare, "\n"), ""), "\n")
+def visible_text(html: pa.Array) -> pa.Array:
+    """The text of each page, with one line for each block and no empty lines.
+
+    Arrow's regular expressions never backtrack, and skip from tag to tag several times as fast as Spark's.
+    """
+    for pattern, replacement in ((HIDDEN, ""), (BREAKS, "\n"), (TAGS, ""), (r"\n\n+", "\n")):
+        html = pc.replace_substring_regex(html, pattern, replacement)
+    text = pc.ascii_trim(html, "\n")
     for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
+        text = pc.replace_substring(text, entity, character)
     return text

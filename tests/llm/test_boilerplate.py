@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edpulse.llm.boilerplate import find_boilerplate, remove_boilerplate
-from edpulse.llm.web_pages import host_of, visible_text
+from edpulse.llm.web_pages import read_pages
 from tests.llm.support import bag, by_id, with_clashing_columns
 
 PAGES = "doc_id long, host string, text string"
@@ -77,6 +77,6 @@ def test_hosts_and_visible_text(spark):
         "": "",
         None: None,
     }
-    for read, cases in ((host_of, urls), (visible_text, pages)):
-        table = spark.createDataFrame([(value,) for value in cases], "value string")
-        assert dict(table.select("value", read(F.col("value"))).collect()) == cases
+    table = spark.createDataFrame(list(zip(range(4), urls, pages)), "page_id long, url string, html string")
+    assert bag(read_pages(with_clashing_columns(table))) == Counter(zip(range(4), urls.values(), pages.values()))
+    assert read_pages(table.limit(0)).isEmpty()
