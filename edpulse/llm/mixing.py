@@ -9,7 +9,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Mapping
 from fractions import Fraction
-from math import ceil
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -94,7 +94,7 @@ def mix_sources(
     for pattern, _, n in flows:
         given[pattern] += n
     shares = [
-        (row.pattern, *divmod(given[row.pattern], max(row.words, 1)), ceil(row.n_docs / SLOT_DOCUMENTS))
+        (row.pattern, *divmod(given[row.pattern], max(row.words, 1)), count_slots(row.n_docs))
         for row in patterns.values()
     ]
     rules = _selection_rules(sized, table(shares, "pattern string, passes int, rest long, n_slots long"))
@@ -113,6 +113,11 @@ def mix_sources(
     )
 
 
+def count_slots(n_docs: int) -> int:
+    """Into how many slots a pattern is dealt. For a large one, both they and their size grow with its square root."""
+    return ceil(n_docs / max(SLOT_DOCUMENTS, isqrt(n_docs)))
+
+
 def _slot() -> Column:
     return F.pmod("draw", "n_slots")
 

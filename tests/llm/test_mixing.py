@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from edpulse.llm.mixing import mix_sources
+from edpulse.llm.mixing import count_slots, mix_sources
 from edpulse.llm.quotas import PIECES_PER_PASS, capped_targets, cheapest_flow, fill
 from tests.llm.support import bag, with_clashing_columns
 
@@ -73,6 +73,11 @@ def test_a_large_source_meets_its_target_the_same_way_for_any_row_order(spark):
     assert bag(mix_sources(docs, weights, seed=1).decisions, "doc_id", "copies") != decisions
 
 
+def test_no_task_orders_much_of_a_source_of_ten_billion_documents():
+    n_slots = count_slots(10**10)
+    assert max(n_slots, 10**10 / n_slots) == 100_000 and count_slots(1) == 1
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " \n", "Z"), (3, "x y", None), (3, "x y", None), (4, "x", "b")]
     rows += [(None, "w " * 300_000, 'é"')]
