@@ -130,9 +130,18 @@ def distinct_rows(journal: DataFrame) -> DataFrame:
     return journal.select("norec", "libelle").distinct()
 
 
+def with_line_hash(journal: DataFrame) -> DataFrame:
+    """The raw rows with a 64-bit ``line_hash``, which tells the lines of one record number apart without their text."""
+    return journal.select("norec", "libelle", F.xxhash64("libelle").alias("line_hash"))
+
+
 def journal_lines(journal: DataFrame, fields: Sequence[str] = LINE_FIELDS) -> DataFrame:
-    """The lines of the journal: each distinct raw row with a valid log time, parsed and normalised."""
-    return dated_lines(distinct_rows(journal), fields)
+    """The lines of the journal: each distinct raw row with a valid log time, parsed and normalised.
+
+    Repeats are removed after parsing, so the shuffle holds only the wanted fields, of the lines that pass a later
+    filter on them.
+    """
+    return dated_lines(with_line_hash(journal), fields).distinct().drop("line_hash")
 
 
 def coded_lines(journal: DataFrame, codes: Sequence[str], fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:

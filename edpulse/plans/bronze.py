@@ -10,7 +10,7 @@ from edpulse.functions.columns import any_of
 from edpulse.functions.months import Months, month_keys
 from edpulse.functions.times import LOCAL_ZONE, TYPED_FORMAT, from_utc, local_now, month_of, parse_time, time_literal
 from edpulse.operators.journal_audit import diagnose_lines
-from edpulse.operators.parsing import LINE_FIELDS, distinct_rows, logged_in, parse_lines
+from edpulse.operators.parsing import LINE_FIELDS, distinct_rows, logged_in, parse_lines, with_line_hash
 from edpulse.operators.profiling import count_repeats
 from edpulse.settings import EventColumns, JournalSettings
 from edpulse.sources import files, schemas
@@ -126,7 +126,7 @@ def storable_lines(journal: DataFrame) -> DataFrame:
     The raw text is dropped. Its ``line_hash`` stays, so that a stream can tell a row that is sent again
     from a different one that parses alike.
     """
-    hashed = journal.select("norec", "libelle", F.xxhash64("libelle").alias("line_hash"))
+    hashed = with_line_hash(journal)
     return parse_lines(hashed, fields=LINE_FIELDS, normalize_keys=True).withColumn("month", month_of("dt"))
 
 

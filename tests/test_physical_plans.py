@@ -45,6 +45,15 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, awkward_folder):
     assert lines._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
 
 
+def test_repeated_lines_are_removed_without_shuffling_raw_text_or_unwanted_lines(spark, awkward_folder):
+    raw = read_export(spark, awkward_folder, "journal")
+    lines = parsing.journal_lines(raw, ["action_code"]).where("action_code = 'GRAV'")
+    after, _, before = final_plan(lines).partition("== Initial Plan ==")[0].partition("Exchange ")
+    assert "libelle" not in after + before.splitlines()[0] and "= GRAV" in before
+    by_text = parsing.dated_lines(parsing.distinct_rows(raw), ["action_code"]).where("action_code = 'GRAV'")
+    assert sorted(lines.collect()) == sorted(by_text.collect()) != []
+
+
 @pytest.mark.parametrize(
     "query",
     [
