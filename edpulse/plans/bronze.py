@@ -1,6 +1,7 @@
 """Landing the exports: the raw journal by batch, its parsed lines and the registry by month."""
 
 import logging
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from edpulse.functions.times import LOCAL_ZONE, TYPED_FORMAT, from_utc, local_no
 from edpulse.operators.journal_audit import diagnose_lines
 from edpulse.operators.parsing import LINE_FIELDS, distinct_rows, logged_in, parse_lines, with_line_hash
 from edpulse.operators.profiling import count_repeats
+from edpulse.plans.runs import run_together
 from edpulse.settings import EventColumns, JournalSettings
 from edpulse.sources import files, schemas
 from edpulse.sources.exports import read_checked
@@ -90,22 +92,26 @@ def landed_in(lake: Lake, months: Months) -> DataFrame:
 
 
 def _log_batches(lake: Lake, batches: range | list[int] | None, report: Report, poll: int | None) -> Report:
-    _index_batches(lake, batches)
-    summary = summarize_batches(lake.journal_batches.read(batches))
+    """Index and count the batches side by side: the one reads only their texts, the other only their numbers."""
+    landed = lake.journal_batches.read(batches)
     stamps = {"landed_at": time_literal(local_now()), "poll": F.lit(poll).cast("int")}
-    entries = summary.withColumns({"n_repeated": F.expr("n_rows - n_norec"), **stamps})
-    logged = lake.batch_log.append(
-        entries, first_batch=F.min("batch"), last_batch=F.max("batch"), repeated_keys=F.zeroifnull(F.sum("n_repeated"))
-    )
+    entries = summarize_batches(landed).withColumns({"n_repeated": F.expr("n_rows - n_norec"), **stamps})
+    totals = {
+        "first_batch": F.min("batch"),
+        "last_batch": F.max("batch"),
+        "repeated_keys": F.zeroifnull(F.sum("n_repeated")),
+    }
+    jobs = {"index": partial(_index_batches, lake, landed), "log": partial(lake.batch_log.append, entries, **totals)}
+    logged = run_together(lake.spark, jobs)["log"]
     return logged | {"batches": logged["rows"], "rows": report["rows"], "left_out": report["left_out"]}
 
 
-def _index_batches(lake: Lake, batches: range | list[int] | None) -> None:
-    """List each of the batches under the months that it holds.
+def _index_batches(lake: Lake, landed: DataFrame) -> None:
+    """List each of the ``landed`` batches under the months that it holds.
 
     Parquet's statistics cannot do this: a blank line and a garbled one make every row group span all months.
     """
-    stamps = lake.journal_batches.read(batches).selectExpr("batch", "left(libelle, 6) AS stamp")
+    stamps = landed.selectExpr("batch", "left(libelle, 6) AS stamp")
     dated = stamps.where(F.col("stamp").rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])")).distinct()
     index, entries = lake.batch_months, dated.selectExpr("overlay(stamp, '-', 5, 0) AS month", "batch")
     if files.exists(lake.spark, index.path):
@@ -117,7 +123,7 @@ def _index_batches(lake: Lake, batches: range | list[int] | None) -> None:
 def _ensure_index(lake: Lake) -> None:
     """Index batches that were stored without it, as after a stop in the very first landing."""
     if files.exists(lake.spark, lake.journal_batches.path) and not files.exists(lake.spark, lake.batch_months.path):
-        _index_batches(lake, None)
+        _index_batches(lake, lake.journal_batches.read())
 
 
 def storable_lines(journal: DataFrame) -> DataFrame:
