@@ -23,8 +23,8 @@ BLOCK_COMPONENTS = 2**21
 
 _FOUND = "query_number long, query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
-# Distances are rounded. Bounds are loosened by this share of the longest vector, far more than rounding can err.
-_SLACK = 1e-6
+# Distances have single precision. Bounds are loosened by this share of the longest vector, far more than that can err.
+_SLACK = 1e-5
 # What a query takes in a block besides its components.
 _QUERY_OVERHEAD = 64
 
@@ -63,10 +63,10 @@ def build_pivot_table(
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distances = _distances(_matrix(batch["vector"]), pivots)
-            yield batch.append_column("distances", pa.array(list(distances), pa.list_(pa.float64())))
+            distances = _distances(_matrix(batch["vector"]), pivots).astype(np.float32)
+            yield batch.append_column("distances", pa.array(list(distances), pa.list_(pa.float32())))
 
-    rows = usable.mapInArrow(measured, "vec_id long, vector array<long>, distances array<double>")
+    rows = usable.mapInArrow(measured, "vec_id long, vector array<long>, distances array<float>")
     return PivotTable(pivots, saved_as_table(rows))
 
 
@@ -98,7 +98,7 @@ class Candidates:
 
     def __init__(self, batch: pa.RecordBatch, pivots: np.ndarray):
         self.ids, self.vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
-        self.distances = _matrix(batch["distances"]).T.copy()
+        self.distances = np.ascontiguousarray(_matrix(batch["distances"]).T, np.float32)
         self.squares = _squares(self.vectors)
         self.longest = np.sqrt(max(self.squares.max(initial=0), _squares(pivots).max(initial=0)))
         self.n_scored = 0
@@ -107,7 +107,8 @@ class Candidates:
         """The best ``k`` among these candidates and ``best``, which is a row of scores above a row of ids."""
         square = _squares(query)
         slack = _SLACK * max(self.longest, np.sqrt(square))
-        apart = np.maximum(np.abs(self.distances - to_pivots[:, None]).max(axis=0, initial=0) - slack, 0)
+        gaps = self.distances - to_pivots.astype(np.float32)[:, None]
+        apart = np.maximum(np.abs(gaps, out=gaps).max(axis=0, initial=0).astype(float) - slack, 0)
         bounds = (square + self.squares - apart**2) / 2 + slack**2
 
         def in_reach(places: np.ndarray) -> np.ndarray:
@@ -127,9 +128,9 @@ class Candidates:
     def _scores(self, places: np.ndarray, query: np.ndarray, square: float) -> np.ndarray:
         self.n_scored += len(places)
         width = min(len(query), self.vectors.shape[1])
-        vectors, query = self.vectors[places, :width], query[:width]
+        vectors, query = self.vectors.take(places, axis=0)[:, :width], query[:width]
         if self.longest * np.sqrt(square) < 2.0**62:
-            return vectors @ query
+            return np.einsum("ij,j->i", vectors, query)
         return np.clip(vectors.astype(object) @ query.astype(object), _LONG.min, _LONG.max).astype(np.int64)
 
 

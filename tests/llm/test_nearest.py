@@ -28,8 +28,12 @@ def clustered(n_rows, width):
 
 @pytest.mark.parametrize(
     "vectors",
-    [clustered(600, 16), np.random.default_rng(1).integers(-2, 3, (600, 2))],
-    ids=["clustered", "mostly ties"],
+    [
+        clustered(600, 16),
+        np.random.default_rng(1).integers(-2, 3, (600, 2)),
+        np.random.default_rng(2).integers(-40, 40, (600, 1)) + 2**29 * (np.arange(600)[:, None] % 3 - 1),
+    ],
+    ids=["clustered", "mostly ties", "closer than the distances can tell"],
 )
 def test_matches_are_those_of_scoring_everything(spark, vectors):
     rows = list(enumerate(vectors.tolist()))
