@@ -1,15 +1,18 @@
 """Removing the lines that a site repeats across its pages: menus, footers, notices."""
 
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edpulse.functions.joins import join_back, join_nulls_equal
 from edpulse.llm.bounded import MAX_BROADCAST_BYTES
+from edpulse.llm.near_duplicates import Similarity, find_near_duplicates
 from edpulse.sources.scratch import saved_as_table
 
-MAX_RATIO = 0.1
+MAX_RATIO = 0.01
 MIN_PAGES = 3
 
 _BLANKS = " \t\r\f\v\N{NO-BREAK SPACE}"
@@ -19,19 +22,31 @@ _SHARES = 16_384
 
 
 def find_boilerplate(
-    pages: DataFrame, host: str = "host", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: str = "host",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    near_copies: Similarity | None = None,
+    content: str = "text",
 ) -> DataFrame:
     """The lines of ``text`` that are on more than ``max_ratio`` of their host's pages, and on ``min_pages`` at least.
 
     Returns ``host``, ``line_hash``, ``n_pages`` and ``host_pages``. Lines are compared without the white space around
-    them and count once for each page; blank ones never count. Every row is a page, even if it is repeated or has no
-    text, and the null host is a host of its own. A line exactly at the ratio is not boilerplate.
+    them and count once for each page; blank ones never count. The null host is a host of its own. A line exactly at
+    the ratio is not boilerplate.
+
+    Rows that agree in the column ``content``, null included, are one page with the lines of them all, so that a much
+    copied article is not taken for boilerplate. With ``near_copies``, so are rows whose contents this similarity links.
     """
-    pages = pages.select(F.col(host).alias("host"), "text")
     hashes = F.array_distinct(F.transform(_lines(F.col("text")), _line_hash))
-    lines = pages.select("host", F.explode(hashes).alias("line_hash")).dropna(subset="line_hash")
-    repeated = lines.groupBy("host", "line_hash").agg(F.count("*").alias("n_pages"))
-    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    contents = pages.select(F.xxhash64(content).alias("doc_id"), F.col(content).alias("text"))
+    pages = pages.select(F.col(host).alias("host"), F.xxhash64(content).alias("page"), hashes.alias("hashes"))
+    if near_copies is not None:
+        grouped = join_back(saved_as_table(pages), _originals(contents, near_copies), ["page"])
+        pages = grouped.withColumn("page", F.coalesce("original", "page"))
+    lines = pages.select("host", "page", F.explode_outer("hashes").alias("line_hash")).dropna(subset="line_hash")
+    repeated = lines.groupBy("host", "line_hash").agg(F.count_distinct("page").alias("n_pages"))
+    totals = pages.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
     counted = join_back(repeated.where(F.col("n_pages") >= min_pages), totals, ["host"], "inner")
     return counted.where(F.col("n_pages") / F.col("host_pages") > max_ratio)
 
@@ -44,6 +59,8 @@ def remove_boilerplate(
     min_pages: int = MIN_PAGES,
     count_as: str | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    near_copies: Similarity | None = None,
+    content: str = "text",
 ) -> DataFrame:
     """Every row, with the lines that ``find_boilerplate`` names for its host cut from ``text``.
 
@@ -56,7 +73,7 @@ def remove_boilerplate(
     """
     if max_ratio <= 0:
         raise ValueError("the ratio lies above 0")
-    lists = saved_as_table(_lists_by_host(find_boilerplate(pages, host, max_ratio, min_pages)))
+    lists = saved_as_table(_lists_by_host(find_boilerplate(pages, host, max_ratio, min_pages, near_copies, content)))
     rows = pages.select(F.col(host).alias("host"), F.xxhash64(key, "text").alias("draw"), F.struct("*").alias("page"))
     if lists.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0] <= max_broadcast_bytes:
         joined = join_nulls_equal(rows, F.broadcast(lists), ["host"])
@@ -76,11 +93,17 @@ def remove_boilerplate(
     return judged.select(F.inline(F.array(page)))
 
 
+def _originals(contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``page`` that is a near copy of another, the ``original`` that stands for their group."""
+    groups = find_near_duplicates(contents, similarity, hashed_ids=True)
+    return saved_as_table(groups.where("NOT kept").selectExpr("doc_id AS page", "component_id AS original").distinct())
+
+
 def _lists_by_host(boilerplate: DataFrame) -> DataFrame:
     """The hashes of each ``host`` as the map ``boilerplate``, whose buckets keep a lookup short, and its ``n_bytes``.
 
     Every line in it is on more than ``max_ratio`` of the host's pages, so however many pages there are, it has fewer
-    lines than ``1 / max_ratio`` average ones.
+    lines than ``1 / max_ratio`` average ones, where a group of near copies is one page with the lines of them all.
     """
     by_bucket = boilerplate.groupBy("host", _bucket(F.col("line_hash")).alias("bucket"))
     buckets = by_bucket.agg(F.collect_list("line_hash").alias("hashes"))
@@ -116,5 +139,7 @@ def _lines(text: Column) -> Column:
 
 def _line_hash(line: Column) -> Column:
     """Null for a blank line."""
-    bare = F.btrim(line, F.lit(_BLANKS))
+    # Spark decodes a whole line to trim its end, so that is done only where there is something to trim.
+    ends_blank = reduce(or_, map(line.endswith, _BLANKS))
+    bare = F.when(ends_blank, F.btrim(line, F.lit(_BLANKS))).otherwise(F.ltrim(line, F.lit(_BLANKS)))
     return F.when(bare != "", F.xxhash64(bare))

@@ -46,11 +46,14 @@ class Similarity(NamedTuple):
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), hashed_ids: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over links) and ``kept``, for every row.
 
     A text with fewer words than a shingle has one shingle. A null or blank text has none, and like a row without an id
     it is linked with nothing and kept. Repeated rows give repeated results; texts under one id may share their links.
+
+    Ids that are hashes do not compress, and soon outgrow Spark's own filter on the texts to compare. ``hashed_ids``
+    broadcasts them instead, as long as they fit. The result is the same.
     """
     if similarity.width < 1 or not 0 < similarity.threshold <= 1:
         raise ValueError("shingles have at least one word, and the threshold lies above 0 and at most at 1")
@@ -64,7 +67,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     members = saved_as_table(_neighbourhoods(classes))
     candidates = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
     candidates = candidates.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    texts = saved_as_table(candidates.join(members.select("node"), "node", "left_semi").distinct())
+    wanted = members.select("node")
+    if hashed_ids:
+        wanted = for_joining_to_texts(wanted.distinct(), row_bytes=F.lit(32))
+    texts = saved_as_table(candidates.join(wanted, "node", "left_semi").distinct())
 
     sizes = members.groupBy("leader").agg(
         _n_blocks(F.sum(_weight()), similarity).alias("n_blocks"),

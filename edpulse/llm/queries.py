@@ -67,9 +67,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of each crawled page without the lines that its host repeats, and how many lines were cut."""
-    pages = saved_as_table(read_pages(read_table(spark, folder, "pages")))
-    return remove_boilerplate(pages, key="page_id", count_as="n_lines_cut")
+    """The text of each crawled page without the lines that its host repeats, and how many lines were cut.
+
+    Pages whose main contents are exact or near copies count once, whatever menus, ads and footers surround them.
+    """
+    pages = saved_as_table(read_pages(read_table(spark, folder, "pages"), with_content=True))
+    trimmed = remove_boilerplate(pages, "page_id", count_as="n_lines_cut", near_copies=Similarity(), content="content")
+    return trimmed.drop("content")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

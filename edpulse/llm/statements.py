@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from edpulse.llm.web_pages import BREAKS, ENTITIES, HIDDEN, HOST, TAGS
+from edpulse.llm.web_pages import BREAKS, ENTITIES, FRAMES, HIDDEN, HOST, SURROUNDINGS, TAGS
 
 _LOWER_A_TO_Z = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -81,22 +81,51 @@ FROM scored QUALIFY rank <= 5
 _DECODED_LINE = reduce(lambda sql, pair: f"replace({sql}, $${pair[0]}$$, $${pair[1]}$$)", ENTITIES.items(), "line")
 
 PAGES_WITHOUT_BOILERPLATE = rf"""
-WITH read AS (
+WITH RECURSIVE read AS (
     SELECT page_id, nullif(lower(regexp_extract(trim(url, ' '), '{HOST}', 1)), '') AS host,
            regexp_replace(regexp_replace(html, '{HIDDEN}', '', 'g'), '{BREAKS}', chr(10), 'g') AS broken,
-           string_split(regexp_replace(broken, '{TAGS}', '', 'g'), chr(10)) AS lines
+           string_split(regexp_replace(broken, '{TAGS}', '', 'g'), chr(10)) AS lines,
+           regexp_replace(regexp_replace(html, '{HIDDEN}', '', 'g'), '{SURROUNDINGS}', chr(10), 'g') AS inside,
+           regexp_replace(regexp_replace(inside, '{FRAMES}', chr(10), 'g'), '{BREAKS}', chr(10), 'g') AS unframed,
+           string_split(regexp_replace(unframed, '{TAGS}', '', 'g'), chr(10)) AS content_lines
     FROM pages
-), hosted AS (
-    SELECT *, count(*) OVER (PARTITION BY host) AS host_pages FROM read
 ), placed AS (
-    SELECT page_id, host, host_pages, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM hosted
+    SELECT page_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM read
 ), decoded AS (
     SELECT *, {_DECODED_LINE} AS shown, regexp_replace(shown, '^[\s\v\xA0]+|[\s\v\xA0]+$', '', 'g') AS bare
     FROM placed WHERE line <> ''
+), visible AS (
+    SELECT page_id, host, array_to_string([{_DECODED_LINE} FOR line IN content_lines IF line <> ''], chr(10)) AS own,
+           coalesce(array_to_string([{_DECODED_LINE} FOR line IN lines IF line <> ''], chr(10)), '') AS whole,
+           CASE WHEN regexp_matches(own, '\S') THEN own WHEN lines IS NOT NULL THEN whole END AS text
+    FROM read
+), texts AS (
+    SELECT page_id, host, dense_rank() OVER (ORDER BY text) AS text_id,
+           regexp_extract_all({_LOWER_A_TO_Z}, '[^\x20\x09-\x0D]+') AS words
+    FROM visible
+), worded AS (
+    SELECT text_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT DISTINCT text_id, words FROM texts)
+), shingles AS (
+    SELECT DISTINCT text_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM worded WINDOW ahead AS (PARTITION BY text_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY text_id) AS n_shingles FROM shingles
+), links AS (
+    SELECT a.text_id AS here, b.text_id AS there FROM sized a JOIN sized b USING (shingle)
+    GROUP BY here, there, a.n_shingles, b.n_shingles HAVING 5 * count(*) >= 4 * (a.n_shingles + b.n_shingles - count(*))
+), reached AS (
+    SELECT text_id, text_id AS other FROM texts
+    UNION
+    SELECT text_id, there FROM reached JOIN links ON here = other
+), hosted AS (
+    SELECT page_id, host, original, count(DISTINCT original) OVER (PARTITION BY host) AS host_pages
+    FROM texts JOIN (SELECT text_id, min(other) AS original FROM reached GROUP BY text_id) USING (text_id)
 ), judged AS (
-    SELECT *, count(DISTINCT page_id) OVER (PARTITION BY host, bare) AS n_pages,
-           bare <> '' AND n_pages >= 3 AND 10 * n_pages > host_pages AS cut
-    FROM decoded
+    SELECT *, count(DISTINCT original) OVER (PARTITION BY host, bare) AS n_pages,
+           bare <> '' AND n_pages >= 3 AND 100 * n_pages > host_pages AS cut
+    FROM decoded JOIN hosted USING (page_id)
 ), rebuilt AS (
     SELECT page_id, string_agg(shown, chr(10) ORDER BY place) FILTER (NOT cut) AS rest, count(*) FILTER (cut) AS n_cut
     FROM judged GROUP BY page_id

@@ -16,6 +16,10 @@ BREAKS = (
     r"|td|th|title|tr)\b[^<>]*>"
 )
 TAGS = r"<[A-Za-z/!?][^<>]*>"
+_OPENS_CONTENT = r"<(?:main|article)(?:\s[^<>]*)?>"
+# What lies around the main elements and articles of a page that has some, and the elements that frame any page.
+SURROUNDINGS = rf"(?is)\A.*?{_OPENS_CONTENT}|</(?:main|article)\s*>.*?(?:{_OPENS_CONTENT}|\z)"
+FRAMES = "(?is)" + "|".join(rf"<{name}[\s>].*?</{name}\s*>" for name in ("aside", "footer", "header", "nav"))
 # Common character references. The ampersand comes last, so that nothing is decoded twice.
 ENTITIES = {
     "&lt;": "<",
@@ -29,12 +33,21 @@ ENTITIES = {
 }
 
 
-def read_pages(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``host`` and visible ``text`` for every row of ``page_id``, ``url`` and ``html``; null for null."""
+def read_pages(pages: DataFrame, with_content: bool = False) -> DataFrame:
+    """``page_id``, ``host`` and visible ``text`` for every row of ``page_id``, ``url`` and ``html``; null for null.
+
+    ``with_content`` adds the page's ``main_content`` as ``content``.
+    """
+    readers = {"text": visible_text, "content": main_content} if with_content else {"text": visible_text}
     has_html = F.col("html").isNotNull().alias("has_html")
     rows = pages.select("page_id", host_of(F.col("url")).alias("host"), has_html, F.col("html").alias("text"))
-    shown = describe_texts(rows, ["page_id", "host", "has_html"], "text string", lambda html: [visible_text(html)])
-    return shown.select("page_id", "host", F.when(F.col("has_html"), F.col("text")).alias("text"))
+    shown = describe_texts(
+        rows,
+        ["page_id", "host", "has_html"],
+        ", ".join(f"{name} string" for name in readers),
+        lambda html: [read(html) for read in readers.values()],
+    )
+    return shown.select("page_id", "host", *(F.when(F.col("has_html"), F.col(name)).alias(name) for name in readers))
 
 
 def host_of(url: Column) -> Column:
@@ -53,3 +66,13 @@ def visible_text(html: pa.Array) -> pa.Array:
     for entity, character in ENTITIES.items():
         text = pc.replace_substring(text, entity, character)
     return text
+
+
+def main_content(html: pa.Array) -> pa.Array:
+    """The text of each page without what its markup sets apart from the content, or all of it if that leaves none."""
+    inner = html
+    for pattern, replacement in ((HIDDEN, ""), (SURROUNDINGS, "\n"), (FRAMES, "\n")):
+        inner = pc.replace_substring_regex(inner, pattern, replacement)
+    content = visible_text(inner)
+    without_content = pc.if_else(pc.match_substring_regex(content, r"\S"), None, html)
+    return pc.coalesce(visible_text(without_content), content)

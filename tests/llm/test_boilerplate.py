@@ -1,12 +1,16 @@
 import random
 from collections import Counter
+from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from edpulse.llm.boilerplate import find_boilerplate, remove_boilerplate
+from edpulse.llm.queries import pages_without_boilerplate
+from edpulse.llm.statements import PAGES_WITHOUT_BOILERPLATE
 from edpulse.llm.web_pages import read_pages
-from tests.llm.support import bag, by_id, with_clashing_columns
+from tests.llm.support import bag, by_id, numbered_words, with_clashing_columns
 
 PAGES = "doc_id long, host string, text string"
 
@@ -19,8 +23,9 @@ def test_the_result_is_that_of_counting_in_plain_python(spark, limit):
         (n, generator.choice(["a", "a", "a", "b", "c", None]), "\n".join(generator.choices(lines, k=n % 9)))
         for n in range(120)
     ]
-    totals = Counter(host for _, host, _ in rows)
-    holders = Counter((host, line) for _, host, text in rows for line in {*map(str.strip, text.split("\n"))} - {""})
+    distinct = {(host, text) for _, host, text in rows}
+    totals = Counter(host for host, _ in distinct)
+    holders = Counter((host, line) for host, text in distinct for line in {*map(str.strip, text.split("\n"))} - {""})
     cut = {(host, line) for (host, line), n in holders.items() if n >= 3 and 4 * n > totals[host]}
     expected = {n: "\n".join(x for x in text.split("\n") if (host, x.strip()) not in cut) for n, host, text in rows}
     found = by_id(remove_boilerplate(spark.createDataFrame(rows, PAGES), max_ratio=0.25, max_broadcast_bytes=limit))
@@ -29,10 +34,42 @@ def test_the_result_is_that_of_counting_in_plain_python(spark, limit):
 
 
 def test_the_ratio_must_be_exceeded_on_enough_pages(spark):
-    rows = [(n, "at", "menu\nmenu" if n < 3 else None) for n in range(30)]
-    rows += [(n, "above", "menu" if n < 3 else "") for n in range(29)] + [(n, "tiny", "menu") for n in range(2)]
+    texts = [f"menu\nmenu\n{n}" for n in range(3)] + [None, "", *map(str, range(295))]
+    rows = [(n, host, texts[n]) for host, size in {"at": 300, "above": 299, "tiny": 2}.items() for n in range(size)]
     found = find_boilerplate(spark.createDataFrame(rows, PAGES))
-    assert bag(found, "host", "n_pages", "host_pages") == {("above", 3, 29): 1}
+    assert bag(found, "host", "n_pages", "host_pages") == {("above", 3, 299): 1}
+
+
+def test_copies_of_a_page_count_once(spark):
+    rows = [(n, "a", f"own {n}\nmenu") for n in range(3)] + [(n, "a", "story\nmenu") for n in range(3, 400)]
+    cleaned = remove_boilerplate(spark.createDataFrame(rows, PAGES))
+    assert bag(cleaned, "text") == {("story",): 397, **{(f"own {n}",): 1 for n in range(3)}}
+
+
+@pytest.mark.parametrize(
+    "layout", ["<div>{frame}</div><article>{body}</article>", "<p>{body}</p><footer>{frame}</footer>"]
+)
+def test_copies_of_an_article_stay_and_what_surrounds_them_goes(spark, tmp_path, layout):
+    bodies = ["a short story"] * 6 + [f"{numbered_words(0, 60)} v{n}" for n in range(6)] + ["", ""]
+    bodies += [numbered_words(0, 20, f"p{n}x") for n in range(186)]
+    frames = [numbered_words(0, 30, f"f{n}x") for n in range(50)]
+    rows = [(n, "//a.test", layout.format(body=body, frame=frames[n % 50])) for n, body in enumerate(bodies)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    expected = Counter((n, "a.test", body, 1) for n, body in enumerate(bodies))
+    assert bag(pages_without_boilerplate(spark, str(tmp_path))) == expected
+    database = duckdb.connect()
+    database.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
+    assert Counter(database.sql(PAGES_WITHOUT_BOILERPLATE).fetchall()) == expected
+
+
+def test_most_menu_and_footer_lines_of_the_largest_host_are_cut(spark, sample_folder):
+    folder = str(Path(sample_folder).with_name("sf0.1"))
+    frames = F.array_join(F.regexp_extract_all("html", F.lit(r"(?s)<(nav|footer)>.*?</\1>"), 0), "")
+    framing = read_pages(spark.read.parquet(f"{folder}/pages.parquet").withColumn("html", frames)).collect()
+    [(largest, _)] = Counter(row.host for row in framing).most_common(1)
+    kept = {row.page_id: row.text.split("\n") for row in pages_without_boilerplate(spark, folder).collect()}
+    cut = [line not in kept[row.page_id] for row in framing if row.host == largest for line in row.text.split("\n")]
+    assert sum(cut) > 0.9 * len(cut)
 
 
 def test_texts_stay_where_they_are_and_a_huge_host_is_spread_if_they_must_move(spark):
