@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from edpulse.llm.boilerplate import remove_boilerplate
 from edpulse.llm.decontamination import remove_contaminated
 from edpulse.llm.language import fit_language_model, remove_rejected
-from edpulse.llm.near_duplicates import remove_near_duplicates
+from edpulse.llm.near_duplicates import Similarity, remove_near_duplicates
 from edpulse.llm.queries import read_table, standard_mix
 from edpulse.session import build_session
 from edpulse.sources.scratch import saved_as_table
@@ -27,8 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that a source, null included, repeats. Every row stays, and ``n_chars`` follows its text."""
-    return remove_boilerplate(docs, host="source").withColumn("n_chars", F.length("text").cast("long"))
+    """Cut the lines that a source, null included, repeats. Every row stays, and ``n_chars`` follows its text.
+
+    A group of exact or near copies counts as one document, so it keeps its text for the next stage to choose from.
+    """
+    trimmed = remove_boilerplate(docs, host="source", near_copies=Similarity())
+    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

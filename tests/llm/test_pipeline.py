@@ -52,6 +52,16 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, corpus, tmp_
     assert max(copies.values()) == 2 and sum(words[doc_id] * n for (doc_id,), n in copies.items()) > sum(words.values())
 
 
+def test_a_rare_footer_is_cut_and_groups_of_copies_keep_their_text(spark, corpus):
+    generator = random.Random(9)
+    exact, near = (f"{prose(generator, 100)}\n{prose(generator, 100)}" for _ in range(2))
+    bodies = [prose(generator, 60) for _ in range(400)] + [exact] * 20 + [f"v{n} {near}" for n in range(20)]
+    rows = [(n, f"{body}\n{FOOTER}" if n % 40 == 0 else body, "en", "a", None) for n, body in enumerate(bodies)]
+    trimmed = corpus_pipeline.cut_repeated_lines(spark, spark.createDataFrame(rows, DOCUMENTS), corpus[1])
+    assert {doc_id: row.text for doc_id, row in by_id(trimmed).items()} == dict(enumerate(bodies))
+    assert set(by_id(corpus_pipeline.keep_one_of_each(spark, trimmed, corpus[1]))) == {*range(400), 400, 420}
+
+
 def test_a_run_applies_all_stages(spark, corpus):
     assert set(by_id(corpus_pipeline.run(spark, corpus[1]))) == {*range(60), 106, None}
 
