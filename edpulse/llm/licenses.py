@@ -13,7 +13,11 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)(\w+-)?((un)?licen[cs]e|copying)([-_][a-z0-9-]+(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?$"
 # A leading block comment, a run of comment lines, or any other single line.
 _PASSAGE = r"(?md)\A\s*+/\*[\s\S]*?\*/|(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\n?+)++|.++"
-_CUE = r"licen[cs]e|rights reserved|public domain|hereby granted|redistribution and use|cc0"
+# A docstring or an HTML comment, which code may follow without a blank line.
+_ENCLOSED = r"(?s)\"{3}.*?\"{3}|'{3}.*?'{3}|<!--.*?(?:-->|\z)"
+_CUE = r"licen[cs]e|rights\s+reserved|public\s+domain|hereby\s+granted|redistribution\s+and\s+use|cc0"
+# The words by which the further paragraphs of a header are known: its conditions and its disclaimer.
+_CLAUSE = rf"(?i){_CUE}|redistribut|warrant|endorse|copyright\s+notice|free\s+to\s+copy"
 _FIRST_PARAGRAPH = r"\A\s*+([\s\S]*?)\n\s*?\n"
 # A version such as 2.0 is one word.
 _WORD = r"[0-9]++(?:\.[0-9]++)*+|\p{L}[\p{L}0-9]*+"
@@ -26,7 +30,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     ``origin``: ``license_file``, ``header``, ``inherited`` or, with the other three null, ``none``.
 
     A licence file is compared with the ``templates`` (``license``, ``text``) as a whole and by its title paragraph. In
-    any other file, each comment block or line that speaks of licensing is a header, wherever it stands. A file with
+    any other file, each comment block, docstring, paragraph or line that speaks of licensing is a header, wherever it
+    stands and however it is wrapped, and so is each run of such paragraphs with their legal clauses. A file with
     several takes the one that shares the most weight with its template, so a grant outweighs the "all rights reserved"
     above it. A file without any inherits from the licence file in the nearest directory at or above it, in the same
     repository. A licence file that is not recognised is ``NOASSERTION`` and passes that on, hiding those above it.
@@ -93,6 +98,8 @@ def match_templates(texts: DataFrame, templates: DataFrame, min_cosine: float =
     postings = known.select("term", "idf", F.struct("key.*", weight.alias("theirs"), length.alias("norm")).alias("hit"))
     index = saved_as_table(postings.groupBy("term", "idf").agg(F.collect_list("hit").alias("hits")))
 
+    # Every sum below is within one key, so the texts are shuffled once and their many terms never.
+    texts = texts.repartition("key")
     # Terms of no template, such as names and years, weigh as little as the commonest ones.
     terms = _term_frequencies(texts).join(broadcast_if_small(index), "term", "left").fillna({"idf": 1.0})
     entries = terms.select("key", weight.alias("ours"), F.posexplode_outer("hits").alias("place", "hit"))
@@ -117,7 +124,11 @@ def _notices(text: Column, is_license: Column) -> Column:
         return passage.rlike(f"(?i){_CUE}")
 
     whole = F.array(text, F.regexp_extract(text, _FIRST_PARAGRAPH, 1))
-    headers = F.filter(F.regexp_extract_all(text, F.lit(_PASSAGE), 0), has_cue)
+    paragraphs = F.split(text, r"\n\s*\n")
+    clauses = F.transform(paragraphs, lambda paragraph: F.when(paragraph.rlike(_CLAUSE), paragraph).otherwise(""))
+    runs = F.split(F.array_join(clauses, "\n"), r"\n\n++|\A\n|\n\z")
+    passages = [F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_PASSAGE, _ENCLOSED)]
+    headers = F.filter(F.concat(*passages, paragraphs, runs), has_cue)
     return F.array_distinct(F.when(is_license & text.isNotNull(), whole).when(has_cue(text), headers))
 
 

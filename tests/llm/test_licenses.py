@@ -61,6 +61,19 @@ def test_every_licence_is_recognised_as_a_file_a_header_and_a_tag(spark):
     assert found == [(name, "license_file" if path == "LICENSE" else "header") for name, path, _ in files]
 
 
+def test_a_wrapped_header_needs_no_comment_marks(spark):
+    code = "\n".join(f"value{n} = compute{n}()" for n in range(500))
+    layouts = ["{}\n{}", '"""\n{}"""\n{}', "<!--\n{}-->\n{}"]
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-3.0"]
+    cases = [(name, layout.format(full(name), code)) for name in names for layout in layouts]
+    for name in names:
+        clauses = re.split(r"(?<=[.:]) ", wordings()[name][-1])
+        cases.append((name, "\r\n\r\n".join([*(textwrap.fill(clause, 78) for clause in clauses), code])))
+        cases.append((name, wordings()[name][-1].replace(" ", "\n")))
+    files = [("r", "LICENSE", full("MPL-2.0")), *(("r", "file", text) for _, text in cases)]
+    assert scan(spark, files)[1:] == [(name, "header", "file") for name, _ in cases]
+
+
 def test_files_inherit_from_the_nearest_directory(spark):
     cases = {
         ("r", "LICENSE.txt", full("MIT")): ("MIT", "license_file", "LICENSE.txt"),
