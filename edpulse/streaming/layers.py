@@ -44,7 +44,7 @@ def follow_stays(
     def revise(lines: DataFrame, _: int) -> None:
         lines = lines.withColumn("month", month_of("dt"))
         summaries = summarize_by_unit_code(lines, stay_record(settings), by=["month"], codes=settings.codes)
-        months = with_adjacent(lake.visit_summaries.upsert(summaries)["partitions"], -1)
+        months = with_adjacent(lake.visit_summaries.upsert(summaries, clustered=True)["partitions"], -1)
         if not months:
             return
         if read_registry is not None:
