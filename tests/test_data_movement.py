@@ -1,7 +1,9 @@
 """What the jobs shuffle and write, beyond their results. The log lines, sound or corrupted, are made up."""
 
+import pyarrow.parquet as pq
+
 from edpulse.plans import bronze, dimensions, silver
-from tests.support import assert_rows, entry_line, export, recorded, registry_row
+from tests.support import assert_rows, data_files, entry_line, export, recorded, registry_row
 
 ENTERED = "2024-02-10 08:00"
 LINES = [entry_line(norec, ENTERED, f"{norec}-1") for norec in range(2, 2002, 2)]
@@ -43,3 +45,9 @@ def test_visits_are_not_shuffled_for_a_month_that_cannot_match_them(spark, lake)
     bronze.land_registry(lake, export(spark, "stay_registry", [*registry, misfiled]))
     silver.build_stays(lake)
     assert_rows(lake.stays.read(), "journal_partition ist", [("2024-02", "FEB"), ("2024-01", "MISFILED")])
+
+
+def test_lines_are_stored_with_zstandard(spark, lake):
+    bronze.add_lines(lake, export(spark, "journal", LINES))
+    codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(lake.journal.path)}
+    assert codecs == {"ZSTD"}
