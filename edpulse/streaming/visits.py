@@ -35,7 +35,8 @@ def follow_visit_state(lake: Lake, codes: EventCodes = CODES, *, until_done: boo
     def upsert(lines: DataFrame, delivery: int) -> None:
         span = F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")
         changed = lines.groupBy("ippdate").agg(F.count("*").alias("n_lines"), *span, *facts.gather(current))
-        lake.visit_state.upsert(changed.withColumns({"month": month_of("first_dt"), "delivery": F.lit(delivery)}))
+        changed = changed.withColumns({"month": month_of("first_dt"), "delivery": F.lit(delivery)})
+        lake.visit_state.upsert(changed, clustered=True)
 
     return follow(lake, "visit_state", landed_lines(lake).where("ippdate IS NOT NULL"), upsert, until_done)
 

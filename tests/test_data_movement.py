@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from edpulse.plans import bronze, dimensions, silver
+from edpulse.streaming.visits import follow_visit_state
 from tests.support import assert_rows, data_files, entry_line, export, recorded, registry_row
 
 ENTERED = "2024-02-10 08:00"
@@ -51,3 +52,11 @@ def test_lines_are_stored_with_zstandard(spark, lake):
     bronze.add_lines(lake, export(spark, "journal", LINES))
     codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(lake.journal.path)}
     assert codecs == {"ZSTD"}
+
+
+def test_the_changed_visits_of_a_delivery_are_shuffled_once(spark, lake):
+    bronze.start_logging_new_lines(lake)
+    bronze.add_lines(lake, export(spark, "journal", LINES))
+    with recorded(spark) as work:
+        follow_visit_state(lake, until_done=True).awaitTermination()
+    assert shuffled(work) == lake.visit_state.read().count() == len(LINES)
