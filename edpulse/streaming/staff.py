@@ -21,7 +21,7 @@ def follow_staff_activity(lake: Lake, user_roles: DataFrame, *, until_done: bool
     def revise(lines: DataFrame, delivery: int) -> None:
         by_account = lines.groupBy(floor_time("dt", "hour").alias("hour_start"), "user_id")
         counts = checkpoint(with_day_and_month(by_account.agg(F.count("*").alias("n_lines")), "hour_start"))
-        lake.account_hours.upsert(counts.withColumn("delivery", F.lit(delivery)))
+        lake.account_hours.upsert(counts.withColumn("delivery", F.lit(delivery)), clustered=True)
         months, days = months_and_days(counts)
         activity = (
             lake.account_hours.read(months)

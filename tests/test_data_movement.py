@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from edpulse.plans import bronze, dimensions, silver
+from edpulse.streaming.staff import follow_staff_activity
 from edpulse.streaming.visits import follow_visit_state
 from tests.support import assert_rows, data_files, entry_line, export, recorded, registry_row
 
@@ -60,3 +61,13 @@ def test_the_changed_visits_of_a_delivery_are_shuffled_once(spark, lake):
     with recorded(spark) as work:
         follow_visit_state(lake, until_done=True).awaitTermination()
     assert shuffled(work) == lake.visit_state.read().count() == len(LINES)
+
+
+def test_the_counts_of_accounts_are_stored_without_a_shuffle_of_their_own(spark, lake):
+    lines = [(norec, text.replace("jdoe", f"user{norec}")) for norec, text in LINES]
+    bronze.start_logging_new_lines(lake)
+    bronze.add_lines(lake, export(spark, "journal", lines))
+    with recorded(spark) as work:
+        follow_staff_activity(lake, export(spark, "user_roles", []), until_done=True).awaitTermination()
+    assert shuffled(work) < 3.1 * len(lines)
+    assert_rows(lake.staff_activity.read(), "n_users n_lines", [(len(lines), len(lines))])
