@@ -40,7 +40,7 @@ def restate(
     reports = steps.together(
         {
             "journal_batches": partial(bronze.add_to_batches, lake, late_rows),
-            "journal": partial(bronze.add_lines, lake, late_rows),
+            "journal": partial(bronze.add_lines, lake, late_rows, scattered=True),
         }
     )
     rebuilt = with_adjacent(reports["journal"]["months"], -1)

@@ -1,11 +1,13 @@
 """What the jobs shuffle and write, beyond their results. The log lines, sound or corrupted, are made up."""
 
 import pyarrow.parquet as pq
+import pytest
 
+from edpulse.functions.joins import may_be_among
 from edpulse.plans import bronze, dimensions, silver
 from edpulse.streaming.staff import follow_staff_activity
 from edpulse.streaming.visits import follow_visit_state
-from tests.support import assert_rows, data_files, entry_line, export, recorded, registry_row
+from tests.support import assert_rows, bag, data_files, entry_line, export, recorded, registry_row
 
 ENTERED = "2024-02-10 08:00"
 LINES = [entry_line(norec, ENTERED, f"{norec}-1") for norec in range(2, 2002, 2)]
@@ -71,3 +73,23 @@ def test_the_counts_of_accounts_are_stored_without_a_shuffle_of_their_own(spark,
         follow_staff_activity(lake, export(spark, "user_roles", []), until_done=True).awaitTermination()
     assert shuffled(work) < 3.1 * len(lines)
     assert_rows(lake.staff_activity.read(), "n_users n_lines", [(len(lines), len(lines))])
+
+
+def test_late_rows_are_added_without_moving_the_stored_ones(spark, lake):
+    stored, new = [*LINES, (5, None)], [entry_line(2, ENTERED, "9-2"), entry_line(1999, ENTERED, "9-3"), (7, None)]
+    bronze.land_journal(lake, export(spark, "journal", stored))
+    bronze.parse_journal(lake)
+    before, late = data_files(lake.journal_batches.path), export(spark, "journal", [*new, *new, *stored[-2:]])
+    with recorded(spark) as work:
+        reports = bronze.add_to_batches(lake, late), bronze.add_lines(lake, late, scattered=True)
+    assert shuffled(work) < len(LINES) / 5
+    assert [report["rows"] for report in reports] == [3, 2]
+    assert before.items() <= data_files(lake.journal_batches.path).items()
+    assert_rows(lake.journal_batches.read(), "norec libelle", [*stored, *new])
+
+
+@pytest.mark.parametrize("words, most", [(1, 5000), (1 << 20, 510)])
+def test_a_sieve_of_any_size_flags_every_key_in_it(spark, words, most):
+    few = spark.range(-2500, 2500, 10).selectExpr("int(id) AS id")
+    flagged = bag(may_be_among(spark.range(-2500, 2500), few.union(few), "id", "flag", words).where("flag"), "id")
+    assert bag(few) <= flagged and len(flagged) == flagged.total() <= most
