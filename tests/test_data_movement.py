@@ -93,3 +93,16 @@ def test_a_sieve_of_any_size_flags_every_key_in_it(spark, words, most):
     few = spark.range(-2500, 2500, 10).selectExpr("int(id) AS id")
     flagged = bag(may_be_among(spark.range(-2500, 2500), few.union(few), "id", "flag", words).where("flag"), "id")
     assert bag(few) <= flagged and len(flagged) == flagged.total() <= most
+
+
+def test_small_files_are_joined_into_even_ones_without_a_shuffle(spark, lake):
+    lines = bronze.storable_lines(export(spark, "journal", LINES))
+    lake.journal.append(lines.repartition(12), clustered=True)
+    rows, file_bytes = bag(lake.journal.read()), sum(lake.journal.file_sizes("2024-02")) // 3 + 1
+    with recorded(spark) as work:
+        report = lake.journal.compact(file_bytes=file_bytes)
+    assert report == {"rows": len(LINES), "left_out": 0, "partitions": ["2024-02"]}
+    assert shuffled(work) == 0
+    sizes = lake.journal.file_sizes("2024-02")
+    assert len(sizes) == 3 and max(sizes) <= file_bytes
+    assert bag(lake.journal.read()) == rows
