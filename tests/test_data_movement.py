@@ -106,3 +106,12 @@ def test_small_files_are_joined_into_even_ones_without_a_shuffle(spark, lake):
     sizes = lake.journal.file_sizes("2024-02")
     assert len(sizes) == 3 and max(sizes) <= file_bytes
     assert bag(lake.journal.read()) == rows
+
+
+def test_landing_shuffles_the_raw_text_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(bronze, "_log_batches", lambda *_: None)
+    with recorded(spark) as work:
+        bronze.land_journal(lake, export(spark, "journal", [*LINES, *LINES[:5]]), batch_size=500)
+    assert shuffled(work) == len(LINES) + 5
+    assert_rows(lake.journal_batches.read(), "norec libelle", LINES)
+    assert len(data_files(lake.journal_batches.path)) == 4
