@@ -57,7 +57,7 @@ def profile_written(
         else:
             rows, partition = table.read(), F.lit(None)
         shown = [column for column in rows.columns if column not in internal]
-        columns = profile_partitions(rows, partition, shown, (keys or {}).get(name, own_keys))
+        columns = profile_partitions(rows, partition, shown, (keys or {}).get(name, own_keys), serials=["norec"])
         profiles[name] = TableProfile(columns, rows.select(shown).limit(n_examples))
     return profiles
 

@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from edpulse.functions.joins import may_be_among
-from edpulse.plans import bronze, dimensions, silver
+from edpulse.operators.profiling import profile_partitions
+from edpulse.plans import bronze, dimensions, profiles, silver
 from edpulse.streaming.staff import follow_staff_activity
 from edpulse.streaming.visits import follow_visit_state
-from tests.support import assert_rows, bag, data_files, entry_line, export, recorded, registry_row
+from tests.support import assert_rows, bag, data_files, entry_line, export, frame, recorded, registry_row
 
 ENTERED = "2024-02-10 08:00"
 LINES = [entry_line(norec, ENTERED, f"{norec}-1") for norec in range(2, 2002, 2)]
@@ -115,3 +116,18 @@ def test_landing_shuffles_the_raw_text_once(spark, lake, monkeypatch):
     assert shuffled(work) == len(LINES) + 5
     assert_rows(lake.journal_batches.read(), "norec libelle", LINES)
     assert len(data_files(lake.journal_batches.path)) == 4
+
+
+def test_a_profile_does_not_shuffle_a_row_for_each_record_number(spark, lake):
+    report = bronze.parse_journal(lake, journal=export(spark, "journal", [*LINES, entry_line(2, ENTERED, "9-2")]))
+    with recorded(spark) as work:
+        profile = profiles.side_by_side(profiles.profile_written(lake, {"journal": report}))
+        assert set(bag(profile, "n_rows", "n_duplicates")) == {(len(LINES) + 1, 1)}
+    assert shuffled(work) < len(LINES) / 10
+
+
+def test_serial_keys_give_the_same_profile_as_any_other(spark):
+    keys = [None, None, 0, 0, 1, -1, 32768, -32768, 32769, -32769, 2**63 - 1, -(2**63), -(2**63)]
+    rows = frame(spark, "part int, key long", [(part, key) for part in (0, 2) for key in keys[part:]])
+    arguments = rows, rows.part, ["key"], ["key"]
+    assert bag(profile_partitions(*arguments, serials=["key"])) == bag(profile_partitions(*arguments))
