@@ -131,3 +131,10 @@ def test_serial_keys_give_the_same_profile_as_any_other(spark):
     rows = frame(spark, "part int, key long", [(part, key) for part in (0, 2) for key in keys[part:]])
     arguments = rows, rows.part, ["key"], ["key"]
     assert bag(profile_partitions(*arguments, serials=["key"])) == bag(profile_partitions(*arguments))
+
+
+def test_parsing_an_export_shuffles_it_once(spark, lake):
+    with recorded(spark) as work:
+        report = bronze.parse_journal(lake, journal=export(spark, "journal", [*LINES, *LINES[:5], (1, None)]))
+    assert shuffled(work) == len(LINES) + 6
+    assert report == {"rows": len(LINES), "left_out": 1, "partitions": ["2024-02"]}
