@@ -138,3 +138,11 @@ def test_parsing_an_export_shuffles_it_once(spark, lake):
         report = bronze.parse_journal(lake, journal=export(spark, "journal", [*LINES, *LINES[:5], (1, None)]))
     assert shuffled(work) == len(LINES) + 6
     assert report == {"rows": len(LINES), "left_out": 1, "partitions": ["2024-02"]}
+
+
+def test_the_record_numbers_of_a_batch_are_counted_without_shuffling_each(spark):
+    numbers = [*range(-40_000, 40_000, 8), 0, 0, 32768, -32768]
+    landed = frame(spark, "batch long, norec long", [(1, number) for number in numbers])
+    with recorded(spark) as work:
+        assert bag(bronze.summarize_batches(landed)) == {(1, 10_004, 10_000, -40_000, 39_992): 1}
+    assert shuffled(work) < 100
