@@ -6,9 +6,21 @@ import pytest
 from edpulse.functions.joins import may_be_among
 from edpulse.operators.profiling import profile_partitions
 from edpulse.plans import bronze, dimensions, profiles, silver
+from edpulse.plans.gold import GoldPublisher
 from edpulse.streaming.staff import follow_staff_activity
 from edpulse.streaming.visits import follow_visit_state
-from tests.support import assert_rows, bag, data_files, entry_line, export, frame, recorded, registry_row
+from tests.support import (
+    assert_rows,
+    at,
+    bag,
+    data_files,
+    entry_line,
+    export,
+    frame,
+    recorded,
+    registry_row,
+    version_row,
+)
 
 ENTERED = "2024-02-10 08:00"
 LINES = [entry_line(norec, ENTERED, f"{norec}-1") for norec in range(2, 2002, 2)]
@@ -146,3 +158,12 @@ def test_the_record_numbers_of_a_batch_are_counted_without_shuffling_each(spark)
     with recorded(spark) as work:
         assert bag(bronze.summarize_batches(landed)) == {(1, 10_004, 10_000, -40_000, 39_992): 1}
     assert shuffled(work) < 100
+
+
+def test_gold_reads_only_the_columns_that_it_needs(spark, lake):
+    silver.merge_versions(lake, export(spark, "stay_versions", [version_row("s", ENTERED)]))
+    gold, boxes = GoldPublisher(lake, lake.current_stays.read), export(spark, "box_map", [])
+    with recorded(spark) as work:
+        assert gold.jobs(boxes, at(ENTERED), "2024-02")["delays"]()["rows"] == 1
+    assert work.rows_read == 1
+    assert not work.metric("Scan parquet", "number of output rows", mentioning="ingest_run_id")
